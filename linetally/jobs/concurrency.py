@@ -1,0 +1,19 @@
+"""Independent Spark actions, run side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at once and return their results; raise the first failure after all end.
+
+    One action's tasks fill the cores that another leaves idle while it commits. The threads
+    inherit the caller's job group, so stopping a streaming query also cancels their jobs.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -1,0 +1,110 @@
+"""Phrases that recur, and words in the context of their neighbours."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linetally.functions.text import has_filled_word, split_phrase, utf16_length
+from linetally.scaling.joins import lookup
+from linetally.scaling.ordering import BLOCK_BITS
+
+
+def find_repeats(phrases: DataFrame) -> DataFrame:
+    """The non-empty phrases that occur twice or more: how often, in how many files, where first."""
+    return (
+        phrases.where(F.col("phrase") != "")
+        .groupBy("phrase", "file_id")
+        .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("line_no"))
+        .groupBy("phrase")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("file_count"),
+            F.min("file_id").alias("first_file_id"),
+            F.min_by("line_no", "file_id").alias("first_line_no"),
+        )
+        .where("occurrences > 1")
+        .select(
+            "phrase",
+            utf16_length("phrase").alias("size"),
+            "occurrences",
+            "file_count",
+            "first_file_id",
+            "first_line_no",
+        )
+    )
+
+
+def concordance(phrases: DataFrame, watched: DataFrame, width: int = 5) -> DataFrame:
+    """Every occurrence of the distinct ``watched`` words, with up to ``width`` words on each side.
+
+    Context runs on across the lines of a file. Empty words are neither shown nor numbered.
+    """
+    if width < 1:
+        raise ValueError(f"the context must be at least one word wide, not {width}")
+    # A word holds no blank, so a line's words can travel as one blank-separated string.
+    text = F.lower(F.array_join(split_phrase("phrase", keep_empty=False), " "))
+    lines = phrases.where(has_filled_word("phrase")).select("file_id", "line_no", text.alias("text"))
+
+    lines = _with_context(lines, "line_no", width, BLOCK_BITS).withColumns(
+        {
+            "words": F.split(F.concat_ws(" ", "before", "text", "after"), " "),
+            "lead_in": F.zeroifnull(F.array_size(F.split("before", " "))),
+        }
+    )
+    preceding = F.col("lead_in") + F.col("index")
+    shown = F.least(preceding, F.lit(width))
+    occurrences = lines.select("*", F.posexplode(F.split("text", " ")).alias("index", "word")).select(
+        "file_id",
+        "line_no",
+        (F.col("index") + 1).alias("word_no"),
+        "word",
+        F.array_join(F.slice("words", preceding - shown + 1, shown), " ").alias("words_before"),
+        F.array_join(F.slice("words", preceding + 2, width), " ").alias("words_after"),
+    )
+    spread = occurrences.withColumn("line", F.xxhash64("file_id", "line_no"))
+    return lookup(spread, watched, ["word"], spread_by="line", how="inner").select(
+        *occurrences.columns
+    )
+
+
+def _with_context(
+    pieces: DataFrame, position: str, width: int, block_bits: Sequence[int]
+) -> DataFrame:
+    """Add the nearest words ``before`` and ``after`` each non-empty piece of text, or null.
+
+    Every piece has a word, so ``width`` neighbouring pieces always suffice. A window sees one
+    block of pieces; the words around the block come from treating blocks as pieces in turn.
+    """
+    window, outside = Window.partitionBy("file_id"), {"before": [], "after": []}
+    if block_bits:
+        block = f"block_{len(block_bits)}"
+        pieces = pieces.withColumn(block, F.shiftright(position, block_bits[0]))
+        pieces = pieces.repartition("file_id", block)
+        in_order = F.sort_array(F.collect_list(F.struct(position, _ends("text", width))))
+        blocks = (
+            pieces.groupBy("file_id", block)
+            .agg(F.array_join(in_order["text"], " ").alias("text"))
+            .withColumn("text", _ends("text", width))
+        )
+        around = _with_context(blocks, block, width, block_bits[1:])
+        pieces = pieces.join(around.select("file_id", block, "before", "after"), ["file_id", block])
+        window = Window.partitionBy("file_id", block)
+        outside = {"before": ["before"], "after": ["after"]}
+
+    window = window.orderBy(position)
+    earlier = [F.lag("text", distance).over(window) for distance in range(width, 0, -1)]
+    later = [F.lead("text", distance).over(window) for distance in range(1, width + 1)]
+    return pieces.withColumns(
+        {
+            "before": F.substring_index(F.concat_ws(" ", *outside["before"], *earlier), " ", -width),
+            "after": F.substring_index(F.concat_ws(" ", *later, *outside["after"]), " ", width),
+        }
+    ).replace("", None, ["before", "after"])
+
+
+def _ends(text: str, width: int) -> Column:
+    """The text without the words that are further than ``width`` from both of its ends."""
+    is_short = F.substring_index(text, " ", 2 * width) == F.col(text)
+    first, last = F.substring_index(text, " ", width), F.substring_index(text, " ", -width)
+    return F.when(is_short, F.col(text)).otherwise(F.concat_ws(" ", first, last)).alias(text)
