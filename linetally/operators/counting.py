@@ -17,18 +17,14 @@ def to_words(phrases: DataFrame, keep_empty: bool = True) -> DataFrame:
     The store counts the empty words that untidy punctuation leaves. Analyses of wording pass
     ``keep_empty=False``.
     """
-    return (
-        phrases.withColumn("word", F.explode(split_phrase("phrase", keep_empty)))
-        .withColumn("word", F.lower("word"))
-        .drop("phrase")
-    )
+    return phrases.withColumn("word", F.explode(split_phrase("phrase", keep_empty))).drop("phrase")
 
 
 def to_numbered_words(phrases: DataFrame) -> DataFrame:
     """Like :func:`to_words`, with each word's ``word_no`` from 1 within its phrase."""
     return (
         phrases.select("*", F.posexplode(split_phrase("phrase")).alias("word_no", "word"))
-        .withColumns({"word_no": F.col("word_no") + 1, "word": F.lower("word")})
+        .withColumn("word_no", F.col("word_no") + 1)
         .drop("phrase")
     )
 
@@ -54,13 +50,13 @@ def tally(lines: DataFrame, *groups: str) -> DataFrame:
     Each line is booked on its first word, or on a null word with count 0 if it has none. Summing
     the line columns therefore gives exact line counters without reading the text again.
     """
-    kept = is_kept(F.col("line"))
-    words = F.posexplode_outer(F.when(kept, split_phrase(trimmed("line"))))
-    starts_line = F.coalesce("position", F.lit(0)) == 0
+    words = F.posexplode_outer(split_phrase("phrase")).alias("position", "word")
+    starts_line = F.zeroifnull("position") == 0
     return (
-        lines.withColumn("kept", kept)
-        .select(*groups, "kept", words.alias("position", "word"))
-        .groupBy(*groups, F.lower("word").alias("word"))
+        lines.withColumn("phrase", F.when(is_kept(F.col("line")), trimmed("line")))
+        .withColumn("kept", F.col("phrase").isNotNull())
+        .select(*groups, "kept", words)
+        .groupBy(*groups, "word")
         .agg(
             F.count("position").alias("count"),
             F.count_if(starts_line).alias("raw_lines"),

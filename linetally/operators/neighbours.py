@@ -17,7 +17,7 @@ def to_pairs(phrases: DataFrame) -> DataFrame:
     return (
         phrases.select(split_phrase("phrase", keep_empty=False).alias("words"))
         .selectExpr("words", "posexplode(slice(words, 2, array_size(words))) AS (index, following)")
-        .selectExpr("lower(words[index]) AS first_word", "lower(following) AS second_word")
+        .selectExpr("words[index] AS first_word", "following AS second_word")
     )
 
 

@@ -43,7 +43,7 @@ def concordance(phrases: DataFrame, watched: DataFrame, width: int = 5) -> DataF
     if width < 1:
         raise ValueError(f"the context must be at least one word wide, not {width}")
     # A word holds no blank, so a line's words can travel as one blank-separated string.
-    text = F.lower(F.array_join(split_phrase("phrase", keep_empty=False), " "))
+    text = F.array_join(split_phrase("phrase", keep_empty=False), " ")
     lines = phrases.where(has_filled_word("phrase")).select("file_id", "line_no", text.alias("text"))
 
     lines = _with_context(lines, "line_no", width, BLOCK_BITS).withColumns(

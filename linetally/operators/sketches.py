@@ -32,7 +32,7 @@ def estimate_vocabulary(phrases: DataFrame, group: str) -> DataFrame:
     sketches = (
         phrases.select(group, _merge_group(), "phrase")
         .select("*", words)
-        .select(group, "merge_group", phrase_once.alias("phrase"), F.lower("word").alias("word"))
+        .select(group, "merge_group", phrase_once.alias("phrase"), "word")
         .groupBy(group, "merge_group")
         .agg(
             distinct_sketch("phrase").alias("phrases"),
