@@ -5,3 +5,39 @@ there. One that needs a store, files or a topic makes its own below ``spark.chec
 
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does, in DuckDB's dialect.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+# Every public function of these modules is a query.
+_QUERY_MODULES = (
+    "corpus",
+    "stored",
+    "topic",
+    "top_words",
+    "vocabulary",
+    "context",
+    "models",
+    "batch_runs",
+    "stream_runs",
+    "stream_reports",
+    "drills",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The ready-made queries by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _QUERY_MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
