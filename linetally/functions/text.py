@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SEPARATORS = "[]() ,!.;:"
 # A line whose very first character is this one is markup, not text.
 MARKUP_PREFIX = "<"
+# The characters that are trimmed off a line: U+0000 to U+0020.
+_TRIMMED = "".join(map(chr, range(0x21)))
 
 
 def _escaped(characters: str) -> str:
@@ -37,7 +39,6 @@ def _empty_word_before(separator: str) -> str:
 _WORD_CHARACTER = f"[^{_escaped(SEPARATORS)}]"
 _FILLED_WORD = f"{_WORD_CHARACTER}+"
 _EMPTY_WORD = rf"(?<!{_WORD_CHARACTER})(?:{'|'.join(map(_empty_word_before, SEPARATORS))}|\A\z)"
-_ANY_WORD = f"{_FILLED_WORD}|{_EMPTY_WORD}"
 
 
 def is_kept(line: Column) -> Column:
@@ -50,40 +51,26 @@ def is_kept(line: Column) -> Column:
 
 def trimmed(line: Column | str) -> Column:
     """The line without blanks, tabs and other characters up to U+0020 at either end."""
-    return F.regexp_extract(line, r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
+    return F.btrim(line, F.lit(_TRIMMED))
 
 
 def split_phrase(phrase: Column | str, keep_empty: bool = True) -> Column:
-    """The words of a phrase in reading order, in lower case.
+    """The words of a phrase in reading order, with their case unchanged.
 
     The phrase is cut at each of ``SEPARATORS`` in turn. Every cut drops the empty parts at the end
     of the piece it splits and keeps the others as empty words: ``"a, b"`` is ``a``, ``b`` but
     ``"a ,b"`` is ``a``, ``""``, ``b``. One pattern finds the outcome of all ten cuts in one pass.
-    """
-    pattern = _ANY_WORD if keep_empty else _FILLED_WORD
-    return F.regexp_extract_all(_lower_word_by_word(phrase), F.lit(pattern), 0)
-
-
-def _lower_word_by_word(phrase: Column | str) -> Column:
-    """The phrase as if each word were lower-cased alone, at the price of one call.
 
-    Only a capital sigma can tell the difference. Its lower case depends on the letters around it,
-    even across a full stop or a colon, so a blank is put behind those for the conversion.
+    Lower-case the words afterwards, never the phrase beforehand: the lower case of a Greek sigma
+    depends on what follows it, even across a full stop.
     """
-    spaced = F.lower(F.regexp_replace(phrase, "[.:]", "$0 "))
-    return F.when(
-        F.contains(phrase, F.lit("Σ")), F.regexp_replace(spaced, "([.:]) ", "$1")
-    ).otherwise(F.lower(phrase))
-
-
-def has_filled_word(phrase: Column | str) -> Column:
-    """Whether the phrase has a non-empty word. Much cheaper than splitting it."""
-    return F.rlike(phrase, F.lit(_WORD_CHARACTER))
+    pattern = f"{_FILLED_WORD}|{_EMPTY_WORD}" if keep_empty else _FILLED_WORD
+    return F.regexp_extract_all(phrase, F.lit(pattern), 0)
 
 
 def words_in_line(line: Column) -> Column:
     """How many words a raw line holds, or null if the line is not kept."""
-    return F.when(is_kept(line), F.regexp_count(trimmed(line), F.lit(_ANY_WORD)))
+    return F.when(is_kept(line), F.array_size(split_phrase(trimmed(line))))
 
 
 def utf16_length(text: Column | str) -> Column:

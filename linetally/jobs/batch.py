@@ -10,10 +10,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.jobs.concurrency import side_by_side
 from linetally.operators.counting import measure_phrases, measure_words, tally, to_phrases
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, stored_top_lists
+from linetally.scaling.concurrency import side_by_side
 from linetally.scaling.ordering import check_top_size
+from linetally.settings import FEW_OUTPUT_FILES, MANY_SMALL_FILES, default_settings
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.scratch import cached
 from linetally.sources.store import Store
@@ -77,7 +78,10 @@ def run_batch(spark: SparkSession, arguments: BatchArguments, store: Store) -> C
     """
     started = time.monotonic()
     files = TextFiles(spark, arguments.files_path, _pattern(spark, arguments))
-    with cached(files.lines().select("line"), storage_level(arguments.cache_level)) as lines:
+    with (
+        default_settings(spark, MANY_SMALL_FILES | FEW_OUTPUT_FILES),
+        cached(files.lines().select("line"), storage_level(arguments.cache_level)) as lines,
+    ):
         _, (processed_lines, word_count), file_count = side_by_side(
             spark,
             lambda: store.phrase_sizes.upsert(measure_phrases(to_phrases(lines))),

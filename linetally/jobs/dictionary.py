@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.scaling.ordering import with_running_totals
+from linetally.scaling.ordering import with_row_numbers
 from linetally.sources.keyed_table import KeyedTable
 from linetally.sources.scratch import cached
 
@@ -19,12 +19,12 @@ class WordDictionary:
         return self._table.read()
 
     def extend(self, words: DataFrame, added_in: str | None = None) -> None:
-        """Give the next ids to the unknown words, in word order. Known words are left alone."""
+        """Give the next ids to the unknown words, in any order. Known words are left alone."""
         known = self.entries()
         last_id = known.agg(F.zeroifnull(F.max("word_id"))).scalar()
         unknown = words.select("word").distinct().join(known, "word", "anti")
         self._table.insert(
-            with_running_totals(unknown, ["word"], {"number": F.lit(1)}).withColumns(
+            with_row_numbers(unknown, "number").withColumns(
                 {"word_id": F.col("number") + last_id, "added_in": F.lit(added_in)}
             )
         )

@@ -5,14 +5,16 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.jobs.concurrency import side_by_side
+from linetally.scaling.concurrency import side_by_side
 from linetally.scaling.joins import lookup
-from linetally.scaling.ordering import with_running_totals
+from linetally.scaling.ordering import with_row_numbers
+from linetally.settings import MANY_SMALL_FILES, default_settings
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import DEFAULT_TOPIC, FolderBroker, check_topic
 
-_RECEIPT_SCHEMA = "path string, records bigint, value_bytes bigint"
+_RECEIPT_SCHEMA = "topic string, path string, records bigint, value_bytes bigint"
+_RECEIPTS = "_ledger/receipts"
 
 
 def publish_files(
@@ -30,24 +32,17 @@ def publish_files(
     if partitions < 1:
         raise ValueError(f"a topic needs at least one partition, not {partitions}")
 
-    sizes = files.lines().groupBy("path").agg(
-        F.count("*").alias("records"), F.sum(F.octet_length("line")).alias("value_bytes")
-    )
-    pending = files.paths().join(receipts(broker, topic), "path", "anti")
-    pending = with_running_totals(
-        pending.join(sizes, "path", "left").fillna(0), ["path"], {"so_far": F.col("records")}
-    )
+    published = receipts(broker, topic).select("path")
+    pending = files.paths().join(published, "path", "anti")
     if not pending.isEmpty():
+        with default_settings(files.spark, MANY_SMALL_FILES):
+            lines = with_row_numbers(lookup(files.lines(), published, ["path"], "anti"), "turn")
         name = uuid.uuid4().hex
         draft = f"{broker.path}/_drafts/{name}"
         side_by_side(
             files.spark,
-            lambda: _records(files, pending, broker, topic, partitions).write.parquet(
-                f"{draft}/records"
-            ),
-            lambda: pending.withColumn("topic", F.lit(topic)).write.parquet(
-                f"{draft}/_ledger/receipts"
-            ),
+            lambda: _records(lines, broker, topic, partitions).write.parquet(f"{draft}/records"),
+            lambda: _receipts(pending, lines, topic).write.parquet(f"{draft}/{_RECEIPTS}"),
         )
         broker.add_segment(draft, name)
     return receipts(broker, topic)
@@ -55,28 +50,30 @@ def publish_files(
 
 def receipts(broker: FolderBroker, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """``(path, records, value_bytes)`` for every file that has been published to the topic."""
-    folders = FileSystem(broker.spark, broker.path).glob(
-        f"{broker.path}/segment-*/_ledger/receipts"
-    )
-    rows = broker.spark.read.schema(f"{_RECEIPT_SCHEMA}, topic string").parquet(*folders)
+    folders = FileSystem(broker.spark, broker.path).glob(f"{broker.path}/segment-*/{_RECEIPTS}")
+    rows = broker.spark.read.schema(_RECEIPT_SCHEMA).parquet(*folders)
     return rows.where(F.col("topic") == topic).drop("topic")
 
 
-def _records(
-    files: TextFiles, pending: DataFrame, broker: FolderBroker, topic: str, partitions: int
-) -> DataFrame:
+def _records(lines: DataFrame, broker: FolderBroker, topic: str, partitions: int) -> DataFrame:
     first_offset = broker.end_offsets(topic).agg(F.max("end_offset")).first()[0] or 0
-    starts = pending.selectExpr("path", "so_far - records AS start")
+    return lines.select(
+        (F.expr(f"(turn - 1) DIV {partitions}") + first_offset).alias("msg_offset"),
+        F.lit(topic).alias("topic"),
+        F.expr(f"int((turn - 1) % {partitions})").alias("msg_partition"),
+        F.lit(None).cast("binary").alias("msg_key"),
+        F.col("line").cast("binary").alias("msg_value"),
+        F.date_trunc("millisecond", F.current_timestamp()).alias("msg_ts"),
+        F.lit(0).alias("ts_type"),
+    )
+
+
+def _receipts(paths: DataFrame, lines: DataFrame, topic: str) -> DataFrame:
     return (
-        lookup(files.numbered_lines(), starts, ["path"], spread_by="line_no", how="inner")
-        .withColumn("turn", F.expr("start + line_no - 1"))
-        .select(
-            (F.expr(f"turn DIV {partitions}") + first_offset).alias("msg_offset"),
-            F.lit(topic).alias("topic"),
-            (F.col("turn") % partitions).cast("int").alias("msg_partition"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            F.col("line").cast("binary").alias("msg_value"),
-            F.current_timestamp().alias("msg_ts"),
-            F.lit(0).alias("ts_type"),
+        lines.unionByName(paths, allowMissingColumns=True)
+        .groupBy(F.lit(topic).alias("topic"), "path")
+        .agg(
+            F.count("turn").alias("records"),
+            F.zeroifnull(F.sum(F.octet_length("line"))).alias("value_bytes"),
         )
     )

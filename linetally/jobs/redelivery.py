@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linetally.operators.counting import add_to_history, to_phrases, to_words
 from linetally.sources.inbox import inbox_lines, visible_files
 from linetally.sources.keyed_table import KeyedTable, Step
+from linetally.sources.store import COUNT_SCHEMA
 
 _WRITER = "held-files"
 
@@ -13,23 +14,24 @@ _WRITER = "held-files"
 class CurrentVersionCounts:
     """The word counts of the newest version of every file name.
 
-    ``held`` says which version of each name counts. ``counts`` follows it: each update records
-    the state of ``held`` that it reflects, so after a failure between the two writes the next
-    delivery, whichever it is, makes up the difference.
+    ``held`` says which version of each name counts and which one it replaced. ``counts`` follows
+    it: each update records the state of ``held`` that it reflects, so after a failure between the
+    two writes the next delivery, whichever it is, first makes up the difference.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        versions = "file_name string, modified_at timestamp, file_id bigint"
+        versions = "file_name string, modified_at timestamp, file_id bigint, replaced_id bigint"
         self.held = KeyedTable(spark, f"{path}/held_files", versions, ["file_name"])
-        self.counts = KeyedTable(spark, f"{path}/word_counts", "word string, count bigint", ["word"])
+        self.counts = KeyedTable(spark, f"{path}/word_counts", COUNT_SCHEMA, ["word"])
 
     def apply(self, inbox: DataFrame, folder: str) -> None:
         """Take in one delivery. The inbox must still hold the versions that it replaces.
 
         Only the files that are added or replaced are split into words.
         """
+        self._catch_up(inbox)
         self._hold_newest(visible_files(inbox).where(F.col("folder") == folder))
-        self._recount(inbox)
+        self._catch_up(inbox)
 
     def _hold_newest(self, delivered: DataFrame) -> None:
         version = F.struct("modified_at", "file_id")
@@ -39,18 +41,15 @@ class CurrentVersionCounts:
             .agg(F.max(version).alias("offered"))
             .join(held, "file_name", "left")
             .where("held IS NULL OR offered > held")
-            .select("file_name", "offered.*")
+            .selectExpr("file_name", "offered.*", "held.file_id AS replaced_id")
         )
 
-    def _recount(self, inbox: DataFrame) -> None:
-        counted, current = self.counts.last_step(_WRITER) or 0, self.held.version()
-        signs = (
-            self.held.read(current)
-            .selectExpr("file_id", "1 AS sign")
-            .union(self.held.read(counted).selectExpr("file_id", "-1 AS sign"))
-            .groupBy("file_id")
-            .agg(F.sum("sign").alias("sign"))
-            .where("sign != 0")
+    def _catch_up(self, inbox: DataFrame) -> None:
+        current = self.held.version()
+        if current == (self.counts.last_step(_WRITER) or 0):
+            return
+        signs = self.held.written_in(current).selectExpr(
+            "stack(2, file_id, 1, replaced_id, -1) AS (file_id, sign)"
         )
         changes = (
             to_words(to_phrases(inbox_lines(inbox.join(signs, "file_id"))))

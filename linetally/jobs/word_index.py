@@ -1,57 +1,60 @@
 """An index from each word to the files and lines that hold it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.counting import to_words
-from linetally.scaling.ordering import BLOCK_BITS
-from linetally.sources.filesystem import FileSystem
+from linetally.scaling.joins import lookup
+from linetally.settings import AGGREGATE_SORTED_INPUT, default_settings
+from linetally.sources.scratch import checkpointed
 
-_SCHEMA = "word string, file_id bigint, count bigint, line_nos array<bigint>, bucket int"
+_SCHEMA = "word string, file_id bigint, block bigint, count bigint, line_nos array<bigint>"
+_ROW_KEY = ["word", "file_id", "block"]
+# A stored row covers 2**16 line numbers of its file.
+_BLOCK_BITS = 16
 
 
 class WordIndex:
-    """A written index. Its rows are ``(word, file_id, count, line_nos)``.
+    """A written index, which answers with rows of ``(word, file_id, count, line_nos)``.
 
-    On disk a row covers one block of a file's lines, so none grows with the file. Words are hashed
-    to bucket folders and sorted within each file, so a look-up reads a few pages of one folder.
+    On disk a row covers one block of a file's lines, so none grows with the file. The rows are
+    sorted by word across all Parquet files, whose statistics let a look-up skip nearly all of them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._buckets = int(FileSystem(spark, path).read_text(f"{path}/_buckets"))
-        self._blocks = spark.read.schema(_SCHEMA).parquet(path)
+        self.blocks = spark.read.schema(_SCHEMA).parquet(path)
 
     @classmethod
-    def build(cls, phrases: DataFrame, path: str, buckets: int = 16) -> "WordIndex":
-        """Index the non-empty words of a corpus's phrases in a new folder."""
+    def build(cls, phrases: DataFrame, path: str) -> "WordIndex":
+        """Index the non-empty words of a corpus's phrases in a new folder.
+
+        One shuffle both groups and sorts. Its ranges divide a very common word among many tasks.
+        """
         spark = phrases.sparkSession
-        (
-            to_words(phrases, keep_empty=False)
-            .groupBy("word", "file_id", F.shiftright("line_no", BLOCK_BITS[0]))
-            .agg(F.count("*").alias("count"), F.collect_set("line_no").alias("line_nos"))
-            .select("word", "file_id", "count", "line_nos", _bucket(F.col("word"), buckets))
-            # Rebalancing splits the bucket of a very common word among several tasks.
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "word")
-            .write.partitionBy("bucket")
-            .parquet(path)
-        )
-        FileSystem(spark, path).write_text(f"{path}/_buckets", str(buckets))
+        line_nos = F.sort_array(F.array_distinct(F.collect_list("line_no")))
+        with default_settings(spark, AGGREGATE_SORTED_INPUT):
+            (
+                to_words(phrases, keep_empty=False)
+                .withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+                .repartitionByRange(*_ROW_KEY)
+                .sortWithinPartitions(*_ROW_KEY)
+                .groupBy(*_ROW_KEY)
+                .agg(F.count("*").alias("count"), line_nos.alias("line_nos"))
+                .sortWithinPartitions(*_ROW_KEY)
+                .write.parquet(path)
+            )
         return cls(spark, path)
 
     def entries(self) -> DataFrame:
-        """The whole index, with one row per word and file."""
-        return _per_file(self._blocks)
+        """The whole index. Only the rows of files that run past their first block are shuffled."""
+        long_files = self.blocks.where("block != 0").selectExpr("file_id", "true AS is_long")
+        blocks = lookup(self.blocks, checkpointed(long_files.distinct()), ["file_id"])
+        whole = blocks.where("is_long IS NULL").select("word", "file_id", "count", "line_nos")
+        return whole.union(_per_file(blocks.where("is_long")))
 
     def find(self, word: str) -> DataFrame:
         """The rows of one word, which may be given in any case."""
-        wanted = F.lower(F.lit(word))
-        in_bucket = self._blocks.where(F.col("bucket") == _bucket(wanted, self._buckets))
-        return _per_file(in_bucket.where(F.col("word") == wanted))
-
-
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int").alias("bucket")
+        return _per_file(self.blocks.where(F.col("word") == F.lower(F.lit(word))))
 
 
 def _per_file(blocks: DataFrame) -> DataFrame:

@@ -41,14 +41,21 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     A record is late if a lower offset of its partition has a later time; ``max_late_ms`` is the
     greatest such difference.
     """
-    distinct = records.groupBy(*PARTITION_KEY, "msg_offset").agg(
-        F.count("*").alias("deliveries"),
-        F.bool_and(F.col("msg_value").isNull()).alias("is_valueless"),
-        F.max(F.unix_micros("msg_ts")).alias("micros"),
+    rows = records.select(
+        *PARTITION_KEY,
+        "msg_offset",
+        F.col("msg_value").isNull().alias("is_valueless"),
+        F.unix_micros("msg_ts").alias("micros"),
     )
     first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
     return (
-        with_max_before(distinct, PARTITION_KEY, "msg_offset", "micros", "latest_micros")
+        with_max_before(rows, PARTITION_KEY, "msg_offset", "micros", "latest_micros")
+        .groupBy(*PARTITION_KEY, "msg_offset_block", "msg_offset")
+        .agg(
+            count.alias("deliveries"),
+            F.bool_and("is_valueless").alias("is_valueless"),
+            F.expr("max(latest_micros - micros)").alias("delay"),
+        )
         .groupBy(*PARTITION_KEY)
         .agg(
             count.alias("records"),
@@ -57,8 +64,8 @@ def audit_offsets(records: DataFrame) -> DataFrame:
             last.alias("last_offset"),
             (last - first + 1 - count).alias("missing_offsets"),
             F.count_if("is_valueless").alias("null_values"),
-            F.expr("count_if(latest_micros > micros)").alias("late_records"),
-            F.expr("greatest(max(latest_micros - micros), 0) DIV 1000").alias("max_late_ms"),
+            F.expr("count_if(delay > 0)").alias("late_records"),
+            F.expr("greatest(max(delay), 0) DIV 1000").alias("max_late_ms"),
         )
     )
 

@@ -6,8 +6,8 @@ from linetally.scaling.joins import lookup
 
 
 def with_file_columns(lines: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
-    """Lines or phrases with all the columns of ``files``. A huge file is spread by line number."""
-    return lookup(lines, files, ["file_id"], spread_by="line_no", how=how)
+    """Lines or phrases with all the columns of ``files``. A huge file's rows are not shuffled."""
+    return lookup(lines, files, ["file_id"], how)
 
 
 def with_genre(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The run counters (files, processed lines, words) for a corpus and for its parts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.text import utf16_length, words_in_line
+from linetally.functions.text import MARKUP_PREFIX, utf16_length, words_in_line
 from linetally.functions.times import utc_date
 from linetally.operators.catalogue import with_file_columns
 from linetally.operators.counting import tally
@@ -53,37 +53,48 @@ def counters_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
 def counters_per_genre_and_year(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The counters and exact vocabulary size of the catalogued files, at three levels.
 
-    ``level`` is ``genre_year``, ``genre`` or ``all``. The text is reduced to one row per genre,
-    year and word before it is rolled up.
+    ``level`` is ``genre_year``, ``genre`` or ``all``. Distinct words do not add up, so each word is
+    also marked once within its genre and once overall. The marks do add up, and so only a few rows
+    have to be rolled up, not the vocabulary.
     """
     dated = files.select("file_id", "genre", F.year(utc_date("added_at")).alias("added_year"))
-    file_counts = dated.groupBy("genre", "added_year").agg(F.count("*").alias("files"))
-    rows = tally(with_file_columns(lines, dated, how="inner"), "genre", "added_year").unionByName(
-        file_counts, allowMissingColumns=True
+    by_genre = Window.partitionBy("word").orderBy("genre")
+    is_word, place = F.col("word").isNotNull(), F.row_number().over(by_genre)
+    texts = (
+        tally(with_file_columns(lines, dated, how="inner"), "genre", "added_year")
+        .withColumns({"first_in_genre": place == F.rank().over(by_genre), "first_of_all": place == 1})
+        .groupBy("genre", "added_year")
+        .agg(
+            F.sum("processed_lines").alias("processed_lines"),
+            F.sum("count").alias("word_count"),
+            F.count_if(is_word).alias("words_of_year"),
+            F.count_if(is_word & F.col("first_in_genre")).alias("words_of_genre"),
+            F.count_if(is_word & F.col("first_of_all")).alias("words_of_all"),
+        )
     )
     # A roll-up of no rows has no grand total. This row, which counts nothing, ensures one.
-    nothing = lines.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("files"))
-    level = F.when(F.grouping("genre") == 1, "all").when(F.grouping("added_year") == 1, "genre")
+    nothing = lines.sparkSession.sql("SELECT 0 AS files")
+    is_all, is_genre = F.grouping("genre") == 1, F.grouping("added_year") == 1
+    distinct_words = (
+        F.when(is_all, _total("words_of_all"))
+        .when(is_genre, _total("words_of_genre"))
+        .otherwise(_total("words_of_year"))
+    )
+    counters = ["files_processed", "processed_lines", "word_count", "distinct_words"]
     return (
-        rows.unionByName(nothing, allowMissingColumns=True)
+        dated.selectExpr("genre", "added_year", "1 AS files")
+        .unionByName(texts, allowMissingColumns=True)
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("genre", "added_year")
         .agg(
-            level.otherwise("genre_year").alias("level"),
+            F.when(is_all, "all").when(is_genre, "genre").otherwise("genre_year").alias("level"),
             _total("files").alias("files_processed"),
             _total("processed_lines").alias("processed_lines"),
-            _total("count").alias("word_count"),
-            F.count_distinct("word").alias("distinct_words"),
+            _total("word_count").alias("word_count"),
+            distinct_words.alias("distinct_words"),
         )
         .where("files_processed > 0 OR level = 'all'")
-        .select(
-            "level",
-            "genre",
-            "added_year",
-            "files_processed",
-            "processed_lines",
-            "word_count",
-            "distinct_words",
-        )
+        .select("level", "genre", "added_year", *counters)
     )
 
 
@@ -94,7 +105,8 @@ def counters_per_speaker(lines: DataFrame) -> DataFrame:
     their number of words before they are put in order, so no running text is shuffled.
     """
     line = F.col("line")
-    speaker = F.nullif(F.regexp_extract(line, SPEECH_OPENING, 1), F.lit(""))
+    opens = line.startswith(MARKUP_PREFIX) & line.rlike(SPEECH_OPENING)
+    speaker = F.when(opens, F.regexp_extract(line, SPEECH_OPENING, 1))
     is_tag = F.col("speaker").isNotNull() | line.startswith(SPEECH_CLOSING)
     reduced = lines.withColumn("speaker", speaker).select(
         "file_id",

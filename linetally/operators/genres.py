@@ -36,7 +36,7 @@ class GenreModel:
         ]
         best = F.array_min(F.array(*costs))["genre"] if costs else F.lit(None).cast("string")
         return (
-            lookup(counts, self.word_weights, ["word"], spread_by="file_id")
+            lookup(counts, self.word_weights, ["word"])
             .groupBy("file_id")
             .agg(best.alias("predicted_genre"))
         )
@@ -47,7 +47,7 @@ def train(counts: DataFrame, labels: DataFrame, min_files: int = 3) -> GenreMode
 
     Only words that stand in at least ``min_files`` training files are used, with add-one smoothing.
     """
-    labelled = lookup(counts, labels, ["file_id"], spread_by="word", how="inner")
+    labelled = lookup(counts, labels, ["file_id"], how="inner")
     sizes = labelled.groupBy("genre").agg(F.count_distinct("file_id")).head(MOST_GENRES + 1)
     if len(sizes) > MOST_GENRES:
         raise ValueError(f"the training files have more than {MOST_GENRES} different genres")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_words
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
-from linetally.scaling.joins import lookup
+from linetally.scaling.joins import join_totals
 from linetally.scaling.ordering import top_rows
 from linetally.sources.scratch import checkpointed
 
@@ -13,14 +13,10 @@ from linetally.sources.scratch import checkpointed
 def keywords_per_file(phrases: DataFrame, size: int = DEFAULT_TOP_SIZE) -> DataFrame:
     """Each file's best words by TF-IDF: ``count * ln(files / files that hold the word)``."""
     counts = checkpointed(count_words(phrases, "file_id", keep_empty=False))
-    all_files = counts.agg(F.count_distinct("file_id")).scalar()
-    rarity = checkpointed(
-        counts.groupBy("word")
-        .agg(F.count("*").alias("files"))
-        .select("word", F.ln(all_files / F.col("files")).alias("rarity"))
-    )
-    scored = lookup(counts, rarity, ["word"], spread_by="file_id").withColumn(
-        "score", F.col("count") * F.col("rarity")
+    all_files = counts.agg(F.count_distinct("file_id")).first()[0]
+    spread = checkpointed(counts.groupBy("word").agg(F.count("*").alias("files")))
+    scored = join_totals(counts, spread, ["word"], "files").withColumn(
+        "score", F.col("count") * F.ln(all_files / F.col("files"))
     )
     return _best(scored, size, "file_id").select("file_id", "place", "word", "count", "score")
 
@@ -32,7 +28,9 @@ def overused_words(phrases: DataFrame, group: str, size: int = DEFAULT_TOP_SIZE)
     Frequency Profiling" (2000). ``other_count`` is the word's count outside the group.
     """
     counts = checkpointed(count_words(phrases, group, keep_empty=False))
-    totals = counts.groupBy(group).agg(F.sum("count").alias("total"))
+    totals = checkpointed(
+        counts.groupBy(group).agg(F.sum("count").alias("total"), F.count("*").alias("words"))
+    )
     count, other_count = F.col("count"), F.col("other_count")
     total, other_total = F.col("total"), F.col("other_total")
 
@@ -43,9 +41,9 @@ def overused_words(phrases: DataFrame, group: str, size: int = DEFAULT_TOP_SIZE)
     # Products of two counts exceed 64 bits in a large corpus.
     is_overused = count.cast("decimal(19)") * other_total > other_count.cast("decimal(19)") * total
     scored = (
-        lookup(counts, totals, [group], spread_by="word")
+        join_totals(counts, totals, [group], "words")
         .withColumn("other_count", F.sum(count).over(Window.partitionBy("word")) - count)
-        .withColumn("other_total", counts.agg(F.sum(count)).scalar() - total)
+        .withColumn("other_total", totals.agg(F.sum(total)).scalar() - total)
         .where(is_overused)
         .withColumn("score", 2 * (surprise(count, total) + surprise(other_count, other_total)))
     )

@@ -1,87 +1,104 @@
 """Words that stand next to each other: pair counts, and centrality in the graph they form."""
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_phrase
-from linetally.scaling import joins
-from linetally.scaling.joins import every_slice, lookup, one_slice
-from linetally.sources.scratch import checkpointed
+from linetally.scaling.joins import join_totals
+from linetally.sources.scratch import cached, checkpointed
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# The commonest words neighbour most of the vocabulary. Their edges are cut into slices this large.
+EDGES_PER_SLICE = 20_000
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def to_pairs(phrases: DataFrame) -> DataFrame:
     """``(first_word, second_word)`` for every two consecutive non-empty words of a phrase."""
     return (
         phrases.select(split_phrase("phrase", keep_empty=False).alias("words"))
-        .selectExpr("words", "posexplode(slice(words, 2, array_size(words))) AS (index, following)")
-        .selectExpr("words[index] AS first_word", "following AS second_word")
+        .selectExpr("words", "posexplode_outer(words) AS (index, word)")
+        .where("index > 0")
+        .selectExpr("lower(get(words, index - 1)) AS first_word", "lower(word) AS second_word")
     )
 
 
 def count_pairs(phrases: DataFrame) -> DataFrame:
-    """Each pair's ``count`` and its ``lift``: how many times more often it occurs than by chance."""
+    """Each pair's ``count`` and ``lift``: how many times more often it occurs than by chance."""
     pairs = checkpointed(to_pairs(phrases).groupBy("first_word", "second_word").count())
-    firsts = checkpointed(pairs.groupBy("first_word").agg(F.sum("count").alias("as_first")))
-    seconds = checkpointed(pairs.groupBy("second_word").agg(F.sum("count").alias("as_second")))
-    total = firsts.agg(F.sum("as_first").cast("double")).scalar()
-    lift = F.col("count") * total / (F.col("as_first").cast("double") * F.col("as_second"))
+    margins = checkpointed(
+        pairs.selectExpr("stack(2, 'first', first_word, 'second', second_word) AS (side, word)", "count")
+        .groupBy("side", "word")
+        .agg(F.sum("count").alias("total"), F.count("*").alias("uses"))
+    )
+    for side in ("first", "second"):
+        totals = margins.where(F.col("side") == side).selectExpr(
+            f"word AS {side}_word", f"total AS as_{side}", "uses"
+        )
+        pairs = join_totals(pairs, totals, [f"{side}_word"], "uses").drop("uses")
 
-    pairs = lookup(pairs, firsts, ["first_word"], spread_by="second_word")
-    pairs = lookup(pairs, seconds, ["second_word"], spread_by="first_word")
+    all_pairs = margins.where("side = 'first'").agg(F.sum("total")).first()[0] or 0
+    lift = F.col("count") * float(all_pairs) / F.expr("double(as_first) * as_second")
     return pairs.select("first_word", "second_word", "count", lift.alias("lift"))
 
 
-def rank_by_centrality(phrases: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def rank_by_centrality(
+    phrases: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """``(word, neighbours, score)`` by PageRank on the graph of neighbouring words.
 
     The weight of an edge is how often its two words are consecutive, in either order (Mihalcea and
-    Tarau, "TextRank", 2004). Scores add up to 1.
-
-    The edges are shuffled once and stay where they are; an iteration moves only scores.
+    Tarau, "TextRank", 2004). Scores add up to 1. Words are replaced by numbers while it runs.
     """
-    edges = checkpointed(
+    links = checkpointed(
         to_pairs(phrases)
-        .where("first_word != second_word")
         .selectExpr("least(first_word, second_word) AS a", "greatest(first_word, second_word) AS b")
+        .where("a != b")
         .groupBy("a", "b")
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (word, neighbour)", "count AS weight")
+        .agg(F.count("*").alias("weight"))
+    )
+    nodes = checkpointed(
+        links.selectExpr("stack(2, a, b) AS word", "weight")
+        .groupBy("word")
+        .agg(*_degree())
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    for end in ("a", "b"):
+        numbers = nodes.selectExpr(f"word AS {end}", f"node AS {end}_node", f"neighbours AS {end}_n")
+        links = join_totals(links, numbers, [end], f"{end}_n")
+    edges = links.selectExpr(
+        "stack(2, a_node, a_n, b_node, b_node, b_n, a_node) AS (node, neighbours, target)", "weight"
     )
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes = checkpointed(edges.groupBy("word").agg(*degree))
-    node_count, edge_count = nodes.agg(F.count("*"), F.zeroifnull(F.sum("neighbours"))).first()
-    even_share = 1 / max(node_count, 1)
-
-    # The commonest words neighbour most of the vocabulary, so their edges are cut into slices.
-    # The slice size leaves at most MOST_HOT_KEYS such words to broadcast.
-    slice_size = max(joins.ROWS_PER_SLICE, edge_count / joins.MOST_HOT_KEYS)
-    slices = F.ceil(F.coalesce("neighbours", F.lit(1)) / slice_size)
-    hubs = nodes.where(F.col("neighbours") > slice_size)
-    partitions = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = _page_rank(edges, nodes.drop("word"), iterations, damping)
+    return nodes.join(scores, "node").select("word", "neighbours", "score")
+
+
+def _page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """``(node, score)``. The edges are shuffled once and stay put; an iteration moves only scores."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.ceil(F.col("neighbours") / EDGES_PER_SLICE).cast("int")
     edges = (
-        edges.join(F.broadcast(hubs), "word", "left")
-        .select("word", one_slice("neighbour", slices).alias("slice"), "neighbour", "weight")
-        .repartition(partitions, "word", "slice")
-        .sortWithinPartitions("word", "slice")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        edges.select("node", F.pmod(F.hash("target"), slices).alias("slice"), "target", "weight")
+        .repartition(partitions, "node", "slice")
+        .sortWithinPartitions("node", "slice")
     )
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    even_share = 1 / max(nodes.count(), 1)
+    score = (1 - damping) * even_share + damping * F.expr("sum(flow * weight)")
 
-    outflow = ["word", every_slice(slices).alias("slice"), F.expr("score / strength AS flow")]
-    score = (1 - damping) * even_share + damping * F.sum(F.col("flow") * F.col("weight"))
     nodes = nodes.withColumn("score", F.lit(even_share))
-    try:
+    with cached(edges):
         for iteration in range(1, iterations + 1):
+            flows = nodes.select("node", every_slice, F.expr("score / strength AS flow"))
             # Edges run both ways, so grouping by their far end yields a word's own degree again.
             nodes = (
-                edges.join(nodes.select(*outflow).hint("merge"), ["word", "slice"])
-                .groupBy(F.col("neighbour").alias("word"))
-                .agg(*degree, score.alias("score"))
+                edges.join(flows.hint("merge"), ["node", "slice"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(*_degree(), score.alias("score"))
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 nodes = checkpointed(nodes)
-    finally:
-        edges.unpersist()
-    return nodes.select("word", "neighbours", "score")
+    return nodes.select("node", "score")
+
+
+def _degree() -> list[Column]:
+    return [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.scaling.components import connected_components
-from linetally.scaling.joins import lookup
+from linetally.scaling.joins import join_totals
 from linetally.sources.scratch import checkpointed
 
 
@@ -19,19 +19,21 @@ def group_variants(counts: DataFrame, shortest: int = 7) -> DataFrame:
             "node", F.monotonically_increasing_id()
         )
     )
-    members = checkpointed(words.join(connected_components(_variant_links(words)), "node"))
+    # Variants are equally long, so tasks that get the links of one length can settle most groups.
+    links = _variant_links(words).hint("rebalance", "length")
+    members = checkpointed(words.join(connected_components(links), "node"))
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("count"), "word"))["word"].alias("head_word"),
         F.count("*").alias("group_words"),
         F.sum("count").alias("group_count"),
     )
-    return lookup(members, groups, ["component"], spread_by="word").select(
+    return join_totals(members, checkpointed(groups), ["component"], "group_words").select(
         "word", "count", "head_word", "group_words", "group_count"
     )
 
 
 def _variant_links(words: DataFrame) -> DataFrame:
-    """Edges ``(node, other)`` that connect exactly the words that variants connect.
+    """Edges ``(node, other, length)`` that connect exactly the words that variants connect.
 
     Variants are equal once the differing letter is blanked out. Such a family has at most one word
     per letter of the alphabet, and it is linked as a star, not pair by pair.
@@ -53,6 +55,7 @@ def _variant_links(words: DataFrame) -> DataFrame:
         .where("family_size > 1")
     )
     blanked = F.overlay("word", F.lit(" "), F.col("index") + 1)
+    first_of_family = F.min("node").over(Window.partitionBy(blanked))
     return candidates.join(words, "node").select(
-        "node", F.min("node").over(Window.partitionBy("index", blanked)).alias("other")
+        "node", first_of_family.alias("other"), F.length("word").alias("length")
     )

@@ -12,7 +12,7 @@ from linetally.functions.times import utc_date
 from linetally.operators.catalogue import with_file_columns
 from linetally.operators.counting import count_words
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
-from linetally.scaling.ordering import top_rows, with_running_totals
+from linetally.scaling.ordering import top_rows, with_running_total
 
 _RANKS_PER_ROW = 10_000
 
@@ -32,11 +32,8 @@ def size_histogram(counts: DataFrame) -> DataFrame:
 
 def rank_coverage(counts: DataFrame) -> DataFrame:
     """Every word's ``place`` by frequency and the share of the text covered down to that place."""
-    ranked = with_running_totals(
-        counts, [F.desc("count"), F.asc("word")], {"place": F.lit(1), "covered": F.col("count")}
-    )
-    total = ranked.agg(F.sum("count")).scalar()
-    return ranked.select("word", "count", "place", (F.col("covered") / total).alias("coverage"))
+    ranked = with_running_total(counts, [F.desc("count"), F.asc("word")], "count")
+    return ranked.selectExpr("word", "count", "place", "running_total / grand_total AS coverage")
 
 
 def fit_rank_frequency(counts: DataFrame, group: str) -> DataFrame:

@@ -110,12 +110,6 @@ def recount_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts.read()
 
 
-DICTIONARY_CODED_WORD_COUNTS_SQL = f"""
-    SELECT word, row_number() OVER (ORDER BY word) AS word_id, count
-    FROM {sql.counts_of("corpus_lines")}
-"""
-
-
 def dictionary_coded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's word counts under integer ids; return them decoded again."""
     coded = CodedCounts(spark, new_folder(spark, "coded"))
@@ -123,17 +117,6 @@ def dictionary_coded_word_counts(spark: SparkSession, data_dir: str) -> DataFram
     return coded.decoded()
 
 
-WORD_DICTIONARY_EXTEND_SQL = f"""
-    SELECT word, row_number() OVER (ORDER BY added_in NULLS FIRST, word) AS word_id, added_in
-    FROM (
-        SELECT word, NULL AS added_in FROM stored_word_counts
-        UNION ALL
-        SELECT word, min(folder)
-        FROM {sql.words_of(sql.INBOX_LINES)} ANTI JOIN stored_word_counts USING (word) GROUP BY word
-    )
-"""
-
-
 def word_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a dictionary from the stored words and extend it with each delivery in turn."""
     inbox = load(spark, data_dir, "inbox_files")

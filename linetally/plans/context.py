@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.jobs.word_index import WordIndex
+from linetally.operators.concordance import concordance
 from linetally.operators.neighbours import count_pairs, rank_by_centrality
-from linetally.operators.phrases import concordance, find_repeats
+from linetally.operators.repeats import find_repeats
 from linetally.plans import sql
 from linetally.plans.inputs import corpus_phrases, word_list
 from linetally.sources.scratch import new_folder

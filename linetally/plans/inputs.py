@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.jobs.concurrency import side_by_side
 from linetally.operators.catalogue import with_genre
 from linetally.operators.counting import listed_words, to_phrases
+from linetally.scaling.concurrency import side_by_side
 from linetally.sources.inbox import unpack
 from linetally.sources.scratch import new_folder
 from linetally.sources.store import Store

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
 from linetally.plans import sql
 from linetally.plans.inputs import topic_replay, word_list
+from linetally.settings import MANY_SMALL_FILES, default_settings, one_listing_task_per_core
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.inbox import unpack
 from linetally.sources.scratch import new_folder
@@ -91,9 +92,10 @@ def stream_folder_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     job, files = FolderWordCounts(spark, path), FileSystem(spark, path)
     options = StreamOptions(f"{path}/checkpoint", until_caught_up=True)
     waiting = unpack(load_text(spark, data_dir, "inbox_files"), f"{path}/waiting")
-    for number, delivery in enumerate(waiting.values()):
-        files.publish(delivery, f"{path}/watched/delivery-{number}")
-        job.start(watch_folder(spark, f"{path}/watched"), options).awaitTermination()
+    with default_settings(spark, MANY_SMALL_FILES | one_listing_task_per_core(spark)):
+        for number, delivery in enumerate(waiting.values()):
+            files.publish(delivery, f"{path}/watched/delivery-{number}")
+            job.start(watch_folder(spark, f"{path}/watched"), options).awaitTermination()
     return job.counts.read()
 
 

@@ -4,25 +4,49 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 number of iterations grows with the logarithm of a component's size, not with its diameter.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.scaling.joins import one_slice
 from linetally.sources.scratch import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the edges ``(node, other)`` that is not a loop.
+    """``(node, component)`` for the bigint nodes that the edges ``(node, other)`` link to others.
 
-    A component is named after its smallest node.
+    A component is named after its smallest node. Each task first settles its own edges, so the
+    more a component's edges share a task, the fewer iterations remain.
     """
-    links = checkpointed(_downward(edges))
+    links = checkpointed(_stars_of_each_task(edges).distinct())
     while not _are_stars(links):
         links = checkpointed(_downward(_small_star(_large_star(links))))
     roots = links.select("other", "other").distinct()
     return links.union(roots).toDF("node", "component")
 
 
+def _stars_of_each_task(edges: DataFrame) -> DataFrame:
+    """Link every node straight to the smallest node that the edges of its task lead to."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["node"], batch["other"]]) for batch in batches]
+        if not ends:
+            return
+        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
+        indices, roots = indices.reshape(2, -1), np.arange(len(nodes))
+        while (indices[0] != indices[1]).any():
+            np.minimum.at(roots, indices.max(axis=0), indices.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            indices = roots[indices]
+        yield pa.record_batch({"node": nodes, "other": nodes[roots]})
+
+    stars = edges.select("node", "other").mapInArrow(settle, "node bigint, other bigint")
+    return stars.where("node != other")
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger node to its smaller one."""
     return (
@@ -52,7 +76,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     """A root ends up next to its whole component, so a node's links are joined slice by slice."""
     slices = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.withColumn("slice", one_slice("other", F.lit(slices)))
+    links = links.withColumn("slice", F.pmod(F.hash("other"), F.lit(slices)))
     smallest = (
         links.groupBy("node", "slice")
         .agg(F.min("other").alias("smallest"))

@@ -1,6 +1,11 @@
-"""A many-to-one join that is safe for any table size and any distribution of keys."""
+"""Many-to-one joins that are safe for any table size and any distribution of keys.
+
+Word frequencies are steep, and one file may hold much of a corpus. A plain shuffle join sends all
+rows of such a key to one task, and a plain broadcast fails once the table outgrows memory. These
+joins broadcast the most used keys, as many as fit a measured size, and shuffle only the other rows.
+Keys must not be null.
+"""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,71 +13,58 @@ from pyspark.sql import functions as F
 
 from linetally.sources.scratch import checkpointed
 
-# A key with more rows than this is cut into slices of about this size.
-ROWS_PER_SLICE = 50_000
-# At most this many keys are sliced, which bounds their broadcast. Any other key then holds less
-# than one part in this many of the rows.
-MOST_HOT_KEYS = 100_000
-# A stream cannot be measured beforehand, so all of its keys are cut into this many slices.
-_STREAM_SLICES = 32
+# Nothing is broadcast here unless it has been measured to take at most this many bytes.
+BROADCAST_BYTES = 10 * 1024 * 1024
 
+_ROWS_TO_KEEP = {"left": "true", "inner": "_listed", "anti": "_listed IS NULL"}
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table against ``spark.sql.autoBroadcastJoinThreshold``. Runs a job.
-
-    Rows are measured as JSON. Spark's own estimate is of compressed files, and is only a guess
-    after a filter or an aggregation.
-    """
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
-    if limit <= 0:
-        return False
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table, which takes a job. Spark's own estimate is a guess after most steps."""
+    return (table.agg(_total_bytes()).first()[0] or 0) <= BROADCAST_BYTES
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
-    """Join rows to a table that has one row per key; ``how`` is left, inner, semi or anti.
 
-    A table that is measured to be small is broadcast. Otherwise both sides are shuffled, with the
-    rows of each hot key dealt into slices by a hash of the column ``spread_by`` and that key's
-    table row copied to every slice.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that has at most one row per key; ``how`` is left, inner or anti.
 
-    The table is read more than once, so checkpoint it if it is costly to compute.
+    If the table is too large to broadcast whole, a pass over the rows' keys finds the most used.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    if rows.isStreaming:
-        slices = F.lit(_STREAM_SLICES)
-    else:
-        hot = F.broadcast(checkpointed(_hot_keys(rows, keys)))
-        rows, table = rows.join(hot, keys, "left"), table.join(hot, keys, "left")
-        slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.withColumn("_slice", one_slice(spread_by, slices)).drop("_slices")
-    copied = table.withColumn("_slice", every_slice(slices)).drop("_slices")
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
+    used = checkpointed(uses.join(table.withColumn("_listed", F.lit(True)), keys, "left"))
+    return join_totals(rows, used, keys, "_uses").where(_ROWS_TO_KEEP[how]).drop("_uses", "_listed")
 
 
-def one_slice(spread_by: str, slices: Column) -> Column:
-    """The slice that a row belongs to. A hash, so a task that is run again deals alike."""
-    return F.pmod(F.xxhash64(spread_by), slices)
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+    """Join rows to their own totals by key, whose column ``uses`` is each key's number of rows.
+
+    No shuffled key is hot, since it is used less than a whole broadcast's worth of other keys.
+    Both inputs are read more than once, so checkpoint them if they are costly to compute.
+    """
+    keys = list(keys)
+    magnitude = F.floor(F.log2(uses))
+    greatest_shuffled = _first_to_overflow(totals, magnitude)
+    if greatest_shuffled is None:
+        return rows.join(F.broadcast(totals), keys)
+
+    common = F.broadcast(totals.where(magnitude > greatest_shuffled))
+    rare = totals.where(magnitude <= greatest_shuffled).hint("merge")
+    return rows.join(common, keys).unionByName(rows.join(common, keys, "anti").join(rare, keys))
 
 
-def every_slice(slices: Column) -> Column:
-    """A generator of one row for each slice."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))
+def _first_to_overflow(table: DataFrame, magnitude: Column) -> int | None:
+    """Going down from the greatest of at most 64 magnitudes, the first that no longer fits."""
+    taken = 0
+    for level, size in sorted(table.groupBy(magnitude).agg(_total_bytes()).collect(), reverse=True):
+        taken += size
+        if taken > BROADCAST_BYTES:
+            return level
+    return None
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
-        .limit(MOST_HOT_KEYS)
-    )
+def _total_bytes() -> Column:
+    # A row's JSON is about as long as its form in memory, whatever the types of its columns.
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))

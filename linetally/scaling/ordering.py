@@ -1,6 +1,6 @@
 """Rankings and running values that never bring a whole group into one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,36 +53,54 @@ def shortlist(
     )
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name, the total of its amount over this and all earlier rows.
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 without gaps, in the order in which they lie. They are not shuffled.
 
-    ``order`` must not have ties. An amount of ``lit(1)`` numbers the rows from 1 without gaps.
+    Each task numbers its own rows, which are then shifted by the rows of the tasks before it. A
+    task that is run again might order its rows differently, so they are saved first.
+    """
+    saved = checkpointed(
+        rows.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    shifts = (
+        saved.groupBy("_task")
+        .agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+        .selectExpr("_task", "sum(rows) OVER (ORDER BY _task) - last_id AS _shift")
+    )
+    # There is one shift per task, whatever the number of rows.
+    return (
+        saved.join(F.broadcast(shifts), "_task")
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_task", "_shift")
+    )
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add each row's ``place`` from 1, the ``running_total`` of an amount, and its ``grand_total``.
 
     The rows are cut into ranges, which are totalled side by side and then shifted by the ranges
     before them. Range bounds come from a sample, so the cut is saved before it is used twice.
     """
     ranged = checkpointed(
-        rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts})
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    ranges_so_far = Window.orderBy("_range")
     shifts = (
         ranged.groupBy("_range")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
+        .agg(F.count("*").alias("rows"), F.sum(amount).alias("total"))
+        .selectExpr(
             "_range",
-            *((F.sum(n).over(ranges_so_far) - F.col(n)).alias(f"_before_{n}") for n in amounts),
+            "sum(rows) OVER (ORDER BY _range) - rows AS _rows_before",
+            "sum(total) OVER (ORDER BY _range) - total AS _total_before",
+            "sum(total) OVER () AS grand_total",
         )
     )
-    rows_so_far = (
-        Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    # There is one shift per shuffle partition, whatever the size of the data.
-    return (
-        ranged.join(F.broadcast(shifts), "_range")
-        .withColumns({n: F.sum(n).over(rows_so_far) + F.col(f"_before_{n}") for n in amounts})
-        .select(*rows.columns, *amounts)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # There is one shift per shuffle partition, whatever the number of rows.
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns,
+        (F.count("*").over(so_far) + F.col("_rows_before")).alias("place"),
+        (F.sum(amount).over(so_far) + F.col("_total_before")).alias("running_total"),
+        "grand_total",
     )
 
 
@@ -94,25 +112,30 @@ def with_max_before(
     name: str,
     block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` at a lower ``position`` of the row's group, or null.
+    """Add ``name``: the greatest ``value`` among the earlier rows of the row's group, or null.
+
+    A window sees one block of positions, led by an extra row that carries the greatest value before
+    the block. Finding that is the same question asked of the blocks' maxima, once for each entry of
+    ``block_bits``. Positions must not be null; rows of equal position come in any order.
 
-    A window sees one block of positions. What came before the block is the same question asked of
-    the blocks' maxima, once for each entry of ``block_bits``.
+    The result keeps the column ``<position>_block``. Grouping by it as well needs no new shuffle.
     """
 
-    def window_max(column: str, *partition: str) -> Column:
-        lower = Window.partitionBy(*partition).orderBy(position)
-        return F.max(column).over(lower.rangeBetween(Window.unboundedPreceding, -1))
+    def max_before(*partition: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(position))
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     if not block_bits:
-        return rows.withColumn(name, window_max(value, *groups))
+        return rows.withColumn(name, max_before(*groups))
 
-    block, carried = f"_block_{len(block_bits)}", f"_carried_{len(block_bits)}"
+    block = f"{position}_block"
     rows = rows.withColumn(block, F.shiftright(position, block_bits[0]))
     maxima = rows.groupBy(*groups, block).agg(F.max(value).alias(value))
-    before_block = with_max_before(maxima, groups, block, value, carried, block_bits[1:])
+    leaders = with_max_before(maxima, groups, block, value, name, block_bits[1:]).select(
+        *groups, block, F.col(name).alias(value)
+    )
     return (
-        rows.join(before_block.drop(value), [*groups, block])
-        .withColumn(name, F.greatest(carried, window_max(value, *groups, block)))
-        .drop(block, carried)
+        rows.unionByName(leaders, allowMissingColumns=True)
+        .withColumn(name, max_before(*groups, block))
+        .where(F.col(position).isNotNull())
     )

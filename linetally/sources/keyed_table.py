@@ -42,6 +42,12 @@ class _Part(NamedTuple):
     accumulates: bool
 
 
+class _Version(NamedTuple):
+    parts: list[_Part]
+    steps: dict[str, int]
+    written: str | None
+
+
 class KeyedTable:
     """A keyed table at ``path``. It is empty until the first write creates it.
 
@@ -88,10 +94,14 @@ class KeyedTable:
         """Like :meth:`read`, with the ``version`` that last changed each row."""
         return self._rows(None).select(*self._fields.names, F.col("_version").alias("version"))
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one write brought, without the rest of the table and without deletions."""
+        rows = self._scan([self._load(version).written])
+        return rows.where("_present").select(*self._fields.names)
+
     def last_step(self, writer: str) -> int | None:
         """The number of the writer's last step that took effect."""
-        _, steps = self._load(self.version())
-        return steps.get(writer)
+        return self._load(self.version()).steps.get(writer)
 
     def upsert(
         self, rows: DataFrame, step: Step | None = None, delete_when: Column | None = None
@@ -109,11 +119,10 @@ class KeyedTable:
 
     def folders_in_use(self) -> list[str]:
         """The folders of the current version. Others under ``parts`` only serve older versions."""
-        parts, _ = self._load(self.version())
-        return [self._part_path(part.folder) for part in parts]
+        return [self._part_path(part.folder) for part in self._load(self.version()).parts]
 
     def _rows(self, version: int | None) -> DataFrame:
-        parts, _ = self._load(self.version() if version is None else version)
+        parts = self._load(self.version() if version is None else version).parts
         return self._fold(parts).where("_present")
 
     def _write(
@@ -125,7 +134,7 @@ class KeyedTable:
         delete_when: Column | None = None,
     ) -> None:
         version = self.version() + 1
-        parts, steps = self._load(version - 1)
+        parts, steps, _ = self._load(version - 1)
         if step is not None:
             if step.writer in steps and step.number <= steps[step.writer]:
                 return
@@ -135,10 +144,11 @@ class KeyedTable:
         changes = rows.withColumn("_present", present).selectExpr(
             *self._stored_columns(), f"{version}L _version", f"{overrides} _overrides", "_present"
         )
-        parts = self._merged([*parts, self._save(changes, overrides, accumulates)])
+        written = self._save(changes, overrides, accumulates)
+        parts = [part._asdict() for part in self._merged([*parts, written])]
 
-        draft = f"{self._part_path(parts[-1].folder)}/_version.json"
-        listing = {"parts": [part._asdict() for part in parts], "steps": steps}
+        draft = f"{self._part_path(written.folder)}/_version.json"
+        listing = {"parts": parts, "steps": steps, "written": written.folder}
         self._files.write_text(draft, json.dumps(listing))
         self._files.publish(draft, self._version_path(version))
 
@@ -155,10 +165,13 @@ class KeyedTable:
         changes.write.parquet(self._part_path(folder))
         return _Part(folder, self._files.size(self._part_path(folder)), overrides, accumulates)
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
+        return reader.parquet(*map(self._part_path, folders))
+
     def _fold(self, parts: list[_Part]) -> DataFrame:
         """The net effect of consecutive parts. A key has one row per part, so none can be hot."""
-        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
-        rows = reader.parquet(*(self._part_path(part.folder) for part in parts))
+        rows = self._scan([part.folder for part in parts])
         if any(part.overrides for part in parts[1:]):
             overriding = F.when(F.col("_overrides"), F.col("_version")).otherwise(0)
             since = F.max(overriding).over(Window.partitionBy(*self.keys))
@@ -190,11 +203,12 @@ class KeyedTable:
                 return [*parts[:start], merged]
         return parts
 
-    def _load(self, version: int) -> tuple[list[_Part], dict[str, int]]:
+    def _load(self, version: int) -> _Version:
         if version == 0:
-            return [], {}
+            return _Version([], {}, None)
         listing = json.loads(self._files.read_text(self._version_path(version)))
-        return [_Part(**part) for part in listing["parts"]], listing["steps"]
+        parts = [_Part(**part) for part in listing["parts"]]
+        return _Version(parts, listing["steps"], listing["written"])
 
     def _part_path(self, folder: str) -> str:
         return f"{self.path}/parts/{folder}"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from linetally.sources.keyed_table import KeyedTable
 
+COUNT_SCHEMA = "word string, count bigint"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -24,7 +26,7 @@ class Store:
         return cls(
             KeyedTable(spark, f"{path}/phrase_sizes", "phrase string, size int", ["phrase"]),
             KeyedTable(spark, f"{path}/word_sizes", "word string, size int", ["word"]),
-            KeyedTable(spark, f"{path}/word_counts", "word string, count bigint", ["word"]),
+            KeyedTable(spark, f"{path}/word_counts", COUNT_SCHEMA, ["word"]),
         )
 
     def contents(self) -> DataFrame:

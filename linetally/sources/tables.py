@@ -23,8 +23,15 @@ SCHEMAS = {
     "word_lists": "list_name string, term string",
 }
 
-_SMALL_TABLE_BYTES = 24 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
+# For each table of text, columns that tell its rows apart.
+_ROW_IDS = {
+    "corpus_lines": ["file_id", "line_no"],
+    "documents": ["doc_id"],
+    "inbox_files": ["file_id"],
+    "topic_records": ["msg_offset"],
+}
+_WHOLE_TEXT_TABLES = {"documents", "inbox_files"}
+_MEGABYTE = 1024 * 1024
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,11 +42,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose text is about to be split into words.
 
-    Spark reads a few megabytes of Parquet in one or two tasks, which leaves most cores idle while
-    the text is split. Such a table is spread out first. Larger tables are never shuffled here.
+    Splitting costs far more than reading, so a table too small to give every core a piece is dealt
+    out first. That is a few megabytes a core for lines, and more for whole texts, which come in
+    few and large row groups. Larger tables are never shuffled here.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = load(spark, data_dir, name)
-    size = FileSystem(spark, path).size(path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else rows
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    megabytes = FileSystem(spark, path).size(path) / _MEGABYTE
+    tasks = min(cores, int(4 * megabytes))
+    is_small = megabytes < cores * (64 if name in _WHOLE_TEXT_TABLES else 2)
+    return rows.repartition(tasks, *_ROW_IDS[name]) if is_small and tasks > 1 else rows

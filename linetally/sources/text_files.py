@@ -6,6 +6,7 @@ whose name starts with ``_`` or ``.`` are hidden and never read.
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ class TextFiles:
 
     def paths(self) -> DataFrame:
         """One ``path`` row per file, zero-byte ones included."""
-        return self.spark.createDataFrame([(path,) for path in self._listing()], "path string")
+        return self.spark.createDataFrame(pa.table({"path": pa.array(self._listing(), "string")}))
 
     def lines(self) -> DataFrame:
         """``(path, line)``. Large files are split among tasks."""
@@ -54,11 +55,13 @@ class TextFiles:
         )
 
     def _listing(self) -> list[str]:
-        # A scan yields nothing for a zero-byte file; only Spark's listing knows about it.
+        # A scan yields nothing for a zero-byte file; only Spark's listing knows about it. The names
+        # are fetched as one string, because DataFrame.inputFiles asks the JVM for each in turn.
+        strings = getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils")
         return [
-            path.replace(":///", ":/", 1)
-            for path in self._scan.inputFiles()
-            if not re.match(HIDDEN_NAME, path.rpartition("/")[2])
+            uri.replace(":///", ":/", 1)
+            for uri in strings.join("\n", self._scan._jdf.inputFiles()).split("\n")
+            if uri and not re.match(HIDDEN_NAME, uri.rpartition("/")[2])
         ]
 
 

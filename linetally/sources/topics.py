@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import utf8_text
-from linetally.scaling.joins import lookup
+from linetally.scaling.joins import fits_broadcast
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.scratch import save_once
 from linetally.sources.tables import RECORD_SCHEMA
@@ -100,7 +100,8 @@ class FolderBroker:
         save_once(self.spark, saved, lambda: self.end_offsets(topic))
         starts = self.spark.read.schema("msg_partition int, end_offset bigint").parquet(saved)
         return (
-            lookup(self.subscribe(topic), starts, ["msg_partition"], spread_by="msg_offset")
+            self.subscribe(topic)
+            .join(F.broadcast(starts) if fits_broadcast(starts) else starts, "msg_partition", "left")
             .where("end_offset IS NULL OR msg_offset >= end_offset")
             .drop("end_offset")
         )

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.text import utf8_text, words_in_line
+from linetally.functions.text import words_in_line
 from linetally.functions.times import MINUTE_MICROS, utc_hour
-from linetally.jobs.concurrency import side_by_side
+from linetally.scaling.concurrency import side_by_side
 from linetally.scaling.ordering import BLOCK_BITS, with_max_before
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.sources.scratch import cached
 from linetally.sources.tables import RECORD_SCHEMA
-from linetally.sources.topics import PARTITION_KEY
+from linetally.sources.topics import PARTITION_KEY, record_lines
 from linetally.streaming.micro_batches import StreamOptions, for_each_batch
 
-_BEFORE_ALL_OFFSETS = -(2**62)
+_BEFORE_ALL_OFFSETS = -(2**63)
 
 
 class HourlyCounters:
@@ -54,7 +54,11 @@ class HourlyCounters:
 
     def _add_batch(self, records: DataFrame, step: Step) -> None:
         with cached(self._with_verdicts(records)) as judged:
-            aside = judged.where("verdict != 'timely'").withColumn("batch_id", F.lit(step.number))
+            aside = (
+                judged.where("verdict != 'timely'")
+                .groupBy(*judged.columns, F.lit(step.number).alias("batch_id"))
+                .agg(F.count("*").alias("deliveries"))
+            )
             side_by_side(
                 records.sparkSession,
                 lambda: self.set_aside.insert(aside, step),
@@ -65,11 +69,10 @@ class HourlyCounters:
         self.clocks.accumulate(latest, step)
 
     def _with_verdicts(self, records: DataFrame) -> DataFrame:
-        """Each distinct record with its ``deliveries`` and a verdict: timely, late or untimed."""
-        distinct = records.groupBy(*records.columns).agg(F.count("*").alias("deliveries"))
+        """The records with a ``verdict``: timely, late or untimed."""
         # A partition's clock takes part as if it were a record before the batch's first.
         clocks = self.clocks.read().withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
-        rows = distinct.unionByName(clocks, allowMissingColumns=True)
+        rows = records.unionByName(clocks, allowMissingColumns=True)
         delay = F.unix_micros("clock") - F.unix_micros("msg_ts")
         verdict = (
             F.when(F.col("msg_ts").isNull(), "untimed")
@@ -78,22 +81,21 @@ class HourlyCounters:
         )
         return (
             with_max_before(rows, PARTITION_KEY, "msg_offset", "msg_ts", "clock", BLOCK_BITS[:1])
-            .where("deliveries > 0")
-            .withColumn("verdict", verdict)
+            .where(F.col("msg_offset") > _BEFORE_ALL_OFFSETS)
+            .select(*records.columns, verdict.alias("verdict"))
         )
 
 
 def _count_hours(judged: DataFrame) -> DataFrame:
-    words = F.when(F.col("verdict") == "timely", words_in_line(F.col("line")))
+    is_timely = F.col("verdict") == "timely"
     return (
-        judged.where("verdict != 'untimed'")
-        .withColumn("line", utf8_text(F.col("msg_value")))
-        .withColumn("words", words)
+        record_lines(judged.where("verdict != 'untimed'"))
+        .withColumn("words", F.when(is_timely, words_in_line(F.col("line"))))
         .groupBy(utc_hour("msg_ts").alias("hour_start"))
         .agg(
-            F.expr("sum(IF(verdict = 'timely', deliveries, 0)) AS timely_rows"),
-            F.expr("sum(IF(verdict = 'late', deliveries, 0)) AS late_rows"),
-            F.expr("sum(IF(words IS NULL, 0, deliveries)) AS processed_lines"),
-            F.expr("sum(zeroifnull(words) * deliveries) AS word_count"),
+            F.count_if(is_timely).alias("timely_rows"),
+            F.count_if(~is_timely).alias("late_rows"),
+            F.count("words").alias("processed_lines"),
+            F.zeroifnull(F.sum("words")).alias("word_count"),
         )
     )

@@ -1,25 +1,17 @@
 """Starting a query that hands each micro-batch to a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from linetally.settings import FEW_OUTPUT_FILES, LARGE_STREAM_STATE, default_settings
 from linetally.sources.keyed_table import Step
 from linetally.sources.scratch import cached
 
 DEFAULT_BATCH_PERIOD_MS = 1000
 
-# Running totals never expire, so by default they are kept off the heap and saved incrementally.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 BatchHandler = Callable[[DataFrame, Step], None]
 
 
@@ -59,8 +51,12 @@ def for_each_batch(rows: DataFrame, options: StreamOptions, handle: BatchHandler
         .foreachBatch(handle_with_step)
     )
     if options.until_caught_up:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{options.batch_period_ms} milliseconds").start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{options.batch_period_ms} milliseconds")
+    # A query copies the session's settings when it starts.
+    with default_settings(rows.sparkSession, FEW_OUTPUT_FILES | LARGE_STREAM_STATE):
+        return writer.start()
 
 
 def for_each_change(
@@ -74,18 +70,4 @@ def for_each_change(
             changes.write.format("noop").mode("append").save()
             handle(changes, step)
 
-    with _default_settings(totals.sparkSession, _STATE_DEFAULTS):
-        return for_each_batch(totals, options, handle_changes)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return for_each_batch(totals, options, handle_changes)

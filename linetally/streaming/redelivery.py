@@ -1,15 +1,17 @@
 """Running word counts in which a record counts once, however often and late it is delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.counting import count_words, to_phrases
 from linetally.sources.keyed_table import KeyedTable, Step
+from linetally.sources.store import COUNT_SCHEMA
 from linetally.sources.topics import record_lines
 from linetally.streaming.micro_batches import StreamOptions, for_each_batch
 
 _BLOCK_KEY = ["msg_partition", "block"]
+_MOST_RANGES = 64
 
 
 class OncePerRecordCounts:
@@ -20,7 +22,7 @@ class OncePerRecordCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.counts = KeyedTable(spark, f"{path}/word_counts", "word string, count bigint", ["word"])
+        self.counts = KeyedTable(spark, f"{path}/word_counts", COUNT_SCHEMA, ["word"])
         masks = "msg_partition int, block bigint, mask bigint"
         self.seen = KeyedTable(spark, f"{path}/seen_offsets", masks, _BLOCK_KEY, {"mask": F.bit_or})
 
@@ -44,7 +46,16 @@ class OncePerRecordCounts:
         self.seen.accumulate(lines.groupBy(*_BLOCK_KEY).agg(F.bit_or("bit").alias("mask")), step)
 
     def _masks_near(self, lines: DataFrame) -> DataFrame:
-        """The masks within the batch's range of each partition; the filter reaches the scan."""
-        ranges = lines.groupBy("msg_partition").agg(F.min("block"), F.max("block")).collect()
-        in_range = [f"msg_partition = {p} AND block BETWEEN {a} AND {b}" for p, a, b in ranges]
-        return self.seen.read().where(" OR ".join(in_range) or "false")
+        """The masks within a few ranges that cover the batch. The scan skips the older ones."""
+        ranges = (
+            lines.groupBy("msg_partition")
+            .agg(F.min("block").alias("low"), F.max("block").alias("high"))
+            .withColumn("range", F.ntile(_MOST_RANGES).over(Window.orderBy("msg_partition")))
+            .groupBy("range")
+            .agg(F.min("msg_partition"), F.max("msg_partition"), F.min("low"), F.max("high"))
+        )
+        conditions = [
+            f"msg_partition BETWEEN {first} AND {last} AND block BETWEEN {low} AND {high}"
+            for _, first, last, low, high in ranges.collect()
+        ]
+        return self.seen.read().where(" OR ".join(conditions) or "false")

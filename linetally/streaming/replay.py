@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.scaling.joins import lookup
 from linetally.sources.filesystem import FileSystem
+from linetally.sources.scratch import checkpointed
 from linetally.sources.topics import DEFAULT_TOPIC, PARTITION_KEY, RECORD_COLUMNS, FolderBroker
 from linetally.streaming.micro_batches import StreamOptions
 
@@ -74,11 +75,11 @@ class Replay:
 
 
 def in_offset_order(records: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
-    """Cut every partition's range of offsets into equal instalments, as a broker delivers them."""
-    spans = records.groupBy(*PARTITION_KEY).agg(
-        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
-    )
-    return _with_spans(records, spans).withColumn("instalment", _share(instalments))
+    """Cut the records at a few offsets into instalments of about equal size.
+
+    Every partition then arrives in offset order, as it does from a broker.
+    """
+    return records.withColumn("instalment", _instalment_by_offset(records, instalments))
 
 
 def with_backlog_until(
@@ -88,12 +89,14 @@ def with_backlog_until(
 
     That is everything before a partition's first record with that time or a later one.
     """
-    spans = records.groupBy(*PARTITION_KEY).agg(
-        F.min(F.when(F.col("msg_ts") >= attach_time, F.col("msg_offset"))).alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
+    starts = (
+        records.where(F.col("msg_ts") >= attach_time)
+        .groupBy(*PARTITION_KEY)
+        .agg(F.min("msg_offset").alias("start"))
     )
-    instalment = F.when(F.expr("msg_offset >= first_offset"), _share(instalments))
-    return _with_spans(records, spans).withColumn("instalment", instalment.otherwise(BACKLOG))
+    records, is_new = lookup(records, checkpointed(starts), PARTITION_KEY), F.expr("msg_offset >= start")
+    instalment = _instalment_by_offset(records.where(is_new), instalments)
+    return records.withColumn("instalment", F.when(is_new, instalment).otherwise(BACKLOG))
 
 
 def in_any_order(records: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
@@ -101,11 +104,7 @@ def in_any_order(records: DataFrame, instalments: int = INSTALMENTS) -> DataFram
     return records.withColumn("instalment", F.floor(F.rand(seed=0) * instalments))
 
 
-def _with_spans(records: DataFrame, spans: DataFrame) -> DataFrame:
-    return lookup(records, spans, PARTITION_KEY, spread_by="msg_offset")
-
-
-def _share(instalments: int) -> Column:
-    return F.expr(
-        f"floor((msg_offset - first_offset) / (last_offset - first_offset + 1D) * {instalments})"
-    )
+def _instalment_by_offset(records: DataFrame, instalments: int) -> Column:
+    shares = [(number + 1) / instalments for number in range(instalments)]
+    ends = records.agg(F.percentile_approx("msg_offset", shares, 100)).first()[0] or []
+    return sum(((F.col("msg_offset") > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.jobs.concurrency import side_by_side
 from linetally.operators.counting import count_words, measure_phrases, measure_words, to_phrases
+from linetally.scaling.concurrency import side_by_side
 from linetally.sources.keyed_table import Step
 from linetally.sources.scratch import cached
 from linetally.sources.store import Store

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.jobs.concurrency import side_by_side
 from linetally.operators.counting import to_phrases, to_words
+from linetally.scaling.concurrency import side_by_side
 from linetally.scaling.joins import lookup
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.sources.scratch import save_once
 from linetally.sources.topics import record_lines
-from linetally.streaming.micro_batches import StreamOptions, for_each_change
+from linetally.streaming.micro_batches import StreamOptions, for_each_batch, for_each_change
 
 
 class WatchWordWindows:
     """``counts`` holds how often each watched word occurs in each sliding window of record time.
 
-    There is no watermark, so a record counts however late it is. State grows with the windows and
-    the watch list, not with the text.
+    Each batch adds its own counts to the table. So there is no streaming state that a watermark
+    would have to expire, and a record counts however late it is.
     """
 
     def __init__(
@@ -33,14 +33,17 @@ class WatchWordWindows:
         )
 
     def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
-        words = to_words(to_phrases(record_lines(records)), keep_empty=False)
-        totals = (
-            lookup(words, self._watched, ["word"], spread_by="msg_offset", how="semi")
+        phrases = to_phrases(record_lines(records)).select("msg_ts", "phrase")
+        return for_each_batch(phrases, options, self._add_batch)
+
+    def _add_batch(self, phrases: DataFrame, step: Step) -> None:
+        self.counts.accumulate(
+            lookup(to_words(phrases, keep_empty=False), self._watched, ["word"], "inner")
             .groupBy(self._window, "word")
             .count()
-            .selectExpr("window.start AS window_start", "word", "count")
+            .selectExpr("window.start AS window_start", "word", "count"),
+            step,
         )
-        return for_each_change(totals, options, self.counts.upsert)
 
 
 class NewWords:
