@@ -3,6 +3,7 @@
 from linetally.jobs.batch import BatchArguments, Counters, run_batch
 from linetally.jobs.publisher import publish_files
 from linetally.operators.top_lists import stored_top_lists
+from linetally.session import local_session
 from linetally.sources.store import Store
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import FolderBroker, KafkaBroker
@@ -17,6 +18,7 @@ __all__ = [
     "Store",
     "StreamOptions",
     "TextFiles",
+    "local_session",
     "publish_files",
     "run_batch",
     "start_text_job",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.jobs.batch import DEFAULT_PATTERN, BatchArguments, run_and_report
 from linetally.jobs.publisher import publish_files
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, stored_top_lists
+from linetally.plans import all_queries
 from linetally.scaling.ordering import check_top_size
 from linetally.sources.store import Store
 from linetally.sources.text_files import TextFiles
@@ -83,6 +84,25 @@ def _publish(given: argparse.Namespace) -> Work:
     return work
 
 
+def _sql(given: argparse.Namespace) -> Work:
+    def work(spark: SparkSession) -> None:
+        Store.at(spark, given.store).create_views()
+        spark.sql(given.statement).show(truncate=False)
+
+    return work
+
+
+def _query(given: argparse.Namespace) -> Work:
+    def work(spark: SparkSession) -> None:
+        result = all_queries()[given.name](spark, given.data_dir)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show()
+
+    return work
+
+
 def _print(report: DataFrame) -> None:
     """Print top lists and counters as tab-separated section, place, amount and item."""
     for row in report.orderBy("section", "place", "item").toLocalIterator():
@@ -134,4 +154,20 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--pattern", default="*", help="the names to read")
     publish.add_argument("--topic-folder", required=True, type=_path)
     publish.set_defaults(command=_publish)
+
+    sql = commands.add_parser("sql", parents=[store], help="ask a store in SQL")
+    sql.add_argument("statement", help="a query of PhraseSize, WordSize and WordCount")
+    sql.set_defaults(command=_sql)
+
+    queries = all_queries()
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query",
+        epilog="\n".join(f"{n}\n    {q.__doc__.splitlines()[0]}" for n, q in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
+    query.add_argument("--data-dir", required=True, type=_path, help="the folder of the tables")
+    query.add_argument("--output", type=_path, help="a new Parquet folder for the whole result")
+    query.set_defaults(command=_query)
     return parser

@@ -35,7 +35,8 @@ class CodedCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         self.dictionary = WordDictionary(spark, f"{path}/dictionary")
-        self.table = KeyedTable(spark, f"{path}/counts", "word_id bigint, count bigint", ["word_id"])
+        schema = "word_id bigint, count bigint"
+        self.table = KeyedTable(spark, f"{path}/counts", schema, ["word_id"])
 
     def upsert(self, counts: DataFrame) -> None:
         """Store ``(word, count)`` rows. Ids are written first, so a stored count always decodes."""

@@ -46,6 +46,9 @@ def concordance(phrases: DataFrame, watched: DataFrame, width: int = 5) -> DataF
 def _words_in_passages(phrases: DataFrame, width: int) -> DataFrame:
     """Every word with the context that its own passage gives, and whether it is ``at_edge``."""
 
+    def split(line: Column) -> Column:
+        return split_phrase(line["phrase"], keep_empty=False)
+
     def places(line: Column, words: Column) -> Column:
         return F.transform(words, lambda _, i: F.struct(line["line_no"], (i + 1).alias("word_no")))
 
@@ -55,7 +58,7 @@ def _words_in_passages(phrases: DataFrame, width: int) -> DataFrame:
         .repartition("file_id", "passage")
         .groupBy("file_id", "passage")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "phrase"))).alias("lines"))
-        .withColumn("split", F.transform("lines.phrase", lambda p: split_phrase(p, keep_empty=False)))
+        .withColumn("split", F.transform("lines", split))
         .select(
             "file_id",
             F.flatten("split").alias("words"),

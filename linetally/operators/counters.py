@@ -60,9 +60,10 @@ def counters_per_genre_and_year(lines: DataFrame, files: DataFrame) -> DataFrame
     dated = files.select("file_id", "genre", F.year(utc_date("added_at")).alias("added_year"))
     by_genre = Window.partitionBy("word").orderBy("genre")
     is_word, place = F.col("word").isNotNull(), F.row_number().over(by_genre)
+    marks = {"first_in_genre": place == F.rank().over(by_genre), "first_of_all": place == 1}
     texts = (
         tally(with_file_columns(lines, dated, how="inner"), "genre", "added_year")
-        .withColumns({"first_in_genre": place == F.rank().over(by_genre), "first_of_all": place == 1})
+        .withColumns(marks)
         .groupBy("genre", "added_year")
         .agg(
             F.sum("processed_lines").alias("processed_lines"),

@@ -25,8 +25,9 @@ def to_pairs(phrases: DataFrame) -> DataFrame:
 def count_pairs(phrases: DataFrame) -> DataFrame:
     """Each pair's ``count`` and ``lift``: how many times more often it occurs than by chance."""
     pairs = checkpointed(to_pairs(phrases).groupBy("first_word", "second_word").count())
+    both_sides = "stack(2, 'first', first_word, 'second', second_word) AS (side, word)"
     margins = checkpointed(
-        pairs.selectExpr("stack(2, 'first', first_word, 'second', second_word) AS (side, word)", "count")
+        pairs.selectExpr(both_sides, "count")
         .groupBy("side", "word")
         .agg(F.sum("count").alias("total"), F.count("*").alias("uses"))
     )
@@ -63,7 +64,7 @@ def rank_by_centrality(
         .withColumn("node", F.monotonically_increasing_id())
     )
     for end in ("a", "b"):
-        numbers = nodes.selectExpr(f"word AS {end}", f"node AS {end}_node", f"neighbours AS {end}_n")
+        numbers = nodes.select("word", "node", "neighbours").toDF(end, f"{end}_node", f"{end}_n")
         links = join_totals(links, numbers, [end], f"{end}_n")
     edges = links.selectExpr(
         "stack(2, a_node, a_n, b_node, b_node, b_n, a_node) AS (node, neighbours, target)", "weight"
@@ -73,7 +74,7 @@ def rank_by_centrality(
 
 
 def _page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``(node, score)``. The edges are shuffled once and stay put; an iteration moves only scores."""
+    """``(node, score)``. Edges are shuffled once and stay put; an iteration moves only scores."""
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.ceil(F.col("neighbours") / EDGES_PER_SLICE).cast("int")
     edges = (

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linetally.scaling.joins import lookup
 from linetally.scaling.ordering import top_rows
 from linetally.sources.scratch import checkpointed
 
-# Words without a feature of their own share this many, so that all of a file's text takes part.
-_SHARED_FEATURES = 256
+# Training visits the corpus in mini-batches. They are large enough to add up to this many passes,
+# and hold at least this many files.
+_PASSES = 3
+_FILES_PER_BATCH = 2000
 
 
 @dataclass(frozen=True)
@@ -29,63 +32,54 @@ class Themes:
 
 def learn_themes(
     counts: DataFrame,
-    themes: int = 8,
+    stop_words: DataFrame,
+    themes: int = 6,
     top_size: int = 10,
-    own_features: int = 8192,
-    iterations: int = 20,
+    vocabulary_size: int = 4096,
+    iterations: int = 15,
     seed: int = 0,
 ) -> Themes:
     """Learn themes from per-file word counts with online variational Bayes.
 
-    The model has a fixed size whatever the vocabulary: the ``own_features`` words that stand in
-    the most files get a feature each and rarer words are hashed into shared ones. That also bounds
-    the feature vector of the largest file.
+    The model knows the ``vocabulary_size`` words that stand in the most files, less the stop words.
+    That fixes its size, and that of the largest file's vector, whatever the corpus. Every file gets
+    a mix; it is even if the model knows none of the file's words.
     """
     counts = checkpointed(counts)
-    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
-    features = checkpointed(
-        top_rows(spread, own_features, [F.desc("files"), F.asc("word")]).select(
-            "word", (F.col("place") + (_SHARED_FEATURES - 1)).alias("feature")
-        )
-    )
-    vectors = checkpointed(_vectors(counts, features, _SHARED_FEATURES + own_features))
-    if vectors.isEmpty():
+    spread = counts.groupBy("word").count().join(stop_words, "word", "anti")
+    widest = top_rows(spread, vocabulary_size, [F.desc("count"), "word"])
+    vocabulary = checkpointed(widest.selectExpr("word", "place - 1 AS feature"))
+    width = vocabulary.count()
+    if width == 0:
         empty = counts.sparkSession.createDataFrame
         return Themes(
             empty([], "theme int, place int, word string, weight double"),
             empty([], "file_id bigint, theme int, weight double"),
         )
 
+    vectors = checkpointed(_vectors(lookup(counts, vocabulary, ["word"]), width))
+    batch_share = min(1.0, max(_PASSES / iterations, _FILES_PER_BATCH / vectors.count()))
     model = LDA(
-        k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0
+        k=themes, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0
     ).fit(vectors)
-    theme_words = (
-        model.describeTopics(top_size + _SHARED_FEATURES)
-        .selectExpr(
-            "topic + 1 AS theme", "inline(arrays_zip(termIndices, termWeights)) AS (feature, weight)"
-        )
-        .join(features, "feature")
-    )
-    top_words = top_rows(theme_words, top_size, [F.desc("weight"), F.asc("word")], ["theme"])
-    mixes = model.transform(vectors).select(
-        "file_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    )
-    return Themes(
-        top_words.select("theme", "place", "word", "weight"),
-        mixes.selectExpr("file_id", "topic + 1 AS theme", "weight"),
+
+    weights = model.describeTopics(width).selectExpr(
+        "topic + 1 AS theme", "inline(arrays_zip(termIndices, termWeights)) AS (feature, weight)"
     )
+    top_words = _telling_words(weights.join(vocabulary, "feature"), top_size)
+    return Themes(top_words, _mixes(model.transform(vectors), themes))
 
 
-def _vectors(counts: DataFrame, features: DataFrame, width: int) -> DataFrame:
-    """``(file_id, features)`` with each file's counts as a sparse vector."""
-    feature = F.coalesce("feature", F.pmod(F.hash("word"), F.lit(_SHARED_FEATURES)))
+def _vectors(counts: DataFrame, width: int) -> DataFrame:
+    """``(file_id, features)``: a sparse vector of each file's counts that have a ``feature``."""
+    cell = F.when(F.col("feature").isNotNull(), F.struct("feature", "count"))
     cells = (
-        counts.join(F.broadcast(features), "word", "left")
-        .groupBy("file_id", feature.alias("feature"))
-        .agg(F.sum("count").alias("count"))
+        counts.select("file_id", cell.alias("cell"))
+        # Of a file's unknown words one row remains, which keeps a file without known words.
+        .distinct()
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "file_id")
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("cells"))
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     )
     # Spark has no function that builds a sparse vector, but it parses one from its JSON form.
     sparse = F.struct(
@@ -97,3 +91,23 @@ def _vectors(counts: DataFrame, features: DataFrame, width: int) -> DataFrame:
     as_json = F.to_json(F.struct(sparse.alias("features")))
     parsed = F.from_json(as_json, StructType().add("features", VectorUDT()))
     return cells.select("file_id", parsed["features"].alias("features"))
+
+
+def _telling_words(weights: DataFrame, size: int) -> DataFrame:
+    """Each theme's best words by the term score of Blei and Lafferty, "Topic Models" (2009).
+
+    By weight alone, the commonest words of the corpus would lead every theme.
+    """
+    score = F.expr("weight * (ln(weight) - avg(ln(weight)) OVER (PARTITION BY word))")
+    best = top_rows(weights.withColumn("score", score), size, [F.desc("score"), "word"], ["theme"])
+    return best.select("theme", "place", "word", "weight")
+
+
+def _mixes(inferred: DataFrame, themes: int) -> DataFrame:
+    even = F.array_repeat(F.lit(1 / themes), themes)
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
+    return (
+        inferred.select("file_id", vector_to_array("topicDistribution").alias("mix"))
+        .select("file_id", F.posexplode(mix).alias("topic", "weight"))
+        .selectExpr("file_id", "topic + 1 AS theme", "weight")
+    )

@@ -105,7 +105,7 @@ def compare_with_history(counts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def growth_by_month(phrases: DataFrame, files: DataFrame) -> DataFrame:
-    """For each month in which text was added: its words, its new words and the vocabulary so far."""
+    """For each month that added text: its words, its new words and the vocabulary so far."""
     months = files.select("file_id", F.trunc(utc_date("added_at"), "month").alias("month_start"))
     dated = with_file_columns(phrases, months.dropna(), how="inner")
     return (

@@ -9,10 +9,10 @@ from linetally.jobs.publisher import publish_files
 from linetally.jobs.redelivery import CurrentVersionCounts
 from linetally.operators.counting import count_words, to_phrases, to_words
 from linetally.plans import sql
-from linetally.plans.inputs import corpus_phrases, empty_store, unpacked_inbox
-from linetally.sources.inbox import deliveries, file_id_of, inbox_lines, unpack
+from linetally.plans.inputs import corpus_phrases, empty_store, unpacked_deliveries, unpacked_inbox
+from linetally.sources.inbox import deliveries, file_id_of, inbox_lines
 from linetally.sources.scratch import new_folder
-from linetally.sources.tables import load, load_text
+from linetally.sources.tables import load
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import FolderBroker
 
@@ -56,19 +56,21 @@ BATCH_JOB_REPORT_SQL = f"""
 
 def batch_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job with its default arguments; return the top lists and the counters."""
-    return run_and_report(spark, BatchArguments(unpacked_inbox(spark, data_dir)), empty_store(spark))
+    arguments = BatchArguments(unpacked_inbox(spark, data_dir))
+    return run_and_report(spark, arguments, empty_store(spark))
 
 
 BATCH_RUNS_PER_FOLDER_SQL = f"""
-    SELECT word, {sql.size_of("word")} AS size, max(folder) AS folder, max_by(count, folder) AS count
+    SELECT word, {sql.size_of("word")} AS size, max(folder) AS folder,
+        max_by(count, folder) AS count
     FROM {sql.counts_of(sql.INBOX_LINES, "folder,")} GROUP BY word
 """
 
 
 def batch_runs_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch job on one delivery after another; the last run to see a word sets its count."""
+    """Run the batch job on each delivery in turn; the last run to see a word sets its count."""
     store = empty_store(spark)
-    paths = unpack(load_text(spark, data_dir, "inbox_files"), new_folder(spark, "inbox"))
+    paths = unpacked_deliveries(spark, data_dir)
     for path in paths.values():
         run_batch(spark, BatchArguments(path, pattern="*"), store)
     # Each run is one write, so the version that wrote a count names its delivery.

@@ -56,7 +56,8 @@ def _surviving_the_outage() -> Iterator[None]:
 
 BATCH_JOB_OVER_STORED_TABLES_SQL = f"""
     SELECT section, item, coalesce(new.amount, old.amount) AS amount
-    FROM {sql.STORED_TABLES} old FULL JOIN {sql.tables_of(sql.INBOX_LINES)} new USING (section, item)
+    FROM {sql.STORED_TABLES} old
+    FULL JOIN {sql.tables_of(sql.INBOX_LINES)} new USING (section, item)
 """
 
 

@@ -43,6 +43,11 @@ def unpacked_inbox(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def unpacked_deliveries(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each delivery of the inbox, in order, a new folder that holds it as real files."""
+    return unpack(load_text(spark, data_dir, "inbox_files"), new_folder(spark, "inbox"))
+
+
 def topic_replay(spark: SparkSession, data_dir: str) -> Replay:
     """A new replay of all archived records, each partition in offset order."""
     records = load_text(spark, data_dir, "topic_records")

@@ -31,7 +31,7 @@ def file_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``file_mix`` give its ``weight`` in a file.
     """
     counts = count_words(corpus_phrases(spark, data_dir), "file_id", keep_empty=False)
-    themes = learn_themes(counts.join(word_list(spark, data_dir, "stop"), "word", "anti"))
+    themes = learn_themes(counts, word_list(spark, data_dir, "stop"))
     words = themes.top_words.withColumn("section", F.lit("theme_word"))
     mixes = themes.mixes.withColumn("section", F.lit("file_mix"))
     return words.unionByName(mixes, allowMissingColumns=True).select(

@@ -20,7 +20,7 @@ def text_of(blob: str) -> str:
     lead_of_4 = f"(?:F0[9AB].|F48.|F[1-3]{tail})"
     valid = f"[0-7].|(?:C[2-9A-F]|D.){tail}|{lead_of_3}{tail}|{lead_of_4}{tail}{tail}"
     sequences = f"regexp_extract_all(hex({blob}), '{valid}|{lead_of_3}|{lead_of_4}(?:{tail})?|..')"
-    mended = f"[CASE WHEN regexp_full_match(s, '{valid}') THEN s ELSE 'EFBFBD' END FOR s IN {sequences}]"
+    mended = f"[if(regexp_full_match(s, '{valid}'), s, 'EFBFBD') FOR s IN {sequences}]"
     return f"coalesce(try(decode({blob})), decode(unhex(array_to_string({mended}, ''))))"
 
 
@@ -46,7 +46,8 @@ def words_of(lines: str) -> str:
 
 def filled_words_of(lines: str) -> str:
     """Like :func:`words_of`, without the empty words."""
-    return _unnested(lines, r"[p FOR p IN regexp_split_to_array(phrase, '[][() ,!.;:]') IF p <> '']")
+    pieces = "regexp_split_to_array(phrase, '[][() ,!.;:]')"
+    return _unnested(lines, f"[p FOR p IN {pieces} IF p <> '']")
 
 
 def counts_of(lines: str, groups: str = "") -> str:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
 from linetally.plans import sql
-from linetally.plans.inputs import topic_replay, word_list
+from linetally.plans.inputs import topic_replay, unpacked_deliveries, word_list
 from linetally.settings import MANY_SMALL_FILES, default_settings, one_listing_task_per_core
 from linetally.sources.filesystem import FileSystem
-from linetally.sources.inbox import unpack
 from linetally.sources.scratch import new_folder
 from linetally.sources.tables import load, load_text
 from linetally.sources.text_files import watch_folder
@@ -58,7 +57,7 @@ STREAM_COUNTS_VIA_CHANGELOG_SQL = f"SELECT * FROM {sql.counts_of(sql.RECORD_LINE
 
 
 def stream_counts_via_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every topic's words in one job that publishes changed totals and one that stores them."""
+    """Count every topic's words: one job publishes changed totals and another stores them."""
     job = ChangelogCounts(spark, new_folder(spark, "changelog"))
     replay = topic_replay(spark, data_dir)
     storing = replace(replay.options, checkpoint=new_folder(spark, "checkpoint"))
@@ -91,7 +90,7 @@ def stream_folder_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "folder-counts")
     job, files = FolderWordCounts(spark, path), FileSystem(spark, path)
     options = StreamOptions(f"{path}/checkpoint", until_caught_up=True)
-    waiting = unpack(load_text(spark, data_dir, "inbox_files"), f"{path}/waiting")
+    waiting = unpacked_deliveries(spark, data_dir)
     with default_settings(spark, MANY_SMALL_FILES | one_listing_task_per_core(spark)):
         for number, delivery in enumerate(waiting.values()):
             files.publish(delivery, f"{path}/watched/delivery-{number}")
@@ -132,7 +131,7 @@ STREAM_WATCH_WORD_WINDOWS_SQL = f"""
 
 
 def stream_watch_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow how often the watched words occur in the topic, over an hour that slides by quarters."""
+    """Follow how often watched words occur in the topic, over an hour that slides by quarters."""
     job = WatchWordWindows(word_list(spark, data_dir, "watch"), new_folder(spark, "watch-windows"))
     topic_replay(spark, data_dir).feed_topic(job.start)
     return job.counts.read()

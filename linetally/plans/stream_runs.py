@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.jobs.batch import BatchArguments, run_batch
+from linetally.jobs.publisher import publish_files
 from linetally.operators.counting import with_earlier_count
 from linetally.plans import sql
-from linetally.plans.inputs import empty_store, store_with_history, topic_replay, unpacked_inbox
+from linetally.plans.inputs import (
+    empty_store,
+    store_with_history,
+    topic_replay,
+    unpacked_deliveries,
+    unpacked_inbox,
+)
 from linetally.sources.scratch import new_folder
 from linetally.sources.tables import load_text
+from linetally.sources.text_files import TextFiles
+from linetally.sources.topics import FolderBroker
+from linetally.streaming.micro_batches import StreamOptions
 from linetally.streaming.replay import BACKLOG, Replay, with_backlog_until
 from linetally.streaming.text_job import start_text_job
 
@@ -29,7 +39,8 @@ STREAM_JOB_OVER_STORED_TABLES_SQL = f"""
     SELECT section, item,
         coalesce(new.amount + CASE section WHEN 'word_count' THEN old.amount END,
             new.amount, old.amount) AS amount
-    FROM {sql.STORED_TABLES} old FULL JOIN {sql.tables_of(sql.TOPIC_LINES)} new USING (section, item)
+    FROM {sql.STORED_TABLES} old
+    FULL JOIN {sql.tables_of(sql.TOPIC_LINES)} new USING (section, item)
 """
 
 
@@ -82,3 +93,19 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     backfilled = store.word_counts.read()
     replay.feed(lambda: start_text_job(replay.broker, store, replay.options))
     return with_earlier_count(store.words(), backfilled, "backfill_count")
+
+
+PUBLISH_THEN_STREAM_SQL = f"SELECT * FROM {sql.tables_of(sql.INBOX_LINES)}"
+
+
+def publish_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each delivery through a topic to the streaming job; return the three tables.
+
+    They equal the tables of one batch run over all the files, so either way may feed a store.
+    """
+    store, broker = empty_store(spark), FolderBroker(spark, new_folder(spark, "topics"))
+    options = StreamOptions(new_folder(spark, "checkpoint"), until_caught_up=True)
+    for path in unpacked_deliveries(spark, data_dir).values():
+        publish_files(TextFiles(spark, path), broker)
+        start_text_job(broker, store, options).awaitTermination()
+    return store.contents()

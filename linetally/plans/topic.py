@@ -54,7 +54,8 @@ TRENDING_WORDS_SQL = f"""
         SELECT today.*, coalesce(earlier.count, 0) AS previous_count,
             (today.count + 1) / (previous_count + 1) AS rise
         FROM daily today
-        LEFT JOIN daily earlier ON earlier.word = today.word AND earlier.msg_date + 1 = today.msg_date
+        LEFT JOIN daily earlier
+            ON earlier.word = today.word AND earlier.msg_date + 1 = today.msg_date
         WHERE today.msg_date - 1 IN (SELECT msg_date FROM daily)
     )
     SELECT msg_date, {sql.place("msg_date", "rise DESC, word")}, word, count, previous_count, rise

@@ -30,6 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     If the table is too large to broadcast whole, a pass over the rows' keys finds the most used.
     """
     keys = list(keys)
+    if how == "anti":
+        table = table.select(*keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 

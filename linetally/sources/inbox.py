@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import split_lines, without_byte_order_mark
 from linetally.sources.filesystem import FileSystem
-from linetally.sources.text_files import HIDDEN_NAME
+from linetally.sources.text_files import COMPRESSED_NAME, HIDDEN_NAME
 
 # Endings that make Spark take a file for compressed, or for an unfinished upload.
-_MISLEADING_ENDING = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)$"
+_MISLEADING_ENDING = rf"{COMPRESSED_NAME}|\._COPYING_$"
 _LONGEST_NAME = 200
 
 

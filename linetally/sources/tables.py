@@ -1,4 +1,12 @@
-"""The Parquet tables of a data folder, one ``<name>.parquet`` file or folder each."""
+"""The Parquet tables of a data folder, one ``<name>.parquet`` file or folder each.
+
+* ``inbox_files``: delivered files, whole, each in a delivery ``folder``.
+* ``corpus_lines`` and ``corpus_files``: an archive of scripts line by line, and its catalogue.
+* ``topic_records``: an archive of topic records as they were delivered, some more than once.
+* ``stored_*``: the three tables that earlier runs have left.
+* ``documents``: whole texts in several languages.
+* ``word_lists``: the user's ``stop`` and ``watch`` words.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

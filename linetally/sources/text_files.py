@@ -1,7 +1,7 @@
 """Text files as lines, read once or watched as a stream.
 
-Files are UTF-8. LF, CRLF and CR end a line, and one leading byte order mark is dropped. Files
-whose name starts with ``_`` or ``.`` are hidden and never read.
+Files are UTF-8, plain or compressed. LF, CRLF and CR end a line, and one leading byte order mark is
+dropped. Files whose name starts with ``_`` or ``.`` are hidden and never read.
 """
 
 import re
@@ -14,21 +14,25 @@ from linetally.functions.text import split_lines, utf8_text, without_byte_order_
 from linetally.sources.scratch import checkpointed
 
 HIDDEN_NAME = "^[_.]"
-
-_READ_WHOLE_UP_TO_BYTES = 4 * 1024 * 1024
+# The endings by which Spark's text reader takes a file for compressed.
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 class TextFiles:
     """The files at or below ``path`` (a file, folder or glob) whose name matches ``pattern``.
 
-    Several paths may be given, separated by commas. The files are listed once, on construction.
+    Several paths may be given, separated by commas.
+
+    Small plain files are read whole, which is several times faster than Spark's text reader when
+    there are many. The text reader takes the others, and splits large ones among tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*"):
         self.spark = spark
         self._paths = re.split(r",(?![^{]*})", path)
         self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-        self._scan = spark.read.text(self._paths, **self._options)
+        self._files = self._scan("binaryFile")
 
     def count(self) -> int:
         """How many files there are, zero-byte ones included. No file is opened."""
@@ -39,28 +43,40 @@ class TextFiles:
         return self.spark.createDataFrame(pa.table({"path": pa.array(self._listing(), "string")}))
 
     def lines(self) -> DataFrame:
-        """``(path, line)``. Large files are split among tasks."""
-        return _visible(self._scan)
-
-    def numbered_lines(self, read_whole_up_to: int = _READ_WHOLE_UP_TO_BYTES) -> DataFrame:
-        """``(path, line_no, line)``, with ``line_no`` counting from 1 in each file.
-
-        Files of up to ``read_whole_up_to`` bytes are numbered where they are read, without a
-        shuffle. Larger ones are still split among tasks.
-        """
-        is_small = F.col("_metadata.file_size") <= read_whole_up_to
-        whole = self.spark.read.text(self._paths, wholetext=True, **self._options)
-        return _number_whole_files(whole.where(is_small)).union(
-            _number_split_files(self._scan.where(~is_small))
+        """``(path, line)``."""
+        small, other = self._small_files().drop("line_no"), self._other_files()
+        return small if other is None else small.union(other.select(*_path_and_line()))
+
+    def numbered_lines(self) -> DataFrame:
+        """``(path, line_no, line)``, with ``line_no`` counting from 1 in each file."""
+        small, other = self._small_files(), self._other_files()
+        return small if other is None else small.union(_number_split_files(other))
+
+    def _scan(self, file_format: str) -> DataFrame:
+        return _visible(self.spark.read.load(self._paths, file_format, **self._options))
+
+    def _small_files(self) -> DataFrame:
+        lines = F.posexplode(split_lines(without_byte_order_mark(F.col("text"))))
+        return (
+            self._files.where(_is_small())
+            .select(_path(), utf8_text(F.col("content")).alias("text"))
+            .select("path", lines.alias("index", "line"))
+            .selectExpr("path", "index + 1L AS line_no", "line")
         )
 
+    def _other_files(self) -> DataFrame | None:
+        # The listing answers this, and often spares a second one.
+        if self._files.where(~_is_small()).isEmpty():
+            return None
+        return self._scan("text").where(~_is_small())
+
     def _listing(self) -> list[str]:
         # A scan yields nothing for a zero-byte file; only Spark's listing knows about it. The names
         # are fetched as one string, because DataFrame.inputFiles asks the JVM for each in turn.
         strings = getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils")
         return [
             uri.replace(":///", ":/", 1)
-            for uri in strings.join("\n", self._scan._jdf.inputFiles()).split("\n")
+            for uri in strings.join("\n", self._files._jdf.inputFiles()).split("\n")
             if uri and not re.match(HIDDEN_NAME, uri.rpartition("/")[2])
         ]
 
@@ -76,22 +92,25 @@ def watch_folder(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _visible(reader.text(path, pathGlobFilter=pattern, recursiveFileLookup=True))
+    scan = reader.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _visible(scan).select(*_path_and_line())
 
 
-def _visible(scan: DataFrame, *more: Column) -> DataFrame:
-    return scan.where(~F.col("_metadata.file_name").rlike(HIDDEN_NAME)).select(
-        F.col("_metadata.file_path").alias("path"), utf8_text(F.col("value")).alias("line"), *more
-    )
+def _visible(scan: DataFrame) -> DataFrame:
+    return scan.where(~F.col("_metadata.file_name").rlike(HIDDEN_NAME))
 
 
-def _number_whole_files(scan: DataFrame) -> DataFrame:
-    lines = F.posexplode(split_lines(without_byte_order_mark(F.col("line"))))
-    return (
-        _visible(scan)
-        .select("path", lines.alias("index", "line"))
-        .select("path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
-    )
+def _is_small() -> Column:
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    return (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & ~is_compressed
+
+
+def _path() -> Column:
+    return F.col("_metadata.file_path").alias("path")
+
+
+def _path_and_line() -> list[Column]:
+    return [_path(), utf8_text(F.col("value")).alias("line")]
 
 
 def _number_split_files(scan: DataFrame) -> DataFrame:
@@ -101,8 +120,8 @@ def _number_split_files(scan: DataFrame) -> DataFrame:
     the ids are saved before they are used twice.
     """
     lines = checkpointed(
-        _visible(
-            scan,
+        scan.select(
+            *_path_and_line(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
         )

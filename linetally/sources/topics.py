@@ -51,14 +51,13 @@ class KafkaBroker:
         return self._stream(topic, "latest")
 
     def _stream(self, topic: str, starting_offsets: str) -> DataFrame:
-        return from_kafka(
-            self.spark.readStream.format("kafka")
-            .options(**self.options)
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
-        )
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": topic,
+            "startingOffsets": starting_offsets,
+            **self.options,
+        }
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
 
 class FolderBroker:
@@ -99,9 +98,11 @@ class FolderBroker:
         saved = f"{checkpoint}/start_offsets"
         save_once(self.spark, saved, lambda: self.end_offsets(topic))
         starts = self.spark.read.schema("msg_partition int, end_offset bigint").parquet(saved)
+        if fits_broadcast(starts):
+            starts = F.broadcast(starts)
         return (
             self.subscribe(topic)
-            .join(F.broadcast(starts) if fits_broadcast(starts) else starts, "msg_partition", "left")
+            .join(starts, "msg_partition", "left")
             .where("end_offset IS NULL OR msg_offset >= end_offset")
             .drop("end_offset")
         )

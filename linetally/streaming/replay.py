@@ -33,7 +33,8 @@ class Replay:
         self.options = StreamOptions(f"{path}/checkpoint", until_caught_up=True)
 
         staged = f"{path}/staged"
-        records.select(*RECORD_COLUMNS, "instalment").write.partitionBy("instalment").parquet(staged)
+        rows = records.select(*RECORD_COLUMNS, "instalment")
+        rows.write.partitionBy("instalment").parquet(staged)
         folders = FileSystem(spark, path).glob(f"{staged}/instalment=*")
         self._waiting = {int(folder.rpartition("=")[2]): folder for folder in folders}
 
@@ -94,7 +95,8 @@ def with_backlog_until(
         .groupBy(*PARTITION_KEY)
         .agg(F.min("msg_offset").alias("start"))
     )
-    records, is_new = lookup(records, checkpointed(starts), PARTITION_KEY), F.expr("msg_offset >= start")
+    records = lookup(records, checkpointed(starts), PARTITION_KEY)
+    is_new = F.col("msg_offset") >= F.col("start")
     instalment = _instalment_by_offset(records.where(is_new), instalments)
     return records.withColumn("instalment", F.when(is_new, instalment).otherwise(BACKLOG))
 

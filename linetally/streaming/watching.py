@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.counting import to_phrases, to_words
 from linetally.scaling.concurrency import side_by_side
-from linetally.scaling.joins import lookup
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.sources.scratch import save_once
 from linetally.sources.topics import record_lines
@@ -38,9 +37,11 @@ class WatchWordWindows:
 
     def _add_batch(self, phrases: DataFrame, step: Step) -> None:
         self.counts.accumulate(
-            lookup(to_words(phrases, keep_empty=False), self._watched, ["word"], "inner")
+            to_words(phrases, keep_empty=False)
             .groupBy(self._window, "word")
             .count()
+            # Counted words cannot be hot. Spark moves the join ahead if the list is short.
+            .join(self._watched, "word", "semi")
             .selectExpr("window.start AS window_start", "word", "count"),
             step,
         )
@@ -66,9 +67,10 @@ class NewWords:
         self.totals = KeyedTable(spark, f"{path}/totals", totals, ["word"])
 
     def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
-        words = to_words(to_phrases(record_lines(records)), keep_empty=False).select("word", "msg_ts")
         totals = (
-            words.unionByName(self._known(records.sparkSession, options), allowMissingColumns=True)
+            to_words(to_phrases(record_lines(records)), keep_empty=False)
+            .select("word", "msg_ts")
+            .unionByName(self._known(records.sparkSession, options), allowMissingColumns=True)
             # In a stream this is the time of the batch, which Spark keeps when it repeats one.
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("word")
