@@ -92,6 +92,10 @@ def _sql(given: argparse.Namespace) -> Work:
     return work
 
 
+def _compact(given: argparse.Namespace) -> Work:
+    return lambda spark: Store.at(spark, given.store).compact()
+
+
 def _query(given: argparse.Namespace) -> Work:
     def work(spark: SparkSession) -> None:
         result = all_queries()[given.name](spark, given.data_dir)
@@ -159,6 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="a query of PhraseSize, WordSize and WordCount")
     sql.set_defaults(command=_sql)
 
+    compact = commands.add_parser("compact", parents=[store], help="make a store faster to ask")
+    compact.set_defaults(command=_compact)
+
     queries = all_queries()
     query = commands.add_parser(
         "query",

@@ -16,7 +16,7 @@ class CurrentVersionCounts:
 
     ``held`` says which version of each name counts and which one it replaced. ``counts`` follows
     it: each update records the state of ``held`` that it reflects, so after a failure between the
-    two writes the next delivery, whichever it is, first makes up the difference.
+    two writes the next delivery, whichever it is, makes up the difference.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,9 +29,10 @@ class CurrentVersionCounts:
 
         Only the files that are added or replaced are split into words.
         """
-        self._catch_up(inbox)
         self._hold_newest(visible_files(inbox).where(F.col("folder") == folder))
-        self._catch_up(inbox)
+        counted = self.counts.last_step(_WRITER) or 0
+        for update in range(counted + 1, self.held.version() + 1):
+            self._recount(inbox, update)
 
     def _hold_newest(self, delivered: DataFrame) -> None:
         version = F.struct("modified_at", "file_id")
@@ -44,11 +45,8 @@ class CurrentVersionCounts:
             .selectExpr("file_name", "offered.*", "held.file_id AS replaced_id")
         )
 
-    def _catch_up(self, inbox: DataFrame) -> None:
-        current = self.held.version()
-        if current == (self.counts.last_step(_WRITER) or 0):
-            return
-        signs = self.held.written_in(current).selectExpr(
+    def _recount(self, inbox: DataFrame, update: int) -> None:
+        signs = self.held.written_in(update).selectExpr(
             "stack(2, file_id, 1, replaced_id, -1) AS (file_id, sign)"
         )
         changes = (
@@ -59,6 +57,6 @@ class CurrentVersionCounts:
         )
         self.counts.upsert(
             add_to_history(changes, self.counts.read()),
-            Step(_WRITER, current),
+            Step(_WRITER, update),
             delete_when=F.col("count") == 0,
         )

@@ -41,21 +41,16 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     A record is late if a lower offset of its partition has a later time; ``max_late_ms`` is the
     greatest such difference.
     """
-    rows = records.select(
+    distinct = records.groupBy(
         *PARTITION_KEY,
         "msg_offset",
         F.col("msg_value").isNull().alias("is_valueless"),
         F.unix_micros("msg_ts").alias("micros"),
-    )
+    ).agg(F.count("*").alias("deliveries"))
     first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
     return (
-        with_max_before(rows, PARTITION_KEY, "msg_offset", "micros", "latest_micros")
-        .groupBy(*PARTITION_KEY, "msg_offset_block", "msg_offset")
-        .agg(
-            count.alias("deliveries"),
-            F.bool_and("is_valueless").alias("is_valueless"),
-            F.expr("max(latest_micros - micros)").alias("delay"),
-        )
+        with_max_before(distinct, PARTITION_KEY, "msg_offset", "micros", "latest_micros")
+        .withColumn("delay", F.col("latest_micros") - F.col("micros"))
         .groupBy(*PARTITION_KEY)
         .agg(
             count.alias("records"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import split_phrase
 from linetally.scaling.joins import lookup
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import saved
 
 # A passage spans 2**8 line numbers and a stretch 2**22.
 _PASSAGE_BITS = 8
@@ -27,7 +27,7 @@ def concordance(phrases: DataFrame, watched: DataFrame, width: int = 5) -> DataF
     if width < 1:
         raise ValueError(f"the context must be at least one word wide, not {width}")
     marked = watched.select("word", F.lit(True).alias("is_watched"))
-    words = checkpointed(
+    words = saved(
         lookup(_words_in_passages(phrases, width), marked, ["word"]).where("is_watched OR at_edge")
     )
 

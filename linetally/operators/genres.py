@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_words
 from linetally.scaling.joins import lookup
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import checkpointed, saved
 
 # The model has a column for each genre. More labels than this are not genres, and are refused.
 MOST_GENRES = 1000
@@ -81,7 +81,7 @@ def classify_files(phrases: DataFrame, files: DataFrame, hold_out_every: int = 5
         .otherwise("train")
     )
     files = files.select("file_id", subset.alias("subset"), "genre")
-    counts = checkpointed(count_words(phrases, "file_id", keep_empty=False))
+    counts = saved(count_words(phrases, "file_id", keep_empty=False))
     model = train(counts, files.where("subset = 'train'").drop("subset"))
     return files.join(model.predict(counts), "file_id")
 

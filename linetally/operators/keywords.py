@@ -7,12 +7,12 @@ from linetally.operators.counting import count_words
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
 from linetally.scaling.joins import join_totals
 from linetally.scaling.ordering import top_rows
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import checkpointed, saved
 
 
 def keywords_per_file(phrases: DataFrame, size: int = DEFAULT_TOP_SIZE) -> DataFrame:
     """Each file's best words by TF-IDF: ``count * ln(files / files that hold the word)``."""
-    counts = checkpointed(count_words(phrases, "file_id", keep_empty=False))
+    counts = saved(count_words(phrases, "file_id", keep_empty=False))
     all_files = counts.agg(F.count_distinct("file_id")).first()[0]
     spread = checkpointed(counts.groupBy("word").agg(F.count("*").alias("files")))
     scored = join_totals(counts, spread, ["word"], "files").withColumn(

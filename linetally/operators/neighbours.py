@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import split_phrase
 from linetally.scaling.joins import join_totals
-from linetally.sources.scratch import cached, checkpointed
+from linetally.settings import REPEATED_STAGES, default_settings
+from linetally.sources.scratch import cached, checkpointed, saved
 
 # The commonest words neighbour most of the vocabulary. Their edges are cut into slices this large.
 EDGES_PER_SLICE = 20_000
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 7
 
 
 def to_pairs(phrases: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def to_pairs(phrases: DataFrame) -> DataFrame:
 
 def count_pairs(phrases: DataFrame) -> DataFrame:
     """Each pair's ``count`` and ``lift``: how many times more often it occurs than by chance."""
-    pairs = checkpointed(to_pairs(phrases).groupBy("first_word", "second_word").count())
+    pairs = saved(to_pairs(phrases).groupBy("first_word", "second_word").count())
     both_sides = "stack(2, 'first', first_word, 'second', second_word) AS (side, word)"
     margins = checkpointed(
         pairs.selectExpr(both_sides, "count")
@@ -50,7 +51,7 @@ def rank_by_centrality(
     The weight of an edge is how often its two words are consecutive, in either order (Mihalcea and
     Tarau, "TextRank", 2004). Scores add up to 1. Words are replaced by numbers while it runs.
     """
-    links = checkpointed(
+    links = saved(
         to_pairs(phrases)
         .selectExpr("least(first_word, second_word) AS a", "greatest(first_word, second_word) AS b")
         .where("a != b")
@@ -75,7 +76,8 @@ def rank_by_centrality(
 
 def _page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)``. Edges are shuffled once and stay put; an iteration moves only scores."""
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = edges.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = F.ceil(F.col("neighbours") / EDGES_PER_SLICE).cast("int")
     edges = (
         edges.select("node", F.pmod(F.hash("target"), slices).alias("slice"), "target", "weight")
@@ -87,7 +89,7 @@ def _page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: flo
     score = (1 - damping) * even_share + damping * F.expr("sum(flow * weight)")
 
     nodes = nodes.withColumn("score", F.lit(even_share))
-    with cached(edges):
+    with default_settings(spark, REPEATED_STAGES), cached(edges):
         for iteration in range(1, iterations + 1):
             flows = nodes.select("node", every_slice, F.expr("score / strength AS flow"))
             # Edges run both ways, so grouping by their far end yields a word's own degree again.

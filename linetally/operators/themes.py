@@ -11,12 +11,7 @@ from pyspark.sql.types import StructType
 
 from linetally.scaling.joins import lookup
 from linetally.scaling.ordering import top_rows
-from linetally.sources.scratch import checkpointed
-
-# Training visits the corpus in mini-batches. They are large enough to add up to this many passes,
-# and hold at least this many files.
-_PASSES = 3
-_FILES_PER_BATCH = 2000
+from linetally.sources.scratch import checkpointed, saved
 
 
 @dataclass(frozen=True)
@@ -45,7 +40,7 @@ def learn_themes(
     That fixes its size, and that of the largest file's vector, whatever the corpus. Every file gets
     a mix; it is even if the model knows none of the file's words.
     """
-    counts = checkpointed(counts)
+    counts = saved(counts)
     spread = counts.groupBy("word").count().join(stop_words, "word", "anti")
     widest = top_rows(spread, vocabulary_size, [F.desc("count"), "word"])
     vocabulary = checkpointed(widest.selectExpr("word", "place - 1 AS feature"))
@@ -58,10 +53,9 @@ def learn_themes(
         )
 
     vectors = checkpointed(_vectors(lookup(counts, vocabulary, ["word"]), width))
-    batch_share = min(1.0, max(_PASSES / iterations, _FILES_PER_BATCH / vectors.count()))
-    model = LDA(
-        k=themes, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0
-    ).fit(vectors)
+    # Every iteration sees every file, so even the first ones need not be damped.
+    lda = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.fit(vectors)
 
     weights = model.describeTopics(width).selectExpr(
         "topic + 1 AS theme", "inline(arrays_zip(termIndices, termWeights)) AS (feature, weight)"

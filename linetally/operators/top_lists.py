@@ -63,16 +63,13 @@ def revise_top_lists(
 
     Amounts never fall, so an item can only enter a list at a time when its own amount changes.
     """
-    return top_items(
-        leading_entries(entries, size, groups)
-        .unionByName(lists.drop("place"))
+    candidates = (
+        lists.drop("place")
+        .unionByName(entries)
         .groupBy(*groups, "section", "item")
-        .agg(F.max("amount").alias("amount")),
-        "item",
-        "amount",
-        size,
-        [*groups, "section"],
+        .agg(F.max("amount").alias("amount"))
     )
+    return top_items(candidates, "item", "amount", size, [*groups, "section"])
 
 
 def phrase_entries(phrases: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

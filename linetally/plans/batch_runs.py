@@ -12,7 +12,7 @@ from linetally.plans import sql
 from linetally.plans.inputs import corpus_phrases, empty_store, unpacked_deliveries, unpacked_inbox
 from linetally.sources.inbox import deliveries, file_id_of, inbox_lines
 from linetally.sources.scratch import new_folder
-from linetally.sources.tables import load
+from linetally.sources.tables import load, load_text
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import FolderBroker
 
@@ -105,7 +105,7 @@ RECOUNT_REDELIVERED_FILES_SQL = f"SELECT word, count FROM {sql.counts_of(_NEWEST
 
 def recount_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count delivery by delivery, taking back the words of each file that is replaced."""
-    inbox = load(spark, data_dir, "inbox_files")
+    inbox = load_text(spark, data_dir, "inbox_files")
     job = CurrentVersionCounts(spark, new_folder(spark, "recount"))
     for folder in deliveries(inbox):
         job.apply(inbox, folder)
@@ -121,7 +121,7 @@ def dictionary_coded_word_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def word_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a dictionary from the stored words and extend it with each delivery in turn."""
-    inbox = load(spark, data_dir, "inbox_files")
+    inbox = load_text(spark, data_dir, "inbox_files")
     dictionary = WordDictionary(spark, new_folder(spark, "dictionary"))
     dictionary.extend(load(spark, data_dir, "stored_word_counts"))
     for folder in deliveries(inbox):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import checkpointed, saved
 
 # Ordered groups (a file's lines, a partition's records) are cut into blocks of 2**12 consecutive
 # positions, and their blocks into runs of 2**16.
@@ -59,17 +59,17 @@ def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     Each task numbers its own rows, which are then shifted by the rows of the tasks before it. A
     task that is run again might order its rows differently, so they are saved first.
     """
-    saved = checkpointed(
+    marked = saved(
         rows.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     shifts = (
-        saved.groupBy("_task")
+        marked.groupBy("_task")
         .agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
         .selectExpr("_task", "sum(rows) OVER (ORDER BY _task) - last_id AS _shift")
     )
     # There is one shift per task, whatever the number of rows.
     return (
-        saved.join(F.broadcast(shifts), "_task")
+        marked.join(F.broadcast(shifts), "_task")
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("_task", "_shift")
     )
@@ -116,9 +116,7 @@ def with_max_before(
 
     A window sees one block of positions, led by an extra row that carries the greatest value before
     the block. Finding that is the same question asked of the blocks' maxima, once for each entry of
-    ``block_bits``. Positions must not be null; rows of equal position come in any order.
-
-    The result keeps the column ``<position>_block``. Grouping by it as well needs no new shuffle.
+    ``block_bits``. A group's positions must be distinct and not null.
     """
 
     def max_before(*partition: str) -> Column:
@@ -138,4 +136,5 @@ def with_max_before(
         rows.unionByName(leaders, allowMissingColumns=True)
         .withColumn(name, max_before(*groups, block))
         .where(F.col(position).isNotNull())
+        .drop(block)
     )

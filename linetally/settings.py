@@ -14,6 +14,9 @@ FEW_OUTPUT_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 # Lets an aggregate run straight through input that is sorted by its keys already.
 AGGREGATE_SORTED_INPUT = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
+# Lets the iterations of a loop share their generated code, which the JVM then optimizes only once.
+REPEATED_STAGES = {"spark.sql.codegen.useIdInClassName": "false"}
+
 # Running totals never expire, so they are kept off the heap and saved incrementally.
 LARGE_STREAM_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,8 +1,8 @@
 """A result table with one row per key, on plain Parquet.
 
 Plain Parquet has no ``MERGE``, and rewriting a table for every micro-batch would cost as much as
-its whole history. So a write adds a folder with just its own rows, and a read folds the folders by
-key. A small version file, written last, lists the folders that count. That gives:
+its whole history. So a write adds a *part*, a folder with just its own rows, and a read folds the
+parts by key. A small version file, written last, lists the parts that count. That gives:
 
 * writes whose cost follows the change, not the table;
 * readers that see all of a write or none of it, also when the write fails;
@@ -14,6 +14,7 @@ Written files are never changed or removed. A table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,17 +36,21 @@ class Step(NamedTuple):
     number: int
 
 
-class _Part(NamedTuple):
+@dataclass(frozen=True)
+class _Part:
     folder: str
     size: int
     overrides: bool
     accumulates: bool
 
 
-class _Version(NamedTuple):
-    parts: list[_Part]
-    steps: dict[str, int]
-    written: str | None
+@dataclass(frozen=True)
+class _Version:
+    """The parts from old to new, each writer's last step, and the folders that the write added."""
+
+    parts: list[_Part] = field(default_factory=list)
+    steps: dict[str, int] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
@@ -88,20 +93,24 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key, as of now or of an earlier version. Later writes do not affect it."""
-        return self._rows(version).select(*self._fields.names)
+        return self._fold(self._load(version).parts).where("_present").select(*self._fields.names)
 
     def read_with_versions(self) -> DataFrame:
         """Like :meth:`read`, with the ``version`` that last changed each row."""
-        return self._rows(None).select(*self._fields.names, F.col("_version").alias("version"))
+        rows = self._fold(self._load().parts).where("_present")
+        return rows.select(*self._fields.names, F.col("_version").alias("version"))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one write brought, without the rest of the table and without deletions."""
-        rows = self._scan([self._load(version).written])
-        return rows.where("_present").select(*self._fields.names)
+        return self._scan(self._load(version).written).where("_present").select(*self._fields.names)
 
     def last_step(self, writer: str) -> int | None:
         """The number of the writer's last step that took effect."""
-        return self._load(self.version()).steps.get(writer)
+        return self._load().steps.get(writer)
+
+    def folders_in_use(self) -> list[str]:
+        """The folders of the current version. Others under ``parts`` only serve older versions."""
+        return [self._part_path(part.folder) for part in self._load().parts]
 
     def upsert(
         self, rows: DataFrame, step: Step | None = None, delete_when: Column | None = None
@@ -110,20 +119,19 @@ class KeyedTable:
         self._write(rows, step, overrides=True, delete_when=delete_when)
 
     def accumulate(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add the rows' values to the stored ones. A missing or null value counts as nothing."""
+        """Upsert by adding to the stored values. A missing or null value counts as nothing."""
         self._write(rows, step, accumulates=True)
 
     def insert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Append rows whose keys are known to be new, which spares readers the fold."""
         self._write(rows, step)
 
-    def folders_in_use(self) -> list[str]:
-        """The folders of the current version. Others under ``parts`` only serve older versions."""
-        return [self._part_path(part.folder) for part in self._load(self.version()).parts]
-
-    def _rows(self, version: int | None) -> DataFrame:
-        parts = self._load(self.version() if version is None else version).parts
-        return self._fold(parts).where("_present")
+    def compact(self) -> None:
+        """Rewrite the table as one part, after which reading it takes no shuffle."""
+        version = self.version()
+        current = self._load(version)
+        if len(current.parts) > 1:
+            self._commit(version + 1, _Version(self._merge_from(current.parts, 0), current.steps))
 
     def _write(
         self,
@@ -134,7 +142,8 @@ class KeyedTable:
         delete_when: Column | None = None,
     ) -> None:
         version = self.version() + 1
-        parts, steps, _ = self._load(version - 1)
+        previous = self._load(version - 1)
+        steps = dict(previous.steps)
         if step is not None:
             if step.writer in steps and step.number <= steps[step.writer]:
                 return
@@ -144,31 +153,18 @@ class KeyedTable:
         changes = rows.withColumn("_present", present).selectExpr(
             *self._stored_columns(), f"{version}L _version", f"{overrides} _overrides", "_present"
         )
-        written = self._save(changes, overrides, accumulates)
-        parts = [part._asdict() for part in self._merged([*parts, written])]
-
-        draft = f"{self._part_path(written.folder)}/_version.json"
-        listing = {"parts": parts, "steps": steps, "written": written.folder}
-        self._files.write_text(draft, json.dumps(listing))
-        self._files.publish(draft, self._version_path(version))
+        part = self._save(changes, overrides, accumulates)
+        parts = self._merge_small([*previous.parts, part])
+        self._commit(version, _Version(parts, steps, [part.folder]))
 
     def _stored_columns(self) -> list[str]:
         columns = []
-        for field in self._fields:
-            name = f"`{field.name}`"
-            value = name if field.name in self.keys else f"IF(_present, {name}, NULL)"
-            columns.append(f"CAST({value} AS {field.dataType.simpleString()}) {name}")
+        for column in self._fields:
+            name = f"`{column.name}`"
+            value = name if column.name in self.keys else f"IF(_present, {name}, NULL)"
+            columns.append(f"CAST({value} AS {column.dataType.simpleString()}) {name}")
         return columns
 
-    def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> _Part:
-        folder = uuid.uuid4().hex
-        changes.write.parquet(self._part_path(folder))
-        return _Part(folder, self._files.size(self._part_path(folder)), overrides, accumulates)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
-        return reader.parquet(*map(self._part_path, folders))
-
     def _fold(self, parts: list[_Part]) -> DataFrame:
         """The net effect of consecutive parts. A key has one row per part, so none can be hot."""
         rows = self._scan([part.folder for part in parts])
@@ -184,31 +180,46 @@ class KeyedTable:
             )
         return rows
 
-    def _merged(self, parts: list[_Part]) -> list[_Part]:
-        """Rewrite the newest parts as one when there are enough of comparable size.
+    def _merge_small(self, parts: list[_Part]) -> list[_Part]:
+        """Merge the newest parts when there are enough of comparable size.
 
         A part is only merged with at least as many bytes again, so a large history is left alone
-        by small batches and the number of parts stays logarithmic. Merged parts are clustered by
-        key, which lets a filter on the key skip most of them.
+        by small batches and the number of parts stays logarithmic.
         """
         for start in range(len(parts) - _PARTS_PER_MERGE + 1):
-            newest = parts[start:]
-            if 2 * max(part.size for part in newest) <= sum(part.size for part in newest):
-                rows = self._fold(newest) if start else self._fold(newest).where("_present")
-                merged = self._save(
-                    rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys),
-                    overrides=any(part.overrides for part in newest),
-                    accumulates=any(part.accumulates for part in newest),
-                )
-                return [*parts[:start], merged]
+            sizes = [part.size for part in parts[start:]]
+            if 2 * max(sizes) <= sum(sizes):
+                return self._merge_from(parts, start)
         return parts
 
-    def _load(self, version: int) -> _Version:
+    def _merge_from(self, parts: list[_Part], start: int) -> list[_Part]:
+        """Rewrite ``parts[start:]`` as one, sorted so that a filter on the key skips most of it."""
+        older, newest = parts[:start], parts[start:]
+        rows = self._fold(newest) if older else self._fold(newest).where("_present")
+        overrides = any(part.overrides for part in newest)
+        accumulates = any(part.accumulates for part in newest)
+        return [*older, self._save(rows.orderBy(*self.keys), overrides, accumulates)]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
+        return reader.parquet(*map(self._part_path, folders))
+
+    def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> _Part:
+        folder = uuid.uuid4().hex
+        changes.write.parquet(self._part_path(folder))
+        return _Part(folder, self._files.size(self._part_path(folder)), overrides, accumulates)
+
+    def _load(self, version: int | None = None) -> _Version:
+        version = self.version() if version is None else version
         if version == 0:
-            return _Version([], {}, None)
-        listing = json.loads(self._files.read_text(self._version_path(version)))
-        parts = [_Part(**part) for part in listing["parts"]]
-        return _Version(parts, listing["steps"], listing["written"])
+            return _Version()
+        stored = json.loads(self._files.read_text(self._version_path(version)))
+        return _Version([_Part(**part) for part in stored.pop("parts")], **stored)
+
+    def _commit(self, version: int, content: _Version) -> None:
+        draft = f"{self._part_path(content.parts[-1].folder)}/_version.json"
+        self._files.write_text(draft, json.dumps(asdict(content)))
+        self._files.publish(draft, self._version_path(version))
 
     def _part_path(self, folder: str) -> str:
         return f"{self.path}/parts/{folder}"

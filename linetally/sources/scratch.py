@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="linetally-")
     if context.getCheckpointDir() is None:
@@ -38,6 +38,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, for rows that grow with the text: Parquet is less to read back."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "saved")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK

@@ -46,6 +46,11 @@ class Store:
         """Both word tables side by side: ``(word, size, count)``."""
         return self.word_sizes.read().join(self.word_counts.read(), "word", "full")
 
+    def compact(self) -> None:
+        """Rewrite each table in one piece, so that questions to it need no shuffle."""
+        for table in (self.phrase_sizes, self.word_sizes, self.word_counts):
+            table.compact()
+
     def create_views(self) -> None:
         """Offer the tables, as they are now, to SQL as PhraseSize, WordSize and WordCount."""
         self.phrase_sizes.read().createOrReplaceTempView("PhraseSize")

@@ -31,15 +31,10 @@ SCHEMAS = {
     "word_lists": "list_name string, term string",
 }
 
-# For each table of text, columns that tell its rows apart.
-_ROW_IDS = {
-    "corpus_lines": ["file_id", "line_no"],
-    "documents": ["doc_id"],
-    "inbox_files": ["file_id"],
-    "topic_records": ["msg_offset"],
-}
-_WHOLE_TEXT_TABLES = {"documents", "inbox_files"}
-_MEGABYTE = 1024 * 1024
+# The megabytes per core below which a table of text does not keep every core busy by itself. Whole
+# texts come in few and large row groups, and a replay takes the records a fraction at a time.
+_SMALL_BELOW = {"corpus_lines": 2, "documents": 64, "inbox_files": 64, "topic_records": 16}
+_MEGABYTES_WORTH_A_TASK = 0.25
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,13 +45,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose text is about to be split into words.
 
-    Splitting costs far more than reading, so a table too small to give every core a piece is dealt
-    out first. That is a few megabytes a core for lines, and more for whole texts, which come in
-    few and large row groups. Larger tables are never shuffled here.
+    Splitting costs far more than reading, so a small table is first dealt out to the cores. A large
+    one is never shuffled here.
     """
     path = f"{data_dir}/{name}.parquet"
     rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    megabytes = FileSystem(spark, path).size(path) / _MEGABYTE
-    tasks = min(cores, int(4 * megabytes))
-    is_small = megabytes < cores * (64 if name in _WHOLE_TEXT_TABLES else 2)
-    return rows.repartition(tasks, *_ROW_IDS[name]) if is_small and tasks > 1 else rows
+    megabytes = FileSystem(spark, path).size(path) / 2**20
+    tasks = min(cores, int(megabytes / _MEGABYTES_WORTH_A_TASK))
+    if tasks > 1 and megabytes < cores * _SMALL_BELOW[name]:
+        return rows.repartition(tasks, "_metadata.row_index")
+    return rows

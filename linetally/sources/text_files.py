@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_lines, utf8_text, without_byte_order_mark
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import saved
 
 HIDDEN_NAME = "^[_.]"
 # The endings by which Spark's text reader takes a file for compressed.
@@ -119,7 +119,7 @@ def _number_split_files(scan: DataFrame) -> DataFrame:
     Row ids are consecutive within a split, but another scan might cut the files differently, so
     the ids are saved before they are used twice.
     """
-    lines = checkpointed(
+    lines = saved(
         scan.select(
             *_path_and_line(),
             F.col("_metadata.file_block_start").alias("split"),

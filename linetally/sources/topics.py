@@ -35,8 +35,7 @@ class Broker(Protocol):
 class KafkaBroker:
     """A Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    ``options`` go to Spark's Kafka source as they are; ``maxOffsetsPerTrigger`` bounds a batch and
-    ``minPartitions`` splits a busy partition among tasks.
+    ``options`` go to Spark's Kafka source as they are; ``maxOffsetsPerTrigger`` bounds a batch.
     """
 
     spark: SparkSession
@@ -55,6 +54,8 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": starting_offsets,
+            # Otherwise one task reads each partition, however busy it is.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
             **self.options,
         }
         return from_kafka(self.spark.readStream.load(format="kafka", **options))

@@ -1,6 +1,6 @@
 """Line and word counters per hour of record time, with late records set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,11 +54,7 @@ class HourlyCounters:
 
     def _add_batch(self, records: DataFrame, step: Step) -> None:
         with cached(self._with_verdicts(records)) as judged:
-            aside = (
-                judged.where("verdict != 'timely'")
-                .groupBy(*judged.columns, F.lit(step.number).alias("batch_id"))
-                .agg(F.count("*").alias("deliveries"))
-            )
+            aside = judged.where("verdict != 'timely'").withColumn("batch_id", F.lit(step.number))
             side_by_side(
                 records.sparkSession,
                 lambda: self.set_aside.insert(aside, step),
@@ -69,10 +65,14 @@ class HourlyCounters:
         self.clocks.accumulate(latest, step)
 
     def _with_verdicts(self, records: DataFrame) -> DataFrame:
-        """The records with a ``verdict``: timely, late or untimed."""
+        """Each distinct record with its ``deliveries`` and a verdict: timely, late or untimed."""
         # A partition's clock takes part as if it were a record before the batch's first.
         clocks = self.clocks.read().withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
-        rows = records.unionByName(clocks, allowMissingColumns=True)
+        rows = (
+            records.unionByName(clocks, allowMissingColumns=True)
+            .groupBy(*records.columns)
+            .agg(F.count("*").alias("deliveries"))
+        )
         delay = F.unix_micros("clock") - F.unix_micros("msg_ts")
         verdict = (
             F.when(F.col("msg_ts").isNull(), "untimed")
@@ -82,20 +82,23 @@ class HourlyCounters:
         return (
             with_max_before(rows, PARTITION_KEY, "msg_offset", "msg_ts", "clock", BLOCK_BITS[:1])
             .where(F.col("msg_offset") > _BEFORE_ALL_OFFSETS)
-            .select(*records.columns, verdict.alias("verdict"))
+            .select(*rows.columns, verdict.alias("verdict"))
         )
 
 
 def _count_hours(judged: DataFrame) -> DataFrame:
+    def total(amount: Column) -> Column:
+        return F.sum(F.zeroifnull(amount.cast("int")) * F.col("deliveries"))
+
     is_timely = F.col("verdict") == "timely"
     return (
         record_lines(judged.where("verdict != 'untimed'"))
         .withColumn("words", F.when(is_timely, words_in_line(F.col("line"))))
         .groupBy(utc_hour("msg_ts").alias("hour_start"))
         .agg(
-            F.count_if(is_timely).alias("timely_rows"),
-            F.count_if(~is_timely).alias("late_rows"),
-            F.count("words").alias("processed_lines"),
-            F.zeroifnull(F.sum("words")).alias("word_count"),
+            total(is_timely).alias("timely_rows"),
+            total(~is_timely).alias("late_rows"),
+            total(F.col("words").isNotNull()).alias("processed_lines"),
+            total(F.col("words")).alias("word_count"),
         )
     )

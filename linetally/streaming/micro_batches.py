@@ -60,14 +60,20 @@ def for_each_batch(rows: DataFrame, options: StreamOptions, handle: BatchHandler
 
 
 def for_each_change(
-    totals: DataFrame, options: StreamOptions, handle: BatchHandler
+    totals: DataFrame,
+    options: StreamOptions,
+    handle: BatchHandler,
+    narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes,
 ) -> StreamingQuery:
-    """Like :func:`for_each_batch`, for a streaming aggregate: a batch is the totals it changed."""
+    """Like :func:`for_each_batch`, for a streaming aggregate: a batch is the totals it changed.
+
+    ``narrow`` picks what the handler needs of them. That is cached, so it may be used many times.
+    """
 
     def handle_changes(changes: DataFrame, step: Step) -> None:
-        # State is only saved by computing the whole batch, which a handler skips on a repeat.
-        with cached(changes):
-            changes.write.format("noop").mode("append").save()
-            handle(changes, step)
+        with cached(narrow(changes)) as needed:
+            # State is only saved by computing the whole batch, which a handler skips on a repeat.
+            needed.write.format("noop").mode("append").save()
+            handle(needed, step)
 
     return for_each_batch(totals, options, handle_changes)

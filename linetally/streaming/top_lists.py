@@ -1,6 +1,7 @@
 """The three top lists of a stream: over all its text, over groups of it, or batch by batch."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from linetally.functions.times import utc_hour
 from linetally.operators.counting import count_words, to_phrases
 from linetally.operators.top_lists import (
     DEFAULT_TOP_SIZE,
+    leading_entries,
     phrase_entries,
     revise_top_lists,
     top_lists,
@@ -83,4 +85,5 @@ def _keep_current(
         lists.upsert(revise_top_lists(current, entries, size, groups), step)
 
     totals = word_entries(count_words(phrases, *groups), groups)
-    return for_each_change(totals.union(phrase_entries(phrases, groups)), options, revise)
+    leaders = partial(leading_entries, size=size, groups=groups)
+    return for_each_change(totals.union(phrase_entries(phrases, groups)), options, revise, leaders)

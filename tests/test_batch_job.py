@@ -100,6 +100,7 @@ def test_the_command_line_counts_files_and_answers_questions(spark, scripts, sto
         "stats\t\t9\tprocessed_lines",
         "stats\t\t43\tword_count",
     ]
+    assert main(["compact", "--store", store_path]) == 0
     assert main(["top", "--store", store_path]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 15
     statement = "SELECT Word FROM WordSize JOIN WordCount USING (Word) WHERE Size = 10 * Count"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linetally.sources import keyed_table
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.sources.store import COUNT_SCHEMA
-from tests.support.frames import as_dict, frame, sorted_rows
+from tests.support.frames import as_dict, frame, plan_of, sorted_rows
 
 
 @pytest.fixture
@@ -68,6 +68,17 @@ def test_the_slower_of_two_writers_is_refused(spark, table, counts, monkeypatch)
     assert as_dict(table.read()) == {"a": 1}
 
 
+def test_compaction_keeps_rows_and_steps_and_spares_readers_the_shuffle(table, counts):
+    table.upsert(counts(a=1, b=2))
+    table.upsert(counts(b=0), delete_when=F.col("count") == 0)
+    table.accumulate(counts(a=1), Step("x", 0))
+    table.compact()
+    table.accumulate(counts(a=1), Step("x", 0))
+    assert as_dict(table.read()) == {"a": 2}
+    assert "Exchange" not in plan_of(table.read())
+    assert table.written_in(table.version()).isEmpty()
+
+
 def test_random_writes_match_a_dictionary_while_parts_are_merged(table, counts, monkeypatch):
     monkeypatch.setattr(keyed_table, "_PARTS_PER_MERGE", 3)
     chance = random.Random(1)

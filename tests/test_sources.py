@@ -109,12 +109,15 @@ def test_kafka_rows_become_records(spark):
 
 def test_the_kafka_source_gets_its_options(spark):
     session = MagicMock()
-    KafkaBroker(session, "broker:9092", {"minPartitions": "64"}).subscribe_at_end("t", "unused")
+    session.sparkContext.defaultParallelism = 64
+    broker = KafkaBroker(session, "broker:9092", {"maxOffsetsPerTrigger": "500"})
+    broker.subscribe_at_end("t", "unused")
     session.readStream.load.assert_called_once_with(
         format="kafka",
         subscribe="t",
         startingOffsets="latest",
-        minPartitions="64",
+        minPartitions=64,
+        maxOffsetsPerTrigger="500",
         **{"kafka.bootstrap.servers": "broker:9092"},
     )
 
