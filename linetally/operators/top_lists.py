@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from linetally.functions.text import utf16_length
 from linetally.operators.counting import count_words
 from linetally.scaling.ordering import shortlist, top_rows
+from linetally.sources.keyed_table import KeyedTable
 from linetally.sources.store import Store
 
 DEFAULT_TOP_SIZE = 5
+_MOST_LEADERS = 1000
 
 
 def top_items(
@@ -38,12 +40,28 @@ def stored_top_lists(store: Store, size: int = DEFAULT_TOP_SIZE) -> DataFrame:
         )
 
     return (
-        section("longest_phrases", store.phrase_sizes.read())
+        section("longest_phrases", _rows_with_the_longest(store.phrase_sizes, size))
         .union(section("longest_words", store.word_sizes.read()))
         .union(section("common_words", store.word_counts.read()))
     )
 
 
+def _rows_with_the_longest(phrase_sizes: KeyedTable, size: int) -> DataFrame:
+    """Current rows that include the longest phrases, mostly without folding the whole table.
+
+    That table is about as large as the text. But if the longest rows ever written to it have not
+    been superseded, then they are the longest current rows, and only their keys need folding.
+    """
+    parts = len(phrase_sizes.folders_in_use())
+    if parts < 2 or size > _MOST_LEADERS:
+        return phrase_sizes.read()
+    # Each part may repeat a row once.
+    with_repeats = phrase_sizes.read_unfolded().orderBy(F.desc("size"), "phrase").head(size * parts)
+    leaders = list(dict.fromkeys(with_repeats))[:size]
+    current = phrase_sizes.read().where(F.col("phrase").isin([row.phrase for row in leaders]))
+    return current if set(current.collect()) == set(leaders) else phrase_sizes.read()
+
+
 def top_lists(
     phrases: DataFrame, size: int = DEFAULT_TOP_SIZE, groups: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,6 +11,9 @@ MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 # Without this, a cached aggregate is written as one file per shuffle partition, however small.
 FEW_OUTPUT_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Spark's default form of a Parquet timestamp has no statistics by which a scan could skip rows.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Lets an aggregate run straight through input that is sorted by its keys already.
 AGGREGATE_SORTED_INPUT = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linetally.settings import SKIPPABLE_TIMESTAMPS, default_settings
 from linetally.sources.filesystem import FileSystem
 
 # Each stored row also says when it was written, whether it overrides older rows of its key, and
@@ -100,6 +101,11 @@ class KeyedTable:
         rows = self._fold(self._load().parts).where("_present")
         return rows.select(*self._fields.names, F.col("_version").alias("version"))
 
+    def read_unfolded(self) -> DataFrame:
+        """Every part's rows as written, superseded ones too. This never takes a shuffle."""
+        rows = self._scan([part.folder for part in self._load().parts])
+        return rows.where("_present").select(*self._fields.names)
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that one write brought, without the rest of the table and without deletions."""
         return self._scan(self._load(version).written).where("_present").select(*self._fields.names)
@@ -206,7 +212,8 @@ class KeyedTable:
 
     def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> _Part:
         folder = uuid.uuid4().hex
-        changes.write.parquet(self._part_path(folder))
+        with default_settings(changes.sparkSession, SKIPPABLE_TIMESTAMPS):
+            changes.write.parquet(self._part_path(folder))
         return _Part(folder, self._files.size(self._part_path(folder)), overrides, accumulates)
 
     def _load(self, version: int | None = None) -> _Version:

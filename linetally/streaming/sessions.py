@@ -29,7 +29,7 @@ class SenderSessions:
             "sender string, first_ts timestamp, last_ts timestamp, row_count bigint, "
             "processed_lines bigint, word_count bigint",
             # With the end in the key, a scan can skip the sessions that ended before a batch.
-            ["sender", "last_ts"],
+            ["last_ts", "sender"],
         )
 
     def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:

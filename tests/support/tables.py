@@ -66,9 +66,9 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def untidy_rows() -> dict[str, list[tuple]]:
+def untidy_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """Nulls, gaps, copies, ties and huge ids, with a third of the rows under one key."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     return {
         "corpus_files": [
             (1, "omnibus", "comedy", START - timedelta(days=400)),

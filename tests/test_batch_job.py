@@ -10,7 +10,7 @@ import linetally
 from linetally import BatchArguments, Counters, Store, run_batch, stored_top_lists
 from linetally.cli import main
 from tests.support import model
-from tests.support.frames import as_dict, sorted_rows, tables_in
+from tests.support.frames import as_dict, frame, plan_of, sorted_rows, tables_in
 
 SCRIPTS = {
     "a.txt": (
@@ -69,6 +69,16 @@ def test_top_lists_break_ties_by_code_point(spark, scripts, store):
     ]
 
 
+@pytest.mark.parametrize("stored_size, is_narrowed", [(3, True), (99, False)])
+def test_the_longest_phrases_after_several_writes(spark, store, stored_size, is_narrowed):
+    rows = [("longest", 7), ("long", 4), ("unmeasured", None)]
+    for size in (stored_size, 3):
+        store.phrase_sizes.upsert(frame(spark, [*rows, ("cut", size)], store.phrase_sizes.schema))
+    lists = stored_top_lists(store, 2)
+    assert ("In(phrase" in plan_of(lists)) == is_narrowed
+    assert as_dict(lists.select("place", "item")) == {1: "longest", 2: "long"}
+
+
 def test_a_later_run_replaces_counts_and_leaves_other_words(spark, scripts, store):
     run_batch(spark, BatchArguments(scripts), store)
     assert run_batch(spark, BatchArguments(f"{scripts}/*.md"), store) == Counters(1, 1, 2)
