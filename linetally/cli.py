@@ -2,15 +2,18 @@
 
 import argparse
 import logging
+import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from linetally.jobs.batch import DEFAULT_PATTERN, BatchArguments, run_and_report
 from linetally.jobs.publisher import publish_files
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, stored_top_lists
 from linetally.plans import all_queries
 from linetally.scaling.ordering import check_top_size
+from linetally.sources.filesystem import FileSystem
 from linetally.sources.store import Store
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import DEFAULT_TOPIC, FolderBroker, KafkaBroker, check_topic
@@ -59,18 +62,18 @@ def _stream(given: argparse.Namespace) -> Work:
         else:
             broker = FolderBroker(spark, given.topic_folder)
         store = Store.at(spark, given.store)
-        query = start_text_job(broker, store, options, given.topic, given.skip_backlog)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _await_end(start_text_job(broker, store, options, given.topic, given.skip_backlog))
 
     return work
 
 
 def _top(given: argparse.Namespace) -> Work:
     check_top_size(given.top_size)
-    return lambda spark: _print(stored_top_lists(Store.at(spark, given.store), given.top_size))
+
+    def work(spark: SparkSession) -> None:
+        _print(stored_top_lists(_existing_store(spark, given.store), given.top_size))
+
+    return work
 
 
 def _publish(given: argparse.Namespace) -> Work:
@@ -86,14 +89,14 @@ def _publish(given: argparse.Namespace) -> Work:
 
 def _sql(given: argparse.Namespace) -> Work:
     def work(spark: SparkSession) -> None:
-        Store.at(spark, given.store).create_views()
+        _existing_store(spark, given.store).create_views()
         spark.sql(given.statement).show(truncate=False)
 
     return work
 
 
 def _compact(given: argparse.Namespace) -> Work:
-    return lambda spark: Store.at(spark, given.store).compact()
+    return lambda spark: _existing_store(spark, given.store).compact()
 
 
 def _query(given: argparse.Namespace) -> Work:
@@ -107,6 +110,28 @@ def _query(given: argparse.Namespace) -> Work:
     return work
 
 
+def _await_end(query: StreamingQuery) -> None:
+    """Wait for the query to end. Ctrl-C and SIGTERM stop it, and that is not a failure."""
+    received = []
+    handlers = {
+        kind: signal.signal(kind, lambda number, _: received.append(number))
+        for kind in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not received and not query.awaitTermination(timeout=1):
+            continue
+        query.stop()
+    finally:
+        for kind, handler in handlers.items():
+            signal.signal(kind, handler)
+
+
+def _existing_store(spark: SparkSession, path: str) -> Store:
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"there is no store at {path}")
+    return Store.at(spark, path)
+
+
 def _print(report: DataFrame) -> None:
     """Print top lists and counters as tab-separated section, place, amount and item."""
     for row in report.orderBy("section", "place", "item").toLocalIterator():

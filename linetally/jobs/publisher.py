@@ -10,6 +10,7 @@ from linetally.scaling.joins import lookup
 from linetally.scaling.ordering import with_row_numbers
 from linetally.settings import MANY_SMALL_FILES, default_settings
 from linetally.sources.filesystem import FileSystem
+from linetally.sources.tables import read_parquet
 from linetally.sources.text_files import TextFiles
 from linetally.sources.topics import DEFAULT_TOPIC, FolderBroker, check_topic
 
@@ -51,7 +52,7 @@ def publish_files(
 def receipts(broker: FolderBroker, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """``(path, records, value_bytes)`` for every file that has been published to the topic."""
     folders = FileSystem(broker.spark, broker.path).glob(f"{broker.path}/segment-*/{_RECEIPTS}")
-    rows = broker.spark.read.schema(_RECEIPT_SCHEMA).parquet(*folders)
+    rows = read_parquet(broker.spark, _RECEIPT_SCHEMA, folders)
     return rows.where(F.col("topic") == topic).drop("topic")
 
 

@@ -1 +1 @@
-"""Joins, rankings and graph steps that stay balanced when one key holds much of the data."""
+"""Ways to keep every core busy: joins, rankings and graph steps that no hot key can unbalance."""

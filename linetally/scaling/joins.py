@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     If the table is too large to broadcast whole, a pass over the rows' keys finds the most used.
     """
-    keys = list(keys)
+    keys, is_wanted = list(keys), _ROWS_TO_KEEP[how]
     if how == "anti":
         table = table.select(*keys)
     if fits_broadcast(table):
@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
     used = checkpointed(uses.join(table.withColumn("_listed", F.lit(True)), keys, "left"))
-    return join_totals(rows, used, keys, "_uses").where(_ROWS_TO_KEEP[how]).drop("_uses", "_listed")
+    return join_totals(rows, used, keys, "_uses").where(is_wanted).drop("_uses", "_listed")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:

@@ -81,8 +81,9 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     The rows are cut into ranges, which are totalled side by side and then shifted by the ranges
     before them. Range bounds come from a sample, so the cut is saved before it is used twice.
     """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = checkpointed(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     )
     shifts = (
         ranged.groupBy("_range")
@@ -96,7 +97,8 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # There is one shift per shuffle partition, whatever the number of rows.
-    return ranged.join(F.broadcast(shifts), "_range").select(
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.repartitionById(ranges, "_range").select(
         *rows.columns,
         (F.count("*").over(so_far) + F.col("_rows_before")).alias("place"),
         (F.sum(amount).over(so_far) + F.col("_total_before")).alias("running_total"),

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from linetally.settings import SKIPPABLE_TIMESTAMPS, default_settings
 from linetally.sources.filesystem import FileSystem
+from linetally.sources.tables import read_parquet
 
 # Each stored row also says when it was written, whether it overrides older rows of its key, and
 # whether it holds values (a deletion does not).
@@ -207,8 +208,8 @@ class KeyedTable:
         return [*older, self._save(rows.orderBy(*self.keys), overrides, accumulates)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
-        return reader.parquet(*map(self._part_path, folders))
+        paths = [self._part_path(folder) for folder in folders]
+        return read_parquet(self.spark, f"{self.schema}, {_BOOKKEEPING}", paths)
 
     def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> _Part:
         folder = uuid.uuid4().hex

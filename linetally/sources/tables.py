@@ -8,6 +8,8 @@
 * ``word_lists``: the user's ``stop`` and ``watch`` words.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.sources.filesystem import FileSystem
@@ -37,6 +39,13 @@ _SMALL_BELOW = {"corpus_lines": 2, "documents": 64, "inbox_files": 64, "topic_re
 _MEGABYTES_WORTH_A_TASK = 0.25
 
 
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Scan any number of Parquet files or folders. None at all make an empty table."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>) AS row LIMIT 0").select("row.*")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

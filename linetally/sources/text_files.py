@@ -87,7 +87,8 @@ def watch_folder(
     """A stream of ``(path, line)`` from the files that appear below a folder.
 
     A file arrives whole in one batch, so it must be complete when it appears. Its modification
-    time plays no part: Spark's default would ignore files a week older than the newest one.
+    time plays no part: Spark's default would ignore files a week older than the newest one. If many
+    files arrive at once, give the session the settings of ``one_listing_task_per_core``.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:

@@ -28,7 +28,6 @@ class Replay:
 
     def __init__(self, records: DataFrame, path: str):
         spark = records.sparkSession
-        self.path = path
         self.broker = FolderBroker(spark, f"{path}/topics")
         self.options = StreamOptions(f"{path}/checkpoint", until_caught_up=True)
 

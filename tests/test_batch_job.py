@@ -134,6 +134,7 @@ def test_the_command_line_saves_a_ready_made_query(spark, untidy_tables, tmp_pat
 
 def test_a_failed_run_ends_with_status_1_and_writes_nothing(spark, tmp_path, store_path):
     assert main(["batch", "--files-path", f"{tmp_path}/none/*.txt", "--store", store_path]) == 1
+    assert main(["top", "--store", store_path]) == 1
     assert not Path(store_path).exists()
 
 

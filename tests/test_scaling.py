@@ -79,6 +79,7 @@ def test_running_totals_continue_across_ranges(spark):
     ids = range(999, -1, -1)
     expected = zip(ids, itertools.count(1), itertools.accumulate(ids), itertools.repeat(sum(ids)))
     assert sorted_rows(totals) == sorted(expected)
+    assert largest_task_share(totals) < 0.2
 
 
 @pytest.mark.parametrize("block_bits", [(), (3,), (2, 3)])

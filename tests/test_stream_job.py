@@ -1,10 +1,13 @@
 """The streaming job: running totals, restarts and crashes."""
 
+import signal
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from linetally import Store, StreamOptions, start_text_job
+from linetally.cli import main
 from linetally.sources.store import COUNT_SCHEMA
 from linetally.sources.tables import load
 from linetally.streaming.replay import Replay, in_offset_order
@@ -74,6 +77,14 @@ def test_only_the_backlog_of_the_first_start_is_skipped(topic, store):
     assert as_dict(store.word_counts.read()) == {"meanwhile": 1, "fresh": 1}
 
 
+def test_an_interrupt_stops_the_command_without_a_failure(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        StreamingQuery, "awaitTermination", lambda *_, **__: signal.raise_signal(signal.SIGINT)
+    )
+    assert main(["stream", "--store", str(tmp_path), "--topic-folder", topic.broker.path]) == 0
+    assert not spark.streams.active
+
+
 def test_bad_arguments_are_refused_before_the_start(spark, topic, store):
     with pytest.raises(ValueError, match="topic"):
         start_text_job(topic.broker, store, topic.options, topic="")
