@@ -13,6 +13,7 @@ from linetally.jobs.publisher import publish_files
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, stored_top_lists
 from linetally.plans import all_queries
 from linetally.scaling.ordering import check_top_size
+from linetally.settings import default_settings, one_listing_task_per_core
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.store import Store
 from linetally.sources.text_files import TextFiles
@@ -62,7 +63,8 @@ def _stream(given: argparse.Namespace) -> Work:
         else:
             broker = FolderBroker(spark, given.topic_folder)
         store = Store.at(spark, given.store)
-        _await_end(start_text_job(broker, store, options, given.topic, given.skip_backlog))
+        with default_settings(spark, one_listing_task_per_core(spark)):
+            _await_end(start_text_job(broker, store, options, given.topic, given.skip_backlog))
 
     return work
 

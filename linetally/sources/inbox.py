@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pyarrow
-import pyarrow.fs
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,26 +41,26 @@ def deliveries(inbox: DataFrame) -> list[str]:
 def unpack(inbox: DataFrame, target: str) -> dict[str, str]:
     """Write every file below ``target``; return the path of each delivery, in delivery order.
 
-    Executors write the files, byte for byte. A file's new name holds its ``file_id``, so equal
-    names cannot collide, and nothing in a name can lead outside ``target``. Hidden files stay
-    hidden and ordinary endings are kept.
+    Executors write the files, byte for byte, each task into subfolders of its own. A file's new
+    name holds its ``file_id``, so equal names cannot collide, and nothing in a name can lead
+    outside ``target``. Hidden files stay hidden and ordinary endings are kept.
     """
     files = FileSystem(inbox.sparkSession, target)
     files.make_folder(target)
     root = files.qualified(target)
     root_uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
-    def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        storage, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-        draft_name = f".draft-{uuid.uuid4().hex}"
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = fs.FileSystem.from_uri(root_uri)
+        task, draft_name = TaskContext.get().partitionId(), f".draft-{uuid.uuid4().hex}"
         for batch in batches:
             for directory in batch["directory"].unique().to_pylist():
-                storage.create_dir(f"{base}/{directory}")
+                storage.create_dir(f"{base}/{directory}/{task}")
             for file in batch.to_pylist():
-                directory = f"{base}/{file['directory']}"
-                with storage.open_output_stream(f"{directory}/{draft_name}") as stream:
+                subfolder = f"{base}/{file['directory']}/{task}"
+                with storage.open_output_stream(f"{subfolder}/{draft_name}") as stream:
                     stream.write(file["content"])
-                storage.move(f"{directory}/{draft_name}", f"{directory}/{file['name']}")
+                storage.move(f"{subfolder}/{draft_name}", f"{subfolder}/{file['name']}")
             yield batch.select(["folder", "directory"])
 
     name = F.concat(
