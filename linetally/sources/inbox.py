@@ -20,6 +20,7 @@ from linetally.sources.text_files import COMPRESSED_NAME, HIDDEN_NAME
 # Endings that make Spark take a file for compressed, or for an unfinished upload.
 _MISLEADING_ENDING = rf"{COMPRESSED_NAME}|\._COPYING_$"
 _LONGEST_NAME = 200
+_LARGE_BODY_BYTES = 1024 * 1024
 
 
 def visible_files(inbox: DataFrame) -> DataFrame:
@@ -28,9 +29,18 @@ def visible_files(inbox: DataFrame) -> DataFrame:
 
 
 def inbox_lines(inbox: DataFrame) -> DataFrame:
-    """One row per line of each visible file, with ``line`` in place of ``body``."""
-    lines = F.explode(split_lines(without_byte_order_mark(F.col("body"))))
-    return visible_files(inbox).withColumn("line", lines).drop("body")
+    """One row per line of each visible file, with ``line`` in place of ``body``.
+
+    The lines of a large file are dealt out to many tasks. Those of the others are not shuffled.
+    """
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        lines = F.posexplode(split_lines(without_byte_order_mark(F.col("body"))))
+        return visible_files(files).select("*", lines.alias("index", "line")).drop("body")
+
+    is_large = F.octet_length("body") > _LARGE_BODY_BYTES
+    dealt = lines_of(inbox.where(is_large)).repartition("file_id", "index")
+    return lines_of(inbox.where(~is_large)).union(dealt).drop("index")
 
 
 def deliveries(inbox: DataFrame) -> list[str]:

@@ -17,7 +17,10 @@ from linetally.scaling.ordering import (
     with_running_total,
 )
 from linetally.settings import default_settings
+from linetally.sources.inbox import inbox_lines
+from linetally.sources.tables import SCHEMAS
 from tests.support.frames import as_dict, frame, sorted_rows
+from tests.support.tables import START
 
 
 @pytest.fixture(autouse=True)
@@ -106,6 +109,13 @@ def test_the_max_before_spreads_one_huge_group(spark):
     assert largest_task_share(with_max_before(rows, ["key"], "id", "value", "best")) < 0.25
 
 
+def test_the_lines_of_one_huge_inbox_file_are_spread(spark):
+    files = [(1, "d", "huge", START, f"{'tide ' * 20}\r\n" * 20_000), (2, "d", "small", START, "a")]
+    lines = inbox_lines(frame(spark, files, SCHEMAS["inbox_files"]))
+    assert as_dict(lines.groupBy("line").count()) == {"tide " * 20: 20_000, "a": 1}
+    assert largest_task_share(lines) < 0.15
+
+
 @pytest.mark.parametrize("tasks", [1, 8])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, tasks):
     chain = random.Random(3).sample(range(100, 160), 60)
