@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.scaling.joins import with_group_totals
 from linetally.sources.scratch import checkpointed
 
 
@@ -75,14 +76,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     """A root ends up next to its whole component, so a node's links are joined slice by slice."""
-    slices = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.withColumn("slice", F.pmod(F.hash("other"), F.lit(slices)))
-    smallest = (
-        links.groupBy("node", "slice")
-        .agg(F.min("other").alias("smallest"))
-        .withColumn("smallest", F.min("smallest").over(Window.partitionBy("node")))
-    )
-    return links.join(smallest, ["node", "slice"])
+    return with_group_totals(links, ["node"], ["other"], smallest=(F.min, "other"))
 
 
 def _are_stars(links: DataFrame) -> bool:

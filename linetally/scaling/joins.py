@@ -2,71 +2,124 @@
 
 Word frequencies are steep, and one file may hold much of a corpus. A plain shuffle join sends all
 rows of such a key to one task, and a plain broadcast fails once the table outgrows memory. These
-joins broadcast the most used keys, as many as fit a measured size, and shuffle only the other rows.
-Keys must not be null.
+joins broadcast a table whose measured size allows it, and otherwise deal the rows of each hot key
+out over many tasks. Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from linetally.settings import shuffle_partitions
 from linetally.sources.scratch import checkpointed
 
 # Nothing is broadcast here unless it has been measured to take at most this many bytes.
-BROADCAST_BYTES = 10 * 1024 * 1024
+BROADCAST_SETTING = "spark.linetally.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_ROWS_TO_KEEP = {"left": "true", "inner": "_listed", "anti": "_listed IS NULL"}
+# A hot key is cut into portions of which an average task holds this many.
+_PORTIONS_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, which takes a job. Spark's own estimate is a guess after most steps."""
-    return (table.agg(_total_bytes()).first()[0] or 0) <= BROADCAST_BYTES
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(map(_bytes_in_memory, table.schema), F.lit(8).cast("bigint"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key; ``how`` is left, inner or anti.
 
-    If the table is too large to broadcast whole, a pass over the rows' keys finds the most used.
+    If the table is too large to broadcast, a pass over the rows' keys finds the hot ones first.
     """
-    keys, is_wanted = list(keys), _ROWS_TO_KEEP[how]
+    keys = list(keys)
     if how == "anti":
         table = table.select(*keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
-    used = checkpointed(uses.join(table.withColumn("_listed", F.lit(True)), keys, "left"))
-    return join_totals(rows, used, keys, "_uses").where(is_wanted).drop("_uses", "_listed")
+    uses = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("_uses")))
+    return _salted_join(rows, table, keys, how, _hot_keys(uses, keys, "_uses"))
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
     """Join rows to their own totals by key, whose column ``uses`` is each key's number of rows.
 
-    No shuffled key is hot, since it is used less than a whole broadcast's worth of other keys.
-    Both inputs are read more than once, so checkpoint them if they are costly to compute.
+    The rows are read once. The totals are read several times, so checkpoint them.
     """
     keys = list(keys)
-    magnitude = F.floor(F.log2(uses))
-    greatest_shuffled = _first_to_overflow(totals, magnitude)
-    if greatest_shuffled is None:
+    if fits_broadcast(totals):
         return rows.join(F.broadcast(totals), keys)
+    return _salted_join(rows, totals, keys, "inner", _hot_keys(totals, keys, uses))
 
-    common = F.broadcast(totals.where(magnitude > greatest_shuffled))
-    rare = totals.where(magnitude <= greatest_shuffled).hint("merge")
-    return rows.join(common, keys).unionByName(rows.join(common, keys, "anti").join(rare, keys))
 
+def slice_of(rows: DataFrame, *spread: Column | str) -> Column:
+    """A number that cuts every group into as many slices as a shuffle has tasks."""
+    return F.pmod(F.xxhash64(*spread), F.lit(shuffle_partitions(rows.sparkSession)))
 
-def _first_to_overflow(table: DataFrame, magnitude: Column) -> int | None:
-    """Going down from the greatest of at most 64 magnitudes, the first that no longer fits."""
-    taken = 0
-    for level, size in sorted(table.groupBy(magnitude).agg(_total_bytes()).collect(), reverse=True):
-        taken += size
-        if taken > BROADCAST_BYTES:
-            return level
-    return None
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add totals of each row's group, as a window would, without moving a group to one task.
 
-def _total_bytes() -> Column:
-    # A row's JSON is about as long as its form in memory, whatever the types of its columns.
-    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    A total is ``name=(F.sum, column)``, or likewise with ``F.min`` or ``F.max``. Groups are sliced
+    by the ``spread`` columns, and only one row per slice meets the others of its group. The rows
+    are read twice.
+    """
+    sliced = rows.withColumn("_slice", slice_of(rows, *spread))
+    group = Window.partitionBy(*keys)
+    of_slices = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(fold(column).alias(name) for name, (fold, column) in totals.items()))
+        .withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
+    )
+    return sliced.join(of_slices, [*keys, "_slice"]).drop("_slice")
+
+
+def _hot_keys(totals: DataFrame, keys: list[str], uses: str) -> DataFrame:
+    """The keys that hold more than a portion of the rows: at most four per shuffle partition."""
+    portions = _PORTIONS_PER_TASK * shuffle_partitions(totals.sparkSession)
+    portion = (totals.agg(F.sum(uses)).first()[0] or 0) // portions + 1
+    return (
+        totals.where(F.col(uses) > portion)
+        .groupBy(_key_hash(keys).alias("_hot_key"))
+        .agg(F.ceil(F.max(uses) / portion).alias("_salts"))
+    )
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    """One shuffle join, in which a hot key's rows share several copies of its table row."""
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), _key_hash(keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The task's number separates equal rows, and is the same when a lost task is run again.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return with_salt(rows, F.pmod(draw, salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: list[str]) -> Column:
+    # As text, so that equal numbers of different widths hash alike.
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _bytes_in_memory(field: StructField) -> Column:
+    """Every value takes eight bytes of a row, and one of variable length its content besides."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    else:
+        content = F.to_json(field.name)
+    return 8 + F.coalesce(F.octet_length(content), F.lit(0))

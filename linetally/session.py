@@ -1,5 +1,8 @@
 """A session for running the library on one machine. On a cluster, bring your own."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # On one machine most jobs are short, so Spark's fixed costs per task and per plan dominate.
@@ -30,3 +33,14 @@ def local_session(checkpoint_dir: str, cores: int = 8, memory: str = "4g") -> Sp
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this library, installed or not.
+
+    On a cluster this does nothing: install the library there, or pass it with ``--py-files``.
+    """
+    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and home not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*known, home])

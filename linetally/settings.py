@@ -29,6 +29,11 @@ LARGE_STREAM_STATE = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def one_listing_task_per_core(spark: SparkSession) -> dict[str, str]:
     """For watched folders, where Spark otherwise starts a task to look up each new file."""
     cores = spark.sparkContext.defaultParallelism

@@ -46,6 +46,8 @@ def topic(spark, tmp_path) -> Topic:
 
 
 @pytest.fixture
-def tiny_broadcasts(monkeypatch):
+def tiny_broadcasts(spark):
     """Make joins of a few rows take the path that they take for tables too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 120)
+    spark.conf.set(joins.BROADCAST_SETTING, 120)
+    yield
+    spark.conf.unset(joins.BROADCAST_SETTING)

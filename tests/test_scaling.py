@@ -46,8 +46,8 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "anti"])
 @pytest.mark.parametrize("limit", [0, 300, 10**6])
-def test_a_lookup_equals_a_plain_join(spark, monkeypatch, how, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+def test_a_lookup_equals_a_plain_join(spark, tiny_broadcasts, how, limit):
+    spark.conf.set(joins.BROADCAST_SETTING, limit)
     rows = skewed_rows(spark, 2000)
     table = spark.range(0, 900, 3).selectExpr("id AS key", "nullif(id % 7, 0) AS value")
     expected = sorted_rows(rows.join(table, "key", how))
