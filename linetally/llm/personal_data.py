@@ -6,7 +6,7 @@ name wherever it stands once the text has said "Dr. Quill".
 
 Every word of a text is read. A word is a variable of the field if it begins with a capital or a
 digit, or lies in a pattern's span; the others are fixed as not personal, and serve as context. The
-model has a fixed size, and the documents are tagged in one scan without a shuffle.
+model is fitted on a bounded sample, and the documents are tagged in one scan without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,7 +28,6 @@ from linetally.llm.words import Words, all_characters, chunks, scrambled, texts_
 
 LABELS = ("other", *BASE_KINDS, "name")
 
-_FEATURE_BITS = 18
 _DIGIT, _CAPITAL = 1, 2
 
 
@@ -45,7 +44,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 1500) -> SkipChainCrf:
         [[Span(**span) for span in spans or []] for spans in sample["spans"].to_pylist()]
     )
     answers = np.where(tokens.matched > 0, tokens.matched, annotated)[tokens.open]
-    return SkipChainCrf.fit(tokens.graph(), answers, len(LABELS), 1 << _FEATURE_BITS)
+    return SkipChainCrf.fit(tokens.graph(), answers, len(LABELS))
 
 
 def find_personal_data(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
@@ -120,18 +119,17 @@ class _Tokens:
             (shape[-1], gap[0], shape[0]),
             (shape[0], gap[1], shape[1]),
             (word[0],),
-            (word[1],),
-            (word[-1],),
             (word[-1], gap[0]),
+            (word[-1], gap[0], shape[-1], shape[0]),
             (word[-2], word[-1]),
-            (word[-2], shape[-1] >> 6, gap[0]),
+            (word[-2], gap[-1], shape[-1], gap[0]),
         )
-        features = np.empty((len(combinations), len(self.open)), np.int32)
+        features = np.empty((len(combinations), len(self.open)), np.uint32)
         for number, parts in enumerate(combinations):
             hashed = scrambled(initial.astype(np.uint32) + 4 * (number + 1))
             for part in parts:
                 hashed = scrambled(hashed + part)
-            features[number] = hashed >> (32 - _FEATURE_BITS)
+            features[number] = hashed
         return features
 
     def _seen_at(self, step: int) -> list[np.ndarray]:
@@ -140,7 +138,8 @@ class _Tokens:
         at = np.clip(self.open + step, 0, len(words.starts) - 1)
         starts, ends, owners = words.starts[at], words.ends[at], words.owners[at]
         final = _character_classes()[words.codes[ends - 1]]
-        shape = self.initials[at] << 6 | final << 4 | np.minimum(ends - starts, 15)
+        digits = np.minimum(ends - starts, 15) * (self.initials[at] == _DIGIT)
+        shape = self.initials[at] << 6 | final << 4 | digits
         has_previous = (at > 0) & (words.owners[at - 1] == owners)
         gap = (words.codes[words.ends[at - 1]] << 11 ^ words.codes[starts - 1]) * has_previous
         exists = (at == self.open + step) & (owners == words.owners[self.open])
@@ -162,19 +161,23 @@ class _Tokens:
         return np.stack([linked, linked + 1])
 
     def _skip_edges(self) -> np.ndarray:
-        """Join each mention to the one before it and to the first, so edges stay linear in number.
+        """Join each mention to the first, so edges stay few and any two are two steps apart.
 
         Tokens of a text mention the same thing if they differ only in case or by a final s.
+        Initials and short numbers, which recur by chance, and words said twice in a row get none.
         """
         words = self.words
         starts, ends = words.starts[self.open], words.ends[self.open]
         inflected = ((words.codes[ends - 1] | 0x20) == ord("s")) & (ends - starts > 4)
         keys = words.owners[self.open] << 32 | words.hash_spans(starts, ends - inflected)
-        order = np.argsort(keys, kind="stable")
+        is_long = ends - starts > 2 + (self.initials[self.open] == _DIGIT)
+        is_stutter = (np.diff(keys, prepend=-1) == 0) & (np.diff(self.open, prepend=-1) == 1)
+        telling = np.flatnonzero(is_long & ~is_stutter)
+        order = telling[np.argsort(keys[telling], kind="stable")]
         places = np.arange(len(order))
         firsts = np.maximum.accumulate(places * (np.diff(keys[order], prepend=-1) != 0))
-        again, further = places[places > firsts], places[places > firsts + 1]
-        return order[np.hstack([[again - 1, again], [firsts[further], further]])]
+        again = places[places > firsts]
+        return order[np.stack([firsts[again], again])]
 
 
 @cache

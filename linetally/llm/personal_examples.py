@@ -53,7 +53,13 @@ _LATER_MENTIONS = {
     "phone": ("[{tail}] ",),
     "card": ("[{tail}] ", "[{tail}]. "),
 }
-_OTHER_NUMBERS = (
+_LOOKALIKES = (
+    "{first}. {last} ",
+    "{first}. {last} {first}a ",
+    "{first}: {last} {first}a\n",
+    "{first} {last} {first}a, ",
+    "{last} " * 6,
+    "{loud}, {first}\n{last} ",
     "in 19## ",
     "on 20##-0#-1# ",
     "version #.#. ",
@@ -68,14 +74,14 @@ _SYLLABLES = "al ber ca do el fi gan ha is jo kel li mar no ov pe qui ros sen ta
 _PASSAGE_CHARS = 1200
 
 
-def planted_examples(documents: DataFrame, count: int = 1500) -> DataFrame:
+def planted_examples(documents: DataFrame, count: int = 1500, seed: int = 0) -> DataFrame:
     """``count`` examples ``(doc_id, text, spans)``, on a sample of at most as many documents."""
-    sample = bounded_sample(documents.select(id_of(), "text"), "doc_id", count)
+    sample = bounded_sample(documents.select(id_of(), "text"), "doc_id", count, seed)
     passages = sample.select(F.substring(text_of(), 1, _PASSAGE_CHARS).alias("text"))
     schema = StructType.fromDDL(f"doc_id bigint, text string, spans {SPANS_TYPE}")
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, random = sorted(text for batch in batches for text in texts_in(batch)), Random(0)
+        texts, random = sorted(text for batch in batches for text in texts_in(batch)), Random(seed)
         planted = [_plant(random.choice(texts or [""]), random) for _ in range(count)]
         yield pa.record_batch([range(count), *zip(*planted)], to_arrow_schema(schema))
 
@@ -92,7 +98,7 @@ def _plant(passage: str, random: Random) -> tuple[str, list[Span]]:
     for mention in random.choices(_LATER_MENTIONS[kind], k=random.randrange(5)):
         unmarked = re.sub(r"[][]", "", mention.format(**decoy))
         mentions.insert(random.randint(0, len(mentions)), unmarked)
-    mentions.append(random.choice(_OTHER_NUMBERS))
+    mentions += [other.format(**_invented(random)) for other in random.sample(_LOOKALIKES, 3)]
     if random.random() < 0.3:
         random.shuffle(mentions)
 

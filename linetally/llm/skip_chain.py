@@ -3,6 +3,11 @@
 Chain edges join neighbouring tokens and skip edges join distant mentions of the same thing. Each
 kind of edge shares one table of potentials. Together they form loops, so marginals come from loopy
 belief propagation. Arrays have one row per label, and many documents are handled at once.
+
+Label 0 is the background, against which the others are scored. Two rules keep the number of
+mentions from deciding their label. An edge weighs only disagreement, so many mentions cannot talk
+each other into a label. And a repeated mention can speak for a label but not against it, so many
+plain mentions cannot outvote the one that gives the label away.
 """
 
 from dataclasses import dataclass
@@ -10,11 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from linetally.llm.learning import descend, softmax
+from linetally.llm.learning import descend, sigmoid, softmax
+
+# Each message keeps this share of its last value, which stops it from swinging around a loop.
+_DAMPING = 0.3
 
 
 class TokenGraph(NamedTuple):
-    """``features`` has a column of numbers per token; an edge is a column of two tokens."""
+    """``features`` has a column of hashes per token; an edge is a column of two tokens."""
 
     features: np.ndarray
     chain_edges: np.ndarray
@@ -23,12 +31,16 @@ class TokenGraph(NamedTuple):
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log-potentials of label and feature, and of the two labels of an edge, earlier token first."""
+    """Log-potentials of label and feature, and of the two labels of an edge, earlier token first.
 
+    ``feature_weights`` has a column for each of the sorted ``features``, and a last one of zeros.
+    """
+
+    features: np.ndarray
     feature_weights: np.ndarray
     chain_weights: np.ndarray
     skip_weights: np.ndarray
-    sweeps: int = 6
+    sweeps: int = 8
 
     @classmethod
     def fit(
@@ -36,42 +48,61 @@ class SkipChainCrf:
         graph: TokenGraph,
         answers: np.ndarray,
         labels: int,
-        features: int,
         steps: int = 80,
-        penalty: float = 0.3,
+        penalty: float = 0.02,
+        min_count: int = 12,
     ) -> "SkipChainCrf":
         """Maximize the likelihood of the tokens' ``answers``, less an L2 penalty.
 
         The gradient is what the beliefs expect of each feature and edge, less what was observed.
+        A feature of fewer than ``min_count`` tokens is left out, as it would only memorize them.
         """
-        used, numbers = np.unique(graph.features, return_inverse=True)
-        graph = graph._replace(features=numbers.reshape(graph.features.shape))
-        weights = [np.zeros((labels, width), np.float32) for width in (len(used), labels, labels)]
+        features, counts = np.unique(graph.features, return_counts=True)
+        features = features[counts >= min_count]
+        widths = (len(features) + 1, labels, labels)
+        weights = [np.zeros((labels, width), np.float32) for width in widths]
+        model = cls(features, *weights)
+        graph = model._numbered(graph)
         truth = np.eye(labels, dtype=np.float32)[:, answers]
         observed = [truth[:, first] @ truth[:, second].T for first, second in graph[1:]]
 
         def gradients() -> list[np.ndarray]:
-            marginals, cavities = cls(*weights)._propagate(graph)
-            errors = np.tile(marginals - truth, len(graph.features))
-            excess = [_sum_by(graph.features.ravel(), errors, len(used))]
+            evidence, slopes = model._evidence(graph)
+            marginals, cavities = model._propagate(graph, evidence)
+            errors = np.tile((marginals - truth) * slopes, len(graph.features))
+            excess = [_sum_by(graph.features.ravel(), errors, len(features) + 1)]
+            excess[0][:, -1] = 0
             for table, (first, second), seen in zip(weights[1:], cavities, observed):
                 potentials = np.exp(table)
                 totals = (first * (potentials @ second)).sum(axis=0)
-                excess.append(potentials * ((first / totals) @ second.T) - seen)
+                expected = potentials * ((first / totals) @ second.T)
+                excess.append((expected - seen) * (1 - np.eye(labels)))
             return [more + penalty * weight for more, weight in zip(excess, weights)]
 
-        descend(weights, gradients, steps, rate=0.3)
-        feature_weights = np.zeros((labels, features), np.float32)
-        feature_weights[:, used] = weights[0]
-        return cls(feature_weights, *weights[1:])
+        descend(weights, gradients, steps, rate=1.0)
+        return model
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         """Each label's probability for each token."""
-        return self._propagate(graph)[0]
+        return self._propagate(graph, self._evidence(self._numbered(graph))[0])[0]
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-        """The marginals, and for both ends of each edge what they believe apart from that edge."""
+    def _numbered(self, graph: TokenGraph) -> TokenGraph:
+        """The graph with the features' columns in place of their hashes."""
+        columns = np.searchsorted(self.features, graph.features)
+        columns[np.append(self.features, 0)[columns] != graph.features] = len(self.features)
+        return graph._replace(features=columns)
+
+    def _evidence(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's own log-potentials, and how steeply they rise with its features' weights."""
         evidence = sum(self.feature_weights.take(row, axis=1) for row in graph.features)
+        slopes, repeated = np.ones_like(evidence), np.unique(graph.skip_edges[1])
+        slopes[:, repeated] = sigmoid(evidence[:, repeated])
+        evidence[:, repeated] = np.logaddexp(0, evidence[:, repeated])
+        evidence[0] = slopes[0] = 0
+        return evidence, slopes
+
+    def _propagate(self, graph: TokenGraph, evidence: np.ndarray) -> tuple[np.ndarray, list]:
+        """The marginals, and for both ends of each edge what they believe apart from that edge."""
         labels, tokens = evidence.shape
         potentials = [np.exp(self.chain_weights), np.exp(self.skip_weights)]
         inboxes = [np.zeros((2, labels, edges.shape[1]), np.float32) for edges in graph[1:]]
@@ -86,7 +117,8 @@ class SkipChainCrf:
         for _ in range(self.sweeps):
             senders, beliefs = cavities(), evidence.copy()
             for edges, inbox, table, (first, second) in zip(graph[1:], inboxes, potentials, senders):
-                inbox[:] = np.log(table @ second), np.log(table.T @ first)
+                inbox *= _DAMPING
+                inbox += (1 - _DAMPING) * np.log([table @ second, table.T @ first])
                 for end, heard in zip(edges, inbox):
                     beliefs += _sum_by(end, heard, tokens)
         return softmax(beliefs, 0), cavities()
