@@ -25,29 +25,34 @@ class Training:
     """How a chain is fitted. At most ``max_rows`` labelled documents are sampled.
 
     A model weighs the ``max_words`` words that speak most for its category, if their G statistic
-    reaches ``min_evidence``. No word speaks against one, so harmless filler cannot hide an insult.
+    reaches ``min_evidence``, by default that of a one in a thousand chance. No word speaks against
+    a category, so polite words do not make up for an insult.
     """
 
     max_rows: int = 16_000
     folds: int = 5
     max_words: int = 8192
-    min_evidence: float = 8.0
-    penalty: float = 0.02
+    min_evidence: float = 10.8
+    penalty: float = 0.01
     steps: int = 150
 
 
 @dataclass(frozen=True)
 class Link:
-    """One model of a chain: weights for some word hashes, and for the document's context."""
+    """One model of a chain: weights for some word hashes, and for the context.
+
+    A text's context is a constant 1, followed by the probabilities of the earlier categories.
+    """
 
     terms: np.ndarray
     term_weights: np.ndarray
     context_weights: np.ndarray
 
     def probabilities(self, bags: Bags, context: np.ndarray) -> np.ndarray:
-        owners, columns, values = _features(bags, self.terms, context)
+        owners, columns, values = _features(bags, self.terms)
         evidence = np.bincount(owners, values * self.term_weights[columns], len(context))
-        return sigmoid(evidence + context @ self.context_weights)
+        has_words = np.bincount(bags.owners, minlength=len(context)) > 0
+        return sigmoid(evidence + context @ self.context_weights) * has_words
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,10 @@ class Chain:
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """One row per text and one column per category."""
         bags = Words(texts).bags()
-        context = _first_context(bags, len(texts))
+        context = np.ones((len(texts), 1))
         for link in self.links.values():
             context = np.column_stack([context, link.probabilities(bags, context)])
-        return context[:, -len(self.links) :]
+        return context[:, 1:]
 
 
 def fit_chain(
@@ -78,7 +83,7 @@ def fit_chain(
     under one id the greatest counts. A category without a positive example is never predicted.
     """
     bags, answers = _training_sample(documents, labels, categories, training.max_rows)
-    context, links = _first_context(bags, len(answers)), {}
+    context, links = np.ones((len(answers), 1)), {}
     vocabulary = np.unique(bags.terms)
     numbers = np.searchsorted(vocabulary, bags.terms).astype(np.int32)
     folds = np.arange(len(answers)) % training.folds
@@ -166,12 +171,7 @@ def _training_sample(
     return bags, np.column_stack([sample[name].to_numpy() for name in names])
 
 
-def _first_context(bags: Bags, texts: int) -> np.ndarray:
-    """A constant and the logarithm of each text's length. The chain adds a column per category."""
-    return np.column_stack([np.ones(texts), np.log1p(np.bincount(bags.owners, bags.counts, texts))])
-
-
-def _features(bags: Bags, terms: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, ...]:
+def _features(bags: Bags, terms: np.ndarray) -> tuple[np.ndarray, ...]:
     """Rows, columns and values of the sparse matrix of ``terms``; a word tells less in a long text."""
     maybe = np.zeros(1 << 20, bool)
     maybe[terms >> 12] = True
@@ -179,7 +179,7 @@ def _features(bags: Bags, terms: np.ndarray, context: np.ndarray) -> tuple[np.nd
     columns = np.searchsorted(terms, bags.terms[found])
     hits = terms.take(columns, mode="clip") == bags.terms[found]
     owners, counts = bags.owners[found[hits]], bags.counts[found[hits]]
-    return owners, columns[hits], np.sqrt(counts) * np.exp(-context[owners, 1] / 4)
+    return owners, columns[hits], np.sqrt(counts) / np.bincount(bags.owners)[owners] ** 0.25
 
 
 def _telling_words(
@@ -201,16 +201,22 @@ def _telling_words(
 def _fit_link(
     bags: Bags, terms: np.ndarray, context: np.ndarray, answer: np.ndarray, training: Training
 ) -> Link:
-    """Logistic regression on the texts whose answer is known, with an L1 penalty on the words."""
-    owners, columns, values = _features(bags, terms, context)
+    """Logistic regression on the texts whose answer is known, with an L2 penalty."""
+    owners, columns, values = _features(bags, terms)
     term_weights, context_weights = np.zeros(len(terms)), np.zeros(context.shape[1])
 
+    penalty = training.penalty
+    # The rare class counts as much as the common one.
+    stakes = np.where(answer == 1, max(1, (answer == 0).sum() / max(1, (answer == 1).sum())), 1)
+
     def gradients() -> tuple[np.ndarray, np.ndarray]:
         np.maximum(term_weights, 0, out=term_weights)
         evidence = np.bincount(owners, values * term_weights[columns], len(context))
-        errors = np.nan_to_num(sigmoid(evidence + context @ context_weights) - answer)
-        of_terms = np.bincount(columns, values * errors[owners], len(terms))
-        return of_terms + training.penalty, errors @ context + training.penalty * context_weights
+        errors = stakes * np.nan_to_num(sigmoid(evidence + context @ context_weights) - answer)
+        return (
+            np.bincount(columns, values * errors[owners], len(terms)) + penalty * term_weights,
+            errors @ context + penalty * context_weights,
+        )
 
     descend([term_weights, context_weights], gradients, training.steps, rate=1.0)
     used = term_weights > 0
