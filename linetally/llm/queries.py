@@ -57,7 +57,8 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    IF(payload_bytes >= 1000 AND page_id < response_id, 'revisit', 'response') AS record_type,
+    IF(payload_bytes >= 1000 AND page_id IS DISTINCT FROM response_id, 'revisit', 'response')
+        AS record_type,
     IF(record_type = 'revisit', response_id, NULL) AS refers_to
 FROM payloads
 """
