@@ -92,7 +92,7 @@ def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def _allotted(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each document with its source's whole ``epochs``, the ``rest``, and the words ``before`` it."""
+    """Each document with its source's ``epochs`` and ``rest``, and the words ``before`` it."""
     texts = documents.select(id_of(), "source", _origin(), _key(recipe), "text")
     sizes = saved(texts.withColumns(_measures("text")).drop("text"))
     budgets = _targets(sizes, weights, recipe).selectExpr(

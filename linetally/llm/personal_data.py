@@ -64,7 +64,8 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
             spans = _Tokens(texts_in(chunk)).spans(model.value)
             yield pa.record_batch([chunk["doc_id"], spans], to_arrow_schema(schema))
 
-    return documents.select(id_of(), F.make_valid_utf8(text_of()).alias("text")).mapInArrow(tag, schema)
+    texts = documents.select(id_of(), F.make_valid_utf8(text_of()).alias("text"))
+    return texts.mapInArrow(tag, schema)
 
 
 class _Tokens:
@@ -133,7 +134,7 @@ class _Tokens:
         return features
 
     def _seen_at(self, step: int) -> list[np.ndarray]:
-        """Hash, shape and preceding gap of the word ``step`` on from each token; 0 outside its text."""
+        """Hash, shape and preceding gap of the word ``step`` on from each token, or 0 if none."""
         words = self.words
         at = np.clip(self.open + step, 0, len(words.starts) - 1)
         starts, ends, owners = words.starts[at], words.ends[at], words.owners[at]
@@ -183,4 +184,5 @@ class _Tokens:
 @cache
 def _character_classes() -> np.ndarray:
     characters = all_characters()
-    return (_DIGIT * np.char.isdigit(characters) + _CAPITAL * np.char.isupper(characters)).astype("u1")
+    classes = _DIGIT * np.char.isdigit(characters) + _CAPITAL * np.char.isupper(characters)
+    return classes.astype(np.uint8)

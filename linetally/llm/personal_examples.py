@@ -49,7 +49,14 @@ _FIRST_MENTIONS = {
     "card": ("card ending in [{tail}] ", "card number [#### #### #### {tail}]. "),
 }
 _LATER_MENTIONS = {
-    "name": ("[{last}] ", "[{last}], ", "[{last}]. ", "[{loud}] ", "[{last}s] ", "[{first} {last}] "),
+    "name": (
+        "[{last}] ",
+        "[{last}], ",
+        "[{last}]. ",
+        "[{loud}] ",
+        "[{last}s] ",
+        "[{first} {last}] ",
+    ),
     "phone": ("[{tail}] ",),
     "card": ("[{tail}] ", "[{tail}]. "),
 }
@@ -69,7 +76,9 @@ _LOOKALIKES = (
     "#,###.## ",
     "##:## ",
 )
-_SYLLABLES = "al ber ca do el fi gan ha is jo kel li mar no ov pe qui ros sen ta ul vi wen zo".split()
+_SYLLABLES = """
+    al ber ca do el fi gan ha is jo kel li mar no ov pe qui ros sen ta ul vi wen zo
+""".split()
 
 _PASSAGE_CHARS = 1200
 

@@ -65,7 +65,8 @@ def trigram_index(documents: DataFrame) -> DataFrame:
     A scan that reads this directly keeps only its own trigrams, before any shuffle. To serve many
     scans, write its ``distinct()`` rows sorted by trigram.
     """
-    blocks = f"transform(sequence(0, length(raw), {_BLOCK}), at -> substr(raw, at + 1, {_BLOCK + 2}))"
+    starts = f"sequence(0, length(raw), {_BLOCK})"
+    blocks = f"transform({starts}, at -> substr(raw, at + 1, {_BLOCK + 2}))"
     return (
         documents.select(id_of(), F.lower(text_of()).cast("binary").alias("raw"))
         .selectExpr("doc_id", f"explode({blocks}) AS block")
@@ -162,7 +163,8 @@ def _running_totals(values: Column) -> Column:
 
     def within_blocks(before: Column) -> Column:
         def up_to(_: Column, at: Column) -> Column:
-            return before[(at / _BLOCK).cast("int")] + total(values, at - at % _BLOCK, at % _BLOCK + 1)
+            block = (at / _BLOCK).cast("int")
+            return before[block] + total(values, block * _BLOCK, at % _BLOCK + 1)
 
         return F.transform(values, up_to)
 

@@ -56,7 +56,8 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         splits = [_viterbi(name, dict(counts or ()), log_total) for name, counts in pairs]
         return pa.array(splits, pa.list_(pa.string()))
 
-    return names.join(known, "name", "left").select("name", best_words("name", "known").alias("words"))
+    with_known = names.join(known, "name", "left")
+    return with_known.select("name", best_words("name", "known").alias("words"))
 
 
 def _viterbi(name: str, log_counts: dict[str, float], log_total: float) -> list[str]:

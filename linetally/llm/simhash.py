@@ -141,7 +141,7 @@ def drop_near_copies(
 
 
 def close_fingerprints(distinct: DataFrame, search: GridSearch = GridSearch()) -> DataFrame:
-    """Links ``(node, other)`` between close ``fingerprint`` values, which connect all close ones."""
+    """Enough links ``(node, other)`` to connect any two close ``fingerprint`` values."""
     walls = F.array(*(F.lit(grid).cast("bigint") for grid in search.grids()))
     cells = (
         saved(distinct.select("fingerprint", search.point(F.col("fingerprint")).alias("point")))
@@ -180,7 +180,8 @@ def _meet_halfway(crowded: DataFrame, distance: int) -> DataFrame:
             # Bits are flipped in rising order, and the one past the last stands for no flip.
             later_bit = f"explode(sequence(least(bit + 1, {_BITS}), {_BITS})) AS bit"
             flipped = f"IF(bit < {_BITS}, place ^ shiftleft(1L, bit), place) AS place"
-            places = places.selectExpr("node", "place", later_bit).selectExpr("node", flipped, "bit")
+            places = places.selectExpr("node", "place", later_bit)
+            places = places.selectExpr("node", flipped, "bit")
         return places
 
     hosts = reached(distance // 2).groupBy("place").agg(F.min("node").alias("other"))

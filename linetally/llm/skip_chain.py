@@ -104,7 +104,7 @@ class SkipChainCrf:
     def _propagate(self, graph: TokenGraph, evidence: np.ndarray) -> tuple[np.ndarray, list]:
         """The marginals, and for both ends of each edge what they believe apart from that edge."""
         labels, tokens = evidence.shape
-        potentials = [np.exp(self.chain_weights), np.exp(self.skip_weights)]
+        tables = [np.exp(self.chain_weights), np.exp(self.skip_weights)]
         inboxes = [np.zeros((2, labels, edges.shape[1]), np.float32) for edges in graph[1:]]
         beliefs = evidence
 
@@ -116,7 +116,7 @@ class SkipChainCrf:
 
         for _ in range(self.sweeps):
             senders, beliefs = cavities(), evidence.copy()
-            for edges, inbox, table, (first, second) in zip(graph[1:], inboxes, potentials, senders):
+            for edges, inbox, table, (first, second) in zip(graph[1:], inboxes, tables, senders):
                 inbox *= _DAMPING
                 inbox += (1 - _DAMPING) * np.log([table @ second, table.T @ first])
                 for end, heard in zip(edges, inbox):

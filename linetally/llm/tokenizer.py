@@ -68,8 +68,8 @@ class TextEncoder:
         return pa.concat_arrays(encoded).take(pc.rank(is_other).to_numpy() - 1)
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _SEPARATOR.encode())
-        text = joined[0].as_py().decode() + _SEPARATOR
+        as_one_list = pa.ListArray.from_arrays([0, len(words)], words)
+        text = pc.binary_join(as_one_list, _SEPARATOR.encode())[0].as_py().decode() + _SEPARATOR
         ids = self._merger.encode_to_numpy(text, allowed_special="all")
         is_separator = ids == self._spare_id
         ends = np.flatnonzero(is_separator) - np.arange(len(words))

@@ -172,7 +172,7 @@ def _training_sample(
 
 
 def _features(bags: Bags, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows, columns and values of the sparse matrix of ``terms``; a word tells less in a long text."""
+    """The sparse matrix of ``terms`` as rows, columns and values, which shrink in long texts."""
     maybe = np.zeros(1 << 20, bool)
     maybe[terms >> 12] = True
     found = np.flatnonzero(maybe[bags.terms >> 12])

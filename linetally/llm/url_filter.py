@@ -41,6 +41,10 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a verdict is allow or block, not {self.verdict!r}")
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
     def fits(self, host: Column, path: Column) -> Column:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
@@ -98,7 +102,7 @@ def judge_urls(
 
 def _parts() -> list[Column]:
     """A ``url``'s host and path, and its ``wording``: the runs of letters in the two."""
-    host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     return [
         F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"),
         path.alias("path"),
@@ -149,11 +153,11 @@ def _naive_bayes(tokens: DataFrame, labels: DataFrame) -> tuple[float, DataFrame
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
+    def outcome(rule: UrlRule) -> Column:
+        return F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
+
     fitting = (
-        F.when(
-            rule.fits(F.col("host"), F.col("path")),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        F.when(rule.fits(F.col("host"), F.col("path")), outcome(rule))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name))
     )
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -47,7 +47,8 @@ class Router:
             rows = random.integers(len(sample), size=_ROWS_AT_ONCE)
             inputs, hidden, scores = router._forward(directions[rows])
             errors = softmax(scores)
-            np.subtract.at(errors, (np.arange(len(rows))[:, None], parts[graph[rows]]), 1 / graph.shape[1])
+            wanted = np.arange(len(rows))[:, None], parts[graph[rows]]
+            np.subtract.at(errors, wanted, 1 / graph.shape[1])
             blame = (errors @ layers[2].T) * (hidden > 0)
             return [inputs.T @ blame, blame.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
 
@@ -68,7 +69,8 @@ def neighbour_graph(directions: np.ndarray) -> np.ndarray:
     """For each row, the rows nearest to it, itself usually among them."""
     degree, points = min(_GRAPH_DEGREE + 1, len(directions)), directions.astype(np.float32)
     blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
-    return np.vstack([np.argpartition(block @ points.T, -degree)[:, -degree:].copy() for block in blocks])
+    nearest = (np.argpartition(block @ points.T, -degree)[:, -degree:] for block in blocks)
+    return np.vstack([rows.copy() for rows in nearest])
 
 
 def balanced_partition(graph: np.ndarray, directions: np.ndarray, partitions: int) -> np.ndarray:

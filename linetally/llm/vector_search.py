@@ -65,8 +65,9 @@ class VectorIndex:
         """Learn the partitions from at most ``sample_size`` vectors, and file every usable one."""
         vectors = saved(usable_vectors(embeddings))
         width = vectors.agg(F.max(F.size("embedding"))).first()[0]
+        unfiled = vectors.withColumn("partition", F.lit(0))
         if width is None:
-            return cls(vectors.withColumn("partition", F.lit(0)), np.zeros(1, int), 0, None)
+            return cls(unfiled, np.zeros(1, int), 0, None)
         sample = _matrix(bounded_sample(vectors, "vec_id", sample_size).toArrow(), width)
         partitions = max(1, min(partitions, len(sample) // _SAMPLE_PER_PARTITION))
         router = Router.fit(sample, partitions)
@@ -76,7 +77,7 @@ class VectorIndex:
                 best = router.ranking(_matrix(batch, width))[:, 0]
                 yield batch.append_column("partition", pa.array(best, pa.int32()))
 
-        rows = saved(vectors.mapInArrow(file_rows, vectors.withColumn("partition", F.lit(0)).schema))
+        rows = saved(vectors.mapInArrow(file_rows, unfiled.schema))
         return cls(rows, _partition_sizes(rows, partitions), width, router)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -148,7 +149,7 @@ class VectorIndex:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95
 ) -> DataFrame:
-    """Index the embeddings, and search with the fewest probes that are measured to give ``recall``."""
+    """Index the embeddings, and search with the fewest probes that measure up to ``recall``."""
     index = VectorIndex.build(embeddings)
     probes = 1 + int(np.searchsorted(index.recall_by_probes(queries, k), recall))
     return index.search(queries, k, probes)

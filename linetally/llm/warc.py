@@ -26,7 +26,9 @@ from linetally.sources.filesystem import FileSystem
 from linetally.sources.scratch import saved
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _ENTRIES = (
     "path string, offset bigint, length bigint, damage string, fields map<string, string>, "
@@ -52,7 +54,8 @@ def write_archives(
     ``about:blank``, and a null id is smaller than any other. Rows that are equal in all three
     columns give equal records. An empty table gives archives without records.
     """
-    payloads = pages.select(id_of("page_id"), "url", text_of("html").cast("binary").alias("payload"))
+    payload = text_of("html").cast("binary").alias("payload")
+    payloads = pages.select(id_of("page_id"), "url", payload)
     is_large, key = F.length("payload") >= min_revisit_bytes, F.xxhash64("payload")
     marked = with_marks(payloads, key, saved(repeated_keys(payloads.where(is_large), key)))
     may_be_copy, capture = F.col("repeated") & is_large, F.struct("page_id", "url")
@@ -70,7 +73,8 @@ def write_archives(
             lines = [_less_final_zero(_page_member(**row, date=date, level=level)) for row in rows]
             yield pa.record_batch({"member": pa.array(lines, pa.binary())})
 
-    members = singles.select(columns).union(copies.select(columns)).mapInArrow(to_members, "member binary")
+    captures = singles.select(columns).union(copies.select(columns))
+    members = captures.mapInArrow(to_members, "member binary")
     lines = members.select(F.col("member").cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     files = FileSystem(pages.sparkSession, folder)
@@ -93,7 +97,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for rows in _in_batches(_entry(name, item) for item in salvage(content.as_py())):
                     yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema)
+    archives = spark.read.format("binaryFile").load(path)
+    return archives.select("path", "content").mapInArrow(read, schema)
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -117,7 +122,8 @@ def page_index(entries: DataFrame) -> DataFrame:
             "xxhash64(path, offset) AS place",
         )
     )
-    own = F.expr("IF(record_type = 'response', struct(page_id, payload_bytes, payload_digest), NULL)")
+    content = F.struct("page_id", "payload_bytes", "payload_digest")
+    own = F.when(F.col("record_type") == "response", content)
     return with_group_totals(records, ["response_id"], ["place"], response=(F.max, own)).selectExpr(
         "page_id",
         "response.payload_bytes",

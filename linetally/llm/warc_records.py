@@ -93,7 +93,8 @@ def _read_member(archive: bytes, start: int) -> tuple[Iterator[Record | Gap], in
         _check(len(content) <= _LARGEST_MEMBER, "oversized gzip member")
         end += len(step) - len(inflater.unused_data)
     _check(not content.startswith(_GZIP_MAGIC), "nested gzip member")
-    return (item._replace(offset=start, length=end - start) for item in salvage(bytes(content))), end
+    items = salvage(bytes(content))
+    return (item._replace(offset=start, length=end - start) for item in items), end
 
 
 def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
@@ -101,8 +102,8 @@ def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
     _check(version is not None, "no version line")
     header_end = archive.find(_END, start, start + _LONGEST_HEADER)
     _check(header_end > 0, "unterminated header")
-    header = re.sub(r"\r\n[ \t]+", " ", archive[version.end() : header_end].decode(errors="replace"))
-    lines = [line.partition(":") for line in header.split("\r\n")]
+    header = archive[version.end() : header_end].decode(errors="replace")
+    lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")]
     _check(all(colon for _, colon, _ in lines), "malformed header line")
     # A header that breaks off and runs into the next record has some of these fields twice.
     mandatory = [name.lower() for name, _, _ in lines if name.lower() in _MANDATORY_FIELDS]

@@ -30,5 +30,5 @@ def medium_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_documents(medium_tables) -> list[tuple]:
     """``(doc_id, text, source)`` for a thousand sample documents."""
-    table = pq.read_table(f"{medium_tables}/documents.parquet", columns=["doc_id", "text", "source"])
+    table = pq.read_table(f"{medium_tables}/documents.parquet").select(["doc_id", "text", "source"])
     return list(zip(*table.to_pydict().values()))

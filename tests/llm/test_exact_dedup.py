@@ -43,8 +43,8 @@ def test_one_whole_row_of_each_text_stays(odd_documents):
 
 def test_a_third_of_all_rows_may_be_copies(spark):
     documents = spark.range(9000).selectExpr("int(id) doc_id", "string(IF(id % 3 = 0, 0, id)) text")
-    copies = exact_copies(documents).where("group_size > 1").groupBy("keep_id", "group_size").count()
-    assert sorted_rows(copies) == [(8997, 3000, 3000)]
+    copies = exact_copies(documents).where("group_size > 1").groupBy("keep_id", "group_size")
+    assert sorted_rows(copies.count()) == [(8997, 3000, 3000)]
     assert drop_exact_copies(documents).count() == 6001
 
 

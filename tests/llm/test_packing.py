@@ -21,7 +21,10 @@ from linetally.llm.words import Words
 from tests.llm.support import ODD_DOCUMENTS, documents_frame, prose
 
 # Bits of text on either side of every rule by which a byte-level tokenizer cuts.
-FRAGMENTS = [*"  \n\t\r.,!aZ9é😀中\u00a0\u0085\u2028\u3000\uffff\x00\x1c", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *"  \n\t\r.,!aZ9é😀中\u00a0\u0085\u2028\u3000\uffff\x00\x1c",
+    *["'s", "the", "<|endoftext|>"],
+]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:

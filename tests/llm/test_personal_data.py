@@ -64,7 +64,7 @@ def tagger(spark, medium_tables):
 
 def marked(spark, tagger, *texts: str) -> list[list[tuple]]:
     found = sorted_rows(find_personal_data(documents_frame(spark, enumerate(texts)), tagger))
-    return [[(s.kind, text[s.start : s.end]) for s in spans] for text, (_, spans) in zip(texts, found)]
+    return [[(s.kind, texts[n][s.start : s.end]) for s in spans] for n, spans in found]
 
 
 @settings(max_examples=2000, deadline=None, database=None)

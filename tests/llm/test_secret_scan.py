@@ -17,7 +17,8 @@ from tests.support.frames import plan_of, sorted_rows
 # Each kind's plain pattern, the group whose length is checked, and the least length.
 PLAIN_RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         2,
         6,
     ),
@@ -80,7 +81,8 @@ def test_further_rules_add_spans(spark):
 
 
 def test_postings_narrow_the_documents_to_verify(spark):
-    documents = documents_frame(spark, enumerate(["a TOKEN", "tok oke ken", "tok ken", "clean 1234"]))
+    texts = ["a TOKEN", "tok oke ken", "tok ken", "clean 1234"]
+    documents = documents_frame(spark, enumerate(texts))
     index = trigram_index(documents)
     assert sorted_rows(candidates(index, {"may": trigram_query("token")})) == [(0, True), (1, True)]
 

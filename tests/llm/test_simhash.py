@@ -24,7 +24,8 @@ def fingerprint_of(text: str | None) -> int:
 
 
 def close_pairs(values, distance: int) -> list[tuple]:
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def groups_of(values, links) -> dict:

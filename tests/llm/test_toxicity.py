@@ -29,7 +29,8 @@ def text_of(n: int) -> str:
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    documents = documents_frame(spark, [*((n, text_of(n)) for n in range(100, 700)), *ODD_DOCUMENTS])
+    labelled = [(n, text_of(n)) for n in range(100, 700)]
+    documents = documents_frame(spark, [*labelled, *ODD_DOCUMENTS])
     odd_labels = [(None, 1, 1, 1), (10**9, 1, 1, 1), (1, None, 0, 0), (8, 0, 0, 0), (8, 0, 0, None)]
     labels = frame(spark, [*((n, *labels_of(n)) for n in range(100, 700)), *odd_labels], LABELS)
     return fit_chain(documents, labels, CATEGORIES)

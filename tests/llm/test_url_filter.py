@@ -74,8 +74,8 @@ def test_viterbi_finds_the_best_of_all_splits(spark, unigrams):
 
 
 def test_examples_teach_words_that_recur_in_unseen_hosts(spark, unigrams, tiny_broadcasts):
-    taught = [("x://bestpen/pen", True), ("x://theisland/", False), ("x://the", False), ("x://a", None)]
-    examples = frame(spark, taught, "url string, blocked boolean")
+    taught = {"x://bestpen/pen": True, "x://theisland/": False, "x://the": False, "x://a": None}
+    examples = frame(spark, taught.items(), "url string, blocked boolean")
     pages = pages_frame(spark, enumerate(["x://penland/best", f"x://islandthe{LONG_PATH}/pen"]))
     first, second = judge_urls(pages, unigrams, examples=examples).orderBy("page_id").collect()
     assert (first.verdict, first.host_words) == ("block", ["pen", "land"])

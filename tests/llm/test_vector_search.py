@@ -81,7 +81,8 @@ def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, [-3.0]), (2, [0.0, 1.0]), (2, [4.0, 1.0]), (2, [4.0, 1.0])]
     embeddings = vectors_frame(spark, [*rows, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
     usable = {0: [1.0, 2.0], 1: [-3.0, 0.0], 2: [4.0, 1.0]}
-    assert sorted_rows(nearest_neighbours(embeddings, embeddings)) == brute_force(usable, usable, 20)
+    found = nearest_neighbours(embeddings, embeddings)
+    assert sorted_rows(found) == brute_force(usable, usable, 20)
 
 
 @pytest.mark.parametrize("indexed, asking", [(0, 0), (0, 1), (1, 0), (1, 1)])

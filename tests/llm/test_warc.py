@@ -112,4 +112,5 @@ def test_a_gap_names_the_check_that_failed(old, new, reason):
 
 
 def test_one_member_may_hold_a_whole_archive():
-    assert blocks_in(gzip.compress(b"junk".join(members(False)))) == [prose(n, 30) for n in range(5)]
+    archive = gzip.compress(b"junk".join(members(False)))
+    assert blocks_in(archive) == [prose(n, 30) for n in range(5)]
