@@ -1,5 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import os
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +33,15 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the match that sorts last. The other matches stay in the JVM."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return matches[-1].getPath().getName() if len(matches) else None
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for what the caller itself has made in this run."""
+        self._hadoop.delete(self._path(path), True)
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
@@ -39,19 +52,31 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file. An existing file is an error."""
-        stream = self._hadoop.create(self._path(path), False)
+    def create_once(self, path: str, text: str) -> None:
+        """Make a small file appear whole, or raise ``FileExistsError`` if another writer was first.
+
+        The test for a free name is part of one atomic step on a local disk (a hard link) and on
+        HDFS (a rename). It is not on a store whose rename is a copy, such as S3.
+        """
+        target = self._hadoop.makeQualified(self._path(path))
+        draft = self._path(target.getParent(), f"draft-{uuid.uuid4().hex}")
+        stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            with closing(stream):
+                stream.write(text.encode())
+            if target.toUri().getScheme() == "file":
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            else:
+                self.publish(draft.toString(), path)
         finally:
-            stream.close()
+            self._hadoop.delete(draft, False)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         target = self._path(path)
         self._hadoop.mkdirs(target.getParent())
+        if not self._hadoop.exists(target) and self._hadoop.rename(self._path(draft), target):
+            return
         if self._hadoop.exists(target):
             raise FileExistsError(f"{path} exists already; is another job writing there?")
-        if not self._hadoop.rename(self._path(draft), target):
-            raise OSError(f"could not rename {draft} to {path}")
+        raise OSError(f"could not rename {draft} to {path}")

@@ -8,27 +8,31 @@ parts by key. A small version file, written last, lists the parts that count. Th
 * readers that see all of a write or none of it, also when the write fails;
 * retries that take effect once, because the version file names the last step of each writer.
 
-Written files are never changed or removed. A table takes one writer at a time.
+A write merges only small parts; large ones wait for :meth:`KeyedTable.compact`.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linetally.scaling.joins import fits_broadcast
 from linetally.settings import SKIPPABLE_TIMESTAMPS, default_settings
 from linetally.sources.filesystem import FileSystem
+from linetally.sources.table_versions import Part, TableVersions, Version
 from linetally.sources.tables import read_parquet
 
+DEFAULT_RETENTION_SECONDS = 6 * 3600
+
 # Each stored row also says when it was written, whether it overrides older rows of its key, and
 # whether it holds values (a deletion does not).
 _BOOKKEEPING = "_version bigint, _overrides boolean, _present boolean"
 _PARTS_PER_MERGE = 8
+_MOST_BYTES_PER_MERGE = 32 * 1024 * 1024
 
 
 class Step(NamedTuple):
@@ -38,30 +42,18 @@ class Step(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Part:
-    folder: str
-    size: int
-    overrides: bool
-    accumulates: bool
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The parts from old to new, each writer's last step, and the folders that the write added."""
-
-    parts: list[_Part] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-    written: list[str] = field(default_factory=list)
-
-
 class KeyedTable:
     """A keyed table at ``path``. It is empty until the first write creates it.
 
     ``combine`` gives, for the columns that are not to be summed, the aggregate function with which
     :meth:`accumulate` folds a new value into the stored one.
 
-    The rows of one write must have distinct keys.
+    The rows of one write must have distinct keys. If the table is ``shared``, a write that another
+    has overtaken takes effect after it. Otherwise it raises ``FileExistsError``, as befits rows
+    that were computed from the table itself.
+
+    A writer removes the files that it has made itself, ``retention_seconds`` after they were
+    superseded. No read may take longer than that.
     """
 
     def __init__(
@@ -71,6 +63,8 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        shared: bool = False,
+        retention_seconds: float = DEFAULT_RETENTION_SECONDS,
     ):
         self.spark = spark
         self.path = path
@@ -79,45 +73,43 @@ class KeyedTable:
         self._combine = combine or {}
         self._fields = StructType.fromDDL(schema)
         self._files = FileSystem(spark, path)
-        self._known_version = 0
+        self._shared = shared
+        self._versions = TableVersions(self._files, path, retention_seconds)
 
     def version(self) -> int:
-        """How many writes the table has taken."""
-        # Versions have no gaps, so a few probes find the last one without listing them all.
-        last, stride = self._known_version, 1
-        while stride:
-            if self._files.exists(self._version_path(last + stride)):
-                last, stride = last + stride, 2 * stride
-            else:
-                stride //= 2
-        self._known_version = last
-        return last
+        """The number of the newest version. Each write adds one."""
+        return self._versions.newest()
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key, as of now or of an earlier version. Later writes do not affect it."""
-        return self._fold(self._load(version).parts).where("_present").select(*self._fields.names)
+        return self._values(self._fold(self._versions.load(version).parts))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of some distinct keys. If those can be broadcast, no other row is shuffled."""
+        keys = keys.select(*self.keys)
+        wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return self._values(self._fold(self._versions.load().parts, wanted))
 
     def read_with_versions(self) -> DataFrame:
         """Like :meth:`read`, with the ``version`` that last changed each row."""
-        rows = self._fold(self._load().parts).where("_present")
+        rows = self._fold(self._versions.load().parts).where("_present")
         return rows.select(*self._fields.names, F.col("_version").alias("version"))
 
     def read_unfolded(self) -> DataFrame:
         """Every part's rows as written, superseded ones too. This never takes a shuffle."""
-        rows = self._scan([part.folder for part in self._load().parts])
-        return rows.where("_present").select(*self._fields.names)
+        return self._values(self._scan([part.folder for part in self._versions.load().parts]))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one write brought, without the rest of the table and without deletions."""
-        return self._scan(self._load(version).written).where("_present").select(*self._fields.names)
+        return self._values(self._scan(self._versions.load(version).written))
 
     def last_step(self, writer: str) -> int | None:
         """The number of the writer's last step that took effect."""
-        return self._load().steps.get(writer)
+        return self._versions.load().steps.get(writer)
 
     def folders_in_use(self) -> list[str]:
         """The folders of the current version. Others under ``parts`` only serve older versions."""
-        return [self._part_path(part.folder) for part in self._load().parts]
+        return [self._versions.part_path(part.folder) for part in self._versions.load().parts]
 
     def upsert(
         self, rows: DataFrame, step: Step | None = None, delete_when: Column | None = None
@@ -134,11 +126,23 @@ class KeyedTable:
         self._write(rows, step)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, after which reading it takes no shuffle."""
-        version = self.version()
-        current = self._load(version)
-        if len(current.parts) > 1:
-            self._commit(version + 1, _Version(self._merge_from(current.parts, 0), current.steps))
+        """Rewrite the present parts as one, which spares readers the shuffle until the next write.
+
+        The parts are sealed first, so that the writes which go on meanwhile do not merge them away.
+        """
+
+        def seal(latest: Version, _: int) -> Version:
+            return Version([replace(part, sealed=True) for part in latest.parts], latest.steps)
+
+        def swap(latest: Version, _: int) -> Version:
+            if latest.parts[: len(sealed)] != sealed:
+                raise FileExistsError(f"another compaction of {self.path} has finished first")
+            return Version([merged, *latest.parts[len(sealed) :]], latest.steps)
+
+        if len(self._versions.load().parts) > 1:
+            sealed = self._commit(self.version() + 1, seal, []).parts
+            (merged,) = self._merge_from(sealed, 0)
+            self._commit(self.version() + 1, swap, [merged.folder])
 
     def _write(
         self,
@@ -148,21 +152,46 @@ class KeyedTable:
         accumulates: bool = False,
         delete_when: Column | None = None,
     ) -> None:
-        version = self.version() + 1
-        previous = self._load(version - 1)
-        steps = dict(previous.steps)
-        if step is not None:
-            if step.writer in steps and step.number <= steps[step.writer]:
-                return
-            steps[step.writer] = step.number
+        def is_repeat(latest: Version) -> bool:
+            return step is not None and latest.steps.get(step.writer, -1) >= step.number
 
+        expected = self.version() + 1
+        previous = self._versions.load(expected - 1)
+        if is_repeat(previous):
+            return
         present = F.lit(True) if delete_when is None else ~delete_when.eqNullSafe(True)
         changes = rows.withColumn("_present", present).selectExpr(
-            *self._stored_columns(), f"{version}L _version", f"{overrides} _overrides", "_present"
+            *self._stored_columns(), f"{expected}L _version", f"{overrides} _overrides", "_present"
         )
         part = self._save(changes, overrides, accumulates)
-        parts = self._merge_small([*previous.parts, part])
-        self._commit(version, _Version(parts, steps, [part.folder]))
+        tidied = self._merge_small([*previous.parts, part])
+
+        def add(latest: Version, number: int) -> Version:
+            if is_repeat(latest):
+                return Version(latest.parts, latest.steps)
+            appended = [*latest.parts, replace(part, late_version=number)]
+            steps = latest.steps | dict([step] if step else [])
+            return Version(tidied if number == expected else appended, steps, [part.folder])
+
+        number = self.version() + 1 if self._shared else expected
+        self._commit(number, add, [part.folder, tidied[-1].folder])
+
+    def _commit(
+        self, number: int, change: Callable[[Version, int], Version], new_folders: list[str]
+    ) -> Version:
+        """Publish a change to the version before ``number``, or to a newer one if that is taken."""
+        while True:
+            content = change(self._versions.load(number - 1), number)
+            try:
+                self._versions.commit(number, content, new_folders)
+                return content
+            except FileExistsError:
+                if not self._shared:
+                    raise
+                number = self.version() + 1
+
+    def _values(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_present").select(*self._fields.names)
 
     def _stored_columns(self) -> list[str]:
         columns = []
@@ -172,9 +201,14 @@ class KeyedTable:
             columns.append(f"CAST({value} AS {column.dataType.simpleString()}) {name}")
         return columns
 
-    def _fold(self, parts: list[_Part]) -> DataFrame:
+    def _fold(self, parts: list[Part], keys: DataFrame | None = None) -> DataFrame:
         """The net effect of consecutive parts. A key has one row per part, so none can be hot."""
-        rows = self._scan([part.folder for part in parts])
+        rows = self._scan([part.folder for part in parts if not part.late_version])
+        for part in (part for part in parts if part.late_version):
+            late = self._scan([part.folder]).withColumn("_version", F.lit(part.late_version))
+            rows = rows.union(late)
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "semi")
         if any(part.overrides for part in parts[1:]):
             overriding = F.when(F.col("_overrides"), F.col("_version")).otherwise(0)
             since = F.max(overriding).over(Window.partitionBy(*self.keys))
@@ -187,19 +221,20 @@ class KeyedTable:
             )
         return rows
 
-    def _merge_small(self, parts: list[_Part]) -> list[_Part]:
-        """Merge the newest parts when there are enough of comparable size.
+    def _merge_small(self, parts: list[Part]) -> list[Part]:
+        """Merge the newest parts when there are enough small ones of comparable size.
 
-        A part is only merged with at least as many bytes again, so a large history is left alone
-        by small batches and the number of parts stays logarithmic.
+        A part is only merged with at least as many bytes again, so no row is rewritten often. The
+        bytes of one merge are bounded, so no write is held up for long.
         """
-        for start in range(len(parts) - _PARTS_PER_MERGE + 1):
+        first = max((place + 1 for place, part in enumerate(parts) if part.sealed), default=0)
+        for start in range(first, len(parts) - _PARTS_PER_MERGE + 1):
             sizes = [part.size for part in parts[start:]]
-            if 2 * max(sizes) <= sum(sizes):
+            if 2 * max(sizes) <= sum(sizes) <= _MOST_BYTES_PER_MERGE:
                 return self._merge_from(parts, start)
         return parts
 
-    def _merge_from(self, parts: list[_Part], start: int) -> list[_Part]:
+    def _merge_from(self, parts: list[Part], start: int) -> list[Part]:
         """Rewrite ``parts[start:]`` as one, sorted so that a filter on the key skips most of it."""
         older, newest = parts[:start], parts[start:]
         rows = self._fold(newest) if older else self._fold(newest).where("_present")
@@ -208,29 +243,12 @@ class KeyedTable:
         return [*older, self._save(rows.orderBy(*self.keys), overrides, accumulates)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [self._part_path(folder) for folder in folders]
+        paths = [self._versions.part_path(folder) for folder in folders]
         return read_parquet(self.spark, f"{self.schema}, {_BOOKKEEPING}", paths)
 
-    def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> _Part:
+    def _save(self, changes: DataFrame, overrides: bool, accumulates: bool) -> Part:
         folder = uuid.uuid4().hex
+        path = self._versions.part_path(folder)
         with default_settings(changes.sparkSession, SKIPPABLE_TIMESTAMPS):
-            changes.write.parquet(self._part_path(folder))
-        return _Part(folder, self._files.size(self._part_path(folder)), overrides, accumulates)
-
-    def _load(self, version: int | None = None) -> _Version:
-        version = self.version() if version is None else version
-        if version == 0:
-            return _Version()
-        stored = json.loads(self._files.read_text(self._version_path(version)))
-        return _Version([_Part(**part) for part in stored.pop("parts")], **stored)
-
-    def _commit(self, version: int, content: _Version) -> None:
-        draft = f"{self._part_path(content.parts[-1].folder)}/_version.json"
-        self._files.write_text(draft, json.dumps(asdict(content)))
-        self._files.publish(draft, self._version_path(version))
-
-    def _part_path(self, folder: str) -> str:
-        return f"{self.path}/parts/{folder}"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012d}.json"
+            changes.write.parquet(path)
+        return Part(folder, self._files.size(path), overrides, accumulates)

@@ -1,11 +1,12 @@
 """The store: the three keyed tables that the batch job and the streaming job both maintain."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.sources.keyed_table import KeyedTable
+from linetally.sources.keyed_table import DEFAULT_RETENTION_SECONDS, KeyedTable
 
 COUNT_SCHEMA = "word string, count bigint"
 
@@ -19,14 +20,20 @@ class Store:
     word_counts: KeyedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Store":
-        """The store in a folder. Its tables are created by their first write."""
+    def at(
+        cls, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS
+    ) -> "Store":
+        """The store in a folder. Its tables are created by their first write.
+
+        Batch runs, streams and a compaction may write to it side by side.
+        """
         if not path:
             raise ValueError("the store path must not be empty")
+        table = partial(KeyedTable, spark, shared=True, retention_seconds=retention_seconds)
         return cls(
-            KeyedTable(spark, f"{path}/phrase_sizes", "phrase string, size int", ["phrase"]),
-            KeyedTable(spark, f"{path}/word_sizes", "word string, size int", ["word"]),
-            KeyedTable(spark, f"{path}/word_counts", COUNT_SCHEMA, ["word"]),
+            table(f"{path}/phrase_sizes", "phrase string, size int", ["phrase"]),
+            table(f"{path}/word_sizes", "word string, size int", ["word"]),
+            table(f"{path}/word_counts", COUNT_SCHEMA, ["word"]),
         )
 
     def contents(self) -> DataFrame:

@@ -34,8 +34,10 @@ def start_text_job(
 
 
 def add_to_store(phrases: DataFrame, store: Store, step: Step) -> None:
-    """Apply one batch of phrases. The stored rows are not read, so history costs nothing."""
-    with cached(count_words(phrases)) as counts:
+    """Apply one batch of phrases, which is read once. A batch without any writes nothing."""
+    with cached(phrases), cached(count_words(phrases)) as counts:
+        if phrases.count() == 0:
+            return
         side_by_side(
             phrases.sparkSession,
             lambda: store.phrase_sizes.upsert(measure_phrases(phrases), step),

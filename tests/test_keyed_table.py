@@ -1,10 +1,13 @@
 """The keyed table: its writes, their failure and their repetition."""
 
 import random
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.scaling.concurrency import side_by_side
 from linetally.sources import keyed_table
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.sources.store import COUNT_SCHEMA
@@ -16,6 +19,12 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), COUNT_SCHEMA, ["word"])
 
 
+@pytest.fixture
+def writer(spark, table):
+    """Opens the same table again, as another job that shares it would."""
+    return partial(KeyedTable, spark, table.path, COUNT_SCHEMA, ["word"], shared=True)
+
+
 @pytest.fixture
 def counts(spark):
     return lambda **counts: frame(spark, counts.items(), COUNT_SCHEMA).coalesce(1)
@@ -60,7 +69,7 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table, counts):
     assert as_dict(table.read()) == {"a": 2}
 
 
-def test_the_slower_of_two_writers_is_refused(spark, table, counts, monkeypatch):
+def test_an_unshared_table_refuses_the_slower_writer(spark, table, counts, monkeypatch):
     KeyedTable(spark, table.path, COUNT_SCHEMA, ["word"]).upsert(counts(a=1))
     with monkeypatch.context() as patch, pytest.raises(FileExistsError):
         patch.setattr(table, "version", lambda: 0)
@@ -96,3 +105,102 @@ def test_random_writes_match_a_dictionary_while_parts_are_merged(table, counts,
         assert as_dict(table.read()) == expected
     assert len(table.folders_in_use()) <= 3
     assert table.folders_in_use()[:1] == history, "small writes must not rewrite a large history"
+
+
+def overtake(monkeypatch, table: KeyedTable, *writes) -> None:
+    """Let other writes commit between the table's saving of a part and its own commit."""
+    save = table._save
+
+    def save_slowly(*arguments):
+        part = save(*arguments)
+        for write in writes:
+            write()
+        return part
+
+    monkeypatch.setattr(table, "_save", save_slowly)
+
+
+def names_in(table: KeyedTable, folder: str) -> list[str]:
+    return sorted(path.name for path in Path(table.path, folder).iterdir())
+
+
+def test_no_write_rewrites_large_parts(table, counts, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(keyed_table, "_MOST_BYTES_PER_MERGE", 20_000)
+    for _ in range(3):
+        table.accumulate(counts(**{f"w{n}": n for n in range(3000)}))
+    large = table.folders_in_use()
+    for _ in range(3):
+        table.accumulate(counts(w1=1))
+    assert len(large) == 3 and table.folders_in_use()[:3] == large
+    assert len(table.folders_in_use()) < 6
+    assert as_dict(table.read())["w1"] == 6
+
+
+def test_a_table_needs_none_of_its_old_version_files(table, writer, counts):
+    for _ in range(4):
+        table.accumulate(counts(a=1))
+    for name in names_in(table, "versions")[:-1:2]:
+        Path(table.path, "versions", name).unlink()
+    assert as_dict(writer().read()) == {"a": 4}
+    writer().accumulate(counts(a=1))
+    assert (writer().version(), as_dict(writer().read())) == (5, {"a": 5})
+
+
+def test_a_writer_expires_what_it_made_itself_and_nothing_else(table, writer, counts):
+    table.accumulate(counts(a=1))
+    earlier_parts, earlier_versions = names_in(table, "parts"), names_in(table, "versions")
+    job = writer(retention_seconds=0)
+    for _ in range(3):
+        job.accumulate(counts(a=1))
+    job.compact()
+    assert set(names_in(table, "parts")) == {*earlier_parts, Path(*job.folders_in_use()).name}
+    assert names_in(table, "versions")[:-1] == earlier_versions
+    assert as_dict(writer().read()) == {"a": 4}
+
+
+def test_superseded_parts_stay_for_their_readers(table, counts):
+    for _ in range(2):
+        table.accumulate(counts(a=1))
+    snapshot = table.read()
+    table.compact()
+    assert as_dict(snapshot) == {"a": 2}
+
+
+def test_an_overtaken_write_takes_effect_after_the_others(writer, counts, monkeypatch):
+    batch, stream = writer(), writer()
+    overtake(monkeypatch, batch, *[lambda: stream.accumulate(counts(a=1, b=1))] * 2)
+    batch.upsert(counts(a=10))
+    stream.accumulate(counts(a=1))
+    assert sorted_rows(stream.read_with_versions()) == [("a", 11, 4), ("b", 2, 2)]
+    stream.compact()
+    assert as_dict(batch.read()) == {"a": 11, "b": 2}
+
+
+def test_a_step_that_overtakes_itself_counts_once(writer, counts, monkeypatch):
+    stalled = writer()
+    overtake(monkeypatch, stalled, lambda: writer().accumulate(counts(a=1), Step("x", 0)))
+    stalled.accumulate(counts(a=1), Step("x", 0))
+    assert as_dict(stalled.read()) == {"a": 1}
+
+
+def test_a_compaction_finishes_beside_writes_that_merge(writer, counts, monkeypatch):
+    compactor, stream = writer(), writer()
+    for _ in range(2):
+        stream.accumulate(counts(a=1))
+    before = stream.folders_in_use()
+    monkeypatch.setattr(keyed_table, "_PARTS_PER_MERGE", 3)
+    overtake(monkeypatch, compactor, *[lambda: stream.accumulate(counts(a=1))] * 3)
+    compactor.compact()
+    assert len(set(stream.folders_in_use()) - set(before)) == len(stream.folders_in_use()) == 2
+    assert as_dict(stream.read()) == {"a": 5}
+
+
+def test_racing_writers_lose_no_write(spark, writer, counts):
+    def add_thrice():
+        job = writer()
+        for _ in range(3):
+            job.accumulate(counts(a=1))
+
+    side_by_side(spark, *[add_thrice] * 4)
+    assert as_dict(writer().read()) == {"a": 12}
