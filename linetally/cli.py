@@ -92,7 +92,7 @@ def _publish(given: argparse.Namespace) -> Work:
 def _sql(given: argparse.Namespace) -> Work:
     def work(spark: SparkSession) -> None:
         _existing_store(spark, given.store).create_views()
-        spark.sql(given.statement).show(truncate=False)
+        _deliver(spark.sql(given.statement), given.output)
 
     return work
 
@@ -102,14 +102,17 @@ def _compact(given: argparse.Namespace) -> Work:
 
 
 def _query(given: argparse.Namespace) -> Work:
-    def work(spark: SparkSession) -> None:
-        result = all_queries()[given.name](spark, given.data_dir)
-        if given.output:
-            result.write.parquet(given.output)
-        else:
-            result.show()
+    return lambda spark: _deliver(all_queries()[given.name](spark, given.data_dir), given.output)
 
-    return work
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Write a whole result as Parquet, or print it, tab-separated and a partition at a time."""
+    if output:
+        result.write.parquet(output)
+        return
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
 
 
 def _await_end(query: StreamingQuery) -> None:
@@ -155,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     files = option("--files-path", required=True, type=_path, help="a file, a folder or a glob")
     store = option("--store", required=True, type=_path, help="the folder of the three tables")
     size = option("--top-size", type=int, default=DEFAULT_TOP_SIZE, help="default: %(default)s")
+    output = option("--output", type=_path, help="a new Parquet folder, in place of printing")
     topic = option("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__)
@@ -186,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--topic-folder", required=True, type=_path)
     publish.set_defaults(command=_publish)
 
-    sql = commands.add_parser("sql", parents=[store], help="ask a store in SQL")
+    sql = commands.add_parser("sql", parents=[store, output], help="ask a store in SQL")
     sql.add_argument("statement", help="a query of PhraseSize, WordSize and WordCount")
     sql.set_defaults(command=_sql)
 
@@ -196,12 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     queries = all_queries()
     query = commands.add_parser(
         "query",
+        parents=[output],
         help="run a ready-made query",
         epilog="\n".join(f"{n}\n    {q.__doc__.splitlines()[0]}" for n, q in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
     query.add_argument("--data-dir", required=True, type=_path, help="the folder of the tables")
-    query.add_argument("--output", type=_path, help="a new Parquet folder for the whole result")
     query.set_defaults(command=_query)
     return parser

@@ -118,6 +118,16 @@ def test_the_command_line_counts_files_and_answers_questions(spark, scripts, sto
     assert "lamp-light" in capsys.readouterr().out
 
 
+def test_sql_gives_its_whole_result(spark, store, store_path, tmp_path, capsys):
+    store.word_counts.upsert(spark.range(50).selectExpr("concat('w', id) AS word", "id AS count"))
+    command = ["sql", "--store", store_path, "SELECT * FROM WordCount ORDER BY count"]
+    assert main(command) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["word\tcount", *(f"w{n}\t{n}" for n in range(50))]
+    assert main([*command, "--output", str(tmp_path / "answer")]) == 0
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 50
+
+
 def test_the_command_line_publishes_and_streams(scripts, store, store_path, tmp_path):
     broker = ["--topic-folder", str(tmp_path / "topics")]
     for _ in range(2):
