@@ -1,72 +1,84 @@
 """Suggest a genre for a script from its words, by multinomial naive Bayes.
 
-The model is a table with one row per word, so it may be as large as the vocabulary.
+The model is a table of the words seen in each genre, so it takes any number of either.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_words
 from linetally.scaling.joins import lookup
 from linetally.sources.scratch import checkpointed, saved
 
-# The model has a column for each genre. More labels than this are not genres, and are refused.
-MOST_GENRES = 1000
-
 
 @dataclass(frozen=True)
 class GenreModel:
-    """For each of ``genres`` its log prior, and ``(word, weights)`` with its log likelihoods."""
+    """``genres`` has ``(genre, files, log_total)``, ``word_weights`` has ``(word, genre, weight)``.
+
+    A known word's log likelihood in a genre is its weight, or 0 if it has none, less ``log_total``.
+    """
 
-    genres: list[str]
-    log_priors: list[float]
+    genres: DataFrame
     word_weights: DataFrame
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """``(file_id, predicted_genre)`` from per-file word counts. Unknown words say nothing."""
-        costs = [
-            F.struct(
-                (-prior - F.zeroifnull(F.expr(f"sum(count * weights[{index}])"))).alias("cost"),
-                F.lit(genre).alias("genre"),
-            )
-            for index, (genre, prior) in enumerate(zip(self.genres, self.log_priors))
-        ]
-        best = F.array_min(F.array(*costs))["genre"] if costs else F.lit(None).cast("string")
+        # A weight of 1 under no genre makes the same sum count the file's known words.
+        counter = F.struct(F.lit(None).cast("string").alias("genre"), F.lit(1.0).alias("weight"))
+        by_word = self.word_weights.groupBy("word").agg(
+            F.array_append(F.collect_list(F.struct("genre", "weight")), counter).alias("weights")
+        )
+        sums = checkpointed(
+            lookup(counts, checkpointed(by_word), ["word"])
+            .select("file_id", "count", F.inline_outer("weights"))
+            .groupBy("file_id", "genre")
+            .agg(F.zeroifnull(F.sum(F.col("count") * F.col("weight"))).alias("evidence"))
+        )
+        files = sums.where("genre IS NULL").selectExpr("file_id", "evidence AS known_words")
+        supported = lookup(sums.dropna(), self.genres, ["genre"]).join(files, "file_id")
+        unsupported = files.withColumn("defaults", self._defaults()).select(
+            *files.columns, F.lit(0.0).alias("evidence"), F.inline_outer("defaults")
+        )
+        cost = F.expr("round(known_words * log_total - evidence - ln(files), 9)")
         return (
-            lookup(counts, self.word_weights, ["word"])
+            supported.unionByName(unsupported)
             .groupBy("file_id")
-            .agg(best.alias("predicted_genre"))
+            .agg(F.min(F.struct(cost, "genre"))["genre"].alias("predicted_genre"))
         )
 
+    def _defaults(self) -> Column:
+        """The genres that can win without any of a file's words: one for each number of files.
+
+        With ``n`` training files, there are fewer than ``sqrt(2 * n)`` different such numbers.
+        """
+        leanest = F.min(F.struct("log_total", "genre", "files")).alias("leanest")
+        return self.genres.groupBy("files").agg(leanest).agg(F.collect_list("leanest")).scalar()
+
 
 def train(counts: DataFrame, labels: DataFrame, min_files: int = 3) -> GenreModel:
     """Learn from per-file word counts and the ``(file_id, genre)`` of the training files.
 
     Only words that stand in at least ``min_files`` training files are used, with add-one smoothing.
     """
-    labelled = lookup(counts, labels, ["file_id"], how="inner")
-    sizes = labelled.groupBy("genre").agg(F.count_distinct("file_id")).head(MOST_GENRES + 1)
-    if len(sizes) > MOST_GENRES:
-        raise ValueError(f"the training files have more than {MOST_GENRES} different genres")
-    files = dict(sorted(sizes))
-
-    per_genre = [F.sum(F.when(F.col("genre") == g, F.col("count")).otherwise(0)) + 1 for g in files]
-    smoothed = checkpointed(
-        labelled.groupBy("word")
-        .agg(F.count("*").alias("files"), F.array(*per_genre).alias("counts"))
-        .where(F.col("files") >= min_files)
+    seen = checkpointed(
+        lookup(counts, labels, ["file_id"], how="inner")
+        .groupBy("word", "genre")
+        .agg(F.sum("count").alias("count"), F.count("*").alias("files"))
     )
-    columns = [F.col("counts")[index] for index in range(len(files))]
-    totals = smoothed.agg(F.array(*map(F.sum, columns))).first()[0]
-    weights = [F.ln(column / F.lit(total)) for column, total in zip(columns, totals)]
-    return GenreModel(
-        genres=list(files),
-        log_priors=[math.log(count / sum(files.values())) for count in files.values()],
-        word_weights=smoothed.select("word", F.array(*weights).alias("weights")),
+    known = seen.groupBy("word").agg(F.sum("files").alias("files"))
+    known = known.where(F.col("files") >= min_files).select("word")
+    seen = seen.drop("files").join(known, "word", "semi")
+    files = labels.join(counts.select("file_id").distinct(), "file_id", "semi")
+    smoothed_total = F.zeroifnull(F.sum("count")) + max(known.count(), 1)
+    genres = (
+        files.unionByName(seen, allowMissingColumns=True)
+        .groupBy("genre")
+        .agg(F.count("file_id").alias("files"), F.ln(smoothed_total).alias("log_total"))
     )
+    word_weights = seen.selectExpr("word", "genre", "ln(count + 1) AS weight")
+    return GenreModel(checkpointed(genres), word_weights)
 
 
 def classify_files(phrases: DataFrame, files: DataFrame, hold_out_every: int = 5) -> DataFrame:

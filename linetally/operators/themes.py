@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,21 +31,24 @@ def learn_themes(
     stop_words: DataFrame,
     themes: int = 6,
     top_size: int = 10,
-    vocabulary_size: int = 4096,
+    buckets: int = 1 << 18,
     iterations: int = 15,
     seed: int = 0,
 ) -> Themes:
     """Learn themes from per-file word counts with online variational Bayes.
 
-    The model knows the ``vocabulary_size`` words that stand in the most files, less the stop words.
-    That fixes its size, and that of the largest file's vector, whatever the corpus. Every file gets
-    a mix; it is even if the model knows none of the file's words.
+    Every word but the stop words takes part. Words are hashed into ``buckets`` features, which
+    bounds the model and the largest file's vector whatever the corpus. Every file gets a mix; it is
+    even if the file has only stop words.
     """
-    counts = saved(counts)
-    spread = counts.groupBy("word").count().join(stop_words, "word", "anti")
-    widest = top_rows(spread, vocabulary_size, [F.desc("count"), "word"])
-    vocabulary = checkpointed(widest.selectExpr("word", "place - 1 AS feature"))
-    width = vocabulary.count()
+    bucket = F.when(F.isnull("is_stop"), F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    marked = lookup(counts, stop_words.withColumn("is_stop", F.lit(True)), ["word"])
+    counts = saved(marked.select("file_id", "word", "count", bucket.alias("bucket")))
+    # Only the buckets in use become features; at most ``buckets`` are numbered and broadcast.
+    number = F.row_number().over(Window.orderBy("bucket")) - 1
+    in_use = counts.select("bucket").dropna().distinct()
+    features = checkpointed(in_use.withColumn("feature", number))
+    width = features.count()
     if width == 0:
         empty = counts.sparkSession.createDataFrame
         return Themes(
@@ -52,16 +56,41 @@ def learn_themes(
             empty([], "file_id bigint, theme int, weight double"),
         )
 
-    vectors = checkpointed(_vectors(lookup(counts, vocabulary, ["word"]), width))
+    counts = counts.join(F.broadcast(features), "bucket", "left").drop("bucket")
+    vectors = checkpointed(_vectors(counts, width))
     # Every iteration sees every file, so even the first ones need not be damped.
     lda = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
     model = lda.fit(vectors)
 
-    weights = model.describeTopics(width).selectExpr(
-        "topic + 1 AS theme", "inline(arrays_zip(termIndices, termWeights)) AS (feature, weight)"
+    mixes = checkpointed(_mixes(model.transform(vectors), themes))
+    top_words = _telling_words(_word_weights(counts, mixes, model), top_size)
+    by_theme = mixes.select("file_id", F.posexplode("mix").alias("topic", "weight"))
+    return Themes(top_words, by_theme.selectExpr("file_id", "topic + 1 AS theme", "weight"))
+
+
+def _word_weights(counts: DataFrame, mixes: DataFrame, model: LDAModel) -> DataFrame:
+    """``(theme, word, weight)`` for the real words behind the model's features.
+
+    Each occurrence is shared among the themes as its file and its feature suggest, so two words of
+    one bucket still part ways if they stand in different files.
+    """
+    topics = model.topicsMatrix().toArray()
+    width, themes = topics.shape
+    rates = pa.table({"feature": range(width), "rates": list(topics / topics.sum(axis=0))})
+    profiles = counts.sparkSession.createDataFrame(rates)
+    affinities = [F.col("mix")[topic] * F.col("rates")[topic] for topic in range(themes)]
+    shares = [F.sum(F.col("count") * affinity / sum(affinities)) for affinity in affinities]
+    uses = checkpointed(
+        lookup(counts, mixes, ["file_id"])
+        .join(F.broadcast(profiles), "feature")
+        .groupBy("word")
+        .agg(F.array(*shares).alias("shares"))
+        .select("word", F.posexplode("shares").alias("topic", "share"))
+        # The model's own prior keeps every weight above zero.
+        .selectExpr("topic + 1 AS theme", "word", f"share + 1 / {themes} AS uses")
     )
-    top_words = _telling_words(weights.join(vocabulary, "feature"), top_size)
-    return Themes(top_words, _mixes(model.transform(vectors), themes))
+    totals = F.broadcast(uses.groupBy("theme").agg(F.sum("uses").alias("total")))
+    return uses.join(totals, "theme").selectExpr("theme", "word", "uses / total AS weight")
 
 
 def _vectors(counts: DataFrame, width: int) -> DataFrame:
@@ -100,8 +129,5 @@ def _telling_words(weights: DataFrame, size: int) -> DataFrame:
 def _mixes(inferred: DataFrame, themes: int) -> DataFrame:
     even = F.array_repeat(F.lit(1 / themes), themes)
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
-    return (
-        inferred.select("file_id", vector_to_array("topicDistribution").alias("mix"))
-        .select("file_id", F.posexplode(mix).alias("topic", "weight"))
-        .selectExpr("file_id", "topic + 1 AS theme", "weight")
-    )
+    mixes = inferred.select("file_id", vector_to_array("topicDistribution").alias("mix"))
+    return mixes.withColumn("mix", mix)

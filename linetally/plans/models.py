@@ -16,12 +16,16 @@ _log = logging.getLogger(__name__)
 
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a genre for every catalogued script, and log the accuracy on held-out scripts."""
+    """Suggest a genre for every catalogued script, and report the accuracy on held-out scripts.
+
+    The accuracy is logged, and is ``test_accuracy`` in the metadata of ``predicted_genre``.
+    """
     classified = checkpointed(
         classify_files(corpus_phrases(spark, data_dir), load(spark, data_dir, "corpus_files"))
     )
-    _log.info("genre accuracy on the test files: %s", held_out_accuracy(classified))
-    return classified
+    accuracy = held_out_accuracy(classified)
+    _log.info("genre accuracy on the test files: %s", accuracy)
+    return classified.withMetadata("predicted_genre", {"test_accuracy": accuracy})
 
 
 def file_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,13 @@ def assert_classifies_like_naive_bayes(spark, data_dir):
     assert as_dict(classified.where("subset = 'train'").select("file_id", "genre")) == training
 
 
-def test_genres_of_held_out_scripts_are_mostly_right(spark, data_root):
-    assert held_out_accuracy(models.genre_classifier(spark, str(data_root / "sf0.1"))) > 0.6
+def test_held_out_scripts_are_mostly_right_and_that_is_reported(spark, data_root, caplog):
+    with caplog.at_level("INFO", "linetally"):
+        classified = models.genre_classifier(spark, str(data_root / "sf0.1"))
+    accuracy = held_out_accuracy(classified)
+    assert accuracy > 0.6
+    assert classified.schema["predicted_genre"].metadata == {"test_accuracy": accuracy}
+    assert f"accuracy on the test files: {accuracy}" in caplog.text
 
 
 def test_sample_scripts_with_a_broadcast_model(spark, data_root):
@@ -75,6 +80,24 @@ def test_nothing_is_predicted_without_training_files(spark):
     assert sorted_rows(classified) == [(5, "test", "held", None)]
 
 
+def test_a_thousand_and_one_genres(spark):
+    genres = {file: f"genre{file % 1001}" for file in range(5 * 1001)}
+    phrases = phrase_frame(spark, [(file, 1, f"{genre} " * 3) for file, genre in genres.items()])
+    classified = classify_files(phrases, frame(spark, genres.items(), GENRES))
+    assert as_dict(classified.select("file_id", "predicted_genre")) == genres
+
+
+def test_a_theme_of_rare_words_is_recovered_from_a_large_vocabulary(spark):
+    chance = random.Random(5)
+    common, rare = ([f"{stem}{n}" for n in range(k)] for stem, k in [("town", 5000), ("sea", 40)])
+    lines = [(n, 1, " ".join(chance.sample(common, 4000))) for n in range(12)]
+    lines += [(n, 1, " ".join(chance.choices(rare, k=2000))) for n in (20, 21)]
+    counts = count_words(phrase_frame(spark, lines), "file_id")
+    themes = learn_themes(counts, word_frame(spark, []), themes=2, top_size=40, buckets=4096)
+    theme = themes.mixes.where("file_id = 20 AND weight > 0.9").first().theme
+    assert {row.word for row in themes.top_words.where(f"theme = {theme}").collect()} == set(rare)
+
+
 def test_planted_themes_are_recovered(spark):
     chance = random.Random(5)
     planted = [[f"{stem}{n}" for n in range(12)] for stem in ("sea", "war")]
