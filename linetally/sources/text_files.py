@@ -6,7 +6,6 @@ dropped. Files whose name starts with ``_`` or ``.`` are hidden and never read.
 
 import re
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from linetally.functions.text import split_lines, utf8_text, without_byte_order_
 from linetally.sources.scratch import saved
 
 HIDDEN_NAME = "^[_.]"
+_HIDDEN_PATH = "/[_.][^/]*$"
 # The endings by which Spark's text reader takes a file for compressed.
 COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 SMALL_FILE_BYTES = 4 * 1024 * 1024
@@ -36,11 +36,14 @@ class TextFiles:
 
     def count(self) -> int:
         """How many files there are, zero-byte ones included. No file is opened."""
-        return len(self._listing())
+        return self._listing().size()
 
     def paths(self) -> DataFrame:
         """One ``path`` row per file, zero-byte ones included."""
-        return self.spark.createDataFrame(pa.table({"path": pa.array(self._listing(), "string")}))
+        strings = getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+        uris = self.spark._jsparkSession.createDataset(self._listing(), strings).toDF()
+        path = F.regexp_replace("value", "^([^:]+):///", "$1:/")
+        return DataFrame(uris, self.spark).select(path.alias("path"))
 
     def lines(self) -> DataFrame:
         """``(path, line)``."""
@@ -70,15 +73,15 @@ class TextFiles:
             return None
         return self._scan("text").where(~_is_small())
 
-    def _listing(self) -> list[str]:
-        # A scan yields nothing for a zero-byte file; only Spark's listing knows about it. The names
-        # are fetched as one string, because DataFrame.inputFiles asks the JVM for each in turn.
-        strings = getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils")
-        return [
-            uri.replace(":///", ":/", 1)
-            for uri in strings.join("\n", self._files._jdf.inputFiles()).split("\n")
-            if uri and not re.match(HIDDEN_NAME, uri.rpartition("/")[2])
-        ]
+    def _listing(self):
+        """Spark's own list of the files, which alone has the empty ones. It stays in the JVM."""
+        jvm = self.spark._jvm
+        listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
+            self._files._jdf.inputFiles()
+        )
+        uris = jvm.java.util.ArrayList(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+        uris.removeIf(jvm.java.util.regex.Pattern.compile(_HIDDEN_PATH).asPredicate())
+        return uris
 
 
 def watch_folder(
