@@ -6,7 +6,7 @@ from linetally.scaling.joins import lookup
 
 
 def with_file_columns(lines: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
-    """Lines or phrases with all the columns of ``files``. A huge file's rows are not shuffled."""
+    """Lines or phrases with all the columns of ``files``. A huge file stays spread out."""
     return lookup(lines, files, ["file_id"], how)
 
 

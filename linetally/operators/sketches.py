@@ -56,8 +56,13 @@ def estimate_vocabulary(phrases: DataFrame, group: str) -> DataFrame:
     )
 
 
+def count_sizes(phrases: DataFrame, group: str) -> DataFrame:
+    """``(group, size, count)``: how many phrases each group has of each size."""
+    return phrases.groupBy(group, utf16_length("phrase").alias("size")).count()
+
+
 def size_quantiles(
-    phrases: DataFrame, group: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+    size_counts: DataFrame, group: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """``(group, pct, size, processed_lines)``: the least size that ``pct`` percent do not exceed.
 
@@ -66,8 +71,8 @@ def size_quantiles(
     """
     whole_group = Window.partitionBy(group)
     return (
-        phrases.groupBy(group, utf16_length("phrase").alias("size"))
-        .count()
+        size_counts.groupBy(group, "size")
+        .agg(F.sum("count").alias("count"))
         .withColumn("so_far", F.sum("count").over(whole_group.orderBy("size")))
         .withColumn("phrases", F.sum("count").over(whole_group))
         .withColumn("pct", F.explode(F.lit(list(percents))))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import sketches, vocabulary
+from linetally.operators.catalogue import with_genre
 from linetally.operators.counting import count_words, to_words
 from linetally.operators.spelling import group_variants
 from linetally.plans import sql
@@ -123,4 +124,6 @@ APPROX_PHRASE_SIZE_QUANTILES_SQL = f"""
 
 def approx_phrase_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme phrase lengths in each genre."""
-    return sketches.size_quantiles(genre_phrases(spark, data_dir), "genre")
+    sizes = sketches.count_sizes(corpus_phrases(spark, data_dir), "file_id")
+    files = load(spark, data_dir, "corpus_files")
+    return sketches.size_quantiles(with_genre(sizes, files), "genre")

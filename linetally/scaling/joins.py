@@ -19,14 +19,19 @@ from linetally.sources.scratch import checkpointed
 BROADCAST_SETTING = "spark.linetally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A hot key is cut into portions of which an average task holds this many.
+# What a row takes in a join's hash table besides its values.
+_BYTES_PER_ROW = 64
+
+# A key is hot if it has more than a portion of the rows. Many salts for each portion even out the
+# chance by which they fall to the tasks.
 _PORTIONS_PER_TASK = 4
+_SALTS_PER_PORTION = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, which takes a job. Spark's own estimate is a guess after most steps."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(map(_bytes_in_memory, table.schema), F.lit(8).cast("bigint"))
+    row_bytes = sum(map(_bytes_in_memory, table.schema), F.lit(_BYTES_PER_ROW).cast("bigint"))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -89,7 +94,7 @@ def _hot_keys(totals: DataFrame, keys: list[str], uses: str) -> DataFrame:
     return (
         totals.where(F.col(uses) > portion)
         .groupBy(_key_hash(keys).alias("_hot_key"))
-        .agg(F.ceil(F.max(uses) / portion).alias("_salts"))
+        .agg(F.ceil(_SALTS_PER_PORTION * (F.max(uses) / portion)).alias("_salts"))
     )
 
 

@@ -1,8 +1,13 @@
 """The properties of physical plans on which the queries' cost at scale depends."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from linetally.operators.catalogue import with_genre
 from linetally.plans import all_queries
+from linetally.settings import default_settings
 from tests.support.frames import plan_of
 
 
@@ -48,3 +53,33 @@ def test_top_lists_are_cut_short_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("top_longest_phrases")
     assert "row_number(), 5, Partial" in plan("top_words_per_file")
     assert "dense_rank(amount" in plan("top_lists_per_language")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "genre_year_stats",
+        "top_words_without_stop_words",
+        "rank_frequency_fit",
+        "vocabulary_growth",
+        "approx_vocabulary_size",
+        "approx_phrase_size_quantiles",
+    ],
+)
+def test_a_large_catalogue_is_joined_in_one_scan_of_the_text(plan, tiny_broadcasts, name):
+    text = plan(name)
+    assert "SortMergeJoin" in text
+    assert len(re.findall(r"ReadSchema: struct<.*\bline:string", text)) == 1
+
+
+def test_phrases_are_reduced_to_sizes_before_they_are_shuffled(plan, tiny_broadcasts):
+    above_scan = plan("approx_phrase_size_quantiles").partition("line:string")[0]
+    assert "partial_count" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_huge_file_of_equal_lines_stays_spread_over_the_tasks(spark, tiny_broadcasts):
+    lines = spark.range(0, 30_000, 1, 60).selectExpr("IF(id % 9 > 0, 1, id) file_id", "'a' line")
+    files = spark.range(100).selectExpr("id AS file_id", "'comedy' AS genre")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = with_genre(lines, files).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 15_000
