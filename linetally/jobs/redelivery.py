@@ -1,14 +1,22 @@
 """Word counts that stay right when a file is delivered again under the same name."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.counting import add_to_history, to_phrases, to_words
+from linetally.scaling.joins import lookup
 from linetally.sources.inbox import inbox_lines, visible_files
 from linetally.sources.keyed_table import KeyedTable, Step
+from linetally.sources.scratch import cached
 from linetally.sources.store import COUNT_SCHEMA
 
 _WRITER = "held-files"
+_HELD_SCHEMA = (
+    "file_name string, modified_at timestamp, file_id bigint, folder string, "
+    "replaced_id bigint, replaced_folder string"
+)
 
 
 class CurrentVersionCounts:
@@ -20,14 +28,16 @@ class CurrentVersionCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        versions = "file_name string, modified_at timestamp, file_id bigint, replaced_id bigint"
-        self.held = KeyedTable(spark, f"{path}/held_files", versions, ["file_name"])
+        self.held = KeyedTable(
+            spark, f"{path}/held_files", _HELD_SCHEMA, ["file_name"], retention_seconds=math.inf
+        )
         self.counts = KeyedTable(spark, f"{path}/word_counts", COUNT_SCHEMA, ["word"])
 
     def apply(self, inbox: DataFrame, folder: str) -> None:
         """Take in one delivery. The inbox must still hold the versions that it replaces.
 
-        Only the files that are added or replaced are split into words.
+        Only the deliveries that hold an added or replaced file are read, once, and only those
+        files are split into words.
         """
         self._hold_newest(visible_files(inbox).where(F.col("folder") == folder))
         counted = self.counts.last_step(_WRITER) or 0
@@ -35,28 +45,40 @@ class CurrentVersionCounts:
             self._recount(inbox, update)
 
     def _hold_newest(self, delivered: DataFrame) -> None:
-        version = F.struct("modified_at", "file_id")
+        version = F.struct("modified_at", "file_id", "folder")
         held = self.held.read().select("file_name", version.alias("held"))
         self.held.upsert(
             delivered.groupBy("file_name")
             .agg(F.max(version).alias("offered"))
             .join(held, "file_name", "left")
             .where("held IS NULL OR offered > held")
-            .selectExpr("file_name", "offered.*", "held.file_id AS replaced_id")
+            .selectExpr(
+                "file_name", "offered.*", "held.file_id replaced_id", "held.folder replaced_folder"
+            )
         )
 
     def _recount(self, inbox: DataFrame, update: int) -> None:
+        with cached(self.changed_files(inbox, update)) as files:
+            changes = (
+                to_words(to_phrases(inbox_lines(files)))
+                .groupBy("word")
+                .agg(F.sum("sign").alias("count"))
+                .where("count != 0")
+            )
+            self.counts.upsert(
+                add_to_history(changes, self.counts.read()),
+                Step(_WRITER, update),
+                delete_when=F.col("count") == 0,
+            )
+
+    def changed_files(self, inbox: DataFrame, update: int) -> DataFrame:
+        """The files that an update of ``held`` added, with ``sign`` 1, or replaced, with -1."""
         signs = self.held.written_in(update).selectExpr(
-            "stack(2, file_id, 1, replaced_id, -1) AS (file_id, sign)"
-        )
-        changes = (
-            to_words(to_phrases(inbox_lines(inbox.join(signs, "file_id"))))
-            .groupBy("word")
-            .agg(F.sum("sign").alias("count"))
-            .where("count != 0")
-        )
-        self.counts.upsert(
-            add_to_history(changes, self.counts.read()),
-            Step(_WRITER, update),
-            delete_when=F.col("count") == 0,
+            "stack(2, folder, file_id, 1, replaced_folder, replaced_id, -1) (folder, file_id, sign)"
         )
+        folders, low, high = signs.agg(
+            F.collect_set("folder"), F.min("file_id"), F.max("file_id")
+        ).first()
+        nearby = inbox.where(F.col("folder").isin(folders) & F.col("file_id").between(low, high))
+        files = nearby.select("file_id", "file_name", "body")
+        return lookup(files, signs.select("file_id", "sign").dropna(), ["file_id"], "inner")

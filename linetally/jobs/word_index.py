@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linetally.operators.counting import to_words
 from linetally.scaling.joins import lookup
 from linetally.settings import AGGREGATE_SORTED_INPUT, default_settings
-from linetally.sources.scratch import checkpointed
+from linetally.sources.scratch import checkpointed, saved
 
 _SCHEMA = "word string, file_id bigint, block bigint, count bigint, line_nos array<bigint>"
 _ROW_KEY = ["word", "file_id", "block"]
@@ -28,21 +28,20 @@ class WordIndex:
     def build(cls, phrases: DataFrame, path: str) -> "WordIndex":
         """Index the non-empty words of a corpus's phrases in a new folder.
 
-        One shuffle both groups and sorts. Its ranges divide a very common word among many tasks.
+        Whole lines are shuffled to their block, where they are split once and their words grouped.
+        Those rows are then sorted by word, in ranges that divide a common word among many tasks.
         """
         spark = phrases.sparkSession
+        blocks = phrases.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
         line_nos = F.sort_array(F.array_distinct(F.collect_list("line_no")))
         with default_settings(spark, AGGREGATE_SORTED_INPUT):
-            (
-                to_words(phrases, keep_empty=False)
-                .withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-                .repartitionByRange(*_ROW_KEY)
+            rows = saved(
+                to_words(blocks.repartition("file_id", "block"), keep_empty=False)
                 .sortWithinPartitions(*_ROW_KEY)
                 .groupBy(*_ROW_KEY)
                 .agg(F.count("*").alias("count"), line_nos.alias("line_nos"))
-                .sortWithinPartitions(*_ROW_KEY)
-                .write.parquet(path)
             )
+        rows.orderBy(*_ROW_KEY).write.parquet(path)
         return cls(spark, path)
 
     def entries(self) -> DataFrame:
