@@ -44,14 +44,19 @@ def _with_failing_counts(store: Store) -> Store:
 
 
 @contextmanager
-def _surviving_the_outage() -> Iterator[None]:
+def _surviving_the_outage(store: Store) -> Iterator[Store]:
+    """Lend the store with a count table that fails. To write without failing is an error."""
+    writes_before = store.word_sizes.version()
     try:
-        yield
+        yield _with_failing_counts(store)
     except PlannedOutage:
         pass
     except StreamingQueryException as failure:
         if PlannedOutage.__name__ not in str(failure):
             raise
+    else:
+        if store.word_sizes.version() > writes_before:
+            raise RuntimeError("the drill proves nothing: its run wrote rows and did not fail")
 
 
 BATCH_JOB_OVER_STORED_TABLES_SQL = f"""
@@ -65,8 +70,8 @@ def batch_job_over_stored_tables(spark: SparkSession, data_dir: str) -> DataFram
     """Run the batch job on top of the stored history, stop it halfway and run it again."""
     store = store_with_history(spark, data_dir)
     arguments = BatchArguments(unpacked_inbox(spark, data_dir), pattern="*")
-    with _surviving_the_outage():
-        run_batch(spark, arguments, _with_failing_counts(store))
+    with _surviving_the_outage(store) as failing:
+        run_batch(spark, arguments, failing)
     run_batch(spark, arguments, store)
     return store.contents()
 
@@ -92,7 +97,7 @@ def stream_job_restart(spark: SparkSession, data_dir: str, stop_time: str = STOP
     counts_at_stop = store.word_counts.read()
 
     replay.release(1)
-    with _surviving_the_outage():
-        catch_up(_with_failing_counts(store))
+    with _surviving_the_outage(store) as failing:
+        catch_up(failing)
     catch_up(store)
     return with_earlier_count(store.words(), counts_at_stop, "count_at_stop")

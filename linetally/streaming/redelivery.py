@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.counting import count_words, to_phrases
 from linetally.sources.keyed_table import KeyedTable, Step
+from linetally.sources.scratch import cached
 from linetally.sources.store import COUNT_SCHEMA
 from linetally.sources.topics import record_lines
 from linetally.streaming.micro_batches import StreamOptions, for_each_batch
@@ -36,19 +37,21 @@ class OncePerRecordCounts:
         return for_each_batch(lines, options, self._add_unseen)
 
     def _add_unseen(self, lines: DataFrame, step: Step) -> None:
-        unseen = (
-            lines.distinct()
-            .join(self._masks_near(lines), _BLOCK_KEY, "left")
-            .where("(zeroifnull(mask) & bit) = 0")
-        )
-        # Offsets are marked last, so a batch that is repeated finds the same records unseen.
-        self.counts.accumulate(count_words(to_phrases(unseen)), step)
-        self.seen.accumulate(lines.groupBy(*_BLOCK_KEY).agg(F.bit_or("bit").alias("mask")), step)
+        arrived = lines.groupBy(*_BLOCK_KEY).agg(F.bit_or("bit").alias("mask"))
+        with cached(lines), cached(arrived):
+            unseen = (
+                lines.distinct()
+                .join(self.masks_of(arrived), _BLOCK_KEY, "left")
+                .where("(zeroifnull(mask) & bit) = 0")
+            )
+            # Offsets are marked last, so a batch that is repeated finds the same records unseen.
+            self.counts.accumulate(count_words(to_phrases(unseen)), step)
+            self.seen.accumulate(arrived, step)
 
-    def _masks_near(self, lines: DataFrame) -> DataFrame:
-        """The masks within a few ranges that cover the batch. The scan skips the older ones."""
+    def masks_of(self, blocks: DataFrame) -> DataFrame:
+        """The masks of some blocks. The scan skips by a few ranges, and no other mask is folded."""
         ranges = (
-            lines.groupBy("msg_partition")
+            blocks.groupBy("msg_partition")
             .agg(F.min("block").alias("low"), F.max("block").alias("high"))
             .withColumn("range", F.ntile(_MOST_RANGES).over(Window.orderBy("msg_partition")))
             .groupBy("range")
@@ -58,4 +61,4 @@ class OncePerRecordCounts:
             f"msg_partition BETWEEN {first} AND {last} AND block BETWEEN {low} AND {high}"
             for _, first, last, low, high in ranges.collect()
         ]
-        return self.seen.read().where(" OR ".join(conditions) or "false")
+        return self.seen.read_keys(blocks).where(" OR ".join(conditions) or "false")

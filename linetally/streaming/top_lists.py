@@ -19,6 +19,7 @@ from linetally.operators.top_lists import (
 )
 from linetally.scaling.ordering import check_top_size
 from linetally.sources.keyed_table import KeyedTable, Step
+from linetally.sources.scratch import cached
 from linetally.sources.topics import record_lines
 from linetally.streaming.micro_batches import StreamOptions, for_each_batch, for_each_change
 
@@ -54,18 +55,23 @@ class HourlyTopLists:
 
 
 class BatchTopLists:
-    """``lists`` holds the top lists of each micro-batch on its own, under its ``batch_id``."""
+    """``lists`` holds the top lists of each micro-batch on its own.
+
+    They are filed under ``stream_id`` and ``batch_id``, as a new checkpoint counts from 0 again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DEFAULT_TOP_SIZE):
         check_top_size(size)
         self.size = size
-        schema, key = f"batch_id bigint, {_LIST_SCHEMA}", ["batch_id", *_LIST_KEY]
+        schema = f"stream_id string, batch_id bigint, {_LIST_SCHEMA}"
+        key = ["stream_id", "batch_id", *_LIST_KEY]
         self.lists = KeyedTable(spark, f"{path}/batch_top_lists", schema, key)
 
     def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
         def publish(phrases: DataFrame, step: Step) -> None:
-            lists = top_lists(phrases, self.size).withColumn("batch_id", F.lit(step.number))
-            self.lists.insert(lists, step)
+            batch = {"stream_id": F.lit(step.writer), "batch_id": F.lit(step.number)}
+            with cached(phrases):
+                self.lists.insert(top_lists(phrases, self.size).withColumns(batch), step)
 
         return for_each_batch(to_phrases(record_lines(records)).select("phrase"), options, publish)
 

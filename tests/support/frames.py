@@ -50,3 +50,9 @@ def tables_in(store: Store) -> tuple[dict, dict, dict]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stats_of(rows: DataFrame) -> str:
+    """The plan of rows that have been collected, with the measured size of each stage."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally import Store, StreamOptions, start_text_job
 from linetally.cli import main
+from linetally.plans import drills
 from linetally.sources.store import COUNT_SCHEMA
 from linetally.sources.tables import load
 from linetally.streaming.replay import Replay, in_offset_order
@@ -103,3 +104,23 @@ def test_a_replay_delivers_every_row_and_each_partition_in_order(spark, untidy_t
         assert len(offsets) == archive.where(archive["msg_offset"] <= max(offsets)).count()
         sizes.append(len(offsets))
     assert len(sizes) == 3 and sizes[-1] == archive.count()
+
+
+def test_a_batch_without_phrases_writes_nothing(topic, store, job):
+    topic.send_lines(["<only markup>", "", None])
+    topic.catch_up(job)
+    assert [table.version() for table in vars(store).values()] == [0, 0, 0]
+
+
+def test_a_batch_reads_its_source_once(topic, store):
+    topic.send_lines(["a b", "c", "a b"])
+    query = start_text_job(topic.broker, store, topic.options)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+@pytest.mark.parametrize("drill", [drills.batch_job_over_stored_tables, drills.stream_job_restart])
+def test_a_drill_fails_if_its_outage_does_not_come(spark, untidy_tables, monkeypatch, drill):
+    monkeypatch.setattr(drills, "_with_failing_counts", lambda store: store)
+    with pytest.raises(RuntimeError, match="proves nothing"):
+        drill(spark, untidy_tables)

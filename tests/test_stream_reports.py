@@ -1,10 +1,13 @@
 """The other streaming jobs. Each is stopped between batches and crashes in one of them."""
 
 import os
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from linetally.plans.stream_reports import stream_per_batch_top_lists
 from linetally.sources.text_files import watch_folder
 from linetally.streaming import redelivery
 from linetally.streaming.changelog import ChangelogCounts
@@ -15,7 +18,8 @@ from linetally.streaming.sessions import SenderSessions
 from linetally.streaming.top_lists import BatchTopLists, HourlyTopLists, RunningTopLists
 from linetally.streaming.watching import NewWords, WatchWordWindows
 from tests.support import model
-from tests.support.frames import as_dict, sorted_rows, word_frame
+from tests.support.frames import as_dict, frame, sorted_rows, stats_of, word_frame
+from tests.support.tables import write_tables
 from tests.support.topic import minute_of, record
 
 
@@ -50,7 +54,56 @@ def test_each_batch_gets_lists_of_its_own(spark, topic, path):
         topic.send_lines(lines)
         topic.crash_and_catch_up(job.start, job.lists)
         expected += [(batch_id, *row) for row in model.top_lists_of(lines, 2)]
-    assert sorted_rows(job.lists.read()) == expected
+    assert sorted_rows(job.lists.read().drop("stream_id")) == expected
+
+
+def test_batch_lists_keep_their_keys_apart_after_a_new_checkpoint(spark, topic, path):
+    job = BatchTopLists(spark, path, size=1)
+    topic.send_lines(["a"])
+    for name in ("first", "second"):
+        topic.options = replace(topic.options, checkpoint=f"{path}/{name}")
+        topic.catch_up(job.start)
+    keys = sorted_rows(job.lists.read().select(*job.lists.keys))
+    assert len(keys) == len(set(keys)) == 6
+
+
+def test_a_live_replay_gives_each_instalment_its_lists(spark, tmp_path):
+    instalments = [["a a b", "a long phrase"], ["b c c", "<x>"], ["last", "last words"]]
+    lines = [line for instalment in instalments for line in instalment]
+    folder = write_tables(tmp_path, {"topic_records": [record(*sent) for sent in enumerate(lines)]})
+    lists = stream_per_batch_top_lists(spark, folder).drop("stream_id")
+    assert sorted_rows(lists) == [
+        (batch_id, *row)
+        for batch_id, instalment in enumerate(instalments)
+        for row in model.top_lists_of(instalment, 5)
+    ]
+
+
+def test_the_counting_job_may_crash_after_it_has_published(spark, topic, path, monkeypatch):
+    job, publish = ChangelogCounts(spark, path), DataFrameWriter.parquet
+
+    def publish_and_die(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise OSError("made-up crash")
+
+    for lines in (["a b"], ["a"]):
+        topic.send_lines(lines)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(DataFrameWriter, "parquet", publish_and_die)
+            topic.catch_up(job.start_counting)
+        topic.catch_up(job.start_counting)
+    job.start_storing(replace(topic.options, checkpoint=f"{path}/storing")).awaitTermination()
+    assert as_dict(job.counts.read().drop("topic")) == {"a": 2, "b": 1}
+
+
+def test_an_old_redelivery_shuffles_only_the_masks_of_its_own_blocks(spark, path):
+    job = OncePerRecordCounts(spark, path)
+    for mask in (1, 2):
+        blocks = spark.range(5000).selectExpr("0 msg_partition", "id block", f"{mask} mask")
+        job.seen.accumulate(blocks)
+    masks = job.masks_of(frame(spark, [(0, 3), (0, 4999)], "msg_partition int, block bigint"))
+    assert sorted_rows(masks) == [(0, 3, 3), (0, 4999, 3)]
+    assert max(map(int, re.findall(r"ShuffleQueryStage.*rowCount=(\d+)\)", stats_of(masks)))) <= 4
 
 
 def test_the_two_changelog_jobs_resume_on_their_own(spark, topic, path):
