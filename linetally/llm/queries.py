@@ -47,7 +47,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and list what the salvage reader gets back."""
     folder = new_folder(spark, "warc")
     warc.write_archives(load(spark, data_dir, "pages"), folder)
-    return warc.page_index(warc.read_archives(spark, folder))
+    catalogue = warc.catalogue(warc.read_archives(spark, folder))
+    warc.write_quarantine_log(catalogue, f"{folder}/_quarantine")
+    return warc.page_index(catalogue)
 
 
 WARC_ROUND_TRIP_SQL = """
@@ -86,7 +88,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of 1,024."""
-    return piece_report(pack(load(spark, data_dir, "documents")))
+    return with_checksums(pack(load(spark, data_dir, "documents"))).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,7 @@ def toxicity_chain(documents: DataFrame, labels: DataFrame) -> Chain:
     return fit_chain(documents, categories, ["junk", "toxic"])
 
 
-def piece_report(pieces: DataFrame) -> DataFrame:
-    """The pieces with a checksum in place of their token ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id"
-    )
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their token ids."""
+    in_document = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*in_document, "sequence_id", "offset", "row_id", "ids")

@@ -72,6 +72,6 @@ def one_of_each_group(
         marked.where("grouped")
         .withColumn("who", identity("row.doc_id", text_hash(text_of("row.text"))))
         .dropDuplicates(["who"])
-        .join(dropped, "who", "anti")
+        .join(dropped.distinct(), "who", "anti")
     )
     return marked.where("NOT grouped").select("row").union(stayers.select("row")).select("row.*")

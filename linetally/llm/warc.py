@@ -6,6 +6,7 @@ and a task that is lost and run again leaves no half-written archive.
 
 import gzip
 import hashlib
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -36,6 +37,8 @@ _ENTRIES = (
 )
 _BATCH_BYTES = 8 << 20
 
+_log = logging.getLogger(__name__)
+
 
 def write_archives(
     pages: DataFrame,
@@ -101,30 +104,40 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return archives.select("path", "content").mapInArrow(read, schema)
 
 
-def quarantine_log(entries: DataFrame) -> DataFrame:
-    """The byte ranges that :func:`read_archives` could not use, and why."""
-    return entries.where("damage IS NOT NULL").select("path", "offset", "length", "damage")
-
-
-def page_index(entries: DataFrame) -> DataFrame:
-    """One row per response or revisit, each with the size and SHA-1 of the full payload.
-
-    Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and, for a revisit,
-    the response's page in ``refers_to``. If that response was lost, its three values are null.
-    """
-    records = saved(
-        entries.where("fields['warc-type'] IN ('response', 'revisit')").selectExpr(
+def catalogue(entries: DataFrame) -> DataFrame:
+    """Read the entries once, and save them with each payload's size and SHA-1 in its place."""
+    return saved(
+        entries.selectExpr(
+            "* EXCEPT (fields, payload)",
             "try_cast(fields['page-id'] AS bigint) AS page_id",
             "fields['warc-type'] AS record_type",
             "coalesce(fields['warc-refers-to'], fields['warc-record-id']) AS response_id",
             "bigint(length(payload)) AS payload_bytes",
             "sha1(payload) AS payload_digest",
-            "xxhash64(path, offset) AS place",
         )
     )
+
+
+def write_quarantine_log(catalogued: DataFrame, folder: str) -> None:
+    """Write the unusable byte ranges of a :func:`catalogue` to a new folder, and warn of any."""
+    gaps = catalogued.where("damage IS NOT NULL").select("path", "offset", "length", "damage")
+    gaps.write.parquet(folder)
+    count, size = gaps.agg(F.count("*"), F.sum("length")).first()
+    if count:
+        _log.warning("quarantined %d bytes in %d gaps, which %s lists", size, count, folder)
+
+
+def page_index(catalogued: DataFrame) -> DataFrame:
+    """One row per response or revisit of a :func:`catalogue`, described by its full payload.
+
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and, for a revisit,
+    the response's page in ``refers_to``. If that response was lost, its three values are null.
+    """
+    records = catalogued.where("record_type IN ('response', 'revisit')")
     content = F.struct("page_id", "payload_bytes", "payload_digest")
     own = F.when(F.col("record_type") == "response", content)
-    return with_group_totals(records, ["response_id"], ["place"], response=(F.max, own)).selectExpr(
+    paired = with_group_totals(records, ["response_id"], ["path", "offset"], response=(F.max, own))
+    return paired.selectExpr(
         "page_id",
         "response.payload_bytes",
         "response.payload_digest",

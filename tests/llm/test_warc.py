@@ -52,9 +52,9 @@ def test_pages_come_back_whole(spark, tmp_path, rows):
     entries = warc.read_archives(spark, folder)
     expected = duckdb.from_arrow(pages.select("page_id", "html").toArrow())
     expected = expected.query("pages", queries.WARC_ROUND_TRIP_SQL).fetchall()
-    assert sorted_rows(warc.page_index(entries)) == in_order(expected)
+    assert sorted_rows(warc.page_index(warc.catalogue(entries))) == in_order(expected)
     assert {row.payload.decode() for row in entries.collect()} == {row[2] or "" for row in rows}
-    assert warc.quarantine_log(entries).isEmpty()
+    assert entries.where("damage IS NOT NULL").isEmpty()
 
 
 def test_archives_are_ordinary_gzip_also_with_a_huge_record(spark, tmp_path):
@@ -65,17 +65,20 @@ def test_archives_are_ordinary_gzip_also_with_a_huge_record(spark, tmp_path):
     assert [type(item) for item in salvage(archive.read_bytes())] == [Record] * 3
 
 
-def test_a_lost_response_is_logged_and_leaves_its_revisit_open(spark, tmp_path):
+def test_a_lost_response_is_logged_and_leaves_its_revisit_open(spark, tmp_path, caplog):
     pages = pages_frame(spark, [(1, "u:1", "x" * 1000), (2, "u:2", "x" * 1000), (3, "u:3", "y")])
     warc.write_archives(pages, str(tmp_path / "sound"))
     archive = bytearray().join(path.read_bytes() for path in (tmp_path / "sound").glob("*.gz"))
     lost = next(record for record in salvage(bytes(archive)) if record.fields["page-id"] == "2")
-    archive[lost.offset + 40] ^= 0xFF
+    archive[lost.offset + lost.length - 6] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(archive)
 
-    entries = warc.read_archives(spark, str(tmp_path / "damaged.warc.gz"))
-    assert sorted_rows(warc.quarantine_log(entries).select("offset", "length")) == [lost[:2]]
-    index = warc.page_index(entries).drop("payload_digest")
+    catalogue = warc.catalogue(warc.read_archives(spark, str(tmp_path / "damaged.warc.gz")))
+    warc.write_quarantine_log(catalogue, str(tmp_path / "log"))
+    gaps = spark.read.parquet(str(tmp_path / "log")).drop("path")
+    assert sorted_rows(gaps) == [(lost.offset, lost.length, "corrupt gzip member")]
+    assert f"quarantined {lost.length} bytes in 1 gaps" in caplog.text
+    index = warc.page_index(catalogue).drop("payload_digest")
     assert sorted_rows(index) == [(1, None, "revisit", None), (3, 1, "response", None)]
 
 
