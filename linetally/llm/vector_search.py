@@ -28,8 +28,9 @@ from linetally.sources.scratch import saved
 _TILE_VECTORS = 4096
 _TILE_QUERIES = 1024
 
-# With fewer sampled vectors than this for each, there are fewer partitions.
-_SAMPLE_PER_PARTITION = 32
+# Sampled vectors for each partition. If there are not even the least, there are fewer partitions.
+_WANTED_PER_PARTITION = 128
+_LEAST_PER_PARTITION = 32
 
 _HITS = "query_id bigint, vec_id bigint, score double, partition int"
 
@@ -60,16 +61,21 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, partitions: int = 64, sample_size: int = 8192
+        cls, embeddings: DataFrame, partitions: int | None = None, max_sample: int = 65_536
     ) -> "VectorIndex":
-        """Learn the partitions from at most ``sample_size`` vectors, and file every usable one."""
+        """Learn the partitions from at most ``max_sample`` vectors, and file every usable one.
+
+        By default the number of partitions grows with the square root of the number of vectors.
+        """
         vectors = saved(usable_vectors(embeddings))
-        width = vectors.agg(F.max(F.size("embedding"))).first()[0]
+        count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         unfiled = vectors.withColumn("partition", F.lit(0))
         if width is None:
             return cls(unfiled, np.zeros(1, int), 0, None)
+        partitions = partitions or max(64, math.isqrt(count) // 4)
+        sample_size = min(max_sample, _WANTED_PER_PARTITION * partitions)
         sample = _matrix(bounded_sample(vectors, "vec_id", sample_size).toArrow(), width)
-        partitions = max(1, min(partitions, len(sample) // _SAMPLE_PER_PARTITION))
+        partitions = max(1, min(partitions, len(sample) // _LEAST_PER_PARTITION))
         router = Router.fit(sample, partitions)
 
         def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,7 @@ def test_clustered_vectors_need_few_probes(spark):
     points = clustered(3200, 32)
     vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
     embeddings = vectors_frame(spark, vectors.items())
-    index = VectorIndex.build(embeddings, partitions=32, sample_size=1600)
+    index = VectorIndex.build(embeddings, partitions=32, max_sample=1600)
     asking = embeddings.where("vec_id % 50 = 0")
     found = sorted_rows(index.search(asking, k=10, probes=3))
     reached = recall(found, brute_force(vectors, range(0, 3200, 50), 10))
