@@ -17,9 +17,6 @@ from linetally.sources.scratch import saved
 # A label of a host name has at most 63 characters. Longer runs of letters make several names.
 _NAME = r"\p{L}{1,63}"
 
-# Substrings up to this length are looked up. Any longer word counts as unknown.
-_LONGEST_WORD = 24
-
 
 def names_in(text: Column) -> Column:
     """The runs of letters in a text, in lower case."""
@@ -41,11 +38,12 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     log_total = math.log(1 + (unigrams.agg(F.sum("count")).first()[0] or 0))
     substrings = (
         names.selectExpr("name", "explode(sequence(1, length(name))) AS at")
-        .selectExpr("*", f"explode(sequence(1, least({_LONGEST_WORD}, length(name) - at + 1))) n")
+        .selectExpr("*", "explode(sequence(1, length(name) - at + 1)) AS n")
         .selectExpr("name", "substr(name, at, n) AS word")
     )
+    occurring = unigrams.where("count > 0").join(substrings.select("word").distinct(), "word")
     known = (
-        lookup(substrings, unigrams.where("count > 0"), ["word"], "inner")
+        lookup(substrings, saved(occurring), ["word"], "inner")
         .groupBy("name")
         .agg(F.map_from_entries(F.collect_set(F.struct("word", F.log("count")))).alias("known"))
     )
