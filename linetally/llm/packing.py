@@ -24,6 +24,7 @@ from linetally.llm.bm25 import Bm25Shard
 from linetally.llm.tables import id_of, text_of
 from linetally.llm.tokenizer import encoder_for
 from linetally.llm.words import Bags, Words, as_blobs, chunks, from_blobs, texts_in
+from linetally.settings import shuffle_partitions
 
 # Statistics are kept per bucket of word hashes, so they have this size whatever the vocabulary.
 _BUCKET_BITS = 18
@@ -37,7 +38,7 @@ _TOKENIZER_BYTES = 24 << 20
 # Sequences and rows are numbered within their shard, whose own number fills the upper bits.
 _LOCAL_BITS = 32
 
-_ENTRIES = "shard bigint, doc_id bigint, ids binary, terms binary, counts binary"
+_ENTRIES = "shard int, doc_id bigint, ids binary, terms binary, counts binary"
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -98,7 +99,10 @@ def pack(
 
     draw = F.xxhash64(F.spark_partition_id(), "doc_id", "text").alias("draw")
     entries = texts.select("*", draw).mapInArrow(to_entries, _ENTRIES)
-    return entries.groupBy("shard").applyInArrow(to_pieces, _PIECES)
+    # Shards are dealt to the tasks in turn. Their hashes would load the tasks unevenly.
+    shards = int(statistics.value.load_bounds[-1]) // shard_bytes + 1
+    tasks = min(shards, shuffle_partitions(documents.sparkSession))
+    return entries.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(to_pieces, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -173,10 +177,11 @@ def _entries(
     bags = Words(texts_in(chunk)).bags()
     anchors = _anchors(bags, len(chunk))
     low, high = statistics.load_bounds[anchors], statistics.load_bounds[anchors + 1]
+    places = low + ((high - low) * fractions).astype(np.int64)
     bounds = np.searchsorted(bags.owners, np.arange(len(chunk) + 1))
     return pa.record_batch(
         {
-            "shard": (low + ((high - low) * fractions).astype(np.int64)) // shard_bytes,
+            "shard": (places // shard_bytes).astype(np.int32),
             "doc_id": chunk["doc_id"],
             "ids": chunk["ids"],
             "terms": as_blobs(bags.terms, bounds),
