@@ -97,12 +97,12 @@ def _vectors(counts: DataFrame, width: int) -> DataFrame:
     """``(file_id, features)``: a sparse vector of each file's counts that have a ``feature``."""
     cell = F.when(F.col("feature").isNotNull(), F.struct("feature", "count"))
     cells = (
-        counts.select("file_id", cell.alias("cell"))
-        # Of a file's unknown words one row remains, which keeps a file without known words.
-        .distinct()
+        # Of a file's stop words one row remains, which keeps a file that has no other words.
+        counts.groupBy("file_id", "feature")
+        .agg(F.sum("count").alias("count"))
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "file_id")
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
     # Spark has no function that builds a sparse vector, but it parses one from its JSON form.
     sparse = F.struct(

@@ -98,12 +98,14 @@ def test_a_theme_of_rare_words_is_recovered_from_a_large_vocabulary(spark):
     assert {row.word for row in themes.top_words.where(f"theme = {theme}").collect()} == set(rare)
 
 
-def test_planted_themes_are_recovered(spark):
+@pytest.mark.parametrize("buckets", [16, 1 << 18], ids=["words share buckets", "they do not"])
+def test_planted_themes_are_recovered(spark, buckets):
     chance = random.Random(5)
     planted = [[f"{stem}{n}" for n in range(12)] for stem in ("sea", "war")]
     lines = [(n, 1, "the " * 9 + " ".join(chance.choices(planted[n % 2], k=40))) for n in range(40)]
     counts = count_words(phrase_frame(spark, [*lines, (99, 1, "The")]), "file_id")
-    themes = learn_themes(counts, word_frame(spark, ["the"]), themes=2, top_size=12)
+    stop_words = word_frame(spark, ["the"])
+    themes = learn_themes(counts, stop_words, themes=2, top_size=12, buckets=buckets)
 
     words = defaultdict(set)
     for row in themes.top_words.collect():
