@@ -47,11 +47,13 @@ def fit_tagger(examples: DataFrame, max_examples: int = 1500) -> SkipChainCrf:
     return SkipChainCrf.fit(tokens.graph(), answers, len(LABELS))
 
 
-def find_personal_data(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, tagger: SkipChainCrf, min_probability: float = 0.8
+) -> DataFrame:
     """``doc_id`` and ``spans`` for each row of ``(doc_id, text)``, by start and then by ``LABELS``.
 
-    The patterns' spans always stay, and may overlap each other. The tagger's overlap nothing. Of
-    equally probable labels the earlier wins, so a tie never marks a word.
+    The patterns' spans always stay, and may overlap each other. The tagger's overlap nothing. It
+    marks a word whose best label has more than ``min_probability``; in a tie the earlier is best.
 
     A null or empty text has no spans, and long ones are tagged whole. Repeated rows and null ids
     are tagged like any other. An empty table gives no rows.
@@ -61,7 +63,7 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            spans = _Tokens(texts_in(chunk)).spans(model.value)
+            spans = _Tokens(texts_in(chunk)).spans(model.value, min_probability)
             yield pa.record_batch([chunk["doc_id"], spans], to_arrow_schema(schema))
 
     texts = documents.select(id_of(), F.make_valid_utf8(text_of()).alias("text"))
@@ -89,12 +91,17 @@ class _Tokens:
         return labels
 
     def graph(self) -> TokenGraph:
-        return TokenGraph(self._features(), self._chain_edges(), self._skip_edges())
+        chain_edges, run_starts = self._chain_edges(), self.open.copy()
+        run_starts[chain_edges[1]] = 0
+        features = self._features(np.maximum.accumulate(run_starts))
+        return TokenGraph(features, chain_edges, self._skip_edges())
 
-    def spans(self, tagger: SkipChainCrf) -> list[list[Span]]:
+    def spans(self, tagger: SkipChainCrf, min_probability: float) -> list[list[Span]]:
         """The patterns' spans, and one for each run of other tokens that share a label."""
         words, graph = self.words, self.graph()
-        labels = tagger.marginals(graph).argmax(axis=0) * (self.matched[self.open] == 0)
+        marginals = tagger.marginals(graph)
+        is_added = (marginals.max(axis=0) > min_probability) & (self.matched[self.open] == 0)
+        labels = marginals.argmax(axis=0) * is_added
         earlier, later = graph.chain_edges
         continues = np.zeros(len(labels) + 1, bool)
         continues[later] = labels[earlier] == labels[later]
@@ -108,10 +115,11 @@ class _Tokens:
             found[words.owners[first]].append(Span(LABELS[label], start, end))
         return [sorted(spans, key=lambda s: (s.start, LABELS.index(s.kind))) for spans in found]
 
-    def _features(self) -> np.ndarray:
-        """What a token looks like, and what stands around it, each paired with its initial."""
+    def _features(self, run_starts: np.ndarray) -> np.ndarray:
+        """What a token looks like, and what stands around it and before its chained run."""
         initial, matched = self.initials[self.open], self.matched[self.open]
-        word, shape, gap = zip(*(self._seen_at(step) for step in (0, 1, -2, -1)))
+        word, shape, gap = zip(*(self._seen_at(self.open + step) for step in (0, 1, -2, -1)))
+        lead, (_, _, lead_gap) = self._seen_at(run_starts - 1)[0], self._seen_at(run_starts)
         combinations = (
             (matched,),
             (self._also_in_lower_case(),),
@@ -123,6 +131,7 @@ class _Tokens:
             (word[-1], gap[0]),
             (word[-1], gap[0], shape[-1], shape[0]),
             (word[-2], word[-1]),
+            (lead, lead_gap, (self.open - run_starts).astype(np.uint32)),
             (word[-2], gap[-1], shape[-1], gap[0]),
         )
         features = np.empty((len(combinations), len(self.open)), np.uint32)
@@ -133,17 +142,17 @@ class _Tokens:
             features[number] = hashed
         return features
 
-    def _seen_at(self, step: int) -> list[np.ndarray]:
-        """Hash, shape and preceding gap of the word ``step`` on from each token, or 0 if none."""
+    def _seen_at(self, places: np.ndarray) -> list[np.ndarray]:
+        """Hash, shape and preceding gap of one word for each token; 0 outside the token's text."""
         words = self.words
-        at = np.clip(self.open + step, 0, len(words.starts) - 1)
+        at = np.clip(places, 0, len(words.starts) - 1)
         starts, ends, owners = words.starts[at], words.ends[at], words.owners[at]
         final = _character_classes()[words.codes[ends - 1]]
         digits = np.minimum(ends - starts, 15) * (self.initials[at] == _DIGIT)
         shape = self.initials[at] << 6 | final << 4 | digits
         has_previous = (at > 0) & (words.owners[at - 1] == owners)
         gap = (words.codes[words.ends[at - 1]] << 11 ^ words.codes[starts - 1]) * has_previous
-        exists = (at == self.open + step) & (owners == words.owners[self.open])
+        exists = (at == places) & (owners == words.owners[self.open])
         return [(value * exists).astype(np.uint32) for value in (words.hashes[at], shape, gap)]
 
     def _also_in_lower_case(self) -> np.ndarray:
