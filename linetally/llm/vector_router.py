@@ -17,6 +17,7 @@ _REFINING_STEPS = 8
 _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 400
 _ROWS_AT_ONCE = 512
+_SCORES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,9 @@ class Router:
     layers: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, partitions: int, seed: int = 0) -> "Router":
-        """Learn to predict how a vector and its neighbours are spread over the partitions."""
+    def fit(cls, sample: np.ndarray, graph: np.ndarray, partitions: int, seed: int = 0) -> "Router":
+        """Learn to predict how a vector's neighbours in the graph fall to the partitions."""
         random, directions = np.random.default_rng(seed), _directions(sample)
-        graph = neighbour_graph(directions)
         parts = balanced_partition(graph, directions, partitions)
         width = sample.shape[1]
         layers = [
@@ -65,12 +65,12 @@ class Router:
         return inputs, hidden, hidden @ self.layers[2] + self.layers[3]
 
 
-def neighbour_graph(directions: np.ndarray) -> np.ndarray:
-    """For each row, the rows nearest to it, itself usually among them."""
-    degree, points = min(_GRAPH_DEGREE + 1, len(directions)), directions.astype(np.float32)
-    blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
+def neighbours_of(rows: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """For some rows of a sample, the rows nearest by direction, their own usually among them."""
+    degree, points = min(_GRAPH_DEGREE + 1, len(sample)), _directions(sample).astype(np.float32)
+    blocks = np.array_split(points[rows], 1 + len(rows) * len(sample) // _SCORES_AT_ONCE)
     nearest = (np.argpartition(block @ points.T, -degree)[:, -degree:] for block in blocks)
-    return np.vstack([rows.copy() for rows in nearest])
+    return np.vstack([found.copy() for found in nearest])
 
 
 def balanced_partition(graph: np.ndarray, directions: np.ndarray, partitions: int) -> np.ndarray:

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.learning import bounded_sample
 from linetally.llm.tables import id_of
-from linetally.llm.vector_router import Router
+from linetally.llm.vector_router import Router, neighbours_of
 from linetally.scaling.ordering import top_rows
 from linetally.sources.scratch import saved
 
@@ -76,7 +76,7 @@ class VectorIndex:
         sample_size = min(max_sample, _WANTED_PER_PARTITION * partitions)
         sample = _matrix(bounded_sample(vectors, "vec_id", sample_size).toArrow(), width)
         partitions = max(1, min(partitions, len(sample) // _LEAST_PER_PARTITION))
-        router = Router.fit(sample, partitions)
+        router = Router.fit(sample, _neighbour_graph(embeddings.sparkSession, sample), partitions)
 
         def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -161,6 +161,18 @@ def nearest_neighbours(
     return index.search(queries, k, probes)
 
 
+def _neighbour_graph(spark: SparkSession, sample: np.ndarray) -> np.ndarray:
+    """Each sampled vector's neighbours. The tasks share out the rows of the bounded sample."""
+    shared = spark.sparkContext.broadcast(sample)
+
+    @F.arrow_udf("array<bigint>")
+    def neighbours(rows: pa.Array) -> pa.Array:
+        return pa.array(list(neighbours_of(rows.to_numpy(), shared.value)))
+
+    found = spark.range(len(sample)).withColumn("neighbours", neighbours("id"))
+    return np.stack(found.toArrow().sort_by("id")["neighbours"].to_numpy())
+
+
 def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
     return np.array([counts.get(partition, 0) for partition in range(partitions)])

@@ -58,7 +58,7 @@ def write_archives(
     columns give equal records. An empty table gives archives without records.
     """
     payload = text_of("html").cast("binary").alias("payload")
-    payloads = pages.select(id_of("page_id"), "url", payload)
+    payloads = pages.select(id_of("page_id"), F.make_valid_utf8("url").alias("url"), payload)
     is_large, key = F.length("payload") >= min_revisit_bytes, F.xxhash64("payload")
     marked = with_marks(payloads, key, saved(repeated_keys(payloads.where(is_large), key)))
     may_be_copy, capture = F.col("repeated") & is_large, F.struct("page_id", "url")

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linetally.llm import queries, vector_search
-from linetally.llm.vector_router import balanced_partition, neighbour_graph
+from linetally.llm.vector_router import balanced_partition, neighbours_of
 from linetally.llm.vector_search import VectorIndex, nearest_neighbours
 from tests.llm.support import with_clashing_columns
 from tests.support.frames import frame, sorted_rows
@@ -59,7 +59,7 @@ def test_clustered_vectors_need_few_probes(spark):
 def test_partitions_are_balanced_and_cut_few_edges():
     points = clustered(1200, 12)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    graph = neighbour_graph(points)
+    graph = neighbours_of(np.arange(len(points)), points)
     parts = balanced_partition(graph, points, 6)
     assert np.bincount(parts).tolist() == [200] * 6
     assert (parts[graph] != parts[:, None]).mean() < 0.05
