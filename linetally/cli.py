@@ -83,6 +83,10 @@ def _publish(given: argparse.Namespace) -> Work:
 
     def work(spark: SparkSession) -> None:
         files = TextFiles(spark, given.files_path, given.pattern)
+        if given.kafka:
+            broker = KafkaBroker(spark, given.kafka, dict(given.kafka_option))
+            broker.send(files.lines(), given.topic)
+            return
         receipts = publish_files(files, FolderBroker(spark, given.topic_folder), given.topic)
         _log.info("the topic %s holds %d files", given.topic, receipts.count())
 
@@ -160,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     size = option("--top-size", type=int, default=DEFAULT_TOP_SIZE, help="default: %(default)s")
     output = option("--output", type=_path, help="a new Parquet folder, in place of printing")
     topic = option("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+    broker = topic.add_mutually_exclusive_group(required=True)
+    broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    broker.add_argument("--topic-folder", type=_path, help="a folder that stands for the broker")
+    topic.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -170,12 +180,6 @@ def _parser() -> argparse.ArgumentParser:
     batch.set_defaults(command=_batch)
 
     stream = commands.add_parser("stream", parents=[store, topic], help="count a topic's lines")
-    broker = stream.add_mutually_exclusive_group(required=True)
-    broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
-    broker.add_argument("--topic-folder", type=_path, help="a folder that stands for the broker")
-    stream.add_argument(
-        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
-    )
     stream.add_argument("--checkpoint", type=_path, help="default: a folder in the store")
     stream.add_argument("--batch-period-ms", type=int, default=DEFAULT_BATCH_PERIOD_MS)
     stream.add_argument("--skip-backlog", action="store_true", help="begin at the topic's end")
@@ -187,7 +191,6 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", parents=[files, topic], help="send files to a topic")
     publish.add_argument("--pattern", default="*", help="the names to read")
-    publish.add_argument("--topic-folder", required=True, type=_path)
     publish.set_defaults(command=_publish)
 
     sql = commands.add_parser("sql", parents=[store, output], help="ask a store in SQL")

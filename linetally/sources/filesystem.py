@@ -42,6 +42,10 @@ class FileSystem:
         """Delete a file or folder. Only for what the caller itself has made in this run."""
         self._hadoop.delete(self._path(path), True)
 
+    def remove_on_exit(self, path: str) -> None:
+        """Like :meth:`remove`, once the application ends in an orderly way."""
+        self._hadoop.deleteOnExit(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -39,10 +39,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, for rows that grow with the text: Parquet is less to read back."""
+    """Like :func:`checkpointed`, for rows that grow with the text: Parquet is less to read back.
+
+    The new folder is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "saved")
     rows.write.parquet(path)
+    FileSystem(spark, path).remove_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

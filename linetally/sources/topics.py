@@ -35,7 +35,7 @@ class Broker(Protocol):
 class KafkaBroker:
     """A Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    ``options`` go to Spark's Kafka source as they are; ``maxOffsetsPerTrigger`` bounds a batch.
+    ``options`` go to Spark's connector as they are; ``maxOffsetsPerTrigger`` bounds a batch.
     """
 
     spark: SparkSession
@@ -49,6 +49,12 @@ class KafkaBroker:
         # The Kafka source saves its start offsets in the query's checkpoint by itself.
         return self._stream(topic, "latest")
 
+    def send(self, lines: DataFrame, topic: str) -> None:
+        """Send each ``line`` as a record without a key. A repeated task sends its lines twice."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": topic, **self.options}
+        values = lines.select(F.col("line").cast("binary").alias("value"))
+        values.write.save(format="kafka", mode="append", **options)
+
     def _stream(self, topic: str, starting_offsets: str) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,

@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import linetally
 from linetally import BatchArguments, Counters, Store, run_batch, stored_top_lists
@@ -136,6 +137,18 @@ def test_the_command_line_publishes_and_streams(scripts, store, store_path, tmp_
     assert tables_in(store) == model.tables_of(LINES)
 
 
+def test_the_command_line_hands_every_line_to_the_kafka_sink(spark, scripts, monkeypatch):
+    sent = []
+
+    def save(writer, **options):
+        sent.append((sorted(row.value.decode() for row in writer._df.collect()), options))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    assert main(["publish", "--files-path", f"{scripts}/*.txt", "--kafka", "broker:9092"]) == 0
+    target = {"kafka.bootstrap.servers": "broker:9092", "topic": "word-count-topic"}
+    assert sent == [(sorted(LINES), {"format": "kafka", "mode": "append", **target})]
+
+
 def test_the_command_line_saves_a_ready_made_query(spark, untidy_tables, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "top_common_words", "--data-dir", untidy_tables, "--output", output]) == 0

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.operators import spelling
 from linetally.operators.catalogue import with_genre
 from linetally.plans import all_queries
 from linetally.settings import default_settings
@@ -83,3 +84,18 @@ def test_a_huge_file_of_equal_lines_stays_spread_over_the_tasks(spark, tiny_broa
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = with_genre(lines, files).groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 15_000
+
+
+def test_the_variant_links_of_one_word_length_are_split_among_tasks(spark, monkeypatch):
+    tasks, components = [], spelling.connected_components
+
+    def count_tasks(links):
+        tasks.append(links.rdd.getNumPartitions())
+        return components(links.limit(0))
+
+    monkeypatch.setattr(spelling, "connected_components", count_tasks)
+    counts = spark.range(10**6, 10**6 + 20_000).selectExpr("string(id) AS word", "1L AS count")
+    sizes = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
+    with default_settings(spark, {f"spark.sql.adaptive.{size}": "16k" for size in sizes}):
+        spelling.group_variants(counts)
+    assert tasks[0] > 3
