@@ -32,8 +32,8 @@ _BUCKET_BITS = 18
 # A document loads a shard with its bytes plus these, which limits the number of tiny ones.
 _BYTES_PER_DOCUMENT = 512
 
-# The more text is tokenized at once, the more of its words are repeats.
-_TOKENIZER_BYTES = 24 << 20
+# The more text is tokenized at once, the more of its words are repeats, but it takes memory.
+_TOKENIZER_BYTES = 9 << 20
 
 # Sequences and rows are numbered within their shard, whose own number fills the upper bits.
 _LOCAL_BITS = 32

@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 
 from linetally.session import share_library
 
+# Spark's default lets a batch of long texts take several hundred megabytes on its way to Python.
+_ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a whole table, in a session whose workers can run the operators."""
+
+def prepare(spark: SparkSession) -> None:
+    """Let the session's workers run the operators, on small batches unless it says otherwise."""
     share_library(spark)
+    if spark.conf.get(_ARROW_BATCH[0], None) is None:
+        spark.conf.set(*_ARROW_BATCH)
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a whole table, in a prepared session."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

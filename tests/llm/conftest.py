@@ -3,13 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from linetally.session import share_library
+from linetally.llm.tables import prepare
 from tests.llm.support import ODD_DOCUMENTS, documents_frame
 
 
 @pytest.fixture(scope="session", autouse=True)
 def workers_have_the_library(spark):
-    share_library(spark)
+    prepare(spark)
 
 
 @pytest.fixture(scope="session")
