@@ -164,7 +164,8 @@ class KeyedTable:
             *self._stored_columns(), f"{expected}L _version", f"{overrides} _overrides", "_present"
         )
         part = self._save(changes, overrides, accumulates)
-        tidied = self._merge_small([*previous.parts, part])
+        free = self.version() + 1 if self._shared else expected
+        tidied = self._merge_small([*previous.parts, part]) if free == expected else [part]
 
         def add(latest: Version, number: int) -> Version:
             if is_repeat(latest):
@@ -173,8 +174,7 @@ class KeyedTable:
             steps = latest.steps | dict([step] if step else [])
             return Version(tidied if number == expected else appended, steps, [part.folder])
 
-        number = self.version() + 1 if self._shared else expected
-        self._commit(number, add, [part.folder, tidied[-1].folder])
+        self._commit(free, add, [part.folder, tidied[-1].folder])
 
     def _commit(
         self, number: int, change: Callable[[Version, int], Version], new_folders: list[str]
