@@ -88,6 +88,8 @@ def pack(
             ids = encoder_for(definition.value).encode(block["text"])
             for chunk in chunks([block.append_column("ids", ids)]):
                 yield _entries(chunk, statistics.value, shard_bytes, repeats)
+        # The worker lives on, and Arrow would keep the tokenizer's scratch memory for good.
+        pa.default_memory_pool().release_unused()
 
     def to_pieces(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])

@@ -6,7 +6,7 @@ block of texts is encoded once, and the texts' ids are gathered from those of th
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,21 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._spare_id = max(self._tokenizer.get_vocab().values()) + 1
+        self._definition, parts = definition, json.loads(definition)
+        vocabulary, added = parts["model"]["vocab"], parts["added_tokens"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        self._spare_id = max([*ids, *(token["id"] for token in added)]) + 1
         self.dtype = np.min_scalar_type(self._spare_id)
-        parts = json.loads(definition)
-        self._added = [token["content"] for token in parts["added_tokens"]]
+        self._added = [token["content"] for token in added]
         self._merger = self._fast_merger(parts) if _is_plain_byte_bpe(parts) else None
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as the bytes of an array of ``dtype``."""
         if self._merger is None:
