@@ -55,6 +55,8 @@ class TextEncoder:
         raw, bounds = from_blobs(texts, np.uint8)
         begins = np.zeros(len(raw) + 1, bool)
         begins[1:-1] = _word_boundaries(raw)
+        # What follows a text's last byte is another text, which must not decide a cut.
+        begins[bounds - 1] = False
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = as_blobs(raw, cuts).dictionary_encode()
