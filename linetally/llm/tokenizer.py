@@ -57,6 +57,9 @@ class TextEncoder:
         begins[1:-1] = _word_boundaries(raw)
         # What follows a text's last byte is another text, which must not decide a cut.
         begins[bounds - 1] = False
+        # Nor must an added token, before which a text ends as far as the pattern can tell.
+        for initial in {token.encode()[0] for token in self._added}:
+            begins[np.flatnonzero(raw[1:] == initial)] = False
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = as_blobs(raw, cuts).dictionary_encode()

@@ -54,7 +54,7 @@ def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(fragment, max_size=30).map("".join), max_size=5))
-    @example(["\n\n", "0", "a\n\n", "", "b"])
+    @example(["\n\n", "0", "a\n\n", "", "b", "\n\n<|endoftext|>"])
     def agrees(texts):
         found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
