@@ -129,6 +129,7 @@ class KeyedTable:
         """Rewrite the present parts as one, which spares readers the shuffle until the next write.
 
         The parts are sealed first, so that the writes which go on meanwhile do not merge them away.
+        A compaction that another one overtakes leaves the table as that one made it.
         """
 
         def seal(latest: Version, _: int) -> Version:
@@ -136,7 +137,7 @@ class KeyedTable:
 
         def swap(latest: Version, _: int) -> Version:
             if latest.parts[: len(sealed)] != sealed:
-                raise FileExistsError(f"another compaction of {self.path} has finished first")
+                return Version(latest.parts, latest.steps)
             return Version([merged, *latest.parts[len(sealed) :]], latest.steps)
 
         if len(self._versions.load().parts) > 1:

@@ -1,6 +1,7 @@
 """The keyed table: its writes, their failure and their repetition."""
 
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -204,3 +205,22 @@ def test_racing_writers_lose_no_write(spark, writer, counts):
 
     side_by_side(spark, *[add_thrice] * 4)
     assert as_dict(writer().read()) == {"a": 12}
+
+
+def test_an_overtaken_compaction_changes_no_row(writer, counts, monkeypatch):
+    slow, other = writer(), writer()
+    for _ in range(2):
+        other.accumulate(counts(a=1))
+    overtake(monkeypatch, slow, other.compact, lambda: other.accumulate(counts(a=1)))
+    slow.compact()
+    assert as_dict(other.read()) == {"a": 3}
+
+
+def test_threads_that_share_a_table_never_skip_a_version(spark, table, counts, monkeypatch):
+    def exists_slowly(path, exists=table._files.exists):
+        time.sleep(0.05)
+        return exists(path)
+
+    table.upsert(counts(a=1))
+    monkeypatch.setattr(table._files, "exists", exists_slowly)
+    assert side_by_side(spark, *[table.version] * 4) == [1] * 4
