@@ -3,10 +3,16 @@
 import os
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """The URI under which ``pyarrow.fs`` finds one of Hadoop's paths, for use inside tasks."""
+    return quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``: HDFS, an object store or a local disk."""
 

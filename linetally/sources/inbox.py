@@ -5,7 +5,6 @@ Jobs can take lines straight from the table, or unpack it for the jobs that read
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_lines, without_byte_order_mark
-from linetally.sources.filesystem import FileSystem
+from linetally.sources.filesystem import FileSystem, arrow_uri
 from linetally.sources.text_files import COMPRESSED_NAME, HIDDEN_NAME
 
 # Endings that make Spark take a file for compressed, or for an unfinished upload.
@@ -58,7 +57,7 @@ def unpack(inbox: DataFrame, target: str) -> dict[str, str]:
     files = FileSystem(inbox.sparkSession, target)
     files.make_folder(target)
     root = files.qualified(target)
-    root_uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
+    root_uri = arrow_uri(root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = fs.FileSystem.from_uri(root_uri)
