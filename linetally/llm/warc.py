@@ -1,19 +1,23 @@
 """Write pages as WARC archives, and read archives back even if they are damaged.
 
-All files are written and read by Spark itself, so they may lie in any store that Spark can reach,
-and a task that is lost and run again leaves no half-written archive.
+Spark itself writes the files, so they may lie in any store that Spark can reach, and a task that is
+lost and run again leaves no half-written archive.
 """
 
 import gzip
 import hashlib
+import io
 import logging
+import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +27,7 @@ from linetally.llm.sieve import repeated_keys, with_marks
 from linetally.llm.tables import id_of, text_of
 from linetally.llm.warc_records import Gap, Record, gzip_member, labelled_digest, salvage
 from linetally.scaling.joins import with_group_totals
-from linetally.sources.filesystem import FileSystem
+from linetally.sources.filesystem import FileSystem, arrow_uri
 from linetally.sources.scratch import saved
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,7 +39,10 @@ _ENTRIES = (
     "path string, offset bigint, length bigint, damage string, fields map<string, string>, "
     "payload binary"
 )
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
+
+# The stores from which a task can read a file bit by bit.
+_STREAMED_SCHEMES = ("file:", "hdfs:", "viewfs:", "s3:", "s3a:", "gs:", "abfs:", "abfss:")
 
 _log = logging.getLogger(__name__)
 
@@ -44,14 +51,15 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 10_000,
+    archive_bytes: int = 16 << 20,
     level: int = 1,
 ) -> None:
     """Write a record for each row of ``(page_id, url, html)`` to ``*.warc.gz`` in a new folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the largest ``page_id``, and then
     ``url``, is a response and the others revisit it. Only pages that may be copies are shuffled.
-    Every record is a gzip member of its own, compressed at ``level``.
+    Every record is a gzip member of its own, compressed at ``level``. An archive, which a task
+    holds in memory, ends with the record that brings it to ``archive_bytes``.
 
     A null ``html`` is an empty payload, and long ones are written whole. A null ``url`` becomes
     ``about:blank``, and a null id is smaller than any other. Rows that are equal in all three
@@ -70,38 +78,45 @@ def write_archives(
     columns = [capture.alias("capture"), "original", "payload"]
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def to_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (row.as_py() for row in batch.to_struct_array())
-            lines = [_less_final_zero(_page_member(**row, date=date, level=level)) for row in rows]
-            yield pa.record_batch({"member": pa.array(lines, pa.binary())})
+    def to_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        members = (_page_member(**row, date=date, level=level) for row in rows)
+        for archive in map(b"".join, _in_portions(members, len, archive_bytes)):
+            yield pa.record_batch({"archive": pa.array([_less_final_zero(archive)], pa.binary())})
 
     captures = singles.select(columns).union(copies.select(columns))
-    members = captures.mapInArrow(to_members, "member binary")
-    lines = members.select(F.col("member").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    archives = captures.mapInArrow(to_archives, "archive binary").selectExpr("string(archive)")
+    archives.write.option("maxRecordsPerFile", 1).text(folder, "none", lineSep="\0")
     files = FileSystem(pages.sparkSession, folder)
     for path in files.glob(f"{folder}/part-*.txt"):
         files.publish(path, f"{path.removesuffix('.txt')}.warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = 32 << 20) -> DataFrame:
     """Every sound record and every quarantined gap in the archives at a folder, file or glob.
 
     A row has the ``path``, ``offset`` and ``length`` of its bytes. A gap has the failed check in
     ``damage``. A record has its header ``fields`` by lower-case name, and its ``payload``: the
-    block less any HTTP head. A task holds one archive at a time, which may have up to 2 GB.
+    block less any HTTP head.
+
+    Spark hands archives of up to ``whole_bytes`` to the tasks in one piece. Larger ones, of any
+    size, are streamed through ``pyarrow.fs``, which needs its own access to the store. From a store
+    that Arrow does not know, all come in one piece, and may then have up to 2 GB.
     """
     schema = StructType.fromDDL(_ENTRIES)
+    if not FileSystem(spark, path).qualified(path).startswith(_STREAMED_SCHEMES):
+        whole_bytes = sys.maxsize
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for rows in _in_batches(_entry(name, item) for item in salvage(content.as_py())):
-                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+        files = (file.as_py() for batch in batches for file in batch.to_struct_array())
+        entries = (entry for file in files for entry in _entries(**file))
+        for rows in _in_portions(entries, _entry_bytes, _BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    archives = spark.read.format("binaryFile").load(path)
-    return archives.select("path", "content").mapInArrow(read, schema)
+    archives, is_small = spark.read.format("binaryFile").load(path), F.col("length") <= whole_bytes
+    whole = archives.where(is_small).select("path", "content")
+    streamed = archives.where(~is_small).select("path")
+    return whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, schema)
 
 
 def catalogue(entries: DataFrame) -> DataFrame:
@@ -174,12 +189,22 @@ def _page_member(capture: dict, original: dict, payload: bytes, date: str, level
     return gzip_member(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload), level)
 
 
-def _less_final_zero(member: bytes) -> bytes:
-    """Spark's text writer must end each row with something, so it supplies a member's last byte.
+def _less_final_zero(archive: bytes) -> bytes:
+    """Spark's text writer must end each row with something, so it supplies an archive's last byte.
 
-    That is the top byte of the member's size: zero below 16 MiB, and in an empty member.
+    That is the top byte of the last member's size: zero below 16 MiB, and in an empty member.
     """
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+    return (archive if archive.endswith(b"\0") else archive + gzip.compress(b"", mtime=0))[:-1]
+
+
+def _entries(path: str, content: bytes | None) -> Iterator[dict]:
+    with _opened(path) if content is None else io.BytesIO(content) as stream:
+        yield from (_entry(path, item) for item in salvage(stream))
+
+
+def _opened(path: str) -> BinaryIO:
+    store, name = fs.FileSystem.from_uri(arrow_uri(path))
+    return io.BufferedReader(store.open_input_file(name), _BATCH_BYTES)
 
 
 def _entry(path: str, item: Record | Gap) -> dict:
@@ -191,12 +216,17 @@ def _entry(path: str, item: Record | Gap) -> dict:
     return place | {"fields": item.fields, "payload": payload}
 
 
-def _in_batches(entries: Iterable[dict]) -> Iterator[list[dict]]:
-    batch, size = [], 0
-    for entry in entries:
-        batch.append(entry)
-        size += len(entry.get("payload", b"")) + 1024
-        if size >= _BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    yield batch
+def _entry_bytes(entry: dict) -> int:
+    return len(entry.get("payload", b"")) + 1024
+
+
+def _in_portions(items: Iterable, size_of: Callable[..., int], enough: int) -> Iterator[list]:
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion

@@ -1,22 +1,27 @@
 """WARC 1.1 records as bytes (ISO 28500), and how to find the sound ones in a damaged archive."""
 
 import hashlib
+import io
 import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _END = b"\r\n\r\n"
+_HEADER_END = re.compile(_END)
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
-# A member is inflated in steps, and counts as damaged once it outgrows what a Spark row can hold.
-_INFLATE_STEP = 1 << 14
+# An archive is inflated and searched in steps. Those of a search overlap by a version line.
+_STEP = 1 << 14
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
+
+# A member counts as damaged once it outgrows what a Spark row can hold.
 _LARGEST_MEMBER = (1 << 31) - 1
 _LONGEST_HEADER = 1 << 24
 
@@ -42,6 +47,26 @@ class _Damage(Exception):
     """A check has failed."""
 
 
+class _Archive:
+    """A seekable stream, of which only the bytes that are asked for come into memory."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.size = stream, stream.seek(0, io.SEEK_END)
+
+    def read(self, start: int, count: int) -> bytes:
+        self._stream.seek(min(start, self.size))
+        return self._stream.read(count)
+
+    def has(self, mark: bytes, start: int) -> bool:
+        return self.read(start, len(mark)) == mark
+
+    def find(self, mark: re.Pattern, start: int, end: int) -> int | None:
+        for position in range(start, min(end, self.size), _STEP):
+            if match := mark.search(self.read(position, _STEP + _VERSION_BYTES)):
+                return position + match.start()
+        return None
+
+
 def labelled_digest(digest: bytes, algorithm: str = "sha1") -> str:
     return f"{algorithm}:{b32encode(digest).decode()}"
 
@@ -56,22 +81,22 @@ def gzip_member(fields: dict[str, str], block: bytes, level: int) -> bytes:
     return zlib.compress(b"".join([header.encode(), _END, block, _END]), level, _GZIP_FORMAT)
 
 
-def salvage(archive: bytes) -> Iterator[Record | Gap]:
+def salvage(source: bytes | BinaryIO) -> Iterator[Record | Gap]:
     """Every sound record of a plain or gzipped archive, and the gaps that make up the rest of it.
 
     After a failed check, the search goes on from the next byte for a gzip member or a version line
     that passes all checks. A member may hold several records; damage among them is reported as a
-    gap with the place of the whole member.
+    gap with the place of the whole member. Of a seekable stream, one member is held at a time.
     """
+    archive = _Archive(io.BytesIO(source) if isinstance(source, bytes) else source)
     position, gap = 0, None
-    while position < len(archive):
-        read = _read_member if archive.startswith(_GZIP_MAGIC, position) else _read_record
+    while position < archive.size:
+        read = _read_member if archive.has(_GZIP_MAGIC, position) else _read_record
         try:
             found, end = read(archive, position)
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
-            start = _ANY_START.search(archive, position + 1)
-            position = start.start() if start else len(archive)
+            position = archive.find(_ANY_START, position + 1, archive.size) or archive.size
             continue
         if gap:
             yield gap._replace(length=position - gap.offset)
@@ -81,10 +106,10 @@ def salvage(archive: bytes) -> Iterator[Record | Gap]:
         yield gap._replace(length=position - gap.offset)
 
 
-def _read_member(archive: bytes, start: int) -> tuple[Iterator[Record | Gap], int]:
+def _read_member(archive: _Archive, start: int) -> tuple[Iterator[Record | Gap], int]:
     inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
     while not inflater.eof:
-        step = archive[end : end + _INFLATE_STEP]
+        step = archive.read(end, _STEP)
         _check(bool(step), "truncated gzip member")
         try:
             content += inflater.decompress(step)
@@ -97,12 +122,11 @@ def _read_member(archive: bytes, start: int) -> tuple[Iterator[Record | Gap], in
     return (item._replace(offset=start, length=end - start) for item in items), end
 
 
-def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
-    version = _VERSION_LINE.match(archive, start)
-    _check(version is not None, "no version line")
-    header_end = archive.find(_END, start, start + _LONGEST_HEADER)
-    _check(header_end > 0, "unterminated header")
-    header = archive[version.end() : header_end].decode(errors="replace")
+def _read_record(archive: _Archive, start: int) -> tuple[list[Record], int]:
+    _check(bool(_VERSION_LINE.match(archive.read(start, _VERSION_BYTES))), "no version line")
+    header_end = archive.find(_HEADER_END, start, start + _LONGEST_HEADER)
+    _check(header_end is not None, "unterminated header")
+    header = archive.read(start, header_end - start)[_VERSION_BYTES:].decode(errors="replace")
     lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")]
     _check(all(colon for _, colon, _ in lines), "malformed header line")
     # A header that breaks off and runs into the next record has some of these fields twice.
@@ -111,10 +135,10 @@ def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
     _check(bool(re.fullmatch("[0-9]{1,18}", fields["content-length"])), "malformed length")
 
-    block_start = header_end + len(_END)
-    block_end = block_start + int(fields["content-length"])
-    _check(archive.startswith(_END, block_end), "wrong length")
-    block, end = archive[block_start:block_end], block_end + len(_END)
+    block_start, length = header_end + len(_END), int(fields["content-length"])
+    _check(archive.has(_END, block_start + length), "wrong length")
+    _check(length <= _LARGEST_MEMBER, "oversized record")
+    block, end = archive.read(block_start, length), block_start + length + len(_END)
     _check(_has_digest(block, fields.get("warc-block-digest", "")), "wrong block digest")
     return [Record(start, end - start, fields, block)], end
 

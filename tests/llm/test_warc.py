@@ -1,6 +1,7 @@
 """Round trips through WARC archives, some of which are corrupted on purpose."""
 
 import gzip
+import tracemalloc
 from itertools import accumulate
 
 import duckdb
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linetally.llm import queries, warc
+from linetally.llm import queries, warc, warc_records
 from linetally.llm.warc_records import Gap, Record, gzip_member, salvage
 from tests.llm.support import LONG_TEXT, in_order, prose, with_clashing_columns
 from tests.support.frames import frame, sorted_rows
@@ -48,7 +49,7 @@ def test_sample_pages(spark, medium_tables):
 @pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "none"])
 def test_pages_come_back_whole(spark, tmp_path, rows):
     pages, folder = pages_frame(spark, rows), str(tmp_path / "archives")
-    warc.write_archives(pages, folder, records_per_file=2)
+    warc.write_archives(pages, folder, archive_bytes=800)
     entries = warc.read_archives(spark, folder)
     expected = duckdb.from_arrow(pages.select("page_id", "html").toArrow())
     expected = expected.query("pages", queries.WARC_ROUND_TRIP_SQL).fetchall()
@@ -117,3 +118,44 @@ def test_a_gap_names_the_check_that_failed(old, new, reason):
 def test_one_member_may_hold_a_whole_archive():
     archive = gzip.compress(b"junk".join(members(False)))
     assert blocks_in(archive) == [prose(n, 30) for n in range(5)]
+
+
+def test_an_archive_ends_with_the_record_that_fills_it(spark, tmp_path):
+    pages = pages_frame(spark, [(n, "u:x", prose(n, 10 + 40 * (n % 9))) for n in range(200)])
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"), archive_bytes=5000)
+    archives = [list(salvage(path.read_bytes())) for path in tmp_path.glob("archives/*.warc.gz")]
+    assert sum(map(len, archives)) == 200 and 10 < len(archives) < 100
+    assert all(record.offset < 5000 for records in archives for record in records)
+
+
+def test_streamed_archives_give_the_same_entries_as_whole_ones(spark, tmp_path):
+    for name, zipped in [("a b%20#.warc.gz", True), ("plain.warc", False)]:
+        (tmp_path / name).write_bytes(b"junk".join(members(zipped))[:-9])
+
+    def entries(whole_bytes: int) -> list:
+        found = warc.read_archives(spark, f"{tmp_path}/*.warc*", whole_bytes)
+        return found.orderBy("path", "offset").collect()
+
+    streamed = entries(0)
+    assert streamed == entries(1 << 20)
+    assert [row.damage is None for row in streamed] == [True, False] * 8
+
+
+@pytest.mark.parametrize("zipped", [True, False])
+def test_a_start_is_found_across_the_steps_of_the_search(zipped):
+    for length in range(warc_records._STEP - 12, warc_records._STEP + 12):
+        assert blocks_in(b"?" * length + members(zipped, 1)[0]) == [prose(0, 30)]
+
+
+def test_a_long_gap_is_crossed_in_little_memory(tmp_path):
+    first, second = members(True, 2)
+    with open(tmp_path / "holed.warc.gz", "w+b") as stream:
+        stream.write(first)
+        stream.seek(len(first) + (40 << 20))
+        stream.write(second)
+        tracemalloc.start()
+        items = list(salvage(stream))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert [item.length for item in items] == [len(first), 40 << 20, len(second)]
+    assert peak < 1 << 20
