@@ -8,16 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linetally.jobs.answers import ask, write_answer
 from linetally.jobs.batch import DEFAULT_PATTERN, BatchArguments, run_and_report
 from linetally.jobs.publisher import publish_files
+from linetally.jobs.repair import lost_counts, repair_store
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, stored_top_lists
 from linetally.plans import all_queries
 from linetally.scaling.ordering import check_top_size
-from linetally.settings import default_settings, one_listing_task_per_core
+from linetally.settings import MANY_SMALL_FILES, default_settings, one_listing_task_per_core
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.store import Store
 from linetally.sources.text_files import TextFiles
-from linetally.sources.topics import DEFAULT_TOPIC, FolderBroker, KafkaBroker, check_topic
+from linetally.sources.topics import DEFAULT_TOPIC, Broker, FolderBroker, KafkaBroker, check_topic
+from linetally.streaming.file_feed import start_file_feed
 from linetally.streaming.micro_batches import DEFAULT_BATCH_PERIOD_MS, StreamOptions
 from linetally.streaming.text_job import start_text_job
 
@@ -58,11 +61,7 @@ def _stream(given: argparse.Namespace) -> Work:
     options = StreamOptions(checkpoint, given.batch_period_ms, given.until_caught_up)
 
     def work(spark: SparkSession) -> None:
-        if given.kafka:
-            broker = KafkaBroker(spark, given.kafka, dict(given.kafka_option))
-        else:
-            broker = FolderBroker(spark, given.topic_folder)
-        store = Store.at(spark, given.store)
+        broker, store = _broker(spark, given), Store.at(spark, given.store)
         with default_settings(spark, one_listing_task_per_core(spark)):
             _await_end(start_text_job(broker, store, options, given.topic, given.skip_backlog))
 
@@ -82,21 +81,45 @@ def _publish(given: argparse.Namespace) -> Work:
     check_topic(given.topic)
 
     def work(spark: SparkSession) -> None:
-        files = TextFiles(spark, given.files_path, given.pattern)
+        files, broker = TextFiles(spark, given.files_path, given.pattern), _broker(spark, given)
         if given.kafka:
-            broker = KafkaBroker(spark, given.kafka, dict(given.kafka_option))
             broker.send(files.lines(), given.topic)
             return
-        receipts = publish_files(files, FolderBroker(spark, given.topic_folder), given.topic)
+        receipts = publish_files(files, broker, given.topic)
         _log.info("the topic %s holds %d files", given.topic, receipts.count())
 
     return work
 
 
+def _feed(given: argparse.Namespace) -> Work:
+    check_topic(given.topic)
+    options = StreamOptions(given.checkpoint, given.batch_period_ms, given.until_caught_up)
+
+    def work(spark: SparkSession) -> None:
+        path, broker = given.files_path, _broker(spark, given)
+        with default_settings(spark, MANY_SMALL_FILES | one_listing_task_per_core(spark)):
+            _await_end(start_file_feed(path, broker, options, given.topic, given.pattern))
+
+    return work
+
+
 def _sql(given: argparse.Namespace) -> Work:
     def work(spark: SparkSession) -> None:
-        _existing_store(spark, given.store).create_views()
-        _deliver(spark.sql(given.statement), given.output)
+        store = _existing_store(spark, given.store)
+        if given.output:
+            write_answer(store, given.statement, given.output)
+        else:
+            _print_whole(ask(store, given.statement))
+
+    return work
+
+
+def _repair(given: argparse.Namespace) -> Work:
+    def work(spark: SparkSession) -> None:
+        store = _existing_store(spark, given.store)
+        repair_store(store)
+        aside = lost_counts(store)
+        _log.info("%d words without a count are in %s", aside.read().count(), aside.path)
 
     return work
 
@@ -106,14 +129,24 @@ def _compact(given: argparse.Namespace) -> Work:
 
 
 def _query(given: argparse.Namespace) -> Work:
-    return lambda spark: _deliver(all_queries()[given.name](spark, given.data_dir), given.output)
+    def work(spark: SparkSession) -> None:
+        result = all_queries()[given.name](spark, given.data_dir)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            _print_whole(result)
 
+    return work
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    """Write a whole result as Parquet, or print it, tab-separated and a partition at a time."""
-    if output:
-        result.write.parquet(output)
-        return
+
+def _broker(spark: SparkSession, given: argparse.Namespace) -> Broker:
+    if given.kafka:
+        return KafkaBroker(spark, given.kafka, dict(given.kafka_option))
+    return FolderBroker(spark, given.topic_folder)
+
+
+def _print_whole(result: DataFrame) -> None:
+    """Print every row, tab-separated and a partition at a time."""
     print(*result.columns, sep="\t")
     for row in result.toLocalIterator():
         print(*("NULL" if value is None else value for value in row), sep="\t")
@@ -163,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     store = option("--store", required=True, type=_path, help="the folder of the three tables")
     size = option("--top-size", type=int, default=DEFAULT_TOP_SIZE, help="default: %(default)s")
     output = option("--output", type=_path, help="a new Parquet folder, in place of printing")
+    pace = option("--batch-period-ms", type=int, default=DEFAULT_BATCH_PERIOD_MS)
+    pace.add_argument("--until-caught-up", action="store_true", help="stop when nothing is waiting")
     topic = option("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
     broker = topic.add_mutually_exclusive_group(required=True)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
@@ -179,11 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--cache-level", default="NONE", help="a Spark storage level for the lines")
     batch.set_defaults(command=_batch)
 
-    stream = commands.add_parser("stream", parents=[store, topic], help="count a topic's lines")
+    stream = commands.add_parser("stream", parents=[store, topic, pace], help="count a topic")
     stream.add_argument("--checkpoint", type=_path, help="default: a folder in the store")
-    stream.add_argument("--batch-period-ms", type=int, default=DEFAULT_BATCH_PERIOD_MS)
     stream.add_argument("--skip-backlog", action="store_true", help="begin at the topic's end")
-    stream.add_argument("--until-caught-up", action="store_true", help="stop when all is counted")
     stream.set_defaults(command=_stream)
 
     top = commands.add_parser("top", parents=[store, size], help="print a store's top lists")
@@ -193,6 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--pattern", default="*", help="the names to read")
     publish.set_defaults(command=_publish)
 
+    feed = commands.add_parser("feed", parents=[files, topic, pace], help="publish arriving files")
+    feed.add_argument("--pattern", default="*", help="the names to read")
+    feed.add_argument("--checkpoint", required=True, type=_path, help="remembers what was sent")
+    feed.set_defaults(command=_feed)
+
     sql = commands.add_parser("sql", parents=[store, output], help="ask a store in SQL")
     sql.add_argument("statement", help="a query of PhraseSize, WordSize and WordCount")
     sql.set_defaults(command=_sql)
@@ -200,6 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", parents=[store], help="make a store faster to ask")
     compact.set_defaults(command=_compact)
 
+    repair = commands.add_parser("repair", parents=[store], help="mend what faulty runs have left")
+    repair.set_defaults(command=_repair)
+
     queries = all_queries()
     query = commands.add_parser(
         "query",

@@ -12,14 +12,17 @@ from linetally.settings import MANY_SMALL_FILES, default_settings
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.tables import read_parquet
 from linetally.sources.text_files import TextFiles
-from linetally.sources.topics import DEFAULT_TOPIC, FolderBroker, check_topic
+from linetally.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, FolderBroker, check_topic
 
 _RECEIPT_SCHEMA = "topic string, path string, records bigint, value_bytes bigint"
 _RECEIPTS = "_ledger/receipts"
 
 
 def publish_files(
-    files: TextFiles, broker: FolderBroker, topic: str = DEFAULT_TOPIC, partitions: int = 8
+    files: TextFiles,
+    broker: FolderBroker,
+    topic: str = DEFAULT_TOPIC,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Publish the files that have no receipt yet; return all ``(path, records, value_bytes)``.
 
@@ -38,14 +41,13 @@ def publish_files(
     if not pending.isEmpty():
         with default_settings(files.spark, MANY_SMALL_FILES):
             lines = with_row_numbers(lookup(files.lines(), published, ["path"], "anti"), "turn")
-        name = uuid.uuid4().hex
-        draft = f"{broker.path}/_drafts/{name}"
+        draft = broker.new_draft()
         side_by_side(
             files.spark,
-            lambda: _records(lines, broker, topic, partitions).write.parquet(f"{draft}/records"),
+            lambda: broker.as_records(lines, topic, partitions).write.parquet(f"{draft}/records"),
             lambda: _receipts(pending, lines, topic).write.parquet(f"{draft}/{_RECEIPTS}"),
         )
-        broker.add_segment(draft, name)
+        broker.add_segment(draft, uuid.uuid4().hex)
     return receipts(broker, topic)
 
 
@@ -56,19 +58,6 @@ def receipts(broker: FolderBroker, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return rows.where(F.col("topic") == topic).drop("topic")
 
 
-def _records(lines: DataFrame, broker: FolderBroker, topic: str, partitions: int) -> DataFrame:
-    first_offset = broker.end_offsets(topic).agg(F.max("end_offset")).first()[0] or 0
-    return lines.select(
-        (F.expr(f"(turn - 1) DIV {partitions}") + first_offset).alias("msg_offset"),
-        F.lit(topic).alias("topic"),
-        F.expr(f"int((turn - 1) % {partitions})").alias("msg_partition"),
-        F.lit(None).cast("binary").alias("msg_key"),
-        F.col("line").cast("binary").alias("msg_value"),
-        F.date_trunc("millisecond", F.current_timestamp()).alias("msg_ts"),
-        F.lit(0).alias("ts_type"),
-    )
-
-
 def _receipts(paths: DataFrame, lines: DataFrame, topic: str) -> DataFrame:
     return (
         lines.unionByName(paths, allowMissingColumns=True)

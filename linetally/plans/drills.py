@@ -1,6 +1,6 @@
-"""Recovery drills: runs that are made to fail at the worst moment and must still end up right."""
+"""Drills: runs that are made to fail or to collide, and must still end up right."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -12,6 +12,7 @@ from linetally.jobs.batch import BatchArguments, run_batch
 from linetally.operators.counting import with_earlier_count
 from linetally.plans import sql
 from linetally.plans.inputs import empty_store, store_with_history, unpacked_inbox
+from linetally.scaling.concurrency import side_by_side
 from linetally.sources.keyed_table import KeyedTable
 from linetally.sources.scratch import new_folder
 from linetally.sources.store import Store
@@ -101,3 +102,59 @@ def stream_job_restart(spark: SparkSession, data_dir: str, stop_time: str = STOP
         catch_up(failing)
     catch_up(store)
     return with_earlier_count(store.words(), counts_at_stop, "count_at_stop")
+
+
+class _CountsInTurn(KeyedTable):
+    """A count table that fixes when a batch run's write falls: between two actions."""
+
+    def __init__(self, table: KeyedTable, before: Callable[[], None], after: Callable[[], None]):
+        super().__init__(table.spark, table.path, table.schema, table.keys, shared=True)
+        self._before, self._after = before, after
+
+    def upsert(self, *args, **kwargs) -> None:
+        self._before()
+        super().upsert(*args, **kwargs)
+        self._after()
+
+
+_ALL_LINES = f"(SELECT line FROM {sql.INBOX_LINES} UNION ALL SELECT line FROM {sql.TOPIC_LINES})"
+_EARLY_LINES = f"(SELECT line FROM {sql.TOPIC_LINES} WHERE msg_ts < TIMESTAMPTZ '{STOP_TIME}')"
+BATCH_BESIDE_STREAM_SQL = f"""
+    SELECT section, item, amount - coalesce(replaced, 0) AS amount
+    FROM {sql.tables_of(_ALL_LINES)} everything
+    LEFT JOIN (
+        SELECT 'word_count' AS section, word AS item, count AS replaced
+        FROM {sql.counts_of(_EARLY_LINES)} early
+        SEMI JOIN {sql.counts_of(sql.INBOX_LINES)} files USING (word)
+    ) USING (section, item)
+"""
+
+
+def batch_beside_stream(
+    spark: SparkSession, data_dir: str, batch_time: str = STOP_TIME
+) -> DataFrame:
+    """Run the batch job and compactions on a store to which one unbroken stream is writing.
+
+    The files' counts replace those of the records before ``batch_time``, and the other records add
+    to them. Only that one write waits for its turn; all others reach the tables as they come.
+    """
+    is_early = F.col("msg_ts") < F.lit(batch_time).cast("timestamp")
+    instalment = F.when(is_early, 0).otherwise(2) + F.pmod("msg_offset", F.lit(2))
+    records = load_text(spark, data_dir, "topic_records").withColumn("instalment", instalment)
+    store, replay = empty_store(spark), Replay(records, new_folder(spark, "replay"))
+    arguments = BatchArguments(unpacked_inbox(spark, data_dir), pattern="*")
+
+    replay.release(0)
+    options = replace(replay.options, until_caught_up=False, batch_period_ms=100)
+    stream = start_text_job(replay.broker, store, options)
+    counts = _CountsInTurn(store.word_counts, stream.processAllAvailable, lambda: replay.release(2))
+    try:
+        stream.processAllAvailable()
+        replay.release(1)
+        run_batch(spark, arguments, replace(store, word_counts=counts))
+        side_by_side(spark, store.compact, stream.processAllAvailable)
+        replay.release(3)
+        side_by_side(spark, store.compact, stream.processAllAvailable)
+    finally:
+        stream.stop()
+    return store.contents()

@@ -1,13 +1,21 @@
-"""Questions to the three tables that earlier runs have stored."""
+"""Questions to the three tables that earlier runs have stored, and their repair."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linetally.jobs.answers import read_answer, write_answer
+from linetally.jobs.repair import lost_counts, repair_store
 from linetally.operators.audits import audit_tables
 from linetally.operators.counting import add_to_history, count_words, to_phrases
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE, top_items
 from linetally.operators.vocabulary import compare_with_history, look_up_words
 from linetally.plans import sql
-from linetally.plans.inputs import corpus_phrases, own_records, word_list
+from linetally.plans.inputs import corpus_phrases, own_records, store_with_history, word_list
+from linetally.scaling.concurrency import side_by_side
+from linetally.sources.scratch import new_folder
+from linetally.sources.store import section
 from linetally.sources.tables import load
 from linetally.sources.topics import record_lines
 
@@ -121,3 +129,60 @@ def stored_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "stored_word_sizes"),
         load(spark, data_dir, "stored_word_counts"),
     )
+
+
+STORED_TABLES_REPAIR_SQL = f"""
+    WITH words AS (
+        SELECT word, count FROM stored_word_sizes FULL JOIN stored_word_counts USING (word)
+    )
+    SELECT 'phrase_size' AS section, phrase AS item, {sql.size_of("phrase")}::BIGINT AS amount
+    FROM stored_phrase_sizes
+    UNION ALL SELECT 'word_size', word, {sql.size_of("word")} FROM words
+    UNION ALL SELECT if(count >= 1, 'word_count', 'lost_count'), word, count FROM words
+"""
+
+
+def stored_tables_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the stored tables; return them and the words whose counts are lost."""
+    store = store_with_history(spark, data_dir)
+    repair_store(store)
+    return store.contents().union(section("lost_count", lost_counts(store)))
+
+
+STORE_SQL_ANSWERS_SQL = """
+    SELECT section,
+        row_number() OVER (PARTITION BY section ORDER BY amount DESC NULLS LAST, item) AS place,
+        item, amount
+    FROM (
+        SELECT 'longest_phrases' AS section, phrase AS item, size::BIGINT AS amount
+        FROM stored_phrase_sizes
+        UNION ALL SELECT 'longest_words', word, size FROM stored_word_sizes
+        UNION ALL SELECT 'common_words', word, count FROM stored_word_counts
+        UNION ALL SELECT 'word_volume', word, size::BIGINT * count
+        FROM stored_word_sizes JOIN stored_word_counts USING (word)
+    )
+"""
+
+_QUESTIONS = {
+    "longest_phrases": "SELECT Phrase, Size FROM PhraseSize ORDER BY Size DESC, Phrase",
+    "longest_words": "SELECT Word, Size FROM WordSize ORDER BY Size DESC, Word",
+    "common_words": "SELECT Word, Count FROM WordCount ORDER BY Count DESC, Word",
+    "word_volume": """
+        SELECT Word, Size * Count AS Volume FROM WordSize JOIN WordCount USING (Word)
+        ORDER BY Volume DESC, Word
+    """,
+}
+
+
+def store_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the stored history for four full rankings in SQL, and read the written answers back."""
+    store, folder = store_with_history(spark, data_dir), new_folder(spark, "answers")
+
+    def answer(name: str) -> DataFrame:
+        write_answer(store, _QUESTIONS[name], f"{folder}/{name}")
+        rows = read_answer(spark, f"{folder}/{name}").toDF("place", "item", "amount")
+        amount = F.col("amount").cast("bigint")
+        return rows.select(F.lit(name).alias("section"), "place", "item", amount)
+
+    answers = side_by_side(spark, *(partial(answer, name) for name in _QUESTIONS))
+    return reduce(DataFrame.union, answers)

@@ -15,10 +15,13 @@ from linetally.plans.inputs import (
     unpacked_deliveries,
     unpacked_inbox,
 )
+from linetally.settings import MANY_SMALL_FILES, default_settings, one_listing_task_per_core
+from linetally.sources.filesystem import FileSystem
 from linetally.sources.scratch import new_folder
 from linetally.sources.tables import load_text
 from linetally.sources.text_files import TextFiles
-from linetally.sources.topics import FolderBroker
+from linetally.sources.topics import FolderBroker, record_lines
+from linetally.streaming.file_feed import start_file_feed
 from linetally.streaming.micro_batches import StreamOptions
 from linetally.streaming.replay import BACKLOG, Replay, with_backlog_until
 from linetally.streaming.text_job import start_text_job
@@ -109,3 +112,22 @@ def publish_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_files(TextFiles(spark, path), broker)
         start_text_job(broker, store, options).awaitTermination()
     return store.contents()
+
+
+STREAM_FILES_TO_BROKER_SQL = f"""
+    SELECT 'word-count-topic' AS topic, line, count(*) AS records
+    FROM {sql.INBOX_LINES} GROUP BY line
+"""
+
+
+def stream_files_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a topic from a watched folder as the deliveries arrive; count its records by line."""
+    broker, watched = FolderBroker(spark, new_folder(spark, "topics")), new_folder(spark, "watched")
+    options = StreamOptions(new_folder(spark, "checkpoint"), until_caught_up=True)
+    waiting = unpacked_deliveries(spark, data_dir)
+    with default_settings(spark, MANY_SMALL_FILES | one_listing_task_per_core(spark)):
+        for number, delivery in enumerate(waiting.values()):
+            FileSystem(spark, watched).publish(delivery, f"{watched}/delivery-{number}")
+            start_file_feed(watched, broker, options).awaitTermination()
+    lines = record_lines(broker.records())
+    return lines.groupBy("topic", "line").agg(F.count("*").alias("records"))

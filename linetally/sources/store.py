@@ -11,6 +11,12 @@ from linetally.sources.keyed_table import DEFAULT_RETENTION_SECONDS, KeyedTable
 COUNT_SCHEMA = "word string, count bigint"
 
 
+def section(name: str, table: KeyedTable) -> DataFrame:
+    """A table of one key and one number as ``(section, item, amount)`` rows."""
+    rows = table.read().toDF("item", "amount")
+    return rows.select(F.lit(name).alias("section"), "item", rows["amount"].cast("bigint"))
+
+
 @dataclass(frozen=True)
 class Store:
     """Phrase sizes by phrase, word sizes by word and word counts by word."""
@@ -38,11 +44,6 @@ class Store:
 
     def contents(self) -> DataFrame:
         """All three tables as ``(section, item, amount)`` rows."""
-
-        def section(name: str, table: KeyedTable) -> DataFrame:
-            rows = table.read().toDF("item", "amount")
-            return rows.select(F.lit(name).alias("section"), "item", rows["amount"].cast("bigint"))
-
         return (
             section("phrase_size", self.phrase_sizes)
             .union(section("word_size", self.word_sizes))

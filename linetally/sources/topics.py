@@ -3,6 +3,7 @@
 Both brokers yield records in ``RECORD_SCHEMA``, so every streaming job runs on either.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import utf8_text
 from linetally.scaling.joins import fits_broadcast
+from linetally.scaling.ordering import with_row_numbers
 from linetally.sources.filesystem import FileSystem
 from linetally.sources.scratch import save_once
 from linetally.sources.tables import RECORD_SCHEMA
 
 DEFAULT_TOPIC = "word-count-topic"
+DEFAULT_PARTITIONS = 8
 PARTITION_KEY = ["topic", "msg_partition"]
 RECORD_COLUMNS = [column.split()[0] for column in RECORD_SCHEMA.split(",")]
 
@@ -24,6 +27,11 @@ RECORD_COLUMNS = [column.split()[0] for column in RECORD_SCHEMA.split(",")]
 class Broker(Protocol):
     """Something that serves topics."""
 
+    spark: SparkSession
+
+    def send(self, lines: DataFrame, topic: str, name: str | None = None) -> None:
+        """Send each ``line`` as a record without a key. A retry comes with the same ``name``."""
+
     def subscribe(self, topic: str) -> DataFrame:
         """A stream of the topic's records from its beginning."""
 
@@ -49,8 +57,8 @@ class KafkaBroker:
         # The Kafka source saves its start offsets in the query's checkpoint by itself.
         return self._stream(topic, "latest")
 
-    def send(self, lines: DataFrame, topic: str) -> None:
-        """Send each ``line`` as a record without a key. A repeated task sends its lines twice."""
+    def send(self, lines: DataFrame, topic: str, name: str | None = None) -> None:
+        """Kafka's sink cannot tell a retry, so a repeated send or task sends its lines twice."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": topic, **self.options}
         values = lines.select(F.col("line").cast("binary").alias("value"))
         values.write.save(format="kafka", mode="append", **options)
@@ -75,10 +83,37 @@ class FolderBroker:
         self.path = path
         self._files = FileSystem(spark, path)
         self._files.make_folder(path)
+        self._scanned: dict[str, tuple[set[str], int]] = {}
+
+    def send(self, lines: DataFrame, topic: str, name: str | None = None) -> None:
+        """Add the lines as one segment, unless that of this ``name`` is there already."""
+        name = name or uuid.uuid4().hex
+        if not self._files.exists(self._segment_path(name)):
+            draft = self.new_draft()
+            self.as_records(with_row_numbers(lines, "turn"), topic).write.parquet(draft)
+            self.add_segment(draft, name)
+
+    def as_records(
+        self, lines: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS
+    ) -> DataFrame:
+        """Lines with a ``turn`` from 1 as the topic's next records, dealt to its partitions."""
+        return lines.select(
+            (F.expr(f"(turn - 1) DIV {partitions}") + self._free_offset(topic)).alias("msg_offset"),
+            F.lit(topic).alias("topic"),
+            F.expr(f"int((turn - 1) % {partitions})").alias("msg_partition"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("line").cast("binary").alias("msg_value"),
+            F.date_trunc("millisecond", F.current_timestamp()).alias("msg_ts"),
+            F.lit(0).alias("ts_type"),
+        )
+
+    def new_draft(self) -> str:
+        """A path at which a segment can be prepared, out of the readers' sight."""
+        return f"{self.path}/_drafts/{uuid.uuid4().hex}"
 
     def add_segment(self, draft: str, name: str) -> None:
         """Move a finished folder of records in, so that readers see all of it at once."""
-        self._files.publish(draft, f"{self.path}/segment-{name}")
+        self._files.publish(draft, self._segment_path(name))
 
     def records(self) -> DataFrame:
         """The records that all topics hold now."""
@@ -114,6 +149,19 @@ class FolderBroker:
             .drop("end_offset")
         )
 
+    def _segment_path(self, name: str) -> str:
+        return f"{self.path}/segment-{name}"
+
+    def _free_offset(self, topic: str) -> int:
+        """An offset beyond all of the topic's. Segments never change, so each is scanned once."""
+        known, offset = self._scanned.get(topic, (set(), 0))
+        if new := set(self._files.glob(f"{self.path}/[^_.]*")) - known:
+            records = self.spark.read.schema(RECORD_SCHEMA).parquet(*new, recursiveFileLookup=True)
+            end = records.where(F.col("topic") == topic).agg(F.max("msg_offset") + 1).first()[0]
+            offset = max(offset, end or 0)
+            self._scanned[topic] = (known | new, offset)
+        return offset
+
 
 def check_topic(topic: str) -> None:
     """Raise ``ValueError`` for a missing or empty topic name."""
