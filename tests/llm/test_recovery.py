@@ -8,7 +8,14 @@ from tests.support.frames import sorted_rows
 
 @pytest.mark.parametrize(
     "query",
-    [queries.source_mix, queries.near_duplicates, queries.packed_pieces, queries.nearest_vectors],
+    [
+        queries.source_mix,
+        queries.near_duplicates,
+        queries.packed_pieces,
+        queries.nearest_vectors,
+        queries.warc_round_trip,
+        queries.exact_duplicates,
+    ],
 )
 def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, sample_tables, query):
     result = query(spark, sample_tables)
