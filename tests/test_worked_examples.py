@@ -11,9 +11,10 @@ from math import log
 import pytest
 
 from linetally.plans import all_queries
+from linetally.plans.drills import batch_beside_stream
 from linetally.sources.topics import DEFAULT_TOPIC
 from tests.support.frames import nulls_first, sorted_rows
-from tests.support.tables import write_tables
+from tests.support.tables import START, write_tables
 from tests.support.topic import record
 
 DAY = 24 * 60
@@ -27,6 +28,7 @@ TABLES = {
         *[(1, 1, "<TAG>"), (1, 2, "\ta b"), (1, 3, "a b "), (1, 5, "A"), (1, 6, None)],
         *[(2, 1, "b ,c"), (2, 2, " "), (2, 3, ""), (4, 1, "\t<c>")],
     ],
+    "inbox_files": [(1, "drop", "x.txt", START, "a a\r\n<x>\na a"), (2, "drop", "_x", START, "b")],
     "stored_phrase_sizes": [("a b", 3), ("😀", 1)],
     "stored_word_sizes": [("a", 1), ("b", 2), ("lost", 4)],
     "stored_word_counts": [("a", 2**31 - 1), ("b", None), ("old", 7)],
@@ -115,6 +117,19 @@ EXPECTED = {
         ]
         for pct, size in zip([25, 50, 75, 90, 99], sizes)
     ],
+    "stored_tables_repair": [
+        *[("phrase_size", "a b", 3), ("phrase_size", "😀", 2)],
+        *[("word_size", word, len(word)) for word in ("a", "b", "lost", "old")],
+        *[("word_count", "a", 2**31 - 1), ("word_count", "old", 7)],
+        *[("lost_count", "b", None), ("lost_count", "lost", None)],
+    ],
+    "store_sql_answers": [
+        *[("longest_phrases", 1, "a b", 3), ("longest_phrases", 2, "😀", 1)],
+        *[("longest_words", *row) for row in [(1, "lost", 4), (2, "b", 2), (3, "a", 1)]],
+        *[("common_words", *row) for row in [(1, "a", 2**31 - 1), (2, "old", 7), (3, "b", None)]],
+        *[("word_volume", 1, "a", 2**31 - 1), ("word_volume", 2, "b", None)],
+    ],
+    "stream_files_to_broker": [(DEFAULT_TOPIC, "a a", 2), (DEFAULT_TOPIC, "<x>", 1)],
     "repeated_phrases": [("a b", 3, 2, 1, 1, 2)],
     "word_pair_counts": [("a", "b", 2, 1.5), ("b", "c", 1, 3.0)],
     "word_graph_rank": [
@@ -137,3 +152,10 @@ def test_a_case_worked_by_hand(spark, tiny_tables, name):
         for row in sorted(EXPECTED[name], key=nulls_first)
     ]
     assert sorted_rows(all_queries()[name](spark, tiny_tables)) == expected
+
+
+def test_a_batch_run_replaces_only_the_counts_streamed_before_it(spark, tiny_tables):
+    # The word a is streamed three times, replaced by the file's four, and streamed once more.
+    tables = batch_beside_stream(spark, tiny_tables, batch_time="2025-03-05 00:00:00+00:00")
+    counts = tables.where("section = 'word_count'").drop("section")
+    assert sorted_rows(counts) == [("a", 5), ("b", 1), ("c", 2)]
