@@ -5,11 +5,14 @@ Its skip edges carry a label from one mention to the others in the document, so
 name wherever it stands once the text has said "Dr. Quill".
 
 Every word of a text is read. A word is a variable of the field if it begins with a capital or a
-digit, or lies in a pattern's span; the others are fixed as not personal, and serve as context. The
-model is fitted on a bounded sample, and the documents are tagged in one scan without a shuffle.
+digit, lies in a pattern's span, or follows a cue such as "Dr.". Any other word that mentions one of
+these again hears its label along a skip edge, but has no say in it: a thousand times "the" tell
+nothing about "The". The rest are fixed as not personal, and serve as context. The model and its
+cues are fitted on a bounded sample, and the documents are tagged in one scan without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linetally.llm.learning import bounded_sample
+from linetally.llm.learning import bounded_sample, softmax
 from linetally.llm.personal_patterns import BASE_KINDS, Span, pattern_spans
 from linetally.llm.skip_chain import SkipChainCrf, TokenGraph
 from linetally.llm.spans import SPANS_TYPE
@@ -31,7 +34,14 @@ LABELS = ("other", *BASE_KINDS, "name")
 _DIGIT, _CAPITAL = 1, 2
 
 
-def fit_tagger(examples: DataFrame, max_examples: int = 1500) -> SkipChainCrf:
+@dataclass(frozen=True)
+class Tagger(SkipChainCrf):
+    """The field, and the hashes of the ``cues`` after which any word may be personal."""
+
+    cues: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+
+
+def fit_tagger(examples: DataFrame, max_examples: int = 1500) -> Tagger:
     """Learn from a sample of at most ``max_examples`` rows of ``(doc_id, text, spans)``.
 
     A span has a ``kind`` out of ``LABELS``, a ``start`` and an ``end``. What the patterns find
@@ -43,12 +53,14 @@ def fit_tagger(examples: DataFrame, max_examples: int = 1500) -> SkipChainCrf:
     annotated = tokens.labels_of(
         [[Span(**span) for span in spans or []] for spans in sample["spans"].to_pylist()]
     )
+    cues = tokens.cues_before(annotated > 0)
+    tokens = _Tokens(texts_in(sample), cues)
     answers = np.where(tokens.matched > 0, tokens.matched, annotated)[tokens.open]
-    return SkipChainCrf.fit(tokens.graph(), answers, len(LABELS))
+    return replace(Tagger.fit(tokens.graph(), answers, len(LABELS)), cues=cues)
 
 
 def find_personal_data(
-    documents: DataFrame, tagger: SkipChainCrf, min_probability: float = 0.8
+    documents: DataFrame, tagger: Tagger, min_probability: float = 0.8
 ) -> DataFrame:
     """``doc_id`` and ``spans`` for each row of ``(doc_id, text)``, by start and then by ``LABELS``.
 
@@ -63,7 +75,7 @@ def find_personal_data(
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            spans = _Tokens(texts_in(chunk)).spans(model.value, min_probability)
+            spans = _Tokens(texts_in(chunk), model.value.cues).spans(model.value, min_probability)
             yield pa.record_batch([chunk["doc_id"], spans], to_arrow_schema(schema))
 
     texts = documents.select(id_of(), F.make_valid_utf8(text_of()).alias("text"))
@@ -73,12 +85,41 @@ def find_personal_data(
 class _Tokens:
     """The words of some texts. ``open`` lists those that are variables of the field."""
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], cues: Sequence[int] = ()):
         self.words = words = Words(texts)
         self.base_spans = [pattern_spans(text) for text in texts]
         self.matched = self.labels_of(self.base_spans)
         self.initials = _character_classes()[words.codes[words.starts]]
-        self.open = np.flatnonzero(self.initials | self.matched)
+        self.is_plain = (self.initials | self.matched) == 0
+
+        # 1 for the word after a cue, and 2 for a surname that goes on in the same plain letters.
+        self.cued = np.isin(self._leads(), cues).any(axis=0).astype(np.uint8)
+        goes_on = (words.starts[1:] - words.ends[:-1] == 1) & (np.diff(words.owners) == 0)
+        self.cued[1:][(self.cued[:-1] > self.cued[1:]) & self.is_plain[:-1] & goes_on] = 2
+        self.open = np.flatnonzero(~self.is_plain | (self.cued > 0))
+
+        # Words of a text mention the same thing if they differ only in case or by a final s, which
+        # may follow one of their own. Initials and short numbers recur by chance.
+        ends = words.ends
+        for _ in range(2):
+            ends = ends - (((words.codes[ends - 1] | 0x20) == ord("s")) & (ends - words.starts > 2))
+        self.keys = words.owners << 32 | words.hash_spans(words.starts, ends)
+        self.is_telling = words.ends - words.starts > 1 + 2 * (self.initials == _DIGIT)
+
+    def cues_before(self, is_personal: np.ndarray) -> np.ndarray:
+        """The leads after which a mention begins several times, and more often than not."""
+        leads, begins = self._leads(), np.diff(is_personal.astype(int), prepend=0) > 0
+        known, counts = np.unique(leads, return_counts=True)
+        found, hits = np.unique(leads[:, begins], return_counts=True)
+        return found[(found > 0) & (hits > 2) & (2 * hits > counts[np.searchsorted(known, found)])]
+
+    def _leads(self) -> np.ndarray:
+        """Hashes of the one and of the two words before each word; 0 beyond its text's start."""
+        hashes, owners = self.words.hashes, self.words.owners
+        leads = np.zeros((2, len(hashes)), np.uint32)
+        leads[0, 1:] = hashes[:-1] * (owners[1:] == owners[:-1])
+        leads[1, 2:] = (scrambled(hashes[:-2]) + hashes[1:-1]) * (owners[2:] == owners[:-2])
+        return leads
 
     def labels_of(self, spans_by_text: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each word, the number of the kind of a span that touches it, or 0."""
@@ -100,28 +141,46 @@ class _Tokens:
         """The patterns' spans, and one for each run of other tokens that share a label."""
         words, graph = self.words, self.graph()
         marginals = tagger.marginals(graph)
-        is_added = (marginals.max(axis=0) > min_probability) & (self.matched[self.open] == 0)
-        labels = marginals.argmax(axis=0) * is_added
-        earlier, later = graph.chain_edges
+        echoes, sources = self._echoes()
+        heard = softmax(tagger.skip_weights.T.copy(), 0) @ marginals[:, sources]
+        labels = np.zeros(len(words.starts), np.uint8)
+        for places, beliefs in ((self.open, marginals), (echoes, heard)):
+            is_added = (beliefs.max(axis=0) > min_probability) & (self.matched[places] == 0)
+            labels[places] = beliefs.argmax(axis=0) * is_added
+        earlier, later = self.open[graph.chain_edges]
         continues = np.zeros(len(labels) + 1, bool)
         continues[later] = labels[earlier] == labels[later]
         firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
 
         found = [list(spans) for spans in self.base_spans]
-        for label, first, last in zip(labels[firsts], self.open[firsts], self.open[lasts]):
+        for label, first, last in zip(labels[firsts], firsts, lasts):
             offset = words.text_starts[words.owners[first]]
             start, end = int(words.starts[first] - offset), int(words.ends[last] - offset)
             found[words.owners[first]].append(Span(LABELS[label], start, end))
         return [sorted(spans, key=lambda s: (s.start, LABELS.index(s.kind))) for spans in found]
 
+    def _echoes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Other words that mention a token again, and the first such token outside a pattern."""
+        tokens = np.flatnonzero((self.is_telling & (self.matched == 0))[self.open])
+        keys, firsts = np.unique(self.keys[self.open[tokens]], return_index=True)
+        # A short word must be spelled alike, or "has" would mention "Dr. Ha".
+        words = self.words
+        spellings, is_long = words.owners << 32 | words.hashes, words.ends - words.starts > 4
+        is_echo = _is_among(self.keys, keys)
+        is_echo[is_echo] = is_long[is_echo] | _is_among(spellings[is_echo], spellings[self.open])
+        is_echo[self.open] = False
+        return np.flatnonzero(is_echo), tokens[firsts[np.searchsorted(keys, self.keys[is_echo])]]
+
     def _features(self, run_starts: np.ndarray) -> np.ndarray:
         """What a token looks like, and what stands around it and before its chained run."""
         initial, matched = self.initials[self.open], self.matched[self.open]
         word, shape, gap = zip(*(self._seen_at(self.open + step) for step in (0, 1, -2, -1)))
         lead, (_, _, lead_gap) = self._seen_at(run_starts - 1)[0], self._seen_at(run_starts)
+        place = (self.open - run_starts).astype(np.uint32)
         combinations = (
             (matched,),
+            (self.cued[self.open],),
             (self._also_in_lower_case(),),
             (shape[0],),
             (shape[0], gap[0], gap[1]),
@@ -131,7 +190,7 @@ class _Tokens:
             (word[-1], gap[0]),
             (word[-1], gap[0], shape[-1], shape[0]),
             (word[-2], word[-1]),
-            (lead, lead_gap, (self.open - run_starts).astype(np.uint32)),
+            (lead, lead_gap, place),
             (word[-2], gap[-1], shape[-1], gap[0]),
         )
         features = np.empty((len(combinations), len(self.open)), np.uint32)
@@ -140,7 +199,8 @@ class _Tokens:
             for part in parts:
                 hashed = scrambled(hashed + part)
             features[number] = hashed
-        return features
+        # What a lead says about the words after it holds in any case and script.
+        return np.vstack([features, scrambled(scrambled(scrambled(lead) + lead_gap) + place + 1)])
 
     def _seen_at(self, places: np.ndarray) -> list[np.ndarray]:
         """Hash, shape and preceding gap of one word for each token; 0 outside the token's text."""
@@ -158,31 +218,30 @@ class _Tokens:
     def _also_in_lower_case(self) -> np.ndarray:
         """Whether the token's text also has it as an ordinary word, which speaks against a name."""
         keys = self.words.owners << 32 | self.words.hashes
-        ordinary = np.sort(np.append(np.delete(keys, self.open), -1))
-        return ordinary[np.searchsorted(ordinary, keys[self.open], "right") - 1] == keys[self.open]
+        return _is_among(keys[self.open], keys[self.is_plain])
 
     def _chain_edges(self) -> np.ndarray:
-        """Tokens of one line with one character between them, or two if both are numbers."""
+        """Tokens of one line with one character between them, or two if both are numbers.
+
+        Plain words are linked only to each other, and only after a cue.
+        """
         words, earlier, later = self.words, self.open[:-1], self.open[1:]
         ends, starts = words.ends[earlier], words.starts[later]
         numbers = (self.initials[earlier] == _DIGIT) & (self.initials[later] == _DIGIT)
         same_line = (words.codes[ends] != ord("\n")) & (words.codes[starts - 1] != ord("\n"))
-        linked = np.flatnonzero((starts - ends <= 1 + numbers) & same_line)
+        plain = self.is_plain
+        alike = np.where(plain[later], self.cued[later] == 2, ~plain[earlier])
+        linked = np.flatnonzero((starts - ends <= 1 + numbers) & same_line & alike)
         return np.stack([linked, linked + 1])
 
     def _skip_edges(self) -> np.ndarray:
         """Join each mention to the first, so edges stay few and any two are two steps apart.
 
-        Tokens of a text mention the same thing if they differ only in case or by a final s.
-        Initials and short numbers, which recur by chance, and words said twice in a row get none.
+        Initials, short numbers and words said twice in a row get none.
         """
-        words = self.words
-        starts, ends = words.starts[self.open], words.ends[self.open]
-        inflected = ((words.codes[ends - 1] | 0x20) == ord("s")) & (ends - starts > 4)
-        keys = words.owners[self.open] << 32 | words.hash_spans(starts, ends - inflected)
-        is_long = ends - starts > 2 + (self.initials[self.open] == _DIGIT)
+        keys = self.keys[self.open]
         is_stutter = (np.diff(keys, prepend=-1) == 0) & (np.diff(self.open, prepend=-1) == 1)
-        telling = np.flatnonzero(is_long & ~is_stutter)
+        telling = np.flatnonzero(self.is_telling[self.open] & ~is_stutter)
         order = telling[np.argsort(keys[telling], kind="stable")]
         places = np.arange(len(order))
         firsts = np.maximum.accumulate(places * (np.diff(keys[order], prepend=-1) != 0))
@@ -190,6 +249,11 @@ class _Tokens:
         return order[np.stack([firsts[again], again])]
 
 
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(np.append(others, -1))
+    return others[np.searchsorted(others, keys, "right") - 1] == keys
+
+
 @cache
 def _character_classes() -> np.ndarray:
     characters = all_characters()

@@ -54,6 +54,7 @@ _LATER_MENTIONS = {
         "[{last}], ",
         "[{last}]. ",
         "[{loud}] ",
+        "[{quiet}] ",
         "[{last}s] ",
         "[{first} {last}] ",
     ),
@@ -79,6 +80,7 @@ _LOOKALIKES = (
 _SYLLABLES = """
     al ber ca do el fi gan ha is jo kel li mar no ov pe qui ros sen ta ul vi wen zo
 """.split()
+_SHORT_NAMES = "bo fu gu hu ji ko li lu ng oh qi wu xi xu yi yu".split()
 
 _PASSAGE_CHARS = 1200
 
@@ -100,6 +102,9 @@ def planted_examples(documents: DataFrame, count: int = 1500, seed: int = 0) ->
 def _plant(passage: str, random: Random) -> tuple[str, list[Span]]:
     kind = random.choice(["name", "name", *_FIRST_MENTIONS])
     subject, decoy = _invented(random), _invented(random)
+    if random.random() < 0.15:
+        # Names without capitals also stand for the scripts that have none.
+        subject = {part: value.lower() for part, value in subject.items()}
     mentions = [random.choice(_FIRST_MENTIONS[kind]).format(**subject)]
     if subject["last"] in mentions[0] or subject["tail"] in mentions[0]:
         later = random.choices(_LATER_MENTIONS[kind], k=random.randrange(5))
@@ -128,10 +133,13 @@ def _plant(passage: str, random: Random) -> tuple[str, list[Span]]:
 
 def _invented(random: Random) -> dict[str, str]:
     first, last = ("".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(2))
+    if random.random() < 0.1:
+        last = random.choice(_SHORT_NAMES)
     return {
         "first": first.title(),
         "last": last.title(),
         "loud": last.upper(),
+        "quiet": last,
         "address": f"{first}.{last}@example.org",
         "tail": f"{random.randrange(10_000):04}",
     }

@@ -100,6 +100,16 @@ def test_a_label_reaches_distant_mentions_only_through_the_skip_edges(spark, tag
     assert ("name", "QUILL") not in marked(spark, without_skips, cued)[0]
 
 
+@pytest.mark.parametrize(
+    "first, again",
+    [("Quill", "quill"), ("quill", "quill"), ("Li", "Li"), ("Vo", "Vo"), ("王伟", "王伟")],
+)
+def test_names_need_neither_capitals_nor_three_letters(spark, tagger, first, again):
+    later = f"{prose(1, 300)} {again} {prose(2, 9)}"
+    cued = f"{prose(0, 9)} Dr. {first} {later}"
+    assert marked(spark, tagger, cued, later) == [[("name", first), ("name", again)], []]
+
+
 def test_the_tagger_adds_names_and_numbers_to_the_patterns(spark, tagger):
     mentions = ["my name is Ida Thorne.", "call 202-555-0147", "ida@example.org", "in 1987"]
     text = "".join(f"{prose(n, 20)} {mention} " for n, mention in enumerate(mentions))
