@@ -6,6 +6,8 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from contextlib import ExitStack
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -21,10 +23,13 @@ _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _STEP = 1 << 14
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
 
-# A member counts as damaged once it outgrows what a Spark row can hold.
-_LARGEST_MEMBER = (1 << 31) - 1
+# A record counts as damaged once it outgrows what a Spark row can hold.
+_LARGEST_RECORD = (1 << 31) - 1
 _LONGEST_HEADER = 1 << 24
 
+# A member that inflates beyond this goes on in a temporary file.
+_MEMBER_IN_MEMORY = 32 << 20
+
 
 class Record(NamedTuple):
     """A record that passed every check. Its place is that of its gzip member, if it has one."""
@@ -86,7 +91,8 @@ def salvage(source: bytes | BinaryIO) -> Iterator[Record | Gap]:
 
     After a failed check, the search goes on from the next byte for a gzip member or a version line
     that passes all checks. A member may hold several records; damage among them is reported as a
-    gap with the place of the whole member. Of a seekable stream, one member is held at a time.
+    gap with the place of the whole member. Of a seekable stream, one member is held at a time. It
+    may have any size: a large one is inflated to a temporary file and read record by record.
     """
     archive = _Archive(io.BytesIO(source) if isinstance(source, bytes) else source)
     position, gap = 0, None
@@ -107,19 +113,27 @@ def salvage(source: bytes | BinaryIO) -> Iterator[Record | Gap]:
 
 
 def _read_member(archive: _Archive, start: int) -> tuple[Iterator[Record | Gap], int]:
-    inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
-    while not inflater.eof:
-        step = archive.read(end, _STEP)
-        _check(bool(step), "truncated gzip member")
-        try:
-            content += inflater.decompress(step)
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        _check(len(content) <= _LARGEST_MEMBER, "oversized gzip member")
-        end += len(step) - len(inflater.unused_data)
-    _check(not content.startswith(_GZIP_MAGIC), "nested gzip member")
-    items = salvage(bytes(content))
-    return (item._replace(offset=start, length=end - start) for item in items), end
+    """Only a member's end tells its length and whether it is sound, so its records wait for it."""
+    inflater, end = zlib.decompressobj(_GZIP_FORMAT), start
+    with ExitStack() as unless_sound:
+        content = unless_sound.enter_context(SpooledTemporaryFile(_MEMBER_IN_MEMORY))
+        while not inflater.eof:
+            step = archive.read(end, _STEP)
+            _check(bool(step), "truncated gzip member")
+            try:
+                content.write(inflater.decompress(step))
+            except zlib.error as error:
+                raise _Damage("corrupt gzip member") from error
+            end += len(step) - len(inflater.unused_data)
+        _check(not _Archive(content).has(_GZIP_MAGIC, 0), "nested gzip member")
+        unless_sound.pop_all()
+
+    def items() -> Iterator[Record | Gap]:
+        with content:
+            for item in salvage(content):
+                yield item._replace(offset=start, length=end - start)
+
+    return items(), end
 
 
 def _read_record(archive: _Archive, start: int) -> tuple[list[Record], int]:
@@ -137,7 +151,7 @@ def _read_record(archive: _Archive, start: int) -> tuple[list[Record], int]:
 
     block_start, length = header_end + len(_END), int(fields["content-length"])
     _check(archive.has(_END, block_start + length), "wrong length")
-    _check(length <= _LARGEST_MEMBER, "oversized record")
+    _check(length <= _LARGEST_RECORD, "oversized record")
     block, end = archive.read(block_start, length), block_start + length + len(_END)
     _check(_has_digest(block, fields.get("warc-block-digest", "")), "wrong block digest")
     return [Record(start, end - start, fields, block)], end

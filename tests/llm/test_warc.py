@@ -120,6 +120,21 @@ def test_one_member_may_hold_a_whole_archive():
     assert blocks_in(archive) == [prose(n, 30) for n in range(5)]
 
 
+def test_a_member_of_over_two_gibibytes_gives_all_its_records_in_little_memory(tmp_path):
+    size, count = 1 << 22, 513
+    header = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2025\r\n"
+    record = b"%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (header, size, bytes(size))
+    with gzip.open(tmp_path / "whole.warc.gz", "wb", compresslevel=1) as stream:
+        stream.writelines([record] * count)
+    with open(tmp_path / "whole.warc.gz", "rb") as stream:
+        tracemalloc.start()
+        sizes = [len(item.block) if isinstance(item, Record) else item for item in salvage(stream)]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert sizes == [size] * count
+    assert peak < 100 << 20
+
+
 def test_an_archive_ends_with_the_record_that_fills_it(spark, tmp_path):
     pages = pages_frame(spark, [(n, "u:x", prose(n, 10 + 40 * (n % 9))) for n in range(200)])
     warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"), archive_bytes=5000)
