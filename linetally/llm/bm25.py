@@ -1,6 +1,10 @@
-"""One shard of a BM25 inverted index, whose documents are also its queries."""
+"""BM25 scores of documents for queries that are documents too, within a shard or across shards."""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from linetally.llm.words import Bags
 
@@ -10,15 +14,15 @@ _K1, _B = 1.2, 0.75
 # A term that one in this many documents has is stored as a dense row, which is faster to add.
 _DENSE_FROM = 16
 
+# So many documents are scored at once, which keeps their scores in the processor's cache.
+_BLOCK = 128
+
 
 class Bm25Shard:
     """The postings of ``size`` documents. ``idf`` has one value for each entry of ``bags``."""
 
     def __init__(self, bags: Bags, size: int, idf: np.ndarray, mean_length: float):
-        lengths = np.bincount(bags.owners, bags.counts, size)
-        damping = _K1 * (1 - _B + _B * lengths / mean_length)
-        weights = idf * bags.counts * (_K1 + 1) / (bags.counts + damping[bags.owners])
-
+        weights = _weights(bags, size, idf, mean_length)
         entries = np.arange(len(bags.terms), dtype=np.uint64)
         by_term = np.sort(bags.terms.astype(np.uint64) << 32 | entries).astype(np.uint32)
         self._size, self._documents, self._weights = size, bags.owners[by_term], weights[by_term]
@@ -45,5 +49,49 @@ class Bm25Shard:
         return of_rare + self._dense.take(self._rows_of[seed], axis=0).sum(axis=0)
 
 
+class Bm25Queries:
+    """``size`` queries, each all distinct words of a bag, for the documents of any shard."""
+
+    def __init__(self, bags: Bags, size: int):
+        self._terms, lists, lengths = np.unique(bags.terms, return_inverse=True, return_counts=True)
+        self._size, self._askers = size, bags.owners[np.argsort(lists)].astype(np.int32)
+        self._firsts, self._lengths = lengths.cumsum() - lengths, lengths
+
+        is_dense = lengths > max(size // _DENSE_FROM, _DENSE_FROM)
+        self._rows, dense = np.where(is_dense, np.cumsum(is_dense) - 1, -1), is_dense[lists]
+        self._dense = np.zeros((is_dense.sum(), size), bool)
+        self._dense[self._rows[lists[dense]], bags.owners[dense]] = True
+
+    def scores(
+        self, bags: Bags, size: int, idf: np.ndarray, mean_length: float
+    ) -> Iterator[np.ndarray]:
+        """For one block of the documents after the other, a row each and a column per query."""
+        lists = pc.index_in(bags.terms, pa.array(self._terms)).fill_null(-1).to_numpy()
+        asked, of_queries = np.flatnonzero(lists >= 0), self._dense.astype(np.float32)
+        postings = bags.owners[asked], lists[asked], _weights(bags, size, idf, mean_length)[asked]
+        for first in range(0, size, _BLOCK):
+            block = slice(*np.searchsorted(postings[0], [first, first + _BLOCK]))
+            owners, lists, weights = (column[block] for column in postings)
+            owners, weights, rows = owners - first, weights.astype(np.float32), self._rows[lists]
+            dense = rows >= 0
+            frequent = np.zeros((min(_BLOCK, size - first), len(of_queries)), np.float32)
+            frequent[owners[dense], rows[dense]] = weights[dense]
+            scores = frequent @ of_queries
+
+            lengths = self._lengths[lists] * ~dense
+            places = (self._firsts[lists] - lengths.cumsum() + lengths).repeat(lengths)
+            places += np.arange(len(places))
+            cells = (owners * self._size).repeat(lengths)
+            cells += self._askers.take(places)
+            np.add.at(scores.reshape(-1), cells, weights.repeat(lengths))
+            yield scores
+
+
+def _weights(bags: Bags, size: int, idf: np.ndarray, mean_length: float) -> np.ndarray:
+    lengths = np.bincount(bags.owners, bags.counts, size)
+    damping = _K1 * (1 - _B + _B * lengths / mean_length)
+    return idf * bags.counts * (_K1 + 1) / (bags.counts + damping[bags.owners])
+
+
 def _by_owner(values: np.ndarray, owners: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(values, np.searchsorted(owners, np.arange(1, size)))

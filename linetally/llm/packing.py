@@ -4,27 +4,32 @@ The method follows Zhao et al., "Analysing the Impact of Sequence Composition on
 Pre-Training" (2024). A seed document opens a window, a BM25 index returns its unused neighbours,
 and the best of them fill it. The document that runs over the end seeds the next window.
 
-The index is cut into shards of even size, and a shard packs its own documents, so no two tasks can
-use the same one. Documents are dealt to shards by the MinHash of their words, which tends to keep
-similar ones together. Term statistics come from the whole corpus.
+Every seed is scored, by all its words, against every unused document of the corpus. A corpus of one
+shard is packed by one task, as one chain of windows. A larger one grows many chains side by side:
+each pass puts their seeds to all shards, and the chains then take their best neighbours in turn. A
+seed whose candidates have all been taken asks again, so it never settles for a worse one.
+
+The work grows with the square of the number of documents. The process that settles the claims holds
+a few numbers per document and the words of the seeds; all token ids stay with the tasks.
 """
 
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.bm25 import Bm25Shard
+from linetally.llm.bm25 import Bm25Queries, Bm25Shard
 from linetally.llm.tables import id_of, text_of
 from linetally.llm.tokenizer import encoder_for
 from linetally.llm.words import Bags, Words, as_blobs, chunks, from_blobs, texts_in
-from linetally.settings import shuffle_partitions
+from linetally.settings import SHORT_LIVED_SHUFFLES, default_settings
+from linetally.sources.scratch import saved
 
 # Statistics are kept per bucket of word hashes, so they have this size whatever the vocabulary.
 _BUCKET_BITS = 18
@@ -35,10 +40,20 @@ _BYTES_PER_DOCUMENT = 512
 # The more text is tokenized at once, the more of its words are repeats, but it takes memory.
 _TOKENIZER_BYTES = 9 << 20
 
-# Sequences and rows are numbered within their shard, whose own number fills the upper bits.
+# Sequences and rows are numbered within their chain, whose own number fills the upper bits.
 _LOCAL_BITS = 32
 
-_ENTRIES = "shard int, doc_id bigint, ids binary, terms binary, counts binary"
+# More chains take fewer passes, but compete for the same neighbours and leave more loose ends.
+_MOST_CHAINS, _SEEDS_PER_CHAIN = 2048, 16
+
+# The candidates that one pass brings for all seeds together. Seeds that need more take more passes.
+_CANDIDATES_PER_PASS = 1 << 21
+
+# The candidates of so many tasks are merged by one.
+_FAN_IN = 8
+
+_TIE_ORDER = [("doc_id", "ascending"), ("digest", "ascending")]
+_ENTRIES = "doc_id bigint, tokens bigint, ids binary, terms binary, counts binary"
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -47,13 +62,81 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class _Statistics:
-    """Per bucket, the ``idf`` and the stretch of the corpus's load whose MinHash falls in it."""
+    """The ``idf`` per bucket, and the load and mean document length of the whole corpus."""
 
     idf: np.ndarray
-    load_bounds: np.ndarray
+    load: int
     mean_length: float
 
 
+class _Numbering:
+    """By document number, the ``keys`` of the saved entries, and ``names`` that equal ids share."""
+
+    def __init__(self, listing: pa.Table):
+        self.keys, self.names = listing["key"].to_numpy(), _names(listing)
+        self._by_key = np.argsort(self.keys)
+
+    def of(self, entries: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return self._by_key[np.searchsorted(self.keys, entries["key"], sorter=self._by_key)]
+
+
+class _Chains:
+    """Runs of windows that grow side by side. Documents are numbered in the order of their ids."""
+
+    def __init__(self, sizes: np.ndarray, window: int):
+        seeds = min(len(sizes), int(sizes.sum()) // window)
+        count = min(max(seeds // _SEEDS_PER_CHAIN, 1), _MOST_CHAINS)
+        self.sizes, self.window, self.unused = sizes, window, np.ones(len(sizes), bool)
+        self.members = [[] for _ in range(count)]
+        self.seeds, self.filled = np.zeros((2, count), np.int64)
+        for chain in range(count):
+            self._open(chain)
+
+    def fill(self, chain: int, candidates: np.ndarray) -> None:
+        """Take the first candidates that are still unused, until the chain's window is full."""
+        for document in candidates[self.unused[candidates]]:
+            if self._add(chain, document):
+                self.seeds[chain] = document
+                break
+        self._open(chain)
+
+    def _open(self, chain: int) -> None:
+        """If nothing ran over into the chain's window, the first unused document is its seed."""
+        while not self.filled[chain] and self.unused[first := self.unused.argmax()]:
+            self._add(chain, first)
+            self.seeds[chain] = first
+
+    def _add(self, chain: int, document: int) -> bool:
+        """Append a document, and tell whether it reaches the end of the window."""
+        self.members[chain].append(int(document))
+        self.unused[document] = False
+        ended, self.filled[chain] = divmod(self.filled[chain] + self.sizes[document], self.window)
+        return ended > 0
+
+
+class _Layout:
+    """Where each document lies. The chains' unfinished windows follow each other as in ``ends``."""
+
+    def __init__(self, members: list[list[int]], ends: list[int], sizes: np.ndarray, window: int):
+        self.row_ids, self._positions = np.zeros((2, len(sizes)), np.int64)
+        totals = np.zeros(len(members), np.int64)
+        for chain, documents in enumerate(members):
+            self.row_ids[documents] = (chain << _LOCAL_BITS) + np.arange(len(documents))
+            self._positions[documents] = sizes[documents].cumsum() - sizes[documents]
+            totals[chain] = sizes[documents].sum()
+        rests = totals % window
+        self._window, self._host, self._full = window, ends[0], totals - rests
+        self._end_positions = np.zeros_like(totals)
+        self._end_positions[ends] = self._full[self._host] + rests[ends].cumsum() - rests[ends]
+
+    def place(self, document: int, token: int) -> tuple[int, int]:
+        """The sequence in which a document's token lies, and its offset there."""
+        chain, position = self.row_ids[document] >> _LOCAL_BITS, self._positions[document] + token
+        if (beyond := position - self._full[chain]) >= 0:
+            chain, position = self._host, self._end_positions[chain] + beyond
+        return int((chain << _LOCAL_BITS) + position // self._window), int(position % self._window)
+
+
 def pack(
     documents: DataFrame,
     tokenizer_file: str | None = None,
@@ -67,7 +150,8 @@ def pack(
     file, by default ``$TOKENIZER_DIR/byte_bpe_50k.json``; a special token that a text spells out
     gets its own id. A piece has ``doc_id``, ``row_id``, ``start`` (in the document), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian, 32
-    bits each). Only the last sequence of a shard, of about ``shard_bytes`` of text, is not full.
+    bits each). At most one sequence is not full. A corpus of up to about ``shard_bytes`` of text is
+    packed by one task; a larger one is saved to the shared folder and searched by many.
 
     A null or empty text is ``end_id`` alone, and a long one runs through several sequences. Every
     row is packed, also with a null or repeated id, and ``row_id`` tells them apart. Rows with the
@@ -83,28 +167,36 @@ def pack(
     definition, statistics = share(path.read_text("utf-8")), share(_statistics(texts))
 
     def to_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats = Counter()
         for block in chunks(batches, _TOKENIZER_BYTES):
             ids = encoder_for(definition.value).encode(block["text"])
             for chunk in chunks([block.append_column("ids", ids)]):
-                yield _entries(chunk, statistics.value, shard_bytes, repeats)
+                yield _entries(chunk, encoder_for(definition.value).dtype)
         # The worker lives on, and Arrow would keep the tokenizer's scratch memory for good.
         pa.default_memory_pool().release_unused()
 
-    def to_pieces(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        dtype = encoder_for(definition.value).dtype
-        sizes = np.diff(from_blobs(shard["ids"], dtype)[1]) + 1
-        names = shard["doc_id"].combine_chunks().dictionary_encode().indices
-        order = _greedy_order(_index(shard, statistics.value), sizes, np.asarray(names), window)
-        return _cut(shard.select(["shard", "doc_id", "ids"]).take(order), dtype, window, end_id)
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by(_TIE_ORDER)
+        sizes, dtype = shard["tokens"].to_numpy(), encoder_for(definition.value).dtype
+        order = _greedy_order(_index(shard, statistics.value), sizes, _names(shard), window)
+        layout = _Layout([order], [0], sizes, window)
+        return _cut(shard.take(order), order, layout, dtype, window, end_id)
+
+    entries = texts.mapInArrow(to_entries, _ENTRIES).withColumn("digest", F.xxhash64("ids"))
+    if statistics.value.load <= shard_bytes:
+        shard = entries.withColumn("shard", F.lit(0)).groupBy("shard")
+        return shard.applyInArrow(pack_shard, _PIECES)
+
+    entries = saved(entries.withColumn("key", F.monotonically_increasing_id()))
+    listing = entries.select("doc_id", "digest", "key", "tokens").toArrow().sort_by(_TIE_ORDER)
+    numbering = share(_Numbering(listing))
+    layout = share(_lay_out(entries, numbering, statistics, listing["tokens"].to_numpy(), window))
+
+    def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbers, dtype = numbering.value.of(batch), encoder_for(definition.value).dtype
+            yield from _cut(batch, numbers, layout.value, dtype, window, end_id).to_batches()
 
-    draw = F.xxhash64(F.spark_partition_id(), "doc_id", "text").alias("draw")
-    entries = texts.select("*", draw).mapInArrow(to_entries, _ENTRIES)
-    # Shards are dealt to the tasks in turn. Their hashes would load the tasks unevenly.
-    shards = int(statistics.value.load_bounds[-1]) // shard_bytes + 1
-    tasks = min(shards, shuffle_partitions(documents.sparkSession))
-    return entries.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(to_pieces, _PIECES)
+    return entries.select("key", "doc_id", "ids").mapInArrow(to_pieces, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -127,13 +219,12 @@ def _statistics(texts: DataFrame) -> _Statistics:
         holders, documents, lengths, load = totals = np.zeros((4, 1 << _BUCKET_BITS), np.int64)
         for chunk in chunks(batches):
             words = Words(texts_in(chunk))
-            bags = words.bags()
-            anchors = _anchors(bags, len(chunk))
-            np.add.at(holders, _bucket(bags.terms), 1)
-            np.add.at(documents, anchors, 1)
-            np.add.at(lengths, anchors, words.per_text)
+            np.add.at(holders, _bucket(words.bags().terms), 1)
+            # The corpus's totals travel in the first bucket.
+            documents[0] += len(chunk)
+            lengths[0] += words.per_text.sum()
             sizes = np.diff(from_blobs(chunk["text"], np.uint8)[1])
-            np.add.at(load, anchors, sizes + _BYTES_PER_DOCUMENT)
+            load[0] += (sizes + _BYTES_PER_DOCUMENT).sum()
         used = np.flatnonzero(holders + documents)
         yield pa.record_batch([used, *totals[:, used]], ["bucket", *names])
 
@@ -149,7 +240,7 @@ def _statistics(texts: DataFrame) -> _Statistics:
     others = np.maximum(documents.sum() - holders, 0)
     return _Statistics(
         idf=np.log1p((others + 0.5) / (holders + 0.5)).astype(np.float32),
-        load_bounds=np.append(0, load.cumsum()),
+        load=int(load.sum()),
         mean_length=max(lengths.sum(), 1) / max(documents.sum(), 1),
     )
 
@@ -158,33 +249,13 @@ def _bucket(terms: np.ndarray) -> np.ndarray:
     return terms >> (32 - _BUCKET_BITS)
 
 
-def _anchors(bags: Bags, texts: int) -> np.ndarray:
-    """The bucket of each text's smallest word hash, or 0 for a text without words."""
-    anchors, firsts = np.zeros(texts, np.int64), np.flatnonzero(np.diff(bags.owners, prepend=-1))
-    anchors[bags.owners[firsts]] = _bucket(bags.terms[firsts])
-    return anchors
-
-
-def _entries(
-    chunk: pa.RecordBatch, statistics: _Statistics, shard_bytes: int, repeats: Counter
-) -> pa.RecordBatch:
-    """Give each text a random place in its anchor's stretch, so a hot anchor fills many shards.
-
-    The repeats of a row move on by the golden ratio, which spreads any number of them evenly.
-    """
-    fractions = []
-    for draw in chunk["draw"].to_pylist():
-        fractions.append((draw / 2**64 + 0.6180339887 * repeats[draw]) % 1)
-        repeats[draw] += 1
+def _entries(chunk: pa.RecordBatch, dtype: np.dtype) -> pa.RecordBatch:
     bags = Words(texts_in(chunk)).bags()
-    anchors = _anchors(bags, len(chunk))
-    low, high = statistics.load_bounds[anchors], statistics.load_bounds[anchors + 1]
-    places = low + ((high - low) * fractions).astype(np.int64)
     bounds = np.searchsorted(bags.owners, np.arange(len(chunk) + 1))
     return pa.record_batch(
         {
-            "shard": (places // shard_bytes).astype(np.int32),
             "doc_id": chunk["doc_id"],
+            "tokens": np.diff(from_blobs(chunk["ids"], dtype)[1]).astype(np.int64) + 1,
             "ids": chunk["ids"],
             "terms": as_blobs(bags.terms, bounds),
             "counts": as_blobs(bags.counts, bounds),
@@ -192,11 +263,109 @@ def _entries(
     )
 
 
+def _names(entries: pa.Table) -> np.ndarray:
+    """A number that rows of equal id share. That of a null id is NaN, which equals nothing."""
+    return np.asarray(entries["doc_id"].combine_chunks().dictionary_encode().indices)
+
+
+def _bags(entries: pa.RecordBatch | pa.Table) -> Bags:
+    terms, bounds = from_blobs(entries["terms"], np.uint32)
+    owners = np.repeat(np.arange(len(entries)), np.diff(bounds))
+    return Bags(owners, terms, from_blobs(entries["counts"], np.uint32)[0])
+
+
 def _index(shard: pa.Table, statistics: _Statistics) -> Bm25Shard:
-    terms, bounds = from_blobs(shard["terms"], np.uint32)
-    owners = np.repeat(np.arange(len(shard)), np.diff(bounds))
-    bags = Bags(owners, terms, from_blobs(shard["counts"], np.uint32)[0])
-    return Bm25Shard(bags, len(shard), statistics.idf[_bucket(terms)], statistics.mean_length)
+    bags = _bags(shard)
+    return Bm25Shard(bags, len(shard), statistics.idf[_bucket(bags.terms)], statistics.mean_length)
+
+
+def _lay_out(
+    entries: DataFrame, numbering: Broadcast, statistics: Broadcast, sizes: np.ndarray, window: int
+) -> _Layout:
+    """Grow the chains until no document is left, and then fill their ends with each other."""
+    words, chains = entries.select("key", "terms", "counts"), _Chains(sizes, window)
+
+    def seeds() -> tuple[pa.Table, np.ndarray]:
+        keys = numbering.value.keys[chains.seeds]
+        found = words.where(f"key IN ({', '.join(f'{key}L' for key in keys)})").toArrow()
+        in_order = found.sort_by("key").take(keys.argsort().argsort())
+        return in_order, numbering.value.names[chains.seeds]
+
+    while chains.unused.any():
+        ranked = _best_unused(words, *seeds(), chains.unused, numbering, statistics)
+        for chain, candidates in enumerate(ranked):
+            chains.fill(chain, candidates)
+    last, names = seeds()
+    ends = _greedy_order(_index(last, statistics.value), chains.filled, names, window)
+    return _Layout(chains.members, ends, sizes, window)
+
+
+def _best_unused(
+    words: DataFrame,
+    seeds: pa.Table,
+    names: np.ndarray,
+    unused: np.ndarray,
+    numbering: Broadcast,
+    statistics: Broadcast,
+) -> np.ndarray:
+    """For each seed a row of the best unused documents of the whole corpus, the best first.
+
+    A candidate travels as one integer that sorts by merit: the bits of its score, which is never
+    negative, above the inverted bits of its number.
+    """
+    context, count = words.sparkSession.sparkContext, len(seeds)
+    depth = max(_CANDIDATES_PER_PASS // count, 1)
+    asked = context.broadcast((Bm25Queries(_bags(seeds), count), unused))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        (queries, is_unused), corpus = asked.value, statistics.value
+        for batch in batches:
+            shard = batch.filter(is_unused[numbering.value.of(batch)])
+            rest, bags = numbering.value.of(shard), _bags(shard)
+            idf = corpus.idf[_bucket(bags.terms)]
+            for scores in queries.scores(bags, len(shard), idf, corpus.mean_length):
+                numbers, rest = np.split(rest, [len(scores)])
+                merits = scores.view(np.uint32) + 1
+                merits[numbering.value.names[numbers, None] == names] = 0
+                candidates = merits.T.astype(np.uint64, order="C")
+                candidates <<= 32
+                candidates |= ~numbers.astype(np.uint32)
+                yield candidates
+
+    def sent(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"best": [_largest(parts, count, depth).tobytes()]})
+
+    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for blob in (blob for batch in batches for blob in batch["best"]):
+            yield np.frombuffer(blob.as_buffer(), np.uint64).reshape(count, -1)
+
+    tasks = context.defaultParallelism
+    found = words.coalesce(tasks).mapInArrow(lambda rows: sent(scored(rows)), "best binary")
+    with default_settings(words.sparkSession, SHORT_LIVED_SHUFFLES):
+        while tasks > 1:
+            tasks = -(-tasks // _FAN_IN)
+            found = found.repartition(tasks)
+            found = found.mapInArrow(lambda rows: sent(received(rows)), "best binary")
+        (best,) = received(found.toArrow().to_batches())
+    asked.destroy()
+    return ~np.sort(best)[:, ::-1].astype(np.uint32)
+
+
+def _largest(parts: Iterable[np.ndarray], rows: int, depth: int) -> np.ndarray:
+    """The ``depth`` largest values of each row of arrays that stand side by side, in no order."""
+
+    def merged() -> np.ndarray:
+        joined = np.hstack(held)
+        if joined.shape[1] > depth:
+            joined.partition(-depth)
+        return joined[:, -depth:].copy()
+
+    held = [np.zeros((rows, 0), np.uint64)]
+    for part in parts:
+        held.append(part)
+        if sum(each.shape[1] for each in held) >= 2 * depth:
+            held = [merged()]
+    return merged()
 
 
 def _greedy_order(index: Bm25Shard, sizes: np.ndarray, names: np.ndarray, window: int) -> list[int]:
@@ -218,23 +387,35 @@ def _greedy_order(index: Bm25Shard, sizes: np.ndarray, names: np.ndarray, window
     return order
 
 
-def _cut(ordered: pa.Table, dtype: np.dtype, window: int, end_id: int) -> pa.Table:
-    """Lay the documents end to end, and cut wherever a document or a window ends."""
-    ids, bounds = from_blobs(ordered["ids"], dtype)
+def _cut(
+    entries: pa.RecordBatch | pa.Table,
+    numbers: Iterable[int],
+    layout: _Layout,
+    dtype: np.dtype,
+    window: int,
+    end_id: int,
+) -> pa.Table:
+    """Cut the documents of these ``numbers`` wherever a window ends."""
+    ids, bounds = from_blobs(entries["ids"], dtype)
     ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
-    bounds = bounds + np.arange(len(bounds))
-    cuts = np.union1d(bounds, np.arange(0, len(ids), window))
-    starts, first_number = cuts[:-1], ordered["shard"][0].as_py() << _LOCAL_BITS
-    owners = np.searchsorted(bounds, starts, "right") - 1
+    sizes, pieces = np.diff(bounds).astype(np.int64) + 1, []
+    for owner, (number, size) in enumerate(zip(numbers, sizes.tolist())):
+        start = 0
+        while start < size:
+            sequence, offset = layout.place(number, start)
+            length = min(size - start, window - offset)
+            pieces.append((owner, layout.row_ids[number], start, length, sequence, offset))
+            start += length
+    owners, row_ids, starts, lengths, sequence_ids, offsets = np.array(pieces, np.int64).T
     return pa.table(
         {
-            "doc_id": ordered["doc_id"].take(owners),
-            "row_id": first_number + owners,
-            "start": starts - bounds[owners],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[owners],
-            "sequence_id": first_number + starts // window,
-            "offset": starts % window,
-            "ids": as_blobs(ids, cuts),
+            "doc_id": entries["doc_id"].take(owners),
+            "row_id": row_ids,
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": sizes[owners],
+            "sequence_id": sequence_ids,
+            "offset": offsets,
+            "ids": as_blobs(ids, np.append(0, lengths.cumsum())),
         }
     )

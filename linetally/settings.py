@@ -20,6 +20,10 @@ AGGREGATE_SORTED_INPUT = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 # Lets the iterations of a loop share their generated code, which the JVM then optimizes only once.
 REPEATED_STAGES = {"spark.sql.codegen.useIdInClassName": "false"}
 
+# Frees the shuffle files of a loop's iteration when it ends, not at some later garbage collection.
+# It must hold while the DataFrame is built.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Running totals never expire, so they are kept off the heap and saved incrementally.
 LARGE_STREAM_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

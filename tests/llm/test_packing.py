@@ -13,8 +13,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from linetally.llm import queries
-from linetally.llm.bm25 import Bm25Shard
+from linetally.llm import packing, queries
+from linetally.llm.bm25 import Bm25Queries, Bm25Shard
 from linetally.llm.packing import pack, sequences
 from linetally.llm.tokenizer import TextEncoder
 from linetally.llm.words import Words
@@ -94,6 +94,35 @@ def test_a_window_is_filled_with_documents_of_its_seeds_topic(spark):
     assert sum(len(topics) == 1 for topics in found.values()) > 0.8 * len(found)
 
 
+def test_a_seed_gets_its_best_unused_neighbours_from_any_shard(spark):
+    documents = documents_frame(spark, [(n % 36, prose(n, 60 + n)) for n in range(40)])
+    spread, together = (pack(documents, shard_bytes=size).collect() for size in (2000, 1 << 20))
+    assert sorted(spread) == sorted(together)
+
+
+def test_seeds_that_compete_for_neighbours_ask_again(spark, monkeypatch):
+    for name, value in {"_SEEDS_PER_CHAIN": 1, "_MOST_CHAINS": 4, "_FAN_IN": 4}.items():
+        monkeypatch.setattr(packing, name, value)
+    monkeypatch.setattr(packing, "_CANDIDATES_PER_PASS", 12)
+    rows = [(n, (" a", " the")[n % 2] * 4) for n in range(20)]
+    pieces = pack(documents_frame(spark, rows), window=12, shard_bytes=2000).collect()
+    chains = [[], [], [], []]
+    for row_id, doc_id in sorted({(piece.row_id, piece.doc_id) for piece in pieces}):
+        chains[row_id >> 32].append(doc_id)
+    # Only when no even document is left does an even seed take an odd one.
+    assert chains == [[0, 4, 6, 10, 12, 16, 18, 17], [1, 5, 7, 11, 13, 19], [2, 8, 14], [3, 9, 15]]
+    assert sorted(sequence_lengths(pieces)) == [4, *[12] * 8]
+
+
+def test_queries_from_outside_score_like_those_within_a_shard():
+    bags = Words([prose(n, n) for n in range(300)]).bags()
+    documents = bags, 300, 1.0 + bags.terms % 3, 30
+    found, shard = np.vstack([*Bm25Queries(bags, 300).scores(*documents)]), Bm25Shard(*documents)
+    for seed in (0, 1, 150, 299):
+        expected = np.delete(shard.scores(seed), seed)
+        assert np.delete(found[:, seed], seed) == pytest.approx(expected, rel=1e-5)
+
+
 def test_copies_of_one_row_are_spread_over_even_shards(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr("7 AS doc_id", "repeat('same ', 100) AS text")
     shards = pack(rows, shard_bytes=200_000).where("start = 0").selectExpr("row_id >> 32 AS shard")
