@@ -1,6 +1,7 @@
 """Packing as an exact round trip, and its index against the BM25 formula."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -123,6 +124,31 @@ def test_queries_from_outside_score_like_those_within_a_shard():
         assert np.delete(found[:, seed], seed) == pytest.approx(expected, rel=1e-5)
 
 
+def test_scoring_takes_little_memory_however_many_rare_words_match():
+    chance = Random(3)
+    texts = [" ".join(f"w{n}" for n in chance.sample(range(5000), 200)) for _ in range(2048)]
+    asked, bags = Bm25Queries(Words(texts).bags(), 2048), Words(texts[:128]).bags()
+    documents = bags, 128, np.ones(len(bags.terms)), 200
+    (scores,) = asked.scores(*documents)
+    assert scores[5].tolist() == [len({*texts[5].split()} & {*text.split()}) for text in texts]
+    tracemalloc.start()
+    try:
+        list(asked.scores(*documents))
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_packing_is_the_same_when_candidates_travel_in_small_parts(spark, monkeypatch):
+    documents = documents_frame(spark, [(n, prose(n, 20)) for n in range(12)])
+    for name, value in {"_SEEDS_PER_CHAIN": 1, "_MOST_CHAINS": 5}.items():
+        monkeypatch.setattr(packing, name, value)
+    whole = pack(documents, window=64, shard_bytes=2000).collect()
+    for name in ("_CANDIDATES_PER_ROW", "_DOCUMENTS_AT_ONCE"):
+        monkeypatch.setattr(packing, name, 1)
+    assert sorted(pack(documents, window=64, shard_bytes=2000).collect()) == sorted(whole)
+
+
 def test_copies_of_one_row_are_spread_over_even_shards(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr("7 AS doc_id", "repeat('same ', 100) AS text")
     shards = pack(rows, shard_bytes=200_000).where("start = 0").selectExpr("row_id >> 32 AS shard")
