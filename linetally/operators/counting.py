@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import is_kept, split_phrase, trimmed, utf16_length
+from linetally.scaling.portions import in_portions
+
+# A file's lines are dealt out in runs of 2**12, within which most repeats of a word combine.
+_RUN_BITS = 12
 
 
 def to_phrases(lines: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def to_numbered_words(phrases: DataFrame) -> DataFrame:
 
 def count_words(phrases: DataFrame, *groups: str, keep_empty: bool = True) -> DataFrame:
     """``(*groups, word, count)``. Tasks count their own words first, so no word is hot."""
-    return to_words(phrases, keep_empty).groupBy(*groups, "word").count()
+    return to_words(_portioned(phrases, groups), keep_empty).groupBy(*groups, "word").count()
 
 
 def measure_phrases(phrases: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def tally(lines: DataFrame, *groups: str) -> DataFrame:
     words = F.posexplode_outer(F.when(kept, split_phrase(trimmed("line"))))
     starts_line = F.coalesce("position", F.lit(0)) == 0
     return (
-        lines.withColumn("kept", kept)
+        _portioned(lines, groups)
+        .withColumn("kept", kept)
         .select(*groups, "kept", words.alias("position", "word"))
         .groupBy(*groups, F.lower("word").alias("word"))
         .agg(
@@ -96,3 +101,10 @@ def listed_words(word_lists: DataFrame, list_name: str) -> DataFrame:
         .select(F.lower("term").alias("word"))
         .distinct()
     )
+
+
+def _portioned(lines: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Counts per file grow with a task's text, not with the vocabulary, so that text is bounded."""
+    if "file_id" not in groups or "line_no" not in lines.columns:
+        return lines
+    return in_portions(lines, "file_id", F.shiftright("line_no", _RUN_BITS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_words
 from linetally.scaling.joins import lookup
+from linetally.scaling.portions import tasks_sized_for
 from linetally.sources.scratch import checkpointed, saved
 
 
@@ -93,7 +94,8 @@ def classify_files(phrases: DataFrame, files: DataFrame, hold_out_every: int = 5
         .otherwise("train")
     )
     files = files.select("file_id", subset.alias("subset"), "genre")
-    counts = saved(count_words(phrases, "file_id", keep_empty=False))
+    with tasks_sized_for(phrases):
+        counts = saved(count_words(phrases, "file_id", keep_empty=False))
     model = train(counts, files.where("subset = 'train'").drop("subset"))
     return files.join(model.predict(counts), "file_id")
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from linetally.scaling.joins import lookup
 from linetally.scaling.ordering import top_rows
+from linetally.scaling.portions import tasks_sized_for
 from linetally.sources.scratch import checkpointed, saved
 
 
@@ -43,7 +44,8 @@ def learn_themes(
     """
     bucket = F.when(F.isnull("is_stop"), F.pmod(F.xxhash64("word"), F.lit(buckets)))
     marked = lookup(counts, stop_words.withColumn("is_stop", F.lit(True)), ["word"])
-    counts = saved(marked.select("file_id", "word", "count", bucket.alias("bucket")))
+    with tasks_sized_for(counts):
+        counts = saved(marked.select("file_id", "word", "count", bucket.alias("bucket")))
     # Only the buckets in use become features; at most ``buckets`` are numbered and broadcast.
     number = F.row_number().over(Window.orderBy("bucket")) - 1
     in_use = counts.select("bucket").dropna().distinct()

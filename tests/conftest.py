@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from linetally import local_session
-from linetally.scaling import joins
+from linetally.scaling import joins, portions
+from linetally.settings import default_settings
 from tests.support.tables import untidy_rows, write_tables
 from tests.support.topic import Topic
 
@@ -51,3 +52,11 @@ def tiny_broadcasts(spark):
     spark.conf.set(joins.BROADCAST_SETTING, 120)
     yield
     spark.conf.unset(joins.BROADCAST_SETTING)
+
+
+@pytest.fixture
+def tiny_portions(spark):
+    """Make a few hundred kilobytes as many portions as a large corpus is."""
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with default_settings(spark, {portions.PORTION_SETTING: "10000", smallest_task: "1k"}):
+        yield
