@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import to_words
 from linetally.scaling.joins import lookup
+from linetally.scaling.portions import tasks_sized_for
 from linetally.settings import AGGREGATE_SORTED_INPUT, default_settings
 from linetally.sources.scratch import checkpointed, saved
 
@@ -30,18 +31,20 @@ class WordIndex:
 
         Whole lines are shuffled to their block, where they are split once and their words grouped.
         Those rows are then sorted by word, in ranges that divide a common word among many tasks.
+        A larger corpus gets more tasks for both sorts, not larger ones.
         """
         spark = phrases.sparkSession
         blocks = phrases.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
         line_nos = F.sort_array(F.array_distinct(F.collect_list("line_no")))
-        with default_settings(spark, AGGREGATE_SORTED_INPUT):
-            rows = saved(
-                to_words(blocks.repartition("file_id", "block"), keep_empty=False)
-                .sortWithinPartitions(*_ROW_KEY)
-                .groupBy(*_ROW_KEY)
-                .agg(F.count("*").alias("count"), line_nos.alias("line_nos"))
-            )
-        rows.orderBy(*_ROW_KEY).write.parquet(path)
+        with tasks_sized_for(phrases):
+            with default_settings(spark, AGGREGATE_SORTED_INPUT):
+                rows = saved(
+                    to_words(blocks.repartition("file_id", "block"), keep_empty=False)
+                    .sortWithinPartitions(*_ROW_KEY)
+                    .groupBy(*_ROW_KEY)
+                    .agg(F.count("*").alias("count"), line_nos.alias("line_nos"))
+                )
+            rows.orderBy(*_ROW_KEY).write.parquet(path)
         return cls(spark, path)
 
     def entries(self) -> DataFrame:
