@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from linetally.settings import default_settings, shuffle_partitions
 
-# The bytes of Parquet that one task takes on.
+# The stored bytes that one task takes on.
 PORTION_SETTING = "spark.linetally.portionBytes"
 _DEFAULT_PORTION_BYTES = 8 * 1024 * 1024
 
-# How many times larger rows are in a shuffle, and as plain text, than in Parquet.
-_SHUFFLE_GROWTH, _TEXT_GROWTH = 2, 4
+# How many times larger rows are in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 2
 
 
 def in_portions(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -26,21 +26,16 @@ def in_portions(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def small_tasks(spark: SparkSession, plain_text: bool = False) -> dict[str, str]:
-    """The settings under which a task reads about one portion, from files or from a shuffle."""
-    portion = _portion_bytes(spark)
-    return {
-        "spark.sql.files.maxPartitionBytes": str(_TEXT_GROWTH * portion if plain_text else portion),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_SHUFFLE_GROWTH * portion),
-    }
-
-
 def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Let the jobs of a ``with`` block use small tasks, and as many as these rows call for."""
-    spark = rows.sparkSession
+    spark, portion = rows.sparkSession, _portion_bytes(rows.sparkSession)
     partitions = max(shuffle_partitions(spark), _SHUFFLE_GROWTH * _portions(rows))
-    enough = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
-    return default_settings(spark, small_tasks(spark) | enough)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(portion),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_SHUFFLE_GROWTH * portion),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return default_settings(spark, settings)
 
 
 def _portion_bytes(spark: SparkSession) -> int:

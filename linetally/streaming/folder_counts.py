@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.counting import to_phrases, to_words
+from linetally.scaling.portions import in_portions, tasks_sized_for
 from linetally.sources.keyed_table import KeyedTable, Step
 from linetally.streaming.micro_batches import StreamOptions, for_each_batch
 
+# Lines are dealt out in runs of 2**12, within which most repeats of a word in a file combine.
+_RUN_BITS = 12
+
 
 class FolderWordCounts:
     """``counts`` holds each word's occurrences and the number of files that hold it."""
@@ -21,10 +25,18 @@ class FolderWordCounts:
         return for_each_batch(lines, options, self._add_files)
 
     def _add_files(self, lines: DataFrame, step: Step) -> None:
+        # Tasks hold a key for each word of each file, so 128 bits of hash stand in for its path.
+        halves = F.xxhash64("path").alias("high"), F.xxhash64(F.lit(1), "path").alias("low")
+        # Spark would compute plain columns anew for each word, but a generator runs once per line.
+        hashed = lines.select("line", F.inline(F.array(F.struct(*halves))))
+        run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+        portions = in_portions(hashed.withColumn("run", run), "run")
+        files = F.count_distinct("high", "low")
         # No file spans two batches, so the batches' file counts simply add up.
-        self.counts.accumulate(
-            to_words(to_phrases(lines))
-            .groupBy("word")
-            .agg(F.count("*").alias("count"), F.count_distinct("path").alias("file_count")),
-            step,
-        )
+        with tasks_sized_for(lines):
+            self.counts.accumulate(
+                to_words(to_phrases(portions))
+                .groupBy("word")
+                .agg(F.count("*").alias("count"), files.alias("file_count")),
+                step,
+            )

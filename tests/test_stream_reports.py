@@ -18,7 +18,7 @@ from linetally.streaming.sessions import SenderSessions
 from linetally.streaming.top_lists import BatchTopLists, HourlyTopLists, RunningTopLists
 from linetally.streaming.watching import NewWords, WatchWordWindows
 from tests.support import model
-from tests.support.frames import as_dict, frame, sorted_rows, stats_of, word_frame
+from tests.support.frames import as_dict, frame, plan_of, sorted_rows, stats_of, word_frame
 from tests.support.tables import write_tables
 from tests.support.topic import minute_of, record
 
@@ -153,6 +153,27 @@ def test_each_arriving_file_counts_once_whatever_its_age(spark, topic, path, tmp
     assert sorted_rows(job.counts.read()) == [("a", 3, 2), ("b", 1, 1)]
 
 
+def test_arriving_text_is_counted_in_small_tasks_that_keep_no_paths(
+    spark, topic, path, tmp_path, monkeypatch, tiny_portions
+):
+    job, folder, plans = FolderWordCounts(spark, path), tmp_path / "watched", []
+    accumulate = job.counts.accumulate
+
+    def note_plan(counts, step):
+        plans.append(plan_of(counts))
+        accumulate(counts, step)
+
+    monkeypatch.setattr(job.counts, "accumulate", note_plan)
+    folder.mkdir()
+    (folder / "long.txt").write_text("ebb tide\n" * 80_000)
+    (folder / "short.txt").write_text("tide")
+    topic.catch_up(lambda _, options: job.start(watch_folder(spark, str(folder)), options))
+    assert sorted_rows(job.counts.read()) == [("ebb", 80_000, 1), ("tide", 80_001, 2)]
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plans[0])
+    assert int(tasks) >= 18
+    assert not any("path#" in step for step in plans[0].splitlines() if "Exchange" in step)
+
+
 @pytest.mark.parametrize("cut, table", [(2, "hours"), (5, "clocks")])
 def test_lateness_does_not_depend_on_the_batches(spark, topic, path, cut, table):
     job = HourlyCounters(spark, path)
