@@ -139,6 +139,47 @@ def test_scoring_takes_little_memory_however_many_rare_words_match():
         tracemalloc.stop()
 
 
+def test_queries_in_several_languages_score_exactly_without_one_matrix_of_all_their_words():
+    chance = Random(4)
+    words = [{f"l{n % 4}w{word}" for word in chance.sample(range(500), 250)} for n in range(2048)]
+    for n, own in enumerate(words):
+        own |= {"everywhere", *sorted(words[n - 1])[: 200 if n % 50 == 0 else n % 2]}
+    texts = [" ".join(own) for own in words]
+    asked, bags = Bm25Queries(Words(texts).bags(), 2048), Words([*texts[:60], "", "new"]).bags()
+    documents = bags, 62, np.ones(len(bags.terms)), 250
+    (scores,) = asked.scores(*documents)
+    for found, own in zip(scores, [*words[:60], set(), {"new"}], strict=True):
+        weight = 2.2 / (1.3 + 0.9 * len(own) / 250)
+        np.testing.assert_allclose(found, [weight * len(own & query) for query in words], 1e-5)
+    tracemalloc.start()
+    try:
+        list(asked.scores(*documents))
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_queries_without_words_score_nothing():
+    bags = Words(["some words", ""]).bags()
+    (scores,) = Bm25Queries(Words(["", "..."]).bags(), 2).scores(bags, 2, np.ones(2), 1)
+    assert scores.tolist() == [[0, 0], [0, 0]]
+
+
+def test_later_passes_skip_used_documents_and_leave_no_copies(spark, monkeypatch):
+    read, search = [], packing._best_unused
+
+    def counted(words, *others):
+        read.append(words.count())
+        return search(words, *others)
+
+    monkeypatch.setattr(packing, "_best_unused", counted)
+    documents = documents_frame(spark, [(n, prose(n, 30)) for n in range(7)])
+    spread, together = (pack(documents, window=17, shard_bytes=size) for size in (2000, 1 << 20))
+    assert sorted(spread.collect()) == sorted(together.collect())
+    assert read[0] == 7 and read[-1] <= 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("open-words-*"))
+
+
 def test_packing_is_the_same_when_candidates_travel_in_small_parts(spark, monkeypatch):
     documents = documents_frame(spark, [(n, prose(n, 20)) for n in range(12)])
     for name, value in {"_SEEDS_PER_CHAIN": 1, "_MOST_CHAINS": 5}.items():
