@@ -3,13 +3,10 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from linetally.operators.theme_model import ThemeModel, fit_model, infer_mixes
 from linetally.scaling.joins import lookup
 from linetally.scaling.ordering import top_rows
 from linetally.scaling.portions import tasks_sized_for
@@ -59,24 +56,22 @@ def learn_themes(
         )
 
     counts = counts.join(F.broadcast(features), "bucket", "left").drop("bucket")
-    vectors = checkpointed(_vectors(counts, width))
-    # Every iteration sees every file, so even the first ones need not be damped.
-    lda = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = lda.fit(vectors)
+    bags = checkpointed(_bags(counts))
+    model = fit_model(bags, width, themes, iterations, seed)
 
-    mixes = checkpointed(_mixes(model.transform(vectors), themes))
+    mixes = checkpointed(infer_mixes(bags, model))
     top_words = _telling_words(_word_weights(counts, mixes, model), top_size)
     by_theme = mixes.select("file_id", F.posexplode("mix").alias("topic", "weight"))
     return Themes(top_words, by_theme.selectExpr("file_id", "topic + 1 AS theme", "weight"))
 
 
-def _word_weights(counts: DataFrame, mixes: DataFrame, model: LDAModel) -> DataFrame:
+def _word_weights(counts: DataFrame, mixes: DataFrame, model: ThemeModel) -> DataFrame:
     """``(theme, word, weight)`` for the real words behind the model's features.
 
     Each occurrence is shared among the themes as its file and its feature suggest, so two words of
     one bucket still part ways if they stand in different files.
     """
-    topics = model.topicsMatrix().toArray()
+    topics = model.topics.T
     width, themes = topics.shape
     rates = pa.table({"feature": range(width), "rates": list(topics / topics.sum(axis=0))})
     profiles = counts.sparkSession.createDataFrame(rates)
@@ -95,27 +90,18 @@ def _word_weights(counts: DataFrame, mixes: DataFrame, model: LDAModel) -> DataF
     return uses.join(totals, "theme").selectExpr("theme", "word", "uses / total AS weight")
 
 
-def _vectors(counts: DataFrame, width: int) -> DataFrame:
-    """``(file_id, features)``: a sparse vector of each file's counts that have a ``feature``."""
-    cell = F.when(F.col("feature").isNotNull(), F.struct("feature", "count"))
-    cells = (
+def _bags(counts: DataFrame) -> DataFrame:
+    """``(file_id, features, counts)``: those of each file's counts that have a ``feature``."""
+    count = F.when(F.col("feature").isNotNull(), F.zeroifnull("count"))
+    return (
         # Of a file's stop words one row remains, which keeps a file that has no other words.
         counts.groupBy("file_id", "feature")
         .agg(F.sum("count").alias("count"))
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "file_id")
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        # Both lists take the same rows in the same order, at less cost than one list of pairs.
+        .agg(F.collect_list("feature").alias("features"), F.collect_list(count).alias("counts"))
     )
-    # Spark has no function that builds a sparse vector, but it parses one from its JSON form.
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col("cells.feature").alias("indices"),
-        F.col("cells.count").alias("values"),
-    )
-    as_json = F.to_json(F.struct(sparse.alias("features")))
-    parsed = F.from_json(as_json, StructType().add("features", VectorUDT()))
-    return cells.select("file_id", parsed["features"].alias("features"))
 
 
 def _telling_words(weights: DataFrame, size: int) -> DataFrame:
@@ -126,10 +112,3 @@ def _telling_words(weights: DataFrame, size: int) -> DataFrame:
     score = F.expr("weight * (ln(weight) - avg(ln(weight)) OVER (PARTITION BY word))")
     best = top_rows(weights.withColumn("score", score), size, [F.desc("score"), "word"], ["theme"])
     return best.select("theme", "place", "word", "weight")
-
-
-def _mixes(inferred: DataFrame, themes: int) -> DataFrame:
-    even = F.array_repeat(F.lit(1 / themes), themes)
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
-    mixes = inferred.select("file_id", vector_to_array("topicDistribution").alias("mix"))
-    return mixes.withColumn("mix", mix)
