@@ -190,6 +190,38 @@ def test_packing_is_the_same_when_candidates_travel_in_small_parts(spark, monkey
     assert sorted(pack(documents, window=64, shard_bytes=2000).collect()) == sorted(whole)
 
 
+def test_a_worker_does_not_hold_the_tokenizer_while_it_searches(spark, monkeypatch):
+    def checked(batches, rows):
+        assert packing.encoder_for.cache_info().currsize == 0
+        return packing._in_slices(batches, rows)
+
+    # Only the tasks call this, and their own copy of the module is not patched.
+    monkeypatch.setattr(packing, "_in_slices", checked)
+    documents = documents_frame(spark, [(n, prose(n, 20)) for n in range(64)]).repartition(16)
+    assert pack(documents, shard_bytes=2000).select("doc_id").distinct().count() == 64
+
+
+def test_a_block_is_tokenized_in_less_scratch_memory_than_its_text_takes(ids_of):
+    encoder, texts = TextEncoder(tokenizer_file().read_text("utf-8")), [prose(1, 2000), "", "a, b"]
+    parts = [pa.array(texts * (n % 8), pa.string()) for n in range(80)]
+    expected = [np.array(ids_of(text)[:-1], encoder.dtype).tobytes() for text in texts]
+    tracemalloc.start()
+    try:
+        for part, ids in zip(parts, encoder.encode_parts(parts), strict=True):
+            assert ids.to_pylist() == expected * (len(part) // 3)
+        assert tracemalloc.get_traced_memory()[1] < sum(part.nbytes for part in parts)
+    finally:
+        tracemalloc.stop()
+
+
+def test_small_batches_are_scored_in_full_slices():
+    parts = np.split(np.arange(14), [0, 1, 3, 3, 12])
+    slices = packing._in_slices((pa.record_batch({"key": keys}) for keys in parts), 4)
+    assert [rows["key"].to_pylist() for rows in slices] == [
+        list(range(14))[first : first + 4] for first in range(0, 14, 4)
+    ]
+
+
 def test_copies_of_one_row_are_spread_over_even_shards(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr("7 AS doc_id", "repeat('same ', 100) AS text")
     shards = pack(rows, shard_bytes=200_000).where("start = 0").selectExpr("row_id >> 32 AS shard")
