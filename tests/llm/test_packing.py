@@ -190,6 +190,56 @@ def test_packing_is_the_same_when_candidates_travel_in_small_parts(spark, monkey
     assert sorted(pack(documents, window=64, shard_bytes=2000).collect()) == sorted(whole)
 
 
+def test_a_task_sends_little_more_than_its_share_of_the_candidates(spark, monkeypatch):
+    unpack = packing._candidates_in
+
+    def checked(rows):
+        assert sum(candidates.shape[1] for candidates in unpack(rows)) <= 24
+        return unpack(rows)
+
+    for name, value in {"_SEEDS_PER_CHAIN": 1, "_MOST_CHAINS": 64}.items():
+        monkeypatch.setattr(packing, name, value)
+    monkeypatch.setattr(packing, "_CANDIDATES_PER_PASS", 64 * 16)
+    monkeypatch.setattr(packing, "_candidates_in", checked)
+    rows = spark.range(0, 256, 1, 8).selectExpr("id AS doc_id", "repeat(' ' || id % 64, 4) AS text")
+    pieces = pack(rows, window=19, shard_bytes=2000).where("start = 0").collect()
+    places = sorted((piece.doc_id, piece.sequence_id >> 32, piece.offset) for piece in pieces)
+    assert places == [(n, n % 64, n // 64 * 5) for n in range(256)]
+
+
+def test_neighbours_that_all_lie_with_one_task_are_not_lost(spark, monkeypatch):
+    quotas, search = [], packing._best_unused
+
+    def noted(*arguments):
+        quotas.append(arguments[-1])
+        return search(*arguments)
+
+    monkeypatch.setattr(packing, "_best_unused", noted)
+    monkeypatch.setattr(packing, "_CANDIDATES_PER_PASS", 16)
+    text = "if(id = 0 OR id >= 42, ' a', ' the') AS text"
+    rows = spark.range(0, 48, 1, 8).selectExpr("id AS doc_id", text)
+    pieces = pack(rows, window=33, shard_bytes=2000).where("start = 0").orderBy("row_id").collect()
+    assert [piece.doc_id for piece in pieces] == [0, *range(42, 48), *range(1, 42)]
+    # Once shares have proved too short, they are not tried again in vain.
+    assert quotas == [3, 16, 16, 16]
+
+
+@pytest.mark.parametrize("quota", [1, 7, 20])
+@pytest.mark.parametrize("documents, distinct_merits", [(12, 3), (900, 1), (900, 3), (900, 10**6)])
+def test_merged_shortlists_begin_the_true_ranking(quota, documents, distinct_merits):
+    chance, sent = np.random.default_rng(5), []
+    merits = chance.integers(distinct_merits, size=(documents, 30), dtype=np.uint32)
+    for own in np.split(chance.permutation(documents), [0, 2, documents // 2]):
+        best = packing._Shortlists(30, quota)
+        for numbers in filter(len, np.array_split(own, 9)):
+            best.add(merits[numbers], numbers)
+        sent.append(best.values())
+    merged = packing._merge([packing._merge(sent[team::2], 20) for team in (0, 1)], 20)
+    for found, column in zip(packing._ranked(merged), merits.T.astype(int), strict=True):
+        assert min(quota, documents) <= len(found) <= 20
+        assert found.tolist() == np.argsort(-column, kind="stable")[: len(found)].tolist()
+
+
 def test_a_worker_does_not_hold_the_tokenizer_while_it_searches(spark, monkeypatch):
     def checked(batches, rows):
         assert packing.encoder_for.cache_info().currsize == 0
