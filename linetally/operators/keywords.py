file_keywords: count a short file's words in one task

Symptom: file_keywords wrote and read 129 MB of shuffle for 45 MB of input.
Evidence: 104 MB of it were 7.0 million partial counts that merged to 6.3 million, since short files repeat few words. Ranking moved 15 MB more, as each file's counts lay in every task.
Fix: Send each short file's phrases to one task, count them there, and rank the saved counts in the same pieces. Long files are found in a first pass, listed in at most 2^18 hashes, and stay spread as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 828 -> 687 s, shuffle 4.12 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 236 -> 122 MB; at 6 GB of input CPU 4082 -> 2675 s, shuffle 26.45 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 12.35 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 437 -> 185 MB; with hot keys, at 1 GB of input CPU 880 -> 718 s, shuffle 4.12 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 236 -> 122 MB.

@@ -7,14 +7,19 @@ from linetally.operators.counting import count_words
 from linetally.operators.top_lists import DEFAULT_TOP_SIZE
 from linetally.scaling.joins import join_totals
 from linetally.scaling.ordering import top_rows
-from linetally.scaling.portions import tasks_sized_for
+from linetally.scaling.portions import file_by_file, tasks_sized_for
+from linetally.settings import ONE_FILE_PER_TASK, default_settings
 from linetally.sources.scratch import checkpointed, saved
 
 
 def keywords_per_file(phrases: DataFrame, size: int = DEFAULT_TOP_SIZE) -> DataFrame:
     """Each file's best words by TF-IDF: ``count * ln(files / files that hold the word)``."""
+
+    def count(of_files: DataFrame) -> DataFrame:
+        return count_words(of_files, "file_id", keep_empty=False)
+
     with tasks_sized_for(phrases):
-        counts = saved(count_words(phrases, "file_id", keep_empty=False))
+        counts = saved(file_by_file(phrases, "phrase", count))
         all_files = counts.agg(F.count_distinct("file_id")).first()[0]
         spread = checkpointed(counts.groupBy("word").agg(F.count("*").alias("files")))
         scored = join_totals(counts, spread, ["word"], "files").withColumn(
@@ -22,7 +27,8 @@ def keywords_per_file(phrases: DataFrame, size: int = DEFAULT_TOP_SIZE) -> DataF
         )
         best = _best(scored, size, "file_id")
         # A task sorts all the counts that it ranks, so this too must run while tasks are small.
-        return saved(best.select("file_id", "place", "word", "count", "score"))
+        with default_settings(phrases.sparkSession, ONE_FILE_PER_TASK):
+            return saved(best.select("file_id", "place", "word", "count", "score"))
 
 
 def overused_words(phrases: DataFrame, group: str, size: int = DEFAULT_TOP_SIZE) -> DataFrame:

@@ -4,11 +4,14 @@ Such rows take some twenty times the bytes of the Parquet that they come from. S
 the latter, so these steps ask for smaller tasks, and for more of them as the input grows.
 """
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.settings import default_settings, shuffle_partitions
+from linetally.sources.scratch import saved
 
 # The stored bytes that one task takes on.
 PORTION_SETTING = "spark.linetally.portionBytes"
@@ -17,6 +20,16 @@ _DEFAULT_PORTION_BYTES = 8 * 1024 * 1024
 # How many times larger rows are in a shuffle than in Parquet.
 _SHUFFLE_GROWTH = 2
 
+# A task that takes whole files holds their words up to three times: counted, merged and sorted.
+_WHOLE_FILE_TASKS_PER_PORTION = 4
+
+# A file is long if its text has more bytes than this share of a portion.
+_LONG_FILE_SHARE = 1 / 16
+
+# Long files are listed by a hash of this many values, so the list is small for any corpus. A short
+# file that has a listed hash is treated as a long one, which changes no result.
+_FILE_HASHES = 2**18
+
 
 def in_portions(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal the rows out by key, a portion to a task. Up to a portion per core is left as it is."""
@@ -26,6 +39,37 @@ def in_portions(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def file_by_file(
+    lines: DataFrame, text: str, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``summarize(lines)``, for a summary that reads only each ``file_id``'s own ``text``.
+
+    A short file repeats few words, so its text is less to shuffle than its word counts. It goes to
+    one task whole, where grouping and ranking by file take no further shuffle. A long file would
+    overload that task, so a first pass finds those, and they are summarized from where they lie.
+    Up to a task per core is not worth that pass, and is left as it is.
+    """
+    spark, tasks = lines.sparkSession, _portions(lines, _WHOLE_FILE_TASKS_PER_PORTION)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return summarize(lines)
+    file_hash = F.pmod(F.xxhash64("file_id"), F.lit(_FILE_HASHES))
+    long_files = saved(
+        lines.groupBy("file_id")
+        .agg(F.sum(F.octet_length(text)).alias("bytes"))
+        .where(F.col("bytes") > _LONG_FILE_SHARE * _portion_bytes(spark))
+        .select(file_hash.alias("_long_file"))
+        .distinct()
+    )
+    is_long = file_hash == F.col("_long_file")
+    of_long_files = lines.join(F.broadcast(long_files), is_long, "semi")
+    of_short_files = (
+        lines.join(F.broadcast(long_files), is_long, "anti")
+        .select("file_id", text)
+        .repartition(tasks, "file_id")
+    )
+    return summarize(of_short_files).unionByName(summarize(of_long_files))
+
+
 def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Let the jobs of a ``with`` block use small tasks, and as many as these rows call for."""
     spark, portion = rows.sparkSession, _portion_bytes(rows.sparkSession)
@@ -42,11 +86,11 @@ def _portion_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(PORTION_SETTING, str(_DEFAULT_PORTION_BYTES)))
 
 
-def _portions(rows: DataFrame) -> int:
-    """The portions in those sources of the rows whose size is known. Nothing is read."""
+def _portions(rows: DataFrame, parts: int = 1) -> int:
+    """The portions, or parts of one, in the rows' sources whose size is known. Nothing is read."""
     if rows.isStreaming:
         return 0
     spark, sources = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
     sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return -(-sum(size for size in sizes if size < unknown) // _portion_bytes(spark))
+    return -(-parts * sum(size for size in sizes if size < unknown) // _portion_bytes(spark))

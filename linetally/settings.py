@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Spark reckons 4 MB for opening a file, which gives a task only 32 scripts of a few kilobytes.
 MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
+# Reads saved rows back in tasks no larger than those that wrote them, however well they compress.
+ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 # Without this, a cached aggregate is written as one file per shuffle partition, however small.
 FEW_OUTPUT_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
