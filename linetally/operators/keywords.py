file_keywords: score common words without shuffling their counts

Symptom: Once the vocabulary outgrew the broadcast limit, file_keywords shuffled every count by word, and most of them again by file.
Evidence: Beyond that limit the plan has a sort-merge join over all counts, which scatters each file over the tasks, although most counts belong to a small set of common words.
Fix: Broadcast the commonest words, measured to fit a quarter of the limit (16 MB by default), and send only the counts of the other words through the salted join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 828 -> 687 s, shuffle 4.12 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 236 -> 122 MB; at 6 GB of input CPU 4082 -> 2675 s, shuffle 26.45 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 12.35 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 437 -> 185 MB; with hot keys, at 1 GB of input CPU 880 -> 718 s, shuffle 4.12 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 236 -> 122 MB.

@@ -22,7 +22,7 @@ def keywords_per_file(phrases: DataFrame, size: int = DEFAULT_TOP_SIZE) -> DataF
         counts = saved(file_by_file(phrases, "phrase", count))
         all_files = counts.agg(F.count_distinct("file_id")).first()[0]
         spread = checkpointed(counts.groupBy("word").agg(F.count("*").alias("files")))
-        scored = join_totals(counts, spread, ["word"], "files").withColumn(
+        scored = join_totals(counts, spread, ["word"], "files", steep=True).withColumn(
             "score", F.col("count") * F.ln(all_files / F.col("files"))
         )
         best = _best(scored, size, "file_id")

@@ -27,6 +27,9 @@ _BYTES_PER_ROW = 64
 _PORTIONS_PER_TASK = 4
 _SALTS_PER_PORTION = 32
 
+# The share of the broadcast limit that goes to the most used keys of a table beyond that limit.
+_COMMON_KEYS_SHARE = 1 / 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, which takes a job. Spark's own estimate is a guess after most steps."""
@@ -49,14 +52,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return _salted_join(rows, table, keys, how, _hot_keys(uses, keys, "_uses"))
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], uses: str, steep: bool = False
+) -> DataFrame:
     """Join rows to their own totals by key, whose column ``uses`` is each key's number of rows.
 
     The rows are read once. The totals are read several times, so checkpoint them.
+
+    Pass ``steep`` if a few keys hold most of the rows, as words do. Of totals that are too large to
+    broadcast, those of the most used keys then still are, and their rows stay where they lie. That
+    reads the rows twice, so save them.
     """
     keys = list(keys)
     if fits_broadcast(totals):
         return rows.join(F.broadcast(totals), keys)
+    if steep:
+        is_common = _is_among_most_used(totals, uses)
+        common, rare = F.broadcast(totals.where(is_common)), totals.where(~is_common)
+        of_rare_keys = join_totals(rows.join(common, keys, "anti"), rare, keys, uses)
+        return rows.join(common, keys).unionByName(of_rare_keys)
     return _salted_join(rows, totals, keys, "inner", _hot_keys(totals, keys, uses))
 
 
@@ -87,6 +101,21 @@ def with_group_totals(
     return sliced.join(of_slices, [*keys, "_slice"]).drop("_slice")
 
 
+def _is_among_most_used(totals: DataFrame, uses: str) -> Column:
+    """True for the most used keys, as far as they are measured to fit their broadcast share."""
+    limit = int(totals.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = _BYTES_PER_ROW + sum(map(_bytes_in_memory, totals.schema))
+    (most_uses_left_out,) = (
+        totals.groupBy(uses)
+        .agg(F.sum(row_bytes).alias("_bytes"))
+        .withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(F.desc(uses))))
+        .where(F.col("_bytes") > _COMMON_KEYS_SHARE * limit)
+        .agg(F.max(uses))
+        .first()
+    )
+    return F.col(uses) > most_uses_left_out
+
+
 def _hot_keys(totals: DataFrame, keys: list[str], uses: str) -> DataFrame:
     """The keys that hold more than a portion of the rows: at most four per shuffle partition."""
     portions = _PORTIONS_PER_TASK * shuffle_partitions(totals.sparkSession)

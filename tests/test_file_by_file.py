@@ -10,7 +10,7 @@ from linetally.operators import keywords
 from linetally.operators.counting import count_words
 from linetally.plans import all_queries
 from linetally.plans.inputs import corpus_phrases
-from linetally.scaling import portions
+from linetally.scaling import joins, portions
 from linetally.settings import default_settings
 from tests.support.frames import plan_of, sorted_rows, stats_of
 from tests.support.statements import assert_matches_statement
@@ -110,3 +110,22 @@ def test_keywords_are_counted_in_one_shuffle_of_the_lines(
 ):
     assert_matches_statement(spark, all_queries()["file_keywords"], wordy_tables)
     assert shuffled_rows(keyword_steps[0]) == LINES
+
+
+def test_a_large_vocabulary_leaves_the_counts_of_its_common_words_in_place(
+    spark, tmp_path, tiny_portions, keyword_steps
+):
+    common = " ".join(f"w{n}" for n in range(50))
+    lines = [(n, 1, f"{common} own{n}") for n in range(LINES)]
+    tables = write_tables(tmp_path, {"corpus_lines": lines})
+    with default_settings(spark, {joins.BROADCAST_SETTING: "20000"}):
+        assert_matches_statement(spark, all_queries()["file_keywords"], tables)
+    assert shuffled_rows(keyword_steps[1]) < 10 * LINES
+
+
+def test_odd_rows_give_the_same_keywords_with_a_large_vocabulary(spark, odd_tables, keyword_steps):
+    query = all_queries()["file_keywords"]
+    expected = sorted_rows(query(spark, odd_tables))
+    with default_settings(spark, {joins.BROADCAST_SETTING: "1000"}):
+        assert sorted_rows(query(spark, odd_tables)) == expected
+    assert "SortMergeJoin" in plan_of(keyword_steps[-1])

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from linetally.scaling.ordering import (
 from linetally.settings import default_settings
 from linetally.sources.inbox import inbox_lines
 from linetally.sources.tables import SCHEMAS
-from tests.support.frames import as_dict, frame, sorted_rows
+from tests.support.frames import as_dict, frame, sorted_rows, stats_of
 from tests.support.tables import START
 
 
@@ -60,6 +61,23 @@ def test_a_lookup_in_a_large_table_keeps_a_hot_key_spread(spark, tiny_broadcasts
     assert largest_task_share(lookup(skewed_rows(spark, 20_000), table, ["key"])) < 0.15
 
 
+@pytest.mark.parametrize("limit", [0, 2000, 40_000], ids=["none sent", "some sent", "all sent"])
+def test_joining_steep_totals_equals_a_plain_join(spark, limit):
+    rows = skewed_rows(spark, 2000)
+    totals = rows.groupBy("key").count()
+    with default_settings(spark, {joins.BROADCAST_SETTING: str(limit)}):
+        joined = joins.join_totals(rows, totals, ["key"], "count", steep=True)
+    assert sorted_rows(joined) == sorted_rows(rows.join(totals, "key"))
+
+
+def test_equally_used_keys_do_not_carry_a_broadcast_beyond_its_limit(spark):
+    rows = skewed_rows(spark, 2004)
+    with default_settings(spark, {joins.BROADCAST_SETTING: "2000"}):
+        joined = joins.join_totals(rows, rows.groupBy("key").count(), ["key"], "count", steep=True)
+    assert len(joined.collect()) == 2004
+    assert set(re.findall(r"BroadcastQueryStage.*rowCount=(.+)\)", stats_of(joined))) == {"1"}
+
+
 @pytest.mark.parametrize("size", [2, 1100])
 def test_top_rows_of_each_group(spark, size):
     rows = spark.range(0, 5000, 1, 8).selectExpr("nullif(id % 2, 1) AS key", "id")
