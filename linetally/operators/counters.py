file_stats: work out a short file's counters in one task

Symptom: file_stats wrote and read 129 MB of shuffle for 45 MB of input.
Evidence: 120 MB of it were 7.0 million rows of file and word, and 9 MB were partial counters, as each file's words lay in every task.
Fix: Send each short file's lines to one task, without the text of dropped lines, and finish its counters there. Long files stay spread as before, also those that are long only by their number of lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 466 -> 428 s, shuffle 2.29 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.34 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 2031 -> 1456 s, shuffle 17.47 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 8.01 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 473 -> 420 s, shuffle 2.29 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.34 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.text import MARKUP_PREFIX, utf16_length, words_in_line
+from linetally.functions.text import MARKUP_PREFIX, is_kept, utf16_length, words_in_line
 from linetally.functions.times import utc_date
 from linetally.operators.catalogue import with_file_columns
 from linetally.operators.counting import tally
 from linetally.scaling.ordering import with_max_before
+from linetally.scaling.portions import file_by_file
 
 # The line that opens a speech, such as "<NAME>\t<12%>", and the start of a line that closes one.
 SPEECH_OPENING = r"\A<([^<>/]+)>\t<[0-9]+%>\z"
@@ -34,16 +35,21 @@ def counters_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each file's name, line and word counters, number of distinct words and longest word."""
     longest_first = F.when(F.col("word").isNotNull(), F.struct(-utf16_length("word"), "word"))
     counters = ["raw_lines", "processed_lines", "word_count", "distinct_words"]
-    return (
-        tally(lines, "file_id")
-        .groupBy("file_id")
-        .agg(
+
+    def count(of_files: DataFrame) -> DataFrame:
+        words = tally(of_files, "file_id")
+        return words.groupBy("file_id").agg(
             F.sum("raw_lines").alias("raw_lines"),
             F.sum("processed_lines").alias("processed_lines"),
             F.sum("count").alias("word_count"),
             F.count("word").alias("distinct_words"),
             F.min(longest_first)["word"].alias("longest_word"),
         )
+
+    # A dropped line counts just as a null one does, so its text need not be shuffled.
+    without_markup = lines.withColumn("line", F.when(is_kept(F.col("line")), F.col("line")))
+    return (
+        file_by_file(without_markup, "line", count)
         .join(files, "file_id", "full")
         .select("file_id", "file_name", *counters, "longest_word")
         .fillna(0, counters)

@@ -23,8 +23,10 @@ _SHUFFLE_GROWTH = 2
 # A task that takes whole files holds their words up to three times: counted, merged and sorted.
 _WHOLE_FILE_TASKS_PER_PORTION = 4
 
-# A file is long if its text has more bytes than this share of a portion.
+# A file is long if its text has more bytes than this share of a portion. Even a line without text
+# counts for the bytes that its row takes in a shuffle.
 _LONG_FILE_SHARE = 1 / 16
+_LEAST_BYTES_PER_LINE = 24
 
 # Long files are listed by a hash of this many values, so the list is small for any corpus. A short
 # file that has a listed hash is treated as a long one, which changes no result.
@@ -55,7 +57,7 @@ def file_by_file(
     file_hash = F.pmod(F.xxhash64("file_id"), F.lit(_FILE_HASHES))
     long_files = saved(
         lines.groupBy("file_id")
-        .agg(F.sum(F.octet_length(text)).alias("bytes"))
+        .agg(F.sum(F.greatest(F.octet_length(text), F.lit(_LEAST_BYTES_PER_LINE))).alias("bytes"))
         .where(F.col("bytes") > _LONG_FILE_SHARE * _portion_bytes(spark))
         .select(file_hash.alias("_long_file"))
         .distinct()

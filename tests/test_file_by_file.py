@@ -16,7 +16,7 @@ from tests.support.frames import plan_of, sorted_rows, stats_of
 from tests.support.statements import assert_matches_statement
 from tests.support.tables import made_up_line, untidy_rows, write_tables
 
-QUERIES = ["file_keywords"]
+QUERIES = ["file_keywords", "file_stats"]
 LINES = 3000
 LONG_FILE = -1
 
@@ -105,6 +105,17 @@ def test_a_file_of_few_but_long_lines_stays_spread_over_the_tasks(spark, tmp_pat
     assert set(tasks) == {1}
 
 
+@pytest.mark.parametrize("text", ["''", "string(NULL)"])
+def test_a_file_of_many_lines_without_text_stays_spread_over_the_tasks(spark, tiny_portions, text):
+    def tasks_of_lines(lines):
+        return lines.select(F.spark_partition_id().alias("task"))
+
+    lines = spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) file_id", f"{text} line")
+    tasks = portions.file_by_file(lines, "line", tasks_of_lines).toPandas()["task"]
+    assert len(tasks) == 8000
+    assert tasks.value_counts().max() < 1000
+
+
 def test_keywords_are_counted_in_one_shuffle_of_the_lines(
     spark, wordy_tables, tiny_portions, keyword_steps
 ):
@@ -129,3 +140,16 @@ def test_odd_rows_give_the_same_keywords_with_a_large_vocabulary(spark, odd_tabl
     with default_settings(spark, {joins.BROADCAST_SETTING: "1000"}):
         assert sorted_rows(query(spark, odd_tables)) == expected
     assert "SortMergeJoin" in plan_of(keyword_steps[-1])
+
+
+def test_file_counters_shuffle_the_lines_and_then_one_row_per_file(
+    spark, wordy_tables, tiny_portions
+):
+    assert shuffled_rows(all_queries()["file_stats"](spark, wordy_tables)) <= LINES + 300
+
+
+def test_file_counters_count_markup_without_shuffling_its_text(spark, tmp_path, tiny_portions):
+    lines = [(n % 300, n, f"<{n}{' aside' * 200}>") for n in range(LINES)]
+    stats = all_queries()["file_stats"](spark, write_tables(tmp_path, {"corpus_lines": lines}))
+    assert sorted_rows(stats) == [(n, None, 10, 0, 0, 0, None) for n in range(300)]
+    assert "KiB" in stats_of(stats) and "MiB" not in stats_of(stats)
