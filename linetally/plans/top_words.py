top_words_per_file: count and rank a short file's words in one task

Symptom: top_words_per_file wrote and read 123 MB of shuffle for 45 MB of input.
Evidence: 105 MB of it were 7.0 million partial counts, and 19 MB were 1.1 million candidates for 99,003 places, as every task sent its own five words for each file.
Fix: Send each short file's phrases to one task, which counts and ranks its words without another shuffle. Long files stay spread as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 436 -> 380 s, shuffle 2.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.33 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 2126 -> 1489 s, shuffle 17.18 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 7.98 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 463 -> 382 s, shuffle 2.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.33 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -10,6 +10,7 @@ from linetally.operators.keywords import keywords_per_file, overused_words
 from linetally.operators.top_lists import top_items, top_lists
 from linetally.plans import sql
 from linetally.plans.inputs import corpus_phrases, genre_phrases, word_list
+from linetally.scaling.portions import file_by_file
 from linetally.sources.tables import load, load_text
 
 TOP_WORDS_PER_FILE_SQL = f"""
@@ -20,8 +21,11 @@ TOP_WORDS_PER_FILE_SQL = f"""
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common words of every file."""
-    counts = count_words(corpus_phrases(spark, data_dir), "file_id")
-    return top_items(counts, "word", "count", groups=["file_id"])
+
+    def top_words(phrases: DataFrame) -> DataFrame:
+        return top_items(count_words(phrases, "file_id"), "word", "count", groups=["file_id"])
+
+    return file_by_file(corpus_phrases(spark, data_dir), "phrase", top_words)
 
 
 _DOCUMENT_LINES = r"""(

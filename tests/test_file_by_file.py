@@ -16,7 +16,7 @@ from tests.support.frames import plan_of, sorted_rows, stats_of
 from tests.support.statements import assert_matches_statement
 from tests.support.tables import made_up_line, untidy_rows, write_tables
 
-QUERIES = ["file_keywords", "file_stats"]
+QUERIES = ["file_keywords", "file_stats", "top_words_per_file"]
 LINES = 3000
 LONG_FILE = -1
 
@@ -153,3 +153,9 @@ def test_file_counters_count_markup_without_shuffling_its_text(spark, tmp_path,
     stats = all_queries()["file_stats"](spark, write_tables(tmp_path, {"corpus_lines": lines}))
     assert sorted_rows(stats) == [(n, None, 10, 0, 0, 0, None) for n in range(300)]
     assert "KiB" in stats_of(stats) and "MiB" not in stats_of(stats)
+
+
+def test_top_words_are_counted_and_ranked_in_one_shuffle_of_the_lines(
+    spark, wordy_tables, tiny_portions
+):
+    assert shuffled_rows(all_queries()["top_words_per_file"](spark, wordy_tables)) == LINES
